@@ -20,11 +20,14 @@ class QualityRules:
     required_review_columns: tuple[str, ...] = ("listing_id", "date")
 
     def __post_init__(self) -> None:
-        for name in ("price", "latitude", "longitude", "availability"):
-            low, high = getattr(self, name)
+        for name, (low, high) in self.ranges().items():
             if low > high:
                 raise ValueError(f"the {name} range {low}..{high} is empty")
 
+    def ranges(self) -> dict[str, Bounds]:
+        """The four ranges by name."""
+        return {name: getattr(self, name) for name in ("price", "latitude", "longitude", "availability")}
+
 
 @dataclass(frozen=True)
 class PriceTiers:

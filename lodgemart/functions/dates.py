@@ -11,6 +11,12 @@ def noon(day: Column) -> Column:
     return day.cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS")
 
 
+def first_noon_from(instant: Column) -> Column:
+    """The first day whose noon is at or after the instant."""
+    day = instant.cast("date")
+    return F.when(instant <= noon(day), day).otherwise(F.date_add(day, 1))
+
+
 def day_of_week(day: Column) -> Column:
     """Monday 1 to Sunday 7."""
     return F.weekday(day) + 1

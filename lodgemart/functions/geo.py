@@ -49,6 +49,6 @@ def chord_of(arc: Column | float) -> Column:
 
 def distance_m(first: tuple[str, str], second: tuple[str, str]) -> Column:
     """The great-circle distance between two (latitude, longitude) pairs; null unless both are located."""
-    here, there = point(*first), point(*second)
-    chord = length(here[axis] - there[axis] for axis in AXES)
-    return F.when(located(*first) & located(*second), arc_of(chord))
+    north, east = (F.pow(F.sin(F.radians(F.col(to) - F.col(start)) / 2), 2) for start, to in zip(first, second))
+    haversine = north + F.cos(F.radians(first[0])) * F.cos(F.radians(second[0])) * east
+    return F.when(located(*first) & located(*second), arc_of(2 * EARTH_RADIUS_M * F.sqrt(haversine)))

@@ -58,6 +58,11 @@ def cents(amount: Column) -> Column:
     return wide(amount * 100)
 
 
+def price_in_cents() -> Column:
+    """A snapshot's price as a bigint number of cents, which doubles hold and average without rounding."""
+    return (F.col("price") * 100).cast("bigint")
+
+
 def difference_from_mean_pct(price: Column, total: Column, count: Column) -> Column:
     """How many percent ``price`` lies above the mean ``total / count``, exact to 2 decimals."""
     return rounded_percent(cents(price) * count - cents(total), cents(total))

@@ -12,7 +12,7 @@ from lodgemart.functions.parsing import integer, number
 from lodgemart.schemas import LISTING_EXPORT, REVIEW_EXPORT, Columns
 from lodgemart.sources import store
 from lodgemart.sources.csv_exports import Export, parse_export, read_lines, unpack_archive
-from lodgemart.sources.scratch import scratch_path
+from lodgemart.sources.scratch import output_folder, scratch_path
 from lodgemart.sources.tables import read_table
 
 
@@ -64,7 +64,7 @@ def unpack_exports(spark: SparkSession, data_dir: str, kind: ExportKind) -> str:
 
 def _stage_archive(spark: SparkSession, data_dir: str, kind: ExportKind, output_dir: str | None) -> DataFrame:
     export = read_export(spark, kind, unpack_exports(spark, data_dir, kind))
-    staging = store.TableStore(spark, output_dir or scratch_path(spark, "staging"))
+    staging = store.TableStore(spark, output_folder(spark, output_dir, "staging"))
     staging.commit(restage(kind, export))
     return staging.read(kind.staging_table)
 

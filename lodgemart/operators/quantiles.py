@@ -14,21 +14,18 @@ _BINS_PER_LOG_UNIT = 1024
 
 
 def exact_quantiles(
-    frame: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+    counts: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """One row per group with a non-null value: the keys, and a double column for each named fraction.
+    """One row per group: the keys, and a double column for each named fraction.
 
-    The quantile of ``n`` sorted values lies at position ``fraction * (n - 1)``, counted from 0 and
-    interpolated linearly. Equal values are first counted, not moved. Counts per bin then tell which bins
-    hold the wanted positions, and only the distinct values of those few bins are put in order.
+    ``counts`` is ``groupBy(*keys, value).count()`` of non-null values, so equal values are counted rather
+    than moved. The quantile of ``n`` sorted values lies at position ``fraction * (n - 1)``, counted from 0
+    and interpolated linearly. Counts per bin tell which bins hold the wanted positions, and only the
+    distinct values of those few bins are put in order.
     """
     amount, rows = F.col("_value"), F.col("_rows")
-    histogram = (
-        frame.where(F.col(value).isNotNull())
-        .groupBy(*keys, F.col(value).cast("double").alias("_value"))
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_bin", F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _BINS_PER_LOG_UNIT))
-    )
+    histogram = counts.select(*keys, F.col(value).cast("double").alias("_value"), F.col("count").alias("_rows"))
+    histogram = histogram.withColumn("_bin", F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _BINS_PER_LOG_UNIT))
 
     positions = {name: (F.col("_total") - 1) * fraction for name, fraction in fractions.items()}
     ranks = F.array([edge(position) for position in positions.values() for edge in (F.floor, F.ceil)])

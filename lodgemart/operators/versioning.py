@@ -103,10 +103,10 @@ def with_version_numbers(versions: DataFrame, keys: Sequence[str], order: Sequen
 
 
 def version_history(observations: DataFrame, tracking: Tracking, order: Sequence[str]) -> DataFrame:
-    """The numbered versions that the observations make in an empty dimension."""
+    """The numbered versions that the observations make in an empty dimension, with their rows' ``order``."""
     versions = trace_versions(observations, tracking, order).where("opens").withColumns(validity())
     numbered = with_version_numbers(versions, tracking.keys, order)
-    return numbered.select(*tracking.keys, "version_no", *tracking.attributes, *validity())
+    return numbered.select(*tracking.keys, "version_no", *tracking.attributes, *validity(), *order)
 
 
 def _link(groups: OrderedGroups, tracking: Tracking, order: Sequence[str]) -> DataFrame:

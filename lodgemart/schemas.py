@@ -30,6 +30,9 @@ LISTING_EXPORT: Columns = {
 }
 REVIEW_EXPORT: Columns = {"listing_id": "bigint", "date": "string"}
 
+# The order in which staged listing rows take effect.
+FILE_ORDER = ("load_date", "row_id")
+
 _ARCHIVED_FILE: Columns = {
     "file_id": "bigint",
     "load_date": "date",
@@ -79,6 +82,7 @@ STAR_TABLES: dict[str, Columns] = {
     },
     "fact_reviews": {"listing_sk": "bigint", "date_sk": "bigint", "load_date": "date"},
 }
+DIMENSIONS = tuple(name for name in STAR_TABLES if name.startswith("dim_"))
 
 TABLES: dict[str, Columns] = {
     "listing_files": _ARCHIVED_FILE,

@@ -68,6 +68,12 @@ def unpack_archive(files: DataFrame, folder: str) -> None:
     contents.write.mode("append").partitionBy("load_date", "file_id").text(folder)
 
 
+def landed_loads(spark: SparkSession, folder: str) -> dict[date, str]:
+    """The ``load_date=<day>`` subfolders of a landing folder, by day."""
+    names = [name for name in filesystem.list_names(spark, folder) if name.startswith("load_date=")]
+    return {date.fromisoformat(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+
+
 def read_lines(spark: SparkSession, path: str, load_date: date | None = None) -> DataFrame:
     """The lines of an export, which is one file or a folder of files.
 
@@ -76,7 +82,7 @@ def read_lines(spark: SparkSession, path: str, load_date: date | None = None) ->
     """
     if not filesystem.exists(spark, path):
         raise MissingExportError(f"export not found: {path}")
-    if all(name.startswith(("_", ".")) for name in filesystem.list_names(spark, path)):
+    if not filesystem.holds_data(spark, path):
         raise MissingExportError(f"export folder holds no files: {path}")
     lines = spark.read.text(path, lineSep="\n")
     if load_date is None and "load_date" not in lines.columns:

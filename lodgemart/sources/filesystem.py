@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -24,6 +26,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, rather than a folder or nothing, at the path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.isFile(location)
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with more in it than hidden files and markers."""
+    filesystem, location = _locate(spark, path)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else ()
+    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, so that it means the same in any later run."""
     filesystem, location = _locate(spark, path)
@@ -38,6 +53,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The name in a folder that sorts last among those matching a glob pattern, if there is one."""
+    filesystem, location = _locate(spark, f"{folder}/{pattern}")
+    matches = filesystem.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, location = _locate(spark, path)
@@ -63,8 +85,24 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
 
 def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new folder under ``parent``. That folder alone is removed when the application ends."""
+    path, filesystem, made = _make_new_folder(spark, parent, prefix)
+    filesystem.deleteOnExit(made)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a new folder under ``parent``. That folder alone is removed when the block ends."""
+    path, filesystem, made = _make_new_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        filesystem.delete(made, True)
+
+
+def _make_new_folder(spark: SparkSession, parent: str, prefix: str):
     path = f"{parent.rstrip('/')}/{prefix}_{unique_name()}"
     filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+    if filesystem.exists(location) or not filesystem.mkdirs(location):
+        raise OSError(f"could not create the new folder {path}")
+    return path, filesystem, location

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -11,6 +14,9 @@ from lodgemart.sources import filesystem
 
 SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a single-machine session may do without."""
@@ -24,14 +30,35 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    return filesystem.make_transient_folder(spark, parent, "lodgemart")
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in shared storage, kept until the application or the enclosing ``scratch_scope`` ends."""
+    return f"{_scratch_folder(spark)}/{label}_{filesystem.unique_name()}"
+
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space of a block when it ends, for work whose results are all written elsewhere."""
+    with filesystem.temporary_folder(spark, _scratch_folder(spark), "scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage. What is written there lasts until the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{label}_{filesystem.unique_name()}"
+
+def _scratch_folder(spark: SparkSession) -> str:
+    if folder := _scope_folder.get():
+        return folder
+    parent = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, parent)
+    if owner not in _application_folders:
+        _application_folders[owner] = filesystem.make_transient_folder(spark, parent, "lodgemart")
+    return _application_folders[owner]
+
+
+def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:
+    """Where a job writes: the folder that the caller named, or else scratch space, for a trial run."""
+    return str(output_dir).rstrip("/") if output_dir else scratch_path(spark, label)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -45,8 +72,8 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize_measured(frame: DataFrame, label: str, measure: Column) -> tuple[DataFrame, int]:
-    """Like ``materialize``, also returning a count or sum that is taken while the rows are written."""
+def materialize_measured(frame: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
+    """Like ``materialize``, also returning a small aggregate that is taken while the rows are written."""
     observation = Observation()
     written = materialize(frame.observe(observation, measure.alias("measure")), label)
-    return written, observation.get.get("measure") or 0
+    return written, observation.get["measure"]

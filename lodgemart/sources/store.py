@@ -56,6 +56,17 @@ def replace_partitions(table: str, rows: DataFrame, partition_by: str, values: C
     return Change(table, rows, partition_by, supersedes=values)
 
 
+@dataclass(frozen=True)
+class Written:
+    """A change whose rows are on storage, waiting to be published. It can be saved as JSON."""
+
+    table: str
+    columns: Columns
+    folders: list[str]
+    partition_by: str | None
+    supersedes: list[str] | None
+
+
 @dataclass
 class _Table:
     """A table's entry in a commit: its own folders, plus what is left of the table it was linked to."""
@@ -71,10 +82,10 @@ class _Table:
         names = {f"{self.partition_by}={value}" for value in values}
         return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
 
-    def drop_partitions(self, values: Collection[Any]) -> None:
+    def drop_partitions(self, values: Collection[str]) -> None:
         self.folders = sorted(set(self.folders) - set(self.folders_of(values)))
         if self.linked_path:
-            self.unlinked_partitions = sorted({*self.unlinked_partitions, *map(str, values)})
+            self.unlinked_partitions = sorted({*self.unlinked_partitions, *values})
 
 
 class TableStore:
@@ -86,11 +97,10 @@ class TableStore:
         self.version = 0
         self.progress: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}
-        names = filesystem.list_names(spark, f"{self.root}/{_COMMITS}")
-        if commits := [name for name in names if name.endswith(".json")]:
-            newest = json.loads(filesystem.read_text(spark, f"{self.root}/{_COMMITS}/{commits[-1]}"))
-            self.version, self.progress = newest["version"], newest["progress"]
-            self._tables = {name: _Table(**entry) for name, entry in newest["tables"].items()}
+        if newest := filesystem.last_name(spark, f"{self.root}/{_COMMITS}", "[0-9]*.json"):
+            commit = json.loads(filesystem.read_text(spark, f"{self.root}/{_COMMITS}/{newest}"))
+            self.version, self.progress = commit["version"], commit["progress"]
+            self._tables = {name: _Table(**entry) for name, entry in commit["tables"].items()}
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -105,9 +115,9 @@ class TableStore:
         if table not in self:
             raise FileNotFoundError(f"{self.root} has no table {table}")
         entry = self._tables[table]
-        own = self._scan(table, entry.folders if partitions is None else entry.folders_of(partitions))
+        folders = entry.folders if partitions is None else entry.folders_of(partitions)
         if entry.linked_path is None:
-            return own
+            return self._scan(table, folders, entry.columns)
         linked = self.spark.read.schema(ddl(entry.linked_columns)).parquet(entry.linked_path)
         if entry.unlinked_partitions:
             kind = entry.columns[entry.partition_by]
@@ -115,12 +125,13 @@ class TableStore:
             linked = linked.where(~F.col(entry.partition_by).isin(dropped))
         if partitions is not None:
             linked = linked.where(F.col(entry.partition_by).isin(list(partitions)))
-        return upgrade(linked).unionByName(own) if entry.folders else upgrade(linked)
+        linked = upgrade(linked)
+        return linked.unionByName(self._scan(table, folders, entry.columns)) if folders else linked
 
-    def partitions(self, table: str) -> list[str]:
-        """The partition values of the rows written to this store, as text; none for an unknown table."""
+    def write_count(self, table: str) -> int:
+        """How many writes make up the table; 0 for an unknown one."""
         folders = self._tables[table].folders if table in self else []
-        return sorted({folder.rpartition("=")[2] for folder in folders})
+        return len({folder.partition("/")[0] for folder in folders})
 
     def link(self, tables: Mapping[str, tuple[str, Columns, str | None]]) -> None:
         """Start tables from Parquet that lies elsewhere, each given as (path, columns, partition column).
@@ -133,14 +144,13 @@ class TableStore:
             name: _Table(columns, partition_by, [], filesystem.qualified(self.spark, path), columns)
             for name, (path, columns, partition_by) in tables.items()
         }
-        self._publish({**self._tables, **linked}, {})
+        self._save({**self._tables, **linked}, {})
 
-    def commit(self, *changes: Change, **progress: Any) -> list[DataFrame]:
-        """Write the changes side by side, then publish them and the ``progress`` values in one step.
-
-        Returns the rows that each change wrote, read from their files.
-        """
-        return self.publish(*run_together(self.spark, *[partial(self.write, c) for c in changes]), **progress)
+    def commit(self, *changes: Change, **progress: Any) -> list[Written]:
+        """Write the changes side by side, then publish them and the ``progress`` values in one step."""
+        writes = self.write_all(*changes)
+        self.publish(*writes, **progress)
+        return writes
 
     def write(self, change: Change) -> Written:
         """Write a change's rows without making them part of the table yet."""
@@ -152,52 +162,50 @@ class TableStore:
         else:
             change.rows.write.partitionBy(change.partition_by).parquet(path)
             folders = [f"{folder}/{name}" for name in filesystem.list_names(self.spark, path) if "=" in name]
-        return Written(change, folders, self._scan(change.table, folders, dict(change.rows.dtypes)))
+        supersedes = None if change.supersedes is None else [str(value) for value in change.supersedes]
+        return Written(change.table, dict(change.rows.dtypes), folders, change.partition_by, supersedes)
 
-    def publish(self, *writes: Written, **progress: Any) -> list[DataFrame]:
-        """Make written changes visible, all at once."""
+    def write_all(self, *changes: Change) -> list[Written]:
+        """Like ``write``, for several changes side by side."""
+        return run_together(self.spark, *[partial(self.write, change) for change in changes])
+
+    def rows_of(self, write: Written) -> DataFrame:
+        """The rows of one write, published or not."""
+        return self._scan(write.table, write.folders, write.columns)
+
+    def publish(self, *writes: Written, **progress: Any) -> None:
+        """Make written changes and ``progress`` values visible, all at once."""
         tables = copy.deepcopy(self._tables)
         for write in writes:
-            change, columns = write.change, dict(write.rows.dtypes)
-            if change.supersedes is None or change.table not in tables:
-                tables[change.table] = _Table(columns, change.partition_by)
-            entry = tables[change.table]
-            if entry.partition_by != change.partition_by or (entry.folders and entry.columns != columns):
-                raise ValueError(f"the new rows of {change.table} differ in columns or partitioning")
-            entry.drop_partitions(change.supersedes or ())
-            entry.columns, entry.folders = columns, entry.folders + write.folders
-        self._publish(tables, progress)
-        return [write.rows for write in writes]
+            if write.supersedes is None or write.table not in tables:
+                tables[write.table] = _Table(write.columns, write.partition_by)
+            entry = tables[write.table]
+            if entry.partition_by != write.partition_by or (entry.folders and entry.columns != write.columns):
+                raise ValueError(f"the new rows of {write.table} differ in columns or partitioning")
+            entry.drop_partitions(write.supersedes or ())
+            entry.columns, entry.folders = write.columns, entry.folders + write.folders
+        self._save(tables, progress)
 
     def unused_folders(self) -> list[str]:
-        """Superseded or abandoned writes, which no reader of the newest commit needs."""
-        unused = []
-        for table, entry in self._tables.items():
-            used = {folder.partition("/")[0] for folder in entry.folders}
-            writes = filesystem.list_names(self.spark, f"{self.root}/{table}")
-            unused += [f"{self.root}/{table}/{write}" for write in writes if write not in used]
-        return unused
-
-    def _scan(self, table: str, folders: list[str], columns: Columns | None = None) -> DataFrame:
-        columns = columns or self._tables[table].columns
+        """Superseded or unpublished writes, which no reader of the newest commit needs."""
+        used = {f"{table}/{folder.partition('/')[0]}" for table, entry in self._tables.items() for folder in entry.folders}
+        return [
+            f"{self.root}/{table}/{write}"
+            for table in filesystem.list_names(self.spark, self.root)
+            for write in filesystem.list_names(self.spark, f"{self.root}/{table}")
+            if write.startswith("write=") and f"{table}/{write}" not in used
+        ]
+
+    def _scan(self, table: str, folders: list[str], columns: Columns) -> DataFrame:
         if not folders:
             return empty_table(self.spark, columns)
         base = f"{self.root}/{table}"
         reader = self.spark.read.schema(ddl(columns)).option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*columns)
+        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).selectExpr(*columns)
 
-    def _publish(self, tables: dict[str, _Table], progress: dict[str, Any]) -> None:
+    def _save(self, tables: dict[str, _Table], progress: dict[str, Any]) -> None:
         version, progress = self.version + 1, {**self.progress, **progress}
         entries = {name: asdict(entry) for name, entry in tables.items()}
         text = json.dumps({"version": version, "progress": progress, "tables": entries}, indent=1)
         filesystem.publish_text(self.spark, f"{self.root}/{_COMMITS}", f"{version:010d}.json", text)
         self.version, self.progress, self._tables = version, progress, tables
-
-
-@dataclass(frozen=True)
-class Written:
-    """A change whose rows are on storage, waiting to be published."""
-
-    change: Change
-    folders: list[str]
-    rows: DataFrame

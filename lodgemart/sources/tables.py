@@ -18,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def read_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The staged listings and the staged reviews."""
+    return read_table(spark, data_dir, "raw_listings"), read_table(spark, data_dir, "raw_reviews")
+
+
 def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The columns that the table's files really have."""
     return spark.read.parquet(table_path(data_dir, name)).columns

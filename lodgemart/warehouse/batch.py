@@ -12,8 +12,6 @@ from lodgemart.config import PriceTiers
 from lodgemart.functions.parsing import date_value
 from lodgemart.ingest.cleaning import dated_reviews, loadable_listings
 from lodgemart.operators.numbering import number_rows
-from lodgemart.schemas import TABLES
-from lodgemart.sources.tables import empty_table
 
 # Row ids that span more than this are renumbered, so that no batch uses up much of the key space.
 _WIDEST_ARRIVAL_SPAN = 2**44
@@ -32,28 +30,26 @@ class Batch:
     A new dimension row takes the arrival of the row that introduced it, on top of the highest stored key.
     So keys cost no shuffle, rise with time, and come out the same when a task is run again.
     """
-    reviews: DataFrame
-    """The reviews that name a listing and a day."""
+    reviews: DataFrame | None
+    """The reviews that name a listing and a day; ``None`` if the batch has listings only."""
 
     @classmethod
     def of(cls, listings: DataFrame, reviews: DataFrame | None = None, tiers: PriceTiers = PriceTiers()) -> Batch:
         """Prepare rows shaped like ``raw_listings`` and ``raw_reviews``. Fetches one summary row per load."""
-        if reviews is None:
-            reviews = empty_table(listings.sparkSession, TABLES["raw_reviews"])
         loads = _summarise_loads(listings, reviews)
         return cls(
             load_dates=[load.load_date for load in loads],
             calendar_spans=[(load.first_day or load.load_date, load.last_day or load.load_date) for load in loads],
-            listings=_with_arrival(loadable_listings(listings, tiers), loads),
-            reviews=dated_reviews(reviews),
+            listings=_with_arrival(loadable_listings(listings, tiers), loads).drop("row_id"),
+            reviews=None if reviews is None else dated_reviews(reviews),
         )
 
 
-def _summarise_loads(listings: DataFrame, reviews: DataFrame) -> list[Row]:
+def _summarise_loads(listings: DataFrame, reviews: DataFrame | None) -> list[Row]:
     """Each load's range of row ids and of days. A date text is parsed once, however often it occurs."""
-    mentions = listings.select("load_date", "row_id", F.col("last_review").alias("date")).unionByName(
-        reviews.select("load_date", "date"), allowMissingColumns=True
-    )
+    mentions = listings.select("load_date", "row_id", F.col("last_review").alias("date"))
+    if reviews is not None:
+        mentions = mentions.unionByName(reviews.select("load_date", "date"), allowMissingColumns=True)
     summary = (
         mentions.groupBy("load_date", "date")
         .agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))

@@ -77,37 +77,38 @@ def merge_hosts(stored: DataFrame, highest_key: int, listings: DataFrame) -> Mer
     in order of first appearance. That also reduces a host with very many listings to a few rows.
     """
     names = listings.groupBy("load_date", "host_id", "host_name").agg(F.min("arrival").alias("arrival"))
-    return _merge_versions(stored, highest_key, names, HOST_TRACKING, "host_sk")
+    current = current_versions(stored, "host_id", "host_sk").withColumn("host_name", trimmed(F.col("host_name")))
+    trace = _trace(current, highest_key, names, HOST_TRACKING, "host_sk")
+    return Merge(_apply(stored, trace, "host_sk"), trace)
 
 
 def merge_listings(stored: DataFrame, highest_key: int, listings: DataFrame) -> Merge:
     """Version the listings by title, license and position. Every row applies, so A, B, A makes three."""
-    return _merge_versions(stored, highest_key, listings, LISTING_TRACKING, "listing_sk")
+    current = current_versions(stored, "listing_id", "listing_sk")
+    trace = _trace(current, highest_key, listings, LISTING_TRACKING, "listing_sk")
+    return Merge(_apply(stored, trace, "listing_sk"), trace)
 
 
-def _merge_versions(
-    stored: DataFrame, highest_key: int, observations: DataFrame, tracking: Tracking, surrogate: str
-) -> Merge:
+def _trace(
+    current: DataFrame, highest_key: int, observations: DataFrame, tracking: Tracking, surrogate: str
+) -> DataFrame:
     # Ordering by the key that a row has, or would get, puts the stored version ahead of the batch.
-    (key,) = tracking.keys
-    current = current_versions(stored, key, surrogate).select(
-        key,
-        F.col(surrogate).alias("own_key"),
-        *[trimmed(F.col(name)).alias(name) for name in tracking.exact],
-        *tracking.approximate,
-    )
+    stored = current.select(*tracking.keys, *tracking.attributes, F.col(surrogate).alias("own_key"))
     arriving = observations.withColumn("own_key", F.col("arrival") + highest_key).drop("arrival")
-    trace = (
-        trace_versions(arriving.unionByName(current, allowMissingColumns=True), tracking, ["own_key"])
+    return (
+        trace_versions(arriving.unionByName(stored, allowMissingColumns=True), tracking, ["own_key"])
         .withColumn(surrogate, F.col("opened_by.own_key"))
         .drop("opened_by", "own_key")
     )
 
-    was_stored = F.col("load_date").isNull()
+
+def _apply(stored: DataFrame, trace: DataFrame, surrogate: str) -> DataFrame:
+    """The dimension with the traced versions added and those that they replace closed."""
+    was_stored, period = F.col("load_date").isNull(), validity()
     closed = trace.where(was_stored & F.col("closed_on").isNotNull()).select(surrogate, "closed_on")
     kept = stored.join(closed, surrogate, "left").withColumns({
-        "effective_to": F.coalesce(validity()["effective_to"], "effective_to"),
-        "is_current": F.col("is_current") & validity()["is_current"],
+        "effective_to": F.coalesce(period["effective_to"], "effective_to"),
+        "is_current": F.col("is_current") & period["is_current"],
     })
-    added = trace.where(F.col("opens") & ~was_stored).withColumns(validity())
-    return Merge(kept.select(*stored.columns).unionByName(added.select(*stored.columns)), trace)
+    added = trace.where(F.col("opens") & ~was_stored).withColumns(period)
+    return kept.select(*stored.columns).unionByName(added.select(*stored.columns))

@@ -1,14 +1,15 @@
-"""Loading a batch into the warehouse, in two steps that are each all or nothing.
+"""Loading a batch into the warehouse.
 
-The first step writes the dimensions, and with them the trace that ties each row of the batch to its
-versions. The second writes the facts from that trace. A load that dies in between is picked up by
-``resume``; applying its listings a second time would add versions wherever they changed and changed back.
+A load has two steps. The first writes the dimensions, and with them what ties the batch's rows to their
+versions. The second writes the facts from that, and publishes all seven tables at once, so no reader
+meets new versions without their snapshots. A load that dies in between is finished by ``catch_up``
+without merging its dimensions again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -16,10 +17,102 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.ingest.cleaning import dated_reviews
+from lodgemart.schemas import DIMENSIONS
 from lodgemart.session import run_together
 from lodgemart.sources import store
+from lodgemart.sources.scratch import scratch_scope
+from lodgemart.sources.store import Change, Written
 from lodgemart.warehouse import dimensions, facts
 from lodgemart.warehouse.batch import Batch
-from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS, Warehouse
+from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS, PendingLoad, Warehouse
 
 log = logging.getLogger(__name__)
+
+_HOST_TRACE = "host_trace"
+_LISTING_TRACE = "listing_trace"
+
+
+def load(warehouse: Warehouse, batch: Batch, *, replace_reviews: bool = False) -> None:
+    """Apply a batch, whether or not its dates were loaded before.
+
+    Snapshots replace those of the same listing version and date. Reviews are appended, so a repeated
+    load doubles them, unless ``replace_reviews`` drops the review facts of the batch's dates first.
+    """
+    write_dimensions(warehouse, batch, replace_reviews=replace_reviews)
+    write_facts(warehouse, batch.reviews)
+
+
+def catch_up(warehouse: Warehouse, listings: DataFrame, reviews: DataFrame) -> None:
+    """Bring the warehouse up to date with staged rows: finish a stopped load, then apply all new dates."""
+    if pending := warehouse.pending_load:
+        log.info("resuming the load of %s at its facts", _days(pending.load_dates))
+        write_facts(warehouse, dated_reviews(reviews.where(F.col("load_date").isin(pending.load_dates))))
+    unfinished = ~F.col("load_date").isin(warehouse.finished_loads)
+    batch = Batch.of(listings.where(unfinished), reviews.where(unfinished), warehouse.tiers)
+    if batch.load_dates:
+        load(warehouse, batch)
+
+
+def write_dimensions(warehouse: Warehouse, batch: Batch, *, replace_reviews: bool = False) -> None:
+    """The first step: write the five merged dimensions side by side and record the load as pending."""
+
+    def write(dimension: str) -> list[Written]:
+        return warehouse.store.write_all(*merge_dimension(warehouse, dimension, batch))
+
+    with scratch_scope(warehouse.spark):
+        written = run_together(warehouse.spark, *[partial(write, name) for name in DIMENSIONS])
+    writes = {write.table: write for group in written for write in group}
+    warehouse.save_pending(PendingLoad(batch.load_dates, replace_reviews, writes))
+    log.info("dimensions written for %s", _days(batch.load_dates))
+
+
+def write_facts(warehouse: Warehouse, reviews: DataFrame | None) -> None:
+    """The second step: write the facts of the pending load, given its dated reviews, and publish it.
+
+    A load without its reviews export leaves the review fact alone and does not count as finished.
+    """
+    pending = warehouse.pending_load
+    if pending is None:
+        raise RuntimeError(f"{warehouse.root} has no load that waits for its facts")
+    host_trace, listing_trace, neighbourhoods, room_types, calendar = (
+        warehouse.store.rows_of(pending.writes[name])
+        for name in (_HOST_TRACE, _LISTING_TRACE, "dim_neighbourhood", "dim_room_type", "dim_date")
+    )
+    snapshots = facts.snapshot_rows(listing_trace, host_trace, neighbourhoods, room_types, calendar)
+    if SNAPSHOTS in warehouse.store:
+        snapshots = facts.upsert_snapshots(warehouse.table(SNAPSHOTS, pending.load_dates), snapshots)
+    changes = [store.replace_partitions(SNAPSHOTS, snapshots, "load_date", pending.load_dates)]
+    finished = warehouse.finished_loads
+    if reviews is not None:
+        review_facts = facts.review_rows(reviews, listing_trace, calendar)
+        replaced = pending.load_dates if pending.replace_reviews else []
+        changes.append(store.replace_partitions(REVIEW_FACTS, review_facts, "load_date", replaced))
+        finished += pending.load_dates
+
+    new_dimensions = [pending.writes[name] for name in DIMENSIONS]
+    warehouse.publish([*new_dimensions, *warehouse.store.write_all(*changes)], finished)
+    log.info("facts written and load published for %s", _days(pending.load_dates))
+
+
+def merge_dimension(warehouse: Warehouse, name: str, batch: Batch) -> list[Change]:
+    """The change that merges the batch into one dimension, then its trace if the dimension has one."""
+    stored, highest_key = warehouse.table(name), warehouse.highest_key(name)
+    match name:
+        case "dim_date":
+            return [store.replace(name, dimensions.extend_calendar(stored, highest_key, batch.calendar_spans))]
+        case "dim_room_type":
+            return [store.replace(name, dimensions.add_room_types(stored, highest_key, batch.listings))]
+        case "dim_neighbourhood":
+            return [store.replace(name, dimensions.add_neighbourhoods(stored, highest_key, batch.listings))]
+        case "dim_host":
+            merge = dimensions.merge_hosts(stored, highest_key, batch.listings)
+            return [store.replace(name, merge.dimension), store.replace(_HOST_TRACE, merge.trace)]
+        case "dim_listing":
+            merge = dimensions.merge_listings(stored, highest_key, batch.listings)
+            trace = merge.trace.drop(*dimensions.LISTING_TRACKING.attributes)
+            return [store.replace(name, merge.dimension), store.replace(_LISTING_TRACE, trace)]
+    raise ValueError(f"{name} is not a dimension")
+
+
+def _days(load_dates: Collection[date]) -> str:
+    return ", ".join(map(str, load_dates)) or "no load dates"

@@ -6,16 +6,17 @@ to Spark, which broadcasts a side only below its size threshold and otherwise sp
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.operators.joins import first_per_group
+from lodgemart.operators.load_order import load_sequence
 from lodgemart.operators.versioning import current_versions
-from lodgemart.schemas import STAR_TABLES
 from lodgemart.sources.tables import read_table
-from lodgemart.warehouse.storage import Warehouse
+from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS, Warehouse
 
 # For each key of the snapshot fact: its dimension, and the attributes that a report can ask for by name.
 _LOOKUPS = {
@@ -23,118 +24,104 @@ _LOOKUPS = {
     "host_sk": ("dim_host", ("host_id",)),
     "neighbourhood_sk": ("dim_neighbourhood", ("neighbourhood", "neighbourhood_group")),
     "room_type_sk": ("dim_room_type", ("room_type",)),
-    "last_review_date_sk": ("last_review_dates", ("last_review",)),
+    "last_review_date_sk": ("dim_date", ("last_review",)),
 }
+_CALENDAR_AS_LAST_REVIEW = {"date_sk": "last_review_date_sk", "full_date": "last_review"}
 
 
-@dataclass(frozen=True)
 class Star:
-    """The tables of the star schema as DataFrames."""
+    """The star schema as DataFrames. ``star[name]`` is a table, opened when it is first asked for."""
 
-    dim_date: DataFrame
-    dim_room_type: DataFrame
-    dim_neighbourhood: DataFrame
-    dim_host: DataFrame
-    dim_listing: DataFrame
-    fact_listing_snapshots: DataFrame
-    fact_reviews: DataFrame
+    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+        self._table = cache(open_table)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Star:
         """Read a warehouse that the loader wrote, or else a folder of ``<table>.parquet``."""
         warehouse = Warehouse(spark, data_dir)
-        if warehouse.exists:
-            return cls.of(warehouse)
-        return cls(**{name: read_table(spark, data_dir, name) for name in STAR_TABLES})
+        return cls(warehouse.table if warehouse.exists else partial(read_table, spark, data_dir))
 
-    @classmethod
-    def of(cls, warehouse: Warehouse) -> Star:
-        """The tables of a warehouse as they are now."""
-        return cls(**{name: warehouse.table(name) for name in STAR_TABLES})
-
-    @property
-    def last_review_dates(self) -> DataFrame:
-        """The calendar in its role as the snapshots' last review date."""
-        return self.dim_date.withColumnsRenamed({"date_sk": "last_review_date_sk", "full_date": "last_review"})
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._table(name)
 
     def latest_load_date(self) -> Column:
         """The snapshot fact's greatest load date, as a subquery that Spark uses to prune the scan."""
-        return self.fact_listing_snapshots.agg(F.max("load_date")).scalar()
+        return self[SNAPSHOTS].agg(F.max("load_date")).scalar()
 
     def loads(self) -> DataFrame:
         """The snapshot fact's sequence of loads; see ``load_sequence``."""
-        return load_sequence(self.fact_listing_snapshots)
+        return load_sequence(self[SNAPSHOTS])
 
     def latest_facts(self) -> DataFrame:
         """All snapshot rows of the latest load, even those of superseded listing versions."""
-        return self.fact_listing_snapshots.where(F.col("load_date") == self.latest_load_date())
+        return self[SNAPSHOTS].where(F.col("load_date") == self.latest_load_date())
 
     def resolve(self, facts: DataFrame, *columns: str) -> DataFrame:
         """Select fact columns and dimension attributes by name, joining only the dimensions needed.
 
         A fact has the attributes of the versions it names, closed or current; null if it names none.
         """
+        absent = set(columns) - set(facts.columns)
         for key, (table, attributes) in _LOOKUPS.items():
-            if wanted := [name for name in attributes if name in columns and name not in facts.columns]:
-                facts = facts.join(getattr(self, table).select(key, *wanted), key, "left")
+            if wanted := [name for name in attributes if name in absent]:
+                dimension = self[table].withColumnsRenamed(_CALENDAR_AS_LAST_REVIEW) if table == "dim_date" else self[table]
+                facts = facts.join(dimension.select(key, *wanted), key, "left")
         return facts.select(*columns)
 
     def listing_snapshots(self, *columns: str) -> DataFrame:
         """One row per listing and load, that of its highest version, with the named columns."""
-        return self._one_per(self.fact_listing_snapshots, ["listing_id", "load_date"], columns)
+        return self.newest_per(self[SNAPSHOTS], ["listing_id", "load_date"], columns)
 
     def latest_snapshots(self, *columns: str) -> DataFrame:
         """One row per listing of the latest load, that of its highest version, with the named columns."""
-        return self._one_per(self.latest_facts(), ["listing_id"], columns)
+        return self.newest_per(self.latest_facts(), ["listing_id"], columns)
 
     def newest_snapshots(self, *columns: str) -> DataFrame:
         """Each listing's most recent snapshot, even if it has left the market, with the named columns."""
-        return self._one_per(self.fact_listing_snapshots, ["listing_id"], columns)
+        return self.newest_per(self[SNAPSHOTS], ["listing_id"], columns)
+
+    def newest_per(self, facts: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """Per ``keys``, the snapshot row with the greatest load date and then the highest listing version."""
+        described = [name for name in _LOOKUPS["listing_sk"][1] if name in (*keys, *columns)]
+        identified = facts.join(self["dim_listing"].select("listing_sk", *described), "listing_sk")
+        newest_first = [F.desc(name) for name in ("load_date", "listing_sk") if name not in keys]
+        return self.resolve(first_per_group(identified, keys, newest_first), *columns)
 
     def current_listings(self) -> DataFrame:
         """Each listing's current version."""
-        return current_versions(self.dim_listing, "listing_id", "listing_sk")
+        return current_versions(self["dim_listing"], "listing_id", "listing_sk")
+
+    def current_listing_keys(self) -> DataFrame:
+        """``listing_id`` and ``listing_sk`` of each listing's current version, found without a sort."""
+        current = self["dim_listing"].where("is_current")
+        return current.groupBy("listing_id").agg(F.max("listing_sk").alias("listing_sk"))
 
     def current_host_names(self) -> DataFrame:
         """``host_id`` and ``host_name`` of each host's current version."""
-        return current_versions(self.dim_host, "host_id", "host_sk").select("host_id", "host_name")
+        return current_versions(self["dim_host"], "host_id", "host_sk").select("host_id", "host_name")
+
+    def current_neighbourhoods(self) -> DataFrame:
+        """``neighbourhood_sk`` and ``neighbourhood`` of the neighbourhood versions that are current."""
+        return self["dim_neighbourhood"].where("is_current").select("neighbourhood_sk", "neighbourhood")
 
     def identify_reviews(self, facts: DataFrame) -> DataFrame:
         """Add ``listing_id`` and ``review_date`` to review facts, dropping those with a dangling key."""
-        days = self.dim_date.select("date_sk", F.col("full_date").alias("review_date"))
-        return facts.join(self.dim_listing.select("listing_sk", "listing_id"), "listing_sk").join(days, "date_sk")
+        days = self["dim_date"].select("date_sk", F.col("full_date").alias("review_date"))
+        return self.identify_listings(facts).join(days, "date_sk")
+
+    def identify_listings(self, facts: DataFrame) -> DataFrame:
+        """Add ``listing_id`` to rows of either fact, dropping those that name no listing version."""
+        return facts.join(self["dim_listing"].select("listing_sk", "listing_id"), "listing_sk")
 
     def reviews(self) -> DataFrame:
         """The distinct pairs of ``listing_id`` and ``review_date``.
 
         Repeats are merged before any join, which leaves even the busiest listing one row per day.
         """
-        facts = self.fact_reviews.select("listing_sk", "date_sk").distinct()
+        facts = self[REVIEW_FACTS].select("listing_sk", "date_sk").distinct()
         return self.identify_reviews(facts).select("listing_id", "review_date").distinct()
 
-    def _one_per(self, facts: DataFrame, keys: list[str], columns: tuple[str, ...]) -> DataFrame:
-        described = [name for name in _LOOKUPS["listing_sk"][1] if name in (*keys, *columns)]
-        identified = facts.join(self.dim_listing.select("listing_sk", *described), "listing_sk")
-        newest_first = [F.desc(name) for name in ("load_date", "listing_sk") if name not in keys]
-        return self.resolve(first_per_group(identified, keys, newest_first), *columns)
-
-
-def load_sequence(rows: DataFrame) -> DataFrame:
-    """One row per distinct ``load_date``, with ``previous_load_date``, ``next_load_date`` and ``loads_ago``.
-
-    There is at most one load per calendar day, so the sequence is safe to hold in an array and broadcast.
-    """
-    dates, index = F.col("dates"), F.col("index")
-    sequence = (
-        rows.select("load_date")
-        .distinct()
-        .agg(F.sort_array(F.collect_list("load_date"), asc=False).alias("dates"))
-        .select(dates, F.posexplode(dates).alias("index", "load_date"))
-        .select(
-            "load_date",
-            F.get(dates, index + 1).alias("previous_load_date"),
-            F.get(dates, index - 1).alias("next_load_date"),
-            index.alias("loads_ago"),
-        )
-    )
-    return F.broadcast(sequence)
+    def fact_counts(self, fact: str, name: str, *by: str) -> DataFrame:
+        """Column ``name``: the rows of a fact per ``listing_id`` and ``by`` columns, over all versions."""
+        per_version = self[fact].groupBy("listing_sk", *by).count()
+        return self.identify_listings(per_version).groupBy("listing_id", *by).agg(F.sum("count").alias(name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
 
@@ -13,14 +14,24 @@ from lodgemart.config import PriceTiers
 from lodgemart.functions.dates import calendar_fields
 from lodgemart.functions.measures import derived_measures
 from lodgemart.schemas import STAR_TABLES
-from lodgemart.sources.scratch import scratch_path
-from lodgemart.sources.store import TableStore
+from lodgemart.sources.scratch import output_folder
+from lodgemart.sources.store import TableStore, Written
 from lodgemart.sources.tables import empty_table, table_path
 
 SNAPSHOTS = "fact_listing_snapshots"
 REVIEW_FACTS = "fact_reviews"
 
 
+@dataclass(frozen=True)
+class PendingLoad:
+    """A load whose dimensions are written and whose facts are not. Readers see none of it yet."""
+
+    load_dates: list[date]
+    replace_reviews: bool
+    writes: dict[str, Written]
+    """The new dimensions, and the rows that the facts will be built from, by table name."""
+
+
 class Warehouse:
     """The star schema kept under ``root``. A folder that holds none yet is an empty warehouse."""
 
@@ -37,7 +48,7 @@ class Warehouse:
 
         Without ``root`` it is kept in scratch space.
         """
-        warehouse = cls(spark, root or scratch_path(spark, "warehouse"), tiers)
+        warehouse = cls(spark, output_folder(spark, root, "warehouse"), tiers)
         if not warehouse.exists:
             warehouse.store.link({
                 name: (table_path(data_dir, name), columns, "load_date" if "load_date" in columns else None)
@@ -45,6 +56,14 @@ class Warehouse:
             })
         return warehouse
 
+    @classmethod
+    def create(cls, spark: SparkSession, root: str | None = None, tiers: PriceTiers = PriceTiers()) -> Warehouse:
+        """An empty warehouse at ``root``, or in scratch space. It is an error if there is one already."""
+        warehouse = cls(spark, output_folder(spark, root, "warehouse"), tiers)
+        if warehouse.exists:
+            raise FileExistsError(f"{warehouse.root} already holds a warehouse")
+        return warehouse
+
     @property
     def root(self) -> str:
         return self.store.root
@@ -56,7 +75,7 @@ class Warehouse:
 
     def table(self, name: str, load_dates: Collection[date] | None = None) -> DataFrame:
         """A table with its derived columns; for a fact, optionally some load dates only."""
-        derive = partial(self.with_derived_columns, name)
+        derive = partial(self._with_derived_columns, name)
         if name not in self.store:
             return derive(empty_table(self.spark, STAR_TABLES[name]))
         return self.store.read(name, load_dates, upgrade=derive)
@@ -66,9 +85,39 @@ class Warehouse:
         if dimension not in self.store:
             return 0
         surrogate = next(iter(STAR_TABLES[dimension]))
-        return self.table(dimension).agg(F.max(surrogate)).first()[0] or 0
+        return self.store.read(dimension).agg(F.max(surrogate)).first()[0] or 0
+
+    @property
+    def finished_loads(self) -> list[date]:
+        """The load dates that the loader has completed here, in order."""
+        return [date.fromisoformat(day) for day in self.store.progress.get("finished_loads", [])]
+
+    @property
+    def pending_load(self) -> PendingLoad | None:
+        """The load that stopped halfway, unless the warehouse has changed since, which voids it."""
+        saved = self.store.progress.get("pending_load")
+        if not saved or saved["version"] != self.store.version:
+            return None
+        return PendingLoad(
+            load_dates=[date.fromisoformat(day) for day in saved["load_dates"]],
+            replace_reviews=saved["replace_reviews"],
+            writes={write["table"]: Written(**write) for write in saved["writes"]},
+        )
+
+    def save_pending(self, load: PendingLoad) -> None:
+        """Record a half-written load, so that a later run can finish it."""
+        self.store.publish(pending_load={
+            "version": self.store.version + 1,
+            "load_dates": [str(day) for day in load.load_dates],
+            "replace_reviews": load.replace_reviews,
+            "writes": [asdict(write) for write in load.writes.values()],
+        })
+
+    def publish(self, writes: Collection[Written], finished_loads: Collection[date]) -> None:
+        """Show written tables to readers, and in the same step record which loads they now hold."""
+        self.store.publish(*writes, pending_load=None, finished_loads=sorted({str(day) for day in finished_loads}))
 
-    def with_derived_columns(self, name: str, rows: DataFrame) -> DataFrame:
+    def _with_derived_columns(self, name: str, rows: DataFrame) -> DataFrame:
         """Add the calendar fields or the snapshot measures, which tables from elsewhere do not store."""
         if name == "dim_date":
             return rows.withColumns(calendar_fields(F.col("full_date")))
