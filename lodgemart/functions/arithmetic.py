@@ -25,6 +25,11 @@ def rounded_percent(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, hundredths * F.when(part < 0, -1).otherwise(1) / 100)
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value moved into ``low..high``; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def or_zero(name: str) -> Column:
     """The column with null read as 0."""
     return F.coalesce(F.col(name), F.lit(0))

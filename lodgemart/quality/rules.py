@@ -19,10 +19,14 @@ def missing_values() -> dict[str, Column]:
     return {f"missing_{name}": F.col(name).isNull() for name in ("id", "host_id", "room_type")}
 
 
-def range_violations(rules: QualityRules) -> dict[str, Column]:
-    """The conditions that put a row out of range, by reason. A missing or unreadable value breaks none."""
+def range_violations(rules: QualityRules, price: Column | None = None) -> dict[str, Column]:
+    """The conditions that put a row out of range, by reason. A missing or unreadable value breaks none.
+
+    The price is read from the staged text, unless it is given as a number.
+    """
+    amount = checked_price(F.col("price")) if price is None else price
     return {
-        "price_range": ~checked_price(F.col("price")).between(*rules.price),
+        "price_range": ~amount.between(*rules.price),
         "latitude_range": ~F.col("latitude").between(*rules.latitude),
         "longitude_range": ~F.col("longitude").between(*rules.longitude),
         "availability_range": ~F.col("availability_365").between(*rules.availability),

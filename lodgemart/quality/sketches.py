@@ -43,29 +43,23 @@ def approx_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_dominant_keys(spark: SparkSession, data_dir: str, *, share: float = 0.002) -> DataFrame:
     """The hosts that hold an outsized share of the staged listings, and the listings that do so of the reviews.
 
-    Every key with at least ``share`` of the rows is found, and none with less than half of that.
+    Every key with at least ``share`` of the rows is found, and none with less than half of that. A
+    frequent-items sketch that tracks ``t`` keys is off by less than ``3.5 / t`` of the rows, so it is sized
+    for an error under a quarter of ``share`` and cut at three quarters.
     """
     listings, reviews = read_staged(spark, data_dir)
-    hosts = dominant_keys(listings, "host_id", share).select(F.lit("host").alias("kind"), "*")
-    return hosts.union(dominant_keys(reviews, "listing_id", share).select(F.lit("listing"), "*"))
-
-
-def dominant_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
-    """``key_id``, ``estimated_rows`` and ``total_rows`` of the keys with about ``share`` of the rows or more.
-
-    A frequent-items sketch that tracks ``t`` keys is off by less than ``3.5 / t`` of the rows. It is sized
-    for an error under a quarter of ``share``, and cut at three quarters.
-    """
-    tracked, most = math.ceil(16 / share), math.ceil(2 / share)
-    sketches = (
-        rows.where(F.col(key).isNotNull())
-        .select(key, F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate({key}, {tracked})").alias("sketch"))
+    keys = listings.select(F.lit("host").alias("kind"), F.col("host_id").alias("key")).union(
+        reviews.select(F.lit("listing"), "listing_id")
     )
+    tracked, most = math.ceil(16 / share), math.ceil(2 / share)
+    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("key_id", "estimated_rows")
     return (
-        sketches.agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-        .where(F.col("total_rows") > 0)
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("key_id", "estimated_rows"), "total_rows")
+        keys.where(F.col("key").isNotNull())
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("kind", "merge_group")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"))
+        .groupBy("kind")
+        .agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+        .select("kind", frequent, "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))
     )

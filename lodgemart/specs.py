@@ -14,6 +14,11 @@ from pathlib import Path
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+([a-z_]+)")
 
 
+def exists(name: str) -> bool:
+    """Whether the job or view has a specification. Estimates and fitted models have none."""
+    return name in _texts()
+
+
 def statement(name: str) -> str:
     """One self-contained SELECT over the input tables, with the views that it builds on ahead of it."""
     texts, uses, waiting = _texts(), {}, [name]

@@ -94,7 +94,9 @@ def stream_listing_versions(
     rows = loadable_listings(table_stream(spark, data_dir, "raw_listings", pace))
     observations = rows.select("listing_id", *FILE_ORDER, *LISTING_TRACKING.attributes)
     tables = keep_tables(observations, _revise_histories, output_dir, pace)
-    return LISTING_VERSIONS.read(tables).drop("revision", *FILE_ORDER)
+    return LISTING_VERSIONS.read(tables).select(
+        "listing_id", "version_no", "name", "latitude", "longitude", "license", "effective_from", "effective_to", "is_current"
+    )
 
 
 def _revise_histories(batch: DataFrame, tables: store.TableStore) -> list[store.Change]:

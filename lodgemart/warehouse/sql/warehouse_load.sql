@@ -6,7 +6,9 @@ WITH listings AS (
     FROM load_listing_snapshots GROUP BY listing_id
 ), reviews AS (
     SELECT listing_id, sum(fact_rows)::BIGINT AS review_rows
-    FROM (SELECT listing_id, fact_rows FROM load_review_facts UNION ALL SELECT listing_id, 1 FROM resolved_reviews)
+    FROM (SELECT listing_id, fact_rows FROM load_review_facts
+          UNION ALL
+          SELECT listing_id, 1 FROM fact_reviews JOIN dim_listing USING (listing_sk))
     GROUP BY listing_id
 )
 SELECT l.listing_id, v.name, v.license, l.versions, coalesce(s.snapshot_rows, 0) AS snapshot_rows,
