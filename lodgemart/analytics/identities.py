@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lodgemart.functions.geo import AXES, located, point
 from lodgemart.functions.text import license_number, lower_case, trimmed
 from lodgemart.operators.components import connected_components, relabel
-from lodgemart.operators.proximity import linked_groups
+from lodgemart.operators.proximity import with_linked_groups
+from lodgemart.operators.site_index import SiteIndex
 from lodgemart.sources.scratch import materialize
 from lodgemart.warehouse.star import Star
 from lodgemart.warehouse.storage import SNAPSHOTS
@@ -83,6 +84,7 @@ def relisted_properties(spark: SparkSession, data_dir: str, *, radius_m: float =
     site = ["title", *AXES]
     repeated = titled.join(titled.groupBy("title").count().where(F.col("count") > 1), "title", "left_semi")
     sites = repeated.groupBy(*site).agg(F.min("listing_id").alias("lowest_id"), F.count("*").alias("at_site"))
-    linked = linked_groups(sites, "lowest_id", radius_m, ["title"]).withColumnRenamed("component", "property_id")
+    index = SiteIndex.build(sites, radius_m, ["title"])
+    linked = with_linked_groups(index, "lowest_id").withColumnRenamed("component", "property_id")
     sizes = linked.groupBy("property_id").agg(F.sum("at_site").alias("listings")).where(F.col("listings") > 1)
     return titled.join(linked.join(sizes, "property_id"), site).select("listing_id", "property_id", "listings")

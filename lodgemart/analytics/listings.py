@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgemart.config import PriceTiers
 from lodgemart.functions.geo import distance_m
 from lodgemart.functions.measures import derived_measures
-from lodgemart.operators.ordered_groups import order_groups
+from lodgemart.operators.ordered_groups import order_groups, previous
 from lodgemart.warehouse.star import Star
 from lodgemart.warehouse.storage import SNAPSHOTS
 
@@ -32,7 +32,7 @@ def listing_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     state = F.struct("listing_sk", "name", "license", "latitude", "longitude", "effective_from")
     versions = order_groups(Star.open(spark, data_dir)["dim_listing"], ["listing_id"], ["listing_sk"])
     old = F.col("old")
-    return versions.with_previous("old", state).rows().where(old.isNotNull()).select(
+    return versions.with_windows(old=previous(state)).rows().where(old.isNotNull()).select(
         "listing_sk",
         "listing_id",
         old["listing_sk"].alias("previous_sk"),

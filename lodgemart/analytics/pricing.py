@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.config import FAIR_BAND_PCT
 from lodgemart.functions.measures import difference_from_mean_pct, price_in_cents, recommendation
-from lodgemart.operators.joins import join_null_safe
+from lodgemart.operators.joins import computed_once, join_null_safe
 from lodgemart.operators.quantiles import exact_quantiles
 from lodgemart.sources.scratch import materialize
 from lodgemart.warehouse.star import Star
@@ -40,6 +40,7 @@ def compare_with_market(
             "market_average": total.cast("double") / listings,
             "price_difference_pct": difference_from_mean_pct(F.col("price"), total, listings),
         })
+        .transform(computed_once, "price_difference_pct")
         .withColumn("recommendation", recommendation(F.col("price_difference_pct"), band_pct))
         .drop("market_total", "market_listings")
     )

@@ -9,7 +9,8 @@ from lodgemart.analytics.pricing import MIN_COMPARABLES
 from lodgemart.functions.arithmetic import or_zero
 from lodgemart.functions.geo import AXES, located, point
 from lodgemart.functions.measures import price_in_cents
-from lodgemart.operators.proximity import linked_groups, lowest_within, nearest_points, totals_within
+from lodgemart.operators.proximity import nearest_points, with_linked_groups, with_lowest_nearby, with_totals_nearby
+from lodgemart.operators.site_index import SiteIndex
 from lodgemart.sources.scratch import materialize
 from lodgemart.warehouse.star import Star
 
@@ -31,9 +32,10 @@ def nearby_price_comparison(spark: SparkSession, data_dir: str, *, radius_m: flo
     sites = listings.dropna(subset="room_type").groupBy(*site).agg(
         F.count("*").alias("listings"), F.sum(price_in_cents().cast("double")).alias("cents")
     )
-    comparables = F.coalesce(F.col("listings") - 1, F.lit(0))
-    average = F.when(comparables >= MIN_COMPARABLES, (F.col("cents") - price_in_cents()) / (comparables * 100))
-    return listings.join(totals_within(sites, radius_m, ["listings", "cents"], ["room_type"]), site, "left").select(
+    totals = with_totals_nearby(SiteIndex.build(sites, radius_m, ["room_type"]), {"nearby": "listings", "total": "cents"})
+    comparables = F.coalesce(F.col("nearby") - 1, F.lit(0))
+    average = F.when(comparables >= MIN_COMPARABLES, (F.col("total") - price_in_cents()) / (comparables * 100))
+    return listings.join(totals, site, "left").select(
         "listing_id",
         "price",
         comparables.alias("comparables"),
@@ -98,14 +100,14 @@ def listing_hotspots(spark: SparkSession, data_dir: str, *, radius_m: float = 20
     site = list(AXES)
     listings = materialize(located_listings(Star.open(spark, data_dir)).select("listing_id", *site), "points")
     sites = listings.groupBy(*site).agg(F.count("*").alias("listings"), F.min("listing_id").alias("lowest_id"))
-    crowding = totals_within(sites, radius_m, ["listings"]).select(*site, (F.col("listings") >= min_listings).alias("is_core"))
-    judged = materialize(sites.join(crowding, site), "sites")
+    index, is_core = SiteIndex.build(sites, radius_m), F.col("nearby") >= min_listings
+    counted = materialize(with_totals_nearby(index, {"nearby": "listings"}), "sites")
 
-    core = materialize(linked_groups(judged.where("is_core"), "lowest_id", radius_m), "core_sites")
-    border = judged.join(lowest_within(judged.where("not is_core"), core, "component", radius_m), site)
+    core = materialize(with_linked_groups(index.over(counted.where(is_core)), "lowest_id"), "core_sites")
+    border = with_lowest_nearby(counted.where(~is_core), index.over(core), "component")
     members = materialize(core.unionByName(border).withColumnRenamed("component", "hotspot_id"), "members")
     sizes = members.groupBy("hotspot_id").agg(F.sum("listings").alias("hotspot_size"))
-    role = F.when(F.col("is_core"), "core").when(~F.col("is_core"), "border").otherwise("noise")
+    role = F.when(is_core, "core").when(~is_core, "border").otherwise("noise")
     return listings.join(members.join(sizes, "hotspot_id"), site, "left").select(
         "listing_id", role.alias("role"), "hotspot_id", "hotspot_size"
     )

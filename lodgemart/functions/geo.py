@@ -33,8 +33,8 @@ def point(latitude: str = "latitude", longitude: str = "longitude") -> dict[str,
 
 def length(offsets: Iterable[Column]) -> Column:
     """The length of the straight line with these three offsets."""
-    dx, dy, dz = offsets
-    return F.sqrt(dx * dx + dy * dy + dz * dz)
+    dx, dy, dz = (F.pow(offset, 2) for offset in offsets)
+    return F.sqrt(dx + dy + dz)
 
 
 def arc_of(chord: Column) -> Column:

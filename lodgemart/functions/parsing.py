@@ -12,31 +12,44 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lodgemart.functions.text import stripped
 from lodgemart.schemas import MONEY
 
 FIRST_DAY = date(1678, 1, 1)
 LAST_DAY = date(2261, 12, 31)
 
-# Groups: sign, digits before the point, digits after it, exponent.
-_NUMBER = r"\A([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
-_PLAIN_DECIMAL = r"\A-?[0-9]{1,18}(?:\.[0-9]{1,18})?\z"
-_PLAIN_INTEGER = r"\A[0-9]{1,18}\z"
+_BITS = {"int": 32, "bigint": 64}
+_PADDING = r"\p{IsWhite_Space}*+"
+# Groups: the whole number, its sign, the digits before the point, those after it, and the exponent.
+_NUMBER = rf"\A{_PADDING}(([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?){_PADDING}\z"
+_PLAIN_DECIMAL = r"\A-?\d{1,18}(?:\.\d{1,18})?\z"
+_PLAIN_INTEGER = r"\A\d{1,18}\z"
 
-_PLAIN_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_DASHED_DATE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
-_YEAR_FIRST_DATE = r"\A([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z"
-_MONTH_FIRST_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_PLAIN_DATE = r"\A\d{4}-\d\d-\d\d\z"
+# Three groups for each form: y-m-d with an optional time, y/m/d and m/d/y.
+_DATE = (
+    rf"\A{_PADDING}(?:(\d{{4}})-(\d\d?)-(\d\d?)(?:[ T]\d\d:\d\d:\d\d)?"
+    rf"|(\d{{4}})/(\d\d?)/(\d\d?)|(\d\d?)/(\d\d?)/(\d{{4}})){_PADDING}\z"
+)
+
+
+def _within(value: Column, low, high) -> Column:
+    """The value if it lies in the range, else null.
+
+    As the test names the value twice, Spark computes it in a method of its own. Inlined, the readers of a
+    wide row would make one method too long for the JVM to compile, which runs several times slower.
+    """
+    return F.when(value.between(low, high), value)
+
+
+def _numeral(text: Column) -> Column:
+    """The text without its padding if it is a number, else null."""
+    return F.when(text.rlike(_NUMBER), F.regexp_extract(text, _NUMBER, 1))
 
 
 def number(text: Column) -> Column:
     """A finite double from an optional sign, ASCII digits with an optional point, and an exponent."""
-    core = stripped(text)
-    value = core.try_cast("double")
-    return (
-        F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
-        .when(core.rlike(_NUMBER) & (F.abs(value) <= sys.float_info.max), value)
-    )
+    value = F.when(text.rlike(_PLAIN_DECIMAL), text).otherwise(_numeral(text)).try_cast("double")
+    return _within(value, -sys.float_info.max, sys.float_info.max)
 
 
 def integer(text: Column, kind: str = "bigint") -> Column:
@@ -44,17 +57,17 @@ def integer(text: Column, kind: str = "bigint") -> Column:
 
     The decimal point is moved in the text, because ids above 2^53 would lose digits in a double.
     """
-    core = stripped(text)
-    sign, whole, fraction, exponent = (F.regexp_extract(core, _NUMBER, group) for group in (1, 2, 3, 4))
-    size = F.abs(core.try_cast("double"))
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (2, 3, 4, 5))
+    size = F.abs(_numeral(text).try_cast("double"))
     point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
-    return (
+    value = (
         F.when(text.rlike(_PLAIN_INTEGER), text)
-        .when(text.isNull() | ~core.rlike(_NUMBER) | (size > 1e19), F.lit(None))
         .when(size < 0.5, "0")
-        .otherwise(F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), point, "0")))
-        .try_cast(kind)
+        .when(size < 1e19, F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), point, "0")))
+        .try_cast("bigint")
     )
+    limit = 2 ** (_BITS[kind] - 1)
+    return _within(value, -limit, limit - 1).cast(kind)
 
 
 def _amount(price: Column) -> Column:
@@ -69,12 +82,12 @@ def price_value(price: Column) -> Column:
 def cents_price(price: Column) -> Column:
     """The price value rounded half away from zero to cents, null if it does not fit the money type."""
     amount = _amount(price)
-    size = F.abs(number(amount))
+    size = F.abs(_numeral(amount).try_cast("double"))
     # Extreme exponents are settled here: the decimal cast would spell out all their digits.
     return (
         F.when(amount.rlike(_PLAIN_DECIMAL), amount)
         .when(size < 0.001, "0")
-        .when(size < 1e11, stripped(amount))
+        .when(size < 1e11, _numeral(amount))
         .try_cast(MONEY)
     )
 
@@ -86,12 +99,6 @@ def checked_price(price: Column) -> Column:
 
 def date_value(text: Column) -> Column:
     """A real day of the years 1678..2261 written ``y-m-d`` (a time may follow), ``y/m/d`` or ``m/d/y``."""
-    core = stripped(text)
-    day = (
-        F.when(text.rlike(_PLAIN_DATE), text)
-        .when(core.rlike(_DASHED_DATE), core)
-        .when(core.rlike(_YEAR_FIRST_DATE), F.regexp_replace(core, _YEAR_FIRST_DATE, "$1-$2-$3"))
-        .when(core.rlike(_MONTH_FIRST_DATE), F.regexp_replace(core, _MONTH_FIRST_DATE, "$3-$1-$2"))
-        .try_cast("date")
-    )
-    return F.when(day.between(FIRST_DAY, LAST_DAY), day)
+    dashed = F.regexp_replace(text, _DATE, "$1$4$9-$2$5$7-$3$6$8")
+    day = F.when(text.rlike(_PLAIN_DATE), text).when(text.rlike(_DATE), dashed).try_cast("date")
+    return _within(day, FIRST_DAY, LAST_DAY)

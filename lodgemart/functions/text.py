@@ -24,18 +24,22 @@ UNKNOWN_ROOM_TYPE = "Unknown"
 
 def stripped(text: Column) -> Column:
     """The text without Unicode white space at its ends; Spark's ``trim`` only removes spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and needless if both ends are printable ASCII.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_tight = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_tight, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def trimmed(text: Column) -> Column:
     """The stripped text, or null if nothing or ``nan`` is left."""
     core = stripped(text)
-    return F.when(~core.isin("", "nan"), core)
+    return F.when((core != "") & (core != "nan"), core)
 
 
-def null_if_missing(field: Column) -> Column:
-    """Null where the whole, untrimmed field is a missing-value marker."""
-    return F.when(~field.isin(*MISSING_MARKERS), field)
+def null_if_missing(name: str) -> Column:
+    """The column, with null where the whole, untrimmed field is a missing-value marker."""
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return F.expr(f"if(`{name}` IN ({markers}), NULL, `{name}`)")
 
 
 def lower_case(text: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.text import labels_that_apply
 from lodgemart.ingest.cleaning import clean_listing_rows, is_loadable
-from lodgemart.operators.joins import first_per_group
+from lodgemart.operators.joins import last_per_group
 from lodgemart.operators.load_order import load_sequence, transitions
 from lodgemart.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def export_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staged = read_table(spark, data_dir, "raw_listings")
     cleaned = clean_listing_rows(staged.where(is_loadable())).withColumn("price", F.col("price_clean"))
-    last_rows = first_per_group(cleaned, ["load_date", "id"], [F.desc("row_id")])
+    last_rows = last_per_group(cleaned, ["load_date", "id"], ["row_id"])
     steps = transitions(last_rows.select("load_date", "id", *WATCHED_FIELDS), "id", load_sequence(staged))
 
     before, after = F.col("before"), F.col("after")

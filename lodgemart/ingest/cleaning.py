@@ -9,6 +9,7 @@ from lodgemart.config import PriceTiers
 from lodgemart.functions.measures import derived_measures
 from lodgemart.functions.parsing import cents_price, date_value, price_value
 from lodgemart.functions.text import UNKNOWN_ROOM_TYPE, trimmed
+from lodgemart.operators.joins import computed_once
 from lodgemart.schemas import LISTING_EXPORT
 from lodgemart.sources.tables import read_table
 
@@ -61,14 +62,8 @@ def loadable_listings(listings: DataFrame, tiers: PriceTiers = PriceTiers()) ->
 
 def dated_reviews(reviews: DataFrame) -> DataFrame:
     """``load_date``, ``listing_id`` and ``review_date`` of the reviews that name a listing and a day."""
-    # A filter on a projected column is pushed below the projection, which would parse each date twice.
-    # It is not pushed below a generator.
-    review_date = F.explode(F.array(date_value(F.col("date")))).alias("review_date")
-    return (
-        reviews.where(F.col("listing_id").isNotNull())
-        .select("load_date", "listing_id", review_date)
-        .where(F.col("review_date").isNotNull())
-    )
+    named = clean_review_rows(reviews.where(F.col("listing_id").isNotNull()))
+    return computed_once(named, "review_date").select("load_date", "listing_id", "review_date").dropna()
 
 
 def clean_listings(spark: SparkSession, data_dir: str, *, tiers: PriceTiers = PriceTiers()) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.parsing import integer, number
+from lodgemart.operators.joins import computed_once
 from lodgemart.schemas import LISTING_EXPORT, REVIEW_EXPORT, Columns
 from lodgemart.sources import store
 from lodgemart.sources.csv_exports import Export, parse_export, read_lines, unpack_archive
@@ -52,7 +54,8 @@ def typed(kind: ExportKind, staged: DataFrame) -> DataFrame:
         for name, column_type in kind.columns.items()
         if column_type != "string"
     }
-    return staged.withColumns(numbers).withColumnRenamed("row_num", "row_id")
+    ids = [name for name, column_type in kind.columns.items() if column_type == "bigint"]
+    return reduce(computed_once, ids, staged.withColumns(numbers)).withColumnRenamed("row_num", "row_id")
 
 
 def unpack_exports(spark: SparkSession, data_dir: str, kind: ExportKind) -> str:

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from lodgemart.analytics.hosts import portfolios
 from lodgemart.session import run_together
-from lodgemart.sources.scratch import materialize
+from lodgemart.sources.scratch import materialize, materialize_measured
 from lodgemart.warehouse.star import Star
 
 _CELLS_PER_DEVIATION = 8
 # K-means can settle on a poor solution, so the best of several starts is kept.
-_STARTS = 3
+_STARTS = 4
 
 
 def host_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) -> DataFrame:
@@ -43,9 +43,13 @@ def host_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) -> D
 def _find_centres(hosts: DataFrame, position: list[Column], count: int) -> list[list[float]]:
     cell = F.array([F.floor(coordinate * _CELLS_PER_DEVIATION) for coordinate in position]).alias("cell")
     middle = F.array([F.avg(coordinate) for coordinate in position]).alias("middle")
-    cells = materialize(hosts.groupBy(cell).agg(middle, F.count("*").alias("hosts")).orderBy("cell"), "host_cells")
+    counted = hosts.groupBy(cell).agg(middle, F.count("*").alias("hosts")).sortWithinPartitions("cell")
+    cells, occupied = materialize_measured(counted, "host_cells", F.count("*"))
     weighted = cells.select(array_to_vector(F.col("middle")).alias("features"), "hosts")
-    starts = [KMeans(k=count, weightCol="hosts", seed=seed, maxIter=15, tol=0.02) for seed in range(_STARTS)]
+    starts = [
+        KMeans(k=min(count, occupied), weightCol="hosts", initMode="random", seed=seed, maxIter=15, tol=0.02)
+        for seed in range(_STARTS)
+    ]
     models = run_together(hosts.sparkSession, *[partial(start.fit, weighted) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -3,18 +3,19 @@
 A window sorts each group in a single task, and adaptive execution cannot split it. ``order_groups``
 therefore measures the largest group first. If it is of ordinary size, plain windows are used. Otherwise
 the rows are range-partitioned into even slices, each window runs per group and slice, and what a group
-carries from one slice into the next comes from a table with at most one row per slice.
+carries from one slice into the next comes from a table with at most two rows per slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lodgemart.operators.joins import join_null_safe
+from lodgemart.session import shuffle_partitions
 from lodgemart.sources.scratch import materialize
 
 # Session option: the size from which a group is split. By default that is the size of an average shuffle
@@ -23,6 +24,7 @@ HOT_GROUP_OPTION = "spark.lodgemart.hotGroupRows"
 _SMALLEST_HOT_GROUP = 100_000
 
 _SLICE = "_slice"
+_PLACE = "_place"
 _CARRIED = "_carried"
 
 
@@ -30,17 +32,50 @@ def order_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """Group the rows by ``keys`` (null is a value) and order each group by ``order``, which has no ties."""
     spark = frame.sparkSession
     largest, total = frame.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     limit = spark.conf.get(HOT_GROUP_OPTION, None) or max(_SMALLEST_HOT_GROUP, (total or 0) // partitions)
     if (largest or 0) < int(limit):
         return OrderedGroups(frame, tuple(keys), tuple(order))
-    sliced = frame.repartitionByRange(partitions, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    in_order = frame.repartitionByRange(partitions, *keys, *order).sortWithinPartitions(*keys, *order)
+    sliced = in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     return OrderedGroups(materialize(sliced, "slices"), tuple(keys), tuple(order))
 
 
+@dataclass(frozen=True)
+class GroupFunction:
+    """A window function, with what it takes to carry it across the slices of a group."""
+
+    within_slice: Column
+    of_slice: Column
+    """The aggregate that a slice passes on."""
+    across_slices: Callable[[Column, WindowSpec], Column]
+    """The window function that turns those aggregates into what a slice receives."""
+    combine: Callable[[Column, Column], Column] = F.coalesce
+
+
+def previous(value: Column) -> GroupFunction:
+    """The nearest non-null ``value`` among the group's earlier rows."""
+    return _nearest(value, "lag", F.max_by)
+
+
+def following(value: Column) -> GroupFunction:
+    """The nearest non-null ``value`` among the group's later rows."""
+    return _nearest(value, "lead", F.min_by)
+
+
+def running_sum(value: Column) -> GroupFunction:
+    """The sum of the non-null ``value`` over the group's rows up to and including this one."""
+    return GroupFunction(
+        within_slice=F.sum(value),
+        of_slice=F.sum(value),
+        across_slices=lambda totals, slices: F.sum(totals).over(slices) - totals,
+        combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
+    )
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in ordered groups. Each method adds a column; ``rows`` ends the chain."""
+    """Rows in ordered groups, to which columns are added; ``rows`` ends the chain."""
 
     _frame: DataFrame
     _keys: tuple[str, ...]
@@ -48,59 +83,50 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """The rows with all added columns."""
-        return self._frame.drop(_SLICE)
+        return self._frame.drop(_SLICE, _PLACE)
 
     def with_column(self, name: str, value: Column) -> OrderedGroups:
         """Add a column that depends on its own row only."""
-        return self._with(self._frame.withColumn(name, value))
-
-    def with_previous(self, name: str, value: Column) -> OrderedGroups:
-        """Add the nearest non-null ``value`` among the group's earlier rows."""
-        return self._with_nearest(name, value, F.asc, F.max_by)
-
-    def with_next(self, name: str, value: Column) -> OrderedGroups:
-        """Add the nearest non-null ``value`` among the group's later rows."""
-        return self._with_nearest(name, value, F.desc, F.min_by)
-
-    def with_running_sum(self, name: str, value: Column) -> OrderedGroups:
-        """Add the sum of the non-null ``value`` over the group's rows up to and including this one."""
-        local = F.sum(value).over(self._within_slice(F.asc).rowsBetween(Window.unboundedPreceding, 0))
-        if not self._is_sliced:
-            return self.with_column(name, local)
-        frame = self._carry(F.sum(value), F.sum(_CARRIED), F.asc)
-        return self._with(frame.withColumn(name, local + F.coalesce(_CARRIED, F.lit(0))).drop(_CARRIED))
-
-    @property
-    def _is_sliced(self) -> bool:
-        return _SLICE in self._frame.columns
-
-    def _with(self, frame: DataFrame) -> OrderedGroups:
-        return OrderedGroups(frame, self._keys, self._order)
-
-    def _within_slice(self, direction: Callable) -> WindowSpec:
-        keys = (*self._keys, _SLICE) if self._is_sliced else self._keys
-        return Window.partitionBy(*keys).orderBy(*map(direction, self._order))
-
-    def _with_nearest(self, name: str, value: Column, direction: Callable, outermost: Callable) -> OrderedGroups:
-        # Looking ahead is done by looking back in reverse order: Spark evaluates a frame that ends at
-        # "unbounded following" anew for every row.
-        passed = self._within_slice(direction).rowsBetween(Window.unboundedPreceding, -1)
-        local = F.last(value, ignorenulls=True).over(passed)
-        if not self._is_sliced:
-            return self.with_column(name, local)
-        at_edge = outermost(value, F.when(value.isNotNull(), F.struct(*self._order)))
-        frame = self._carry(at_edge, F.last(_CARRIED, ignorenulls=True), direction)
-        return self._with(frame.withColumn(name, F.coalesce(local, _CARRIED)).drop(_CARRIED))
-
-    def _carry(self, per_slice: Column, across_slices: Column, direction: Callable) -> DataFrame:
-        """The rows with what their group accumulated in the slices already passed."""
-        passed = Window.partitionBy(*self._keys).orderBy(direction(_SLICE))
+        return replace(self, _frame=self._frame.withColumn(name, value))
+
+    def with_windows(self, **functions: GroupFunction) -> OrderedGroups:
+        """Add a column for each function, all in one pass."""
+        if _SLICE not in self._frame.columns:
+            group = Window.partitionBy(*self._keys).orderBy(*self._order)
+            columns = {name: function.within_slice.over(group) for name, function in functions.items()}
+            return replace(self, _frame=self._frame.withColumns(columns))
+
+        part = Window.partitionBy(*self._keys, _SLICE).orderBy(_PLACE)
+        columns = {
+            name: function.combine(function.within_slice.over(part), F.col(_CARRIED)[name])
+            for name, function in functions.items()
+        }
+        received = join_null_safe(self._frame, self._carry(functions), [*self._keys, _SLICE], "left")
+        return replace(self, _frame=received.withColumns(columns).drop(_CARRIED))
+
+    def _carry(self, functions: Mapping[str, GroupFunction]) -> DataFrame:
+        """What each slice receives from the others, for the groups that span several.
+
+        Only a slice's first and last group can do that, so the table has at most two rows per slice.
+        """
+        group = Window.partitionBy(*self._keys)
+        received = [
+            function.across_slices(F.col(name), group.orderBy(_SLICE)).alias(name) for name, function in functions.items()
+        ]
         carried = (
             self._frame.groupBy(*self._keys, _SLICE)
-            .agg(per_slice.alias(_CARRIED))
-            .withColumn(_CARRIED, across_slices.over(passed.rowsBetween(Window.unboundedPreceding, -1)))
-            .where(F.col(_CARRIED).isNotNull())
+            .agg(*[function.of_slice.alias(name) for name, function in functions.items()])
+            .select(*self._keys, _SLICE, F.struct(received).alias(_CARRIED), F.count("*").over(group).alias("slices"))
+            .where(F.col("slices") > 1)
+            .drop("slices")
         )
-        # Only one group can reach into a slice from the neighbouring one, so this has a row per slice.
-        carried = F.broadcast(materialize(carried, "carried"))
-        return join_null_safe(self._frame, carried, [*self._keys, _SLICE], "left")
+        return F.broadcast(materialize(carried, "carried"))
+
+
+def _nearest(value: Column, look: str, outermost: Callable[[Column, Column], Column]) -> GroupFunction:
+    def skipping_nulls(column: Column) -> Column:
+        # The Python wrappers of lag and lead lack the last argument, which makes them skip nulls.
+        return F.call_function(look, column, F.lit(1), F.lit(None), F.lit(True))
+
+    at_edge = outermost(value, F.when(value.isNotNull(), F.col(_PLACE)))
+    return GroupFunction(skipping_nulls(value), at_edge, lambda edges, slices: skipping_nulls(edges).over(slices))

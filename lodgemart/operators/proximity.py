@@ -1,23 +1,9 @@
-"""Exact neighbourhood questions on the globe: totals within a radius, nearest points, and linked groups.
-
-A join on grid cells pairs everything in a cell with everything next to it, which explodes in a town
-centre. Here the points of each cell are sorted along a space-filling curve and packed into boxes of at
-most ``fanout`` points, those into boxes of boxes, and so on, each with a summary of its content. A search
-walks down these levels with one join per level. A box out of reach is dropped, a box whose points all
-give the same answer is answered from its summary, and only the boxes on the rim of the search are opened.
-No row holds more than ``fanout`` entries, and no candidate is ever left out.
-
-All points have the columns ``x``, ``y`` and ``z`` of ``functions.geo.point``. Points meet only if they are
-equal in the ``groups`` columns, which must not be null.
-"""
+"""Exact answers about the sites within a radius: their totals, the nearest ones, and linked groups."""
 
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,240 +12,107 @@ from lodgemart.functions.arithmetic import whole_quotient
 from lodgemart.functions.geo import AXES, arc_of, chord_of, length
 from lodgemart.operators.components import connected_components, relabel
 from lodgemart.operators.joins import top_per_group
-from lodgemart.operators.numbering import number_rows
+from lodgemart.operators.site_index import FANOUT, SiteIndex
 from lodgemart.sources.scratch import materialize
 
-FANOUT = 64
-
-_CELL = [f"cell_{axis}" for axis in AXES]
-# Boxes and cells are judged with this much slack, in metres, so that rounding never hides a point.
-_SLACK_M = 1e-6
-# The seven bits of each index spread out to every third position, for interleaving three coordinates.
-_SPREAD_BITS = [sum((value >> bit & 1) << 3 * bit for bit in range(7)) for value in range(128)]
 
+def with_totals_nearby(index: SiteIndex, totals: Mapping[str, str]) -> DataFrame:
+    """The sites with new columns, each summing another column over the sites in the radius, itself included."""
+    reach = chord_of(index.radius_m)
+    found = index.search(
+        index.sites.select("place", *index.groups, *AXES, reach.alias("reach")),
+        summaries={measure: F.sum for measure in totals.values()},
+        settled=F.col("farthest") <= reach,
+    )
+    sums = found.groupBy("place").agg(*[F.sum(measure).alias(name) for name, measure in totals.items()])
+    return index.sites.join(sums, "place")
 
-def totals_within(
-    sites: DataFrame, radius_m: float, measures: Sequence[str], groups: Sequence[str] = (), fanout: int = FANOUT
-) -> DataFrame:
-    """Per site, each measure summed over the sites at most ``radius_m`` away, itself included.
 
-    ``sites`` has one row per group and position.
-    """
-    reach = chord_of(radius_m)
-    index = _BoxIndex.build(sites, groups, radius_m, fanout)
+def with_lowest_nearby(probes: DataFrame, index: SiteIndex, value: str) -> DataFrame:
+    """The probes, at distinct positions, that have indexed sites in the radius, with those sites' lowest ``value``."""
+    reach, position = chord_of(index.radius_m), [*index.groups, *AXES]
     found = index.search(
-        index.points.select(*groups, *AXES, reach.alias("reach")),
-        summaries={name: F.sum for name in measures},
-        settled=F.col("farthest") <= reach,
+        probes.select(*position, reach.alias("reach")), summaries={value: F.min}, settled=F.col("farthest") <= reach
     )
-    return found.groupBy(*groups, *AXES).agg(*[F.sum(name).alias(name) for name in measures])
+    return probes.join(found.groupBy(*position).agg(F.min(value).alias(value)), position)
+
+
+def with_linked_groups(index: SiteIndex, label: str) -> DataFrame:
+    """The sites with ``component``: the lowest ``label``, a unique bigint, reached by steps within the radius.
+
+    All sites of a cube whose diagonal is the radius are linked without being compared, so only links
+    between cubes are sought. Where sites are crowded, one scout per cube first joins up most of the cubes;
+    the full search that follows then skips every box that holds no lower component than the searcher's.
+    """
+    reach, component, cube = chord_of(index.radius_m), F.col("component"), [*index.groups, "cube"]
+    side = 0.999 * index.radius_m / math.sqrt(3)
+    cubed = index.sites.withColumn("cube", F.array([F.floor(F.col(axis) / side) for axis in AXES]))
+    labelled = cubed.join(cubed.groupBy(*cube).agg(F.min(label).alias("component")), cube).drop("cube")
+
+    scouting = [F.col(label) == component] if index.depth > 1 else []
+    for searchers in [*scouting, F.lit(True)]:
+        labelled = materialize(labelled, "linked_sites")
+        found = index.over(labelled.withColumns({"lowest": component, "highest": component})).search(
+            labelled.where(searchers).select(*index.groups, *AXES, reach.alias("reach"), component),
+            summaries={"lowest": F.min, "highest": F.max},
+            settled=(F.col("farthest") <= reach) & (F.col("lowest") == F.col("highest")),
+            relevant=F.col("lowest") < component,
+        )
+        labelled = relabel(labelled, "component", connected_components(found.select("component", "lowest")))
+    return labelled
 
 
 def nearest_points(
     points: DataFrame, label: str, count: int, radius_m: float, groups: Sequence[str] = (), fanout: int = FANOUT
 ) -> DataFrame:
-    """Each point's ``count`` nearest other points within the radius.
+    """Each point's ``count`` nearest other points of its group within the radius.
 
     Nearness is the distance rounded to whole metres, then the lowest ``label``, a unique column that may
     be a struct. Returns the points' columns with ``position`` from 1, ``neighbour`` (its label) and
     ``distance_m``.
     """
-    site, wanted, radius = [*groups, *AXES], count + 1, chord_of(radius_m)
+    site, wanted = [*groups, *AXES], count + 1
 
     def lowest(labels: Column) -> Column:
         return F.slice(F.sort_array(F.flatten(F.collect_list(labels))), 1, wanted)
 
     # Points on one spot share one search, which looks for one more point so that each can skip itself.
     sites = top_per_group(points, site, [label], wanted).groupBy(*site).agg(F.collect_list(label).alias("labels"))
-    index = _BoxIndex.build(sites, groups, radius_m, fanout)
+    index = SiteIndex.build(sites, radius_m, groups, fanout)
     nearest, farthest = F.col("nearest"), F.col("farthest")
     found = index.search(
-        _with_reach_for(index.points, groups, wanted, radius_m),
+        _with_reach_for(index, wanted),
         summaries={"labels": lowest},
-        settled=(farthest <= radius) & (_whole_metres(nearest) == _whole_metres(farthest)),
+        settled=(farthest <= chord_of(radius_m)) & (_whole_metres(nearest) == _whole_metres(farthest)),
     )
-    candidates = found.select(*site, _whole_metres(nearest).alias("distance_m"), F.explode("labels").alias("neighbour"))
+    candidates = found.select("place", _whole_metres(nearest).alias("distance_m"), F.explode("labels").alias("neighbour"))
     closest = (
-        top_per_group(candidates, site, ["distance_m", "neighbour"], wanted)
-        .groupBy(*site)
+        top_per_group(candidates, ["place"], ["distance_m", "neighbour"], wanted)
+        .groupBy("place")
         .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour"))).alias("closest"))
     )
     others = F.slice(F.filter("closest", lambda entry: entry["neighbour"] != F.col(label)), 1, count)
     return (
-        points.join(closest, site)
+        points.join(index.sites.select(*site, "place"), site)
+        .join(closest, "place")
         .select(*points.columns, F.posexplode(others).alias("position", "entry"))
         .select(*points.columns, (F.col("position") + 1).alias("position"), "entry.*")
     )
 
 
-def linked_groups(
-    sites: DataFrame, label: str, radius_m: float, groups: Sequence[str] = (), fanout: int = FANOUT
-) -> DataFrame:
-    """Add ``component``: the lowest ``label`` among the sites reached by steps of at most ``radius_m``.
-
-    ``sites`` has one row per group and position, and ``label`` is a unique bigint. All sites of a cube
-    whose diagonal is the radius are linked without being compared, so only links between cubes are
-    sought. Where sites are crowded, one scout per cube first joins up most of the cubes; the full search
-    that follows then skips every box that holds nothing but the searcher's own component.
-    """
-    reach, own = chord_of(radius_m), F.col("own")
-    index = _BoxIndex.build(sites, groups, radius_m, fanout)
-    cubed = index.points.withColumn("cube", clique_cube(radius_m))
-    scouts = cubed.groupBy(*groups, "cube").agg(F.min(label).alias("component"))
-    labelled = materialize(cubed.join(scouts, [*groups, "cube"]), "cubes")
-
-    scouting = [F.col(label) == F.col("component")] if index.depth > 1 else []
-    for searchers in [*scouting, F.lit(True)]:
-        boxed = replace(index, points=labelled.withColumns({"lowest": F.col("component"), "highest": F.col("component")}))
-        found = boxed.search(
-            labelled.where(searchers).select(*groups, *AXES, reach.alias("reach"), F.col("component").alias("own")),
-            summaries={"lowest": F.min, "highest": F.max},
-            settled=(F.col("farthest") <= reach) & (F.col("lowest") == F.col("highest")),
-            relevant=F.col("lowest") < own,
-        )
-        labelled = relabel(labelled, "component", connected_components(found.select("own", "lowest")))
-    return labelled.select(*sites.columns, "component")
-
-
-def lowest_within(
-    probes: DataFrame, sites: DataFrame, value: str, radius_m: float, fanout: int = FANOUT
-) -> DataFrame:
-    """``x``, ``y``, ``z`` of each probe position that has sites within the radius, and their lowest ``value``."""
-    reach = chord_of(radius_m)
-    found = _BoxIndex.build(sites, (), radius_m, fanout).search(
-        probes.select(*AXES, reach.alias("reach")), summaries={value: F.min}, settled=F.col("farthest") <= reach
-    )
-    return found.groupBy(*AXES).agg(F.min(value).alias(value))
-
-
-def clique_cube(radius_m: float) -> Column:
-    """A grid cell so small that any two points in it are within the radius of each other."""
-    side = 0.999 * radius_m / math.sqrt(3)
-    return F.struct(*[F.floor(F.col(axis) / side).alias(axis) for axis in AXES])
-
-
 def _whole_metres(chord: Column) -> Column:
     return F.floor(arc_of(chord) + 0.5).cast("int")
 
 
-def _with_reach_for(points: DataFrame, groups: Sequence[str], wanted: int, radius_m: float) -> DataFrame:
+def _with_reach_for(index: SiteIndex, wanted: int) -> DataFrame:
     """Give each site a ``reach`` within which its ``wanted`` nearest sites, itself included, must lie.
 
     Any ``wanted`` sites bound that distance, and the neighbours along the curve bound it tightly.
     """
-    stretch = Window.partitionBy(*groups, whole_quotient(F.col("place"), 4096)).orderBy("place")
-    chords = [
-        length(F.col(axis) - F.lag(axis, step).over(stretch) for axis in AXES)
-        for step in range(-wanted, wanted + 1)
-        if step
-    ]
-    bound = F.get(F.array_sort(F.array(F.lit(0.0), *chords)), wanted - 1)
-    reach = F.least(F.when(F.col("bound").isNotNull(), _whole_metres(F.col("bound")) + 0.501), F.lit(float(radius_m)))
-    return points.withColumn("bound", bound).select(*groups, *AXES, chord_of(reach).alias("reach"))
-
-
-def _curve_position(cell_m: float) -> Column:
-    """The point's place on a Z-order curve through its cell, from 21 bits of each coordinate."""
-    spread = F.from_json(F.lit(str(_SPREAD_BITS)), "array<bigint>")
-    parts = []
-    for lane, axis in enumerate(AXES):
-        offset = F.floor(F.col(axis) / cell_m * 2**21)
-        for digit in range(3):
-            seven_bits = F.shiftright(offset, 7 * digit).bitwiseAND(127).cast("int")
-            parts.append(F.shiftleft(F.get(spread, seven_bits), 21 * digit + lane))
-    return reduce(operator.add, parts)
-
-
-@dataclass(frozen=True)
-class _BoxIndex:
-    """Points numbered by ``place`` along the curve. Box ``n`` of a level holds the entries ``n * fanout``
-    up to ``(n + 1) * fanout`` of the level below, as far as they share a cell."""
-
-    points: DataFrame
-    groups: tuple[str, ...]
-    cell_m: float
-    fanout: int
-    depth: int
-    """The levels of boxes between a cell and its points; 0 if no cell has more than ``fanout`` points."""
-
-    @classmethod
-    def build(cls, points: DataFrame, groups: Sequence[str], radius_m: float, fanout: int) -> _BoxIndex:
-        if radius_m <= 0 or fanout < 2:
-            raise ValueError("the radius must be positive and the fanout at least 2")
-        cell_m = 2.0 * radius_m
-        cells = {cell: F.floor(F.col(axis) / cell_m) for cell, axis in zip(_CELL, AXES)}
-        placed = points.withColumns({**cells, "curve": _curve_position(cell_m)})
-        placed = number_rows(placed, [*groups, *_CELL, "curve", *AXES], "place", start=0).drop("curve")
-        fullest = placed.groupBy(*groups, *_CELL).count().agg(F.max("count")).first()[0] or 0
-        depth = 0
-        while fanout ** (depth + 1) < fullest:
-            depth += 1
-        return cls(placed, tuple(groups), cell_m, fanout, depth)
-
-    def search(
-        self,
-        probes: DataFrame,
-        summaries: Mapping[str, Callable[[Column], Column]],
-        settled: Column,
-        relevant: Column | None = None,
-    ) -> DataFrame:
-        """Pair each probe with boxes and points that together cover all points within its ``reach`` once.
-
-        ``summaries`` maps columns of the points to the aggregate that merges them into a box. The result
-        has the probes' columns, the summaries and ``nearest``, the chord to the box or point. The
-        conditions see those columns too: ``settled`` (which also sees ``farthest``) says that a box need
-        not be opened, and ``relevant`` that a box or point can matter at all.
-        """
-        cell = [*self.groups, *_CELL]
-        frontier = probes
-        for name, axis in zip(_CELL, AXES):
-            low, high = (F.floor((F.col(axis) + side * (F.col("reach") + _SLACK_M)) / self.cell_m) for side in (-1, 1))
-            frontier = frontier.withColumn(name, F.explode(F.sequence(low, high)))
-        frontier = frontier.withColumn("box", F.lit(0).cast("bigint"))
-
-        in_reach = F.col("nearest") <= F.col("reach")
-        found = []
-        for level, boxes in reversed(list(enumerate(self._levels(summaries)))):
-            entries = (
-                frontier.join(boxes, [*cell, "box"])
-                .select(*probes.columns, *_CELL, F.inline("entries"))
-                .withColumns(_chords_to_box() if level else _chord_to_point())
-                .where(in_reach if relevant is None else relevant & in_reach)
-            )
-            answered = entries.where(settled) if level else entries
-            found.append(answered.select(*probes.columns, "nearest", *summaries))
-            if level:
-                frontier = entries.where(~settled).select(*probes.columns, *_CELL, "box")
-        return reduce(DataFrame.unionByName, found)
-
-    def _levels(self, summaries: Mapping[str, Callable[[Column], Column]]) -> list[DataFrame]:
-        """From the lowest level up to the cells, one row per box with the array of its ``entries``."""
-        cell = [*self.groups, *_CELL]
-        lows, highs = [f"low_{axis}" for axis in AXES], [f"high_{axis}" for axis in AXES]
-        corners = [F.col(axis).alias(name) for name, axis in zip(lows + highs, AXES * 2)]
-        merged = [
-            *[F.min(name).alias(name) for name in lows],
-            *[F.max(name).alias(name) for name in highs],
-            *[merge(F.col(name)).alias(name) for name, merge in summaries.items()],
-        ]
-        entries = self.points.select(*cell, F.col("place").alias("box"), *corners, *summaries)
-        levels = []
-        for level in range(self.depth + 1):
-            parent = whole_quotient(F.col("box"), self.fanout) if level < self.depth else F.lit(0).cast("bigint")
-            boxes = entries.groupBy(*cell, parent.alias("parent"))
-            entry = F.struct("box", *lows, *highs, *summaries) if level else F.struct(*lows, *summaries)
-            levels.append(boxes.agg(F.collect_list(entry).alias("entries")).withColumnRenamed("parent", "box"))
-            entries = boxes.agg(*merged).withColumnRenamed("parent", "box")
-        return levels
-
-
-def _chord_to_point() -> dict[str, Column]:
-    return {"nearest": length(F.col(f"low_{axis}") - F.col(axis) for axis in AXES)}
-
-
-def _chords_to_box() -> dict[str, Column]:
-    gaps = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in AXES]
-    return {
-        "nearest": length(F.greatest(below, above, F.lit(0.0)) for below, above in gaps),
-        "farthest": length(F.least(below, above) for below, above in gaps),
-    }
+    stretch = Window.partitionBy(whole_quotient(F.col("place"), 4096), *index.groups).orderBy("place")
+    steps = [step for step in range(1 - wanted, wanted) if step]
+    along_curve = F.array([F.lag(F.struct(*AXES), step).over(stretch) for step in steps])
+    chords = [length(F.col(axis) - F.col("along_curve")[at][axis] for axis in AXES) for at in range(len(steps))]
+    bound = F.sort_array(F.array([F.coalesce(chord, F.lit(math.inf)) for chord in chords]))[wanted - 2]
+    reach = chord_of(F.least(_whole_metres(bound) + 0.501, F.lit(float(index.radius_m))))
+    return index.sites.withColumn("along_curve", along_curve).select("place", *index.groups, *AXES, reach.alias("reach"))

@@ -9,16 +9,16 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import noon
-from lodgemart.operators.joins import first_per_group, join_null_safe
-from lodgemart.operators.ordered_groups import OrderedGroups, order_groups
-from lodgemart.sources.scratch import materialize, materialize_measured
+from lodgemart.operators.joins import join_null_safe, last_per_group
+from lodgemart.operators.ordered_groups import OrderedGroups, following, order_groups, previous, running_sum
+from lodgemart.sources.scratch import Saver, materialize, save_measured
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Tracking:
 
 def current_versions(dimension: DataFrame, key: str, surrogate: str) -> DataFrame:
     """Each key's version with ``is_current``; of several, the one with the highest surrogate key."""
-    return first_per_group(dimension.where("is_current"), [key], [F.desc(surrogate)])
+    return last_per_group(dimension.where("is_current"), [key], [surrogate])
 
 
 def valid_at(instant: Column) -> Column:
@@ -63,14 +63,15 @@ def validity() -> dict[str, Column]:
     }
 
 
-def trace_versions(observations: DataFrame, tracking: Tracking, order: Sequence[str]) -> DataFrame:
+def trace_versions(observations: DataFrame, tracking: Tracking, order: Sequence[str], save: Saver) -> DataFrame:
     """Work out the version that each observation belongs to.
 
     The observations have the tracked columns, a ``load_date`` and the ``order`` columns, which have no
-    ties within a key. They come back as a written table with four more columns:
+    ties within a key. They come back as a table that ``save`` has written, with five more columns:
 
     - ``opens``: whether the row starts a version, as a key's first row always does;
     - ``opened_by``: a struct of the ``order`` columns of the row that started its version;
+    - ``version_no``: the number of that version among those traced for the key, from 1;
     - ``closed_on``: the load date of the next row that starts a version, null if there is none;
     - ``last_of_load``: whether it is its version's last row in its load.
 
@@ -78,50 +79,53 @@ def trace_versions(observations: DataFrame, tracking: Tracking, order: Sequence[
     that are each too small can add up to a move. So only steps too large to be in doubt open a version at
     first, and the rare stretches that then drift from their first row are replayed one row at a time.
     """
-    previous = F.col("_previous")
-    beyond_doubt = previous.isNull() | tracking.differs_from(previous, 3 * tracking.tolerance)
+    row_before = F.col("_previous")
+    beyond_doubt = row_before.isNull() | tracking.differs_from(row_before, 3 * tracking.tolerance)
     groups = (
         order_groups(observations, tracking.keys, order)
-        .with_previous("_previous", F.struct(*tracking.attributes))
+        .with_windows(_previous=previous(F.struct(*tracking.attributes)))
         .with_column("opens", beyond_doubt)
     )
-    traced, drifted = materialize_measured(_link(groups, tracking, order), "versions", F.count_if("_drifted"))
+    traced, drifted = save_measured(_link(groups, tracking, order), save, F.count_if("_drifted"))
     if drifted:
         openers = _replay_drift(traced, tracking, order).withColumn("_moved", F.lit(True))
         settled = join_null_safe(traced, openers, [*tracking.keys, *order], "left").select(
             *observations.columns, (F.col("opens") | F.col("_moved").isNotNull()).alias("opens")
         )
         groups = order_groups(materialize(settled, "replayed"), tracking.keys, order)
-        traced = materialize(_link(groups, tracking, order), "versions")
+        traced = save(_link(groups, tracking, order))
     return traced.drop("_drifted")
 
 
 def with_version_numbers(versions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``version_no``, counting each key's versions from 1."""
-    numbered = order_groups(versions, keys, order).with_running_sum("version_no", F.lit(1)).rows()
+    numbered = order_groups(versions, keys, order).with_windows(version_no=running_sum(F.lit(1))).rows()
     return numbered.withColumn("version_no", F.col("version_no").cast("int"))
 
 
 def version_history(observations: DataFrame, tracking: Tracking, order: Sequence[str]) -> DataFrame:
     """The numbered versions that the observations make in an empty dimension, with their rows' ``order``."""
-    versions = trace_versions(observations, tracking, order).where("opens").withColumns(validity())
-    numbered = with_version_numbers(versions, tracking.keys, order)
-    return numbered.select(*tracking.keys, "version_no", *tracking.attributes, *validity(), *order)
+    trace, period = trace_versions(observations, tracking, order, partial(materialize, label="versions")), validity()
+    return trace.where("opens").withColumns(period).select(*tracking.keys, "version_no", *tracking.attributes, *period, *order)
 
 
 def _link(groups: OrderedGroups, tracking: Tracking, order: Sequence[str]) -> DataFrame:
     """Given ``opens``, tie each row to the rows that open and close its version."""
-    opens, opener, following = F.col("opens"), F.col("_opener"), F.col("_next")
+    opens, opener, next_row = F.col("opens"), F.col("_opener"), F.col("_next")
     as_opener = F.when(opens, F.struct(*order, *tracking.approximate))
     moves = [F.abs(F.col(name) - opener[name]) >= tracking.tolerance for name in tracking.approximate]
-    same_load = ~following["opens"] & (following["load_date"] == F.col("load_date"))
+    same_load = ~next_row["opens"] & (next_row["load_date"] == F.col("load_date"))
     return (
-        groups.with_previous("_opener", as_opener)
-        .with_column("_opener", F.coalesce(as_opener, opener))
-        .with_next("closed_on", F.when(opens, F.col("load_date")))
-        .with_next("_next", F.struct("opens", "load_date"))
+        groups.with_windows(
+            _opener=previous(as_opener),
+            version_no=running_sum(opens.cast("int")),
+            closed_on=following(F.when(opens, F.col("load_date"))),
+            _next=following(F.struct("opens", "load_date")),
+        )
         .rows()
+        .withColumn("_opener", F.coalesce(as_opener, opener))
         .withColumns({
+            "version_no": F.col("version_no").cast("int"),
             "opened_by": F.struct(*[opener[name].alias(name) for name in order]),
             "last_of_load": ~F.coalesce(same_load, F.lit(False)),
             "_drifted": reduce(operator.or_, moves, F.lit(False)),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -19,7 +19,7 @@ from lodgemart.quality.report import MissingColumns, build_reports, check_result
 from lodgemart.session import run_together
 from lodgemart.sources.csv_exports import landed_loads
 from lodgemart.sources.scratch import output_folder, scratch_scope
-from lodgemart.sources.store import TableStore, Written
+from lodgemart.sources.store import TableStore
 from lodgemart.warehouse import loader
 from lodgemart.warehouse.batch import Batch
 from lodgemart.warehouse.star import Star
@@ -66,12 +66,14 @@ def run_daily(
     try:
         with scratch_scope(spark):
             listings, reviews, missing = _stage(spark, delivery, layout, settings)
-            failed_checks, batch = run_together(
+            warehouse = Warehouse(spark, layout.warehouse, settings.tiers)
+            batch = replace(Batch.of(listings, reviews, settings.tiers), load_dates=[delivery.load_date])
+            failed_checks, _ = run_together(
                 spark,
-                lambda: _validate(build_reports(listings, reviews, settings.quality, missing), layout),
-                lambda: Batch.of(listings, reviews, settings.tiers),
+                lambda: _validate(build_reports(listings, reviews, settings.quality, missing, delivery.load_date), layout),
+                lambda: loader.write_dimensions(warehouse, batch, replace_reviews=replace_reviews),
             )
-            loader.load(Warehouse(spark, layout.warehouse, settings.tiers), batch, replace_reviews=replace_reviews)
+            loader.write_facts(warehouse, batch.reviews)
     except Exception as error:
         log.exception("load %s failed", delivery.load_date)
         return RunOutcome(error=error)
@@ -110,9 +112,9 @@ def _stage(
     """Replace both staging tables at once. Returns their typed rows and what the headers lacked."""
     staging = TableStore(spark, layout.staging)
 
-    def write(kind: ExportKind, path: str, required: Sequence[str]) -> tuple[Written, list[str]]:
+    def write(kind: ExportKind, path: str, required: Sequence[str]) -> list:
         export = read_export(spark, kind, path, delivery.load_date)
-        return staging.write(restage(kind, export)), missing_from_any_file(export, required)
+        return run_together(spark, lambda: staging.write(restage(kind, export)), lambda: missing_from_any_file(export, required))
 
     writes, missing = zip(*run_together(
         spark,

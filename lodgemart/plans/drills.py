@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.arithmetic import or_zero
 from lodgemart.ingest.cleaning import is_loadable
-from lodgemart.operators.joins import first_per_group
+from lodgemart.operators.joins import last_per_group
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.tables import read_staged
 from lodgemart.warehouse import loader
@@ -49,7 +49,7 @@ def warehouse_same_day_rerun(spark: SparkSession, data_dir: str, *, output_dir:
     """
     listings, reviews = read_staged(spark, data_dir)
     of_day = F.col("load_date") == F.lit(listings.agg(F.max("load_date")).first()[0])
-    last_rows = first_per_group(listings.where(of_day & is_loadable()), ["id"], [F.desc("row_id")])
+    last_rows = last_per_group(listings.where(of_day & is_loadable()), ["id"], ["row_id"])
     batch = Batch.of(materialize(last_rows, "last_rows"), reviews.where(of_day))
 
     warehouse, states = Warehouse.create(spark, output_dir), []

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.arithmetic import or_zero, whole_quotient
-from lodgemart.operators.ordered_groups import order_groups
+from lodgemart.operators.ordered_groups import order_groups, running_sum
 from lodgemart.quality.rules import any_of
 from lodgemart.session import run_together
 from lodgemart.warehouse.star import Star
@@ -63,7 +63,7 @@ def _overlaps(star: Star, entity: str) -> DataFrame:
         .agg(F.sum(1 - F.col("is_end")).alias("starting"), F.sum("is_end").alias("ending"))
     )
     starting = F.col("starting")
-    swept = order_groups(instants, [key], ["instant"]).with_running_sum("open", starting - F.col("ending")).rows()
+    swept = order_groups(instants, [key], ["instant"]).with_windows(open=running_sum(starting - F.col("ending"))).rows()
     pairs = starting * (F.col("open") - starting) + whole_quotient(starting * (starting - 1), 2)
     return swept.agg(F.sum(pairs).alias(f"{entity}_overlap"))
 

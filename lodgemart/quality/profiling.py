@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.parsing import checked_price, price_value
 from lodgemart.functions.text import trimmed
+from lodgemart.operators.joins import computed_once
 from lodgemart.schemas import LISTING_EXPORT
 from lodgemart.sources.tables import read_table
 
@@ -67,6 +68,7 @@ def price_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("price")
         .agg(F.count("*").alias("row_count"))
         .withColumns({"price_value": price_value(F.col("price")), "checked_price": checked_price(F.col("price"))})
-        .select("price", cleaned, checked, F.explode(F.array(verdict)).alias("verdict"), "row_count")
+        .select("price", cleaned, checked, verdict.alias("verdict"), "row_count")
+        .transform(computed_once, "verdict")
         .where(F.col("verdict").isNotNull())
     )

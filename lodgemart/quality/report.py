@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,10 +49,12 @@ def build_reports(
     reviews: DataFrame,
     rules: QualityRules = QualityRules(),
     missing: MissingColumns = MissingColumns(),
+    expected_load: date | None = None,
 ) -> DataFrame:
     """One report per load: ``load_date``, ``run_ts``, ``overall_pass``, ``summary`` and ``checks``.
 
-    Each check has a ``name``, ``passed``, ``failures``, a ``message`` and ``details``.
+    Each check has a ``name``, ``passed``, ``failures``, a ``message`` and ``details``. The
+    ``expected_load`` gets a report even if it has no rows.
     """
     ranges = ", ".join(f"{name} {low}..{high}" for name, (low, high) in rules.ranges().items())
     checks = F.array(
@@ -84,16 +86,16 @@ def build_reports(
         ),
     )
     counted_reviews = reviews.groupBy("load_date", "listing_id", "date").agg(F.count("*").alias("copies"))
-    return (
-        _tally(listings, counted_reviews, rules)
-        .withColumn("checks", checks)
-        .select(
-            "load_date",
-            F.lit(datetime.now(UTC).isoformat(timespec="seconds")).alias("run_ts"),
-            F.array_min("checks.passed").alias("overall_pass"),
-            F.struct(*SUMMARY).alias("summary"),
-            "checks",
-        )
+    counts = _tally(listings, counted_reviews, rules)
+    if expected_load:
+        load = listings.sparkSession.range(1, numPartitions=1).select(F.lit(expected_load).alias("load_date"))
+        counts = counts.join(load, "load_date", "full").fillna(0)
+    return counts.withColumn("checks", checks).select(
+        "load_date",
+        F.lit(datetime.now(UTC).isoformat(timespec="seconds")).alias("run_ts"),
+        F.array_min("checks.passed").alias("overall_pass"),
+        F.struct(*SUMMARY).alias("summary"),
+        "checks",
     )
 
 

@@ -41,6 +41,16 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     return [job.result() for job in running]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is set to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def listing_options(spark: SparkSession) -> dict[str, str]:
+    """Options that list many small folders in one wave of tasks; Spark would start a task for each."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL options for the length of a block, unless the user has set them."""

@@ -2,9 +2,8 @@
 
 ``spark.read.csv`` cannot do this job. It applies one header to all files, while the files of an export
 differ in their columns; and as soon as a quoted title may hold a line break it reads each file in a
-single task. Here the files are read as lines, which Spark splits into blocks. Each block is scanned for
-both cases, starting outside or inside a quoted field. One summary row per block then settles which case
-holds and how many records came before, so records get gapless numbers without a global sort.
+single task. Here the files are read as lines, which Spark can split, and the lines are gathered into
+chunks of whole records. One count per chunk then gives every record its number, without a global sort.
 
 The dialect: UTF-8 with an optional byte order mark, header first, commas, LF or CRLF, optional double
 quotes with doubled quotes inside, no backslash escapes. Empty lines are skipped.
@@ -16,30 +15,39 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgemart.functions.text import null_if_missing
+from lodgemart.session import listing_options, session_options, shuffle_partitions
 from lodgemart.sources import filesystem
 from lodgemart.sources.scratch import materialize
 
-BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_QUOTE}"|(?!"))[^,\n]*+'
-_ENDS_INSIDE_QUOTES = rf"\A(?:{_FIELD},)*+{_OPEN_QUOTE}\z"
-# One record of a whole file; empty lines do not match.
+_UP_TO_CLOSING_QUOTE = r'"(?:[^"]++|"")*+'
+_FIELD = rf"(?:{_UP_TO_CLOSING_QUOTE})?+[^,\n]*+"
+_ENDS_INSIDE_QUOTES = rf"\A(?:{_FIELD},)*+{_UP_TO_CLOSING_QUOTE}\z"
+# One record of a longer text; empty lines do not match.
 RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
 
 _FILE = ["load_date", "file_id", "source_file"]
-_BLOCK = ["source_file", "block"]
-_CASES = {"outside": False, "inside": True}
 
 
 class MissingExportError(FileNotFoundError):
     """There is no export where one was expected."""
 
 
+@dataclass(frozen=True)
+class Chunking:
+    """How files are divided among tasks. It changes no result."""
+
+    whole_file_bytes: int = 2**21
+    """A file up to this size is one chunk."""
+    lines: int = 2**14
+    """A larger file is cut at the first record boundary after about every so many lines."""
+
+
 @dataclass(frozen=True)
 class Export:
     """The parsed files of an export. Both tables have ``load_date``, ``file_id`` and ``source_file``."""
@@ -64,7 +72,9 @@ def split_fields(record: Column) -> Column:
 
 def unpack_archive(files: DataFrame, folder: str) -> None:
     """Write archived exports (one row per file) out as ``<folder>/load_date=<day>/file_id=<n>/<file>``."""
-    contents = files.select("load_date", "file_id", "content")
+    # Creating a file costs more than its bytes, so even a small archive is spread over all writers.
+    writers = shuffle_partitions(files.sparkSession)
+    contents = files.select("load_date", "file_id", "content").repartition(writers, "file_id")
     contents.write.mode("append").partitionBy("load_date", "file_id").text(folder)
 
 
@@ -80,141 +90,132 @@ def read_lines(spark: SparkSession, path: str, load_date: date | None = None) ->
     Without ``load_date`` the folder must have ``load_date=<day>`` subfolders. Files are taken in the
     order of their ``file_id=<n>`` subfolders if there are any, and otherwise by name.
     """
-    if not filesystem.exists(spark, path):
-        raise MissingExportError(f"export not found: {path}")
     if not filesystem.holds_data(spark, path):
-        raise MissingExportError(f"export folder holds no files: {path}")
-    lines = spark.read.text(path, lineSep="\n")
+        raise MissingExportError(f"there is no export at {path}")
+    with session_options(spark, listing_options(spark)):
+        lines = spark.read.text(path, lineSep="\n")
     if load_date is None and "load_date" not in lines.columns:
         raise ValueError(f"{path} has no load_date=<day> subfolders, so a load date must be given")
     return locate_lines(lines, load_date)
 
 
 def locate_lines(lines: DataFrame, load_date: date | None = None) -> DataFrame:
-    """Tag the rows of a batch or streaming text source with their load, file and block."""
+    """Tag the rows of a batch or streaming text source with their load, their file and its block."""
     return lines.select(
         (F.lit(load_date) if load_date else F.col("load_date").cast("date")).alias("load_date"),
         (F.col("file_id") if "file_id" in lines.columns else F.lit(0)).cast("bigint").alias("file_id"),
         F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("text"),
     )
 
 
-def parse_export(lines: DataFrame, columns: Sequence[str]) -> Export:
+def parse_export(lines: DataFrame, columns: Sequence[str], chunking: Chunking = Chunking()) -> Export:
     """Turn located lines into records with exactly these columns, matched by exact header name.
 
     Absent columns, absent fields and missing-value markers are null. A file that ends inside a quoted
     field fails the job, since its records cannot be told apart.
     """
-    scanned = materialize(_scan_blocks(lines), "export_lines")
-    numbered = _number_lines(scanned, materialize(_settle_blocks(scanned), "export_blocks"))
-    headers = _join_lines(numbered.where("is_header")).select(*_FILE, split_fields(F.col("text")).alias("header"))
-    positions = [F.array_position("header", name).cast("int") - 1 for name in columns]
-    layouts = headers.select("source_file", F.array(positions).alias("positions"))
-
-    body = numbered.where(~F.col("is_header"))
-    one_line = body.where("is_whole").select(*_FILE, "row_num", "text")
+    chunks = materialize(_gather_records(_assign_chunks(lines, chunking)), "export_chunks")
+    outline = _outline(chunks)
+    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
+    layouts = outline.select("source_file", "chunk", "has_header", "first_row_num", positions.alias("positions"))
     records = (
-        one_line.unionByName(_join_lines(body.where(~F.col("is_whole"))))
-        .join(layouts, "source_file")
-        .select(*_FILE, "row_num", "positions", split_fields(F.col("text")).alias("fields"))
+        chunks.join(layouts, ["source_file", "chunk"], "left")
+        .select("*", F.posexplode("records").alias("index", "record"))
+        .where((F.col("index") > 0) | ~F.col("has_header"))
+        .withColumns({"row_num": F.col("first_row_num") + F.col("index"), "fields": split_fields(F.col("record"))})
+        .selectExpr(*_FILE, "row_num", *[f"get(fields, positions[{at}]) AS `{name}`" for at, name in enumerate(columns)])
+        .withColumns({name: null_if_missing(name) for name in columns})
     )
-    values = [
-        null_if_missing(F.get("fields", F.col("positions")[index])).alias(name)
-        for index, name in enumerate(columns)
-    ]
-    return Export(headers, records.select(*_FILE, "row_num", *values))
+    return Export(outline.where("has_header").select(*_FILE, "header"), records)
 
 
-def _starts_inside_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Chain consecutive pieces of text, be they lines or blocks.
+def _assign_chunks(lines: DataFrame, chunking: Chunking) -> DataFrame:
+    """Give each line its ``line`` number within its block, and a ``chunk`` that all lines of a record share."""
+    is_large, line = F.col("file_size") > chunking.whole_file_bytes, F.col("line")
+    stretch = F.when(is_large, F.array("block", F.expr(f"line div {chunking.lines}"))).otherwise(F.array())
 
-    ``ends_open_outside`` and ``ends_open_inside`` say whether a piece ends inside quotes if it starts
-    outside or inside them. This adds ``starts_open_outside`` and ``starts_open_inside``: whether the
-    piece starts inside quotes if the first piece of the window starts outside or inside them. A piece
-    either keeps the state, flips it or forces it, so the state is the last forced one, flipped as often
-    as pieces flipped it since.
-    """
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    outside, inside = F.col("ends_open_outside"), F.col("ends_open_inside")
-    flipped, forced = F.col("flipped"), F.col("forced")
+    def in_stretches(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("line", F.monotonically_increasing_id()).withColumn("chunk", stretch)
+
+    if lines.where(is_large).isEmpty():
+        return in_stretches(lines)
+    large = in_stretches(lines.where(is_large))
+    continued_chunk = F.when(F.coalesce(line <= F.col("closing_line"), F.lit(True)), F.col("opening_chunk"))
     return (
-        pieces.withColumn("flipped", F.count_if(outside & ~inside).over(earlier) % 2 == 1)
-        .withColumn("forced", F.last(F.when(outside == inside, outside != flipped), True).over(earlier))
-        .withColumns({
-            f"starts_open_{case}": F.coalesce(forced, F.lit(state)) != flipped for case, state in _CASES.items()
-        })
-        .drop("flipped", "forced")
+        large.join(materialize(_broken_records(large), "broken_records"), ["source_file", "chunk"], "left")
+        .withColumn("chunk", F.coalesce(continued_chunk, "chunk"))
+        .select(large.columns)
+        .unionByName(in_stretches(lines.where(~is_large)))
     )
 
 
-def _given(starts_inside: str, name: str) -> Column:
-    return F.when(F.col(starts_inside), F.col(f"{name}_inside")).otherwise(F.col(f"{name}_outside"))
-
+def _broken_records(lines: DataFrame) -> DataFrame:
+    """The chunks that start inside a quoted field: the ``closing_line`` of that record, and its ``opening_chunk``.
 
-def _scan_blocks(lines: DataFrame) -> DataFrame:
-    """Per line and for both cases of its block's start: its quote state and the records begun so far."""
+    A task cannot know whether its chunk starts inside quotes, so it works out how the chunk would end in
+    both cases. A chunk either keeps the state, flips it or forces it. The true state at its start is
+    therefore the last forced one, flipped as often as chunks have flipped it since.
+    """
     text = F.col("text")
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    pieces = lines.withColumn("line", F.monotonically_increasing_id()).withColumns({
-        "ends_open_outside": text.contains('"') & text.rlike(_ENDS_INSIDE_QUOTES),
-        "ends_open_inside": ~text.contains('"') | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES),
-    })
-    states = {}
-    for case in _CASES:
-        begins_record = ~F.col(f"starts_open_{case}") & ~text.isin("", "\r")
-        states[f"records_{case}"] = F.count_if(begins_record).over(so_far)
-        states[f"ends_open_{case}"] = _given(f"starts_open_{case}", "ends_open")
-    return _starts_inside_quotes(pieces, in_block).withColumns(states)
-
-
-def _settle_blocks(scanned: DataFrame) -> DataFrame:
-    """Per block: whether it starts inside quotes, and how many records of its file and load precede it."""
-    in_file = Window.partitionBy("load_date", "source_file").orderBy("block")
-    in_load = Window.partitionBy("load_date").orderBy("file_id", *_BLOCK)
-    at_end = [f"{name}_{case}" for name in ("ends_open", "records") for case in _CASES]
-    blocks = scanned.groupBy(*_FILE, "block").agg(*[F.max_by(name, "line").alias(name) for name in at_end])
-
-    def earlier_total(value: Column, in_order: WindowSpec) -> Column:
-        return F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - value
-
-    unclosed = F.lead("block").over(in_file).isNull() & _given("block_open", "ends_open")
-    complaint = F.concat(F.lit("a quoted field is never closed in "), "source_file")
-    records = F.col("records")
-    holds_header = ((F.col("before_in_file") == 0) & (records > 0)).cast("bigint")
-    return (
-        _starts_inside_quotes(blocks, in_file)
-        .withColumnRenamed("starts_open_outside", "block_open")
-        .withColumn("records", F.when(unclosed, F.raise_error(complaint)).otherwise(_given("block_open", "records")))
-        .withColumn("before_in_file", earlier_total(records, in_file))
-        .withColumn("before_in_load", earlier_total(records - holds_header, in_load) - holds_header)
-        .select(*_BLOCK, "block_open", "before_in_file", "before_in_load")
+    outcome = F.struct(
+        "line",
+        text.rlike(_ENDS_INSIDE_QUOTES).alias("opens"),
+        F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES).alias("stays_open"),
     )
 
+    def ends_open(starts_open: bool) -> Column:
+        return F.aggregate(
+            "outcomes", F.lit(starts_open), lambda is_open, line: F.when(is_open, line.stays_open).otherwise(line.opens)
+        )
 
-def _number_lines(scanned: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The lines that belong to a record, with that record's number."""
-    starts_open, ends_open, records = (
-        _given("block_open", name) for name in ("starts_open", "ends_open", "records")
-    )
+    earlier = Window.partitionBy("source_file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open, flipped, starts_open = map(F.col, ("opens", "stays_open", "flipped", "starts_open"))
+    forced = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(earlier)
+    may_begin_record = ~starts_open | F.col("closing_line").isNotNull()
     return (
-        scanned.join(blocks, _BLOCK)
-        .where(starts_open | ~F.col("text").isin("", "\r"))
+        lines.groupBy("source_file", "chunk")
+        .agg(F.sort_array(F.collect_list(F.when(text.contains('"'), outcome))).alias("outcomes"))
         .select(
-            *_FILE,
-            "block",
-            "line",
-            "text",
-            (F.col("before_in_load") + records).alias("row_num"),
-            (F.col("before_in_file") + records == 1).alias("is_header"),
-            (~starts_open & ~ends_open).alias("is_whole"),
+            "source_file",
+            "chunk",
+            ends_open(False).alias("opens"),
+            ends_open(True).alias("stays_open"),
+            F.array_min(F.filter("outcomes", lambda line: ~line.stays_open)["line"]).alias("closing_line"),
         )
+        .withColumn("flipped", F.count_if(opens & ~stays_open).over(earlier) % 2 == 1)
+        .withColumn("starts_open", F.coalesce(forced, F.lit(False)) != flipped)
+        .withColumn("opening_chunk", F.last(F.when(may_begin_record, F.col("chunk")), ignorenulls=True).over(earlier))
+        .where(starts_open)
+        .select("source_file", "chunk", "closing_line", "opening_chunk")
+    )
+
+
+def _gather_records(lines: DataFrame) -> DataFrame:
+    """One row per chunk, with its ``records``, and apart from them their ``count`` and the ``first_record``."""
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"], "\n")
+    is_cut_off = F.try_element_at("records", F.lit(-1)).rlike(_ENDS_INSIDE_QUOTES)
+    complaint = F.raise_error(F.concat(F.lit("a quoted field is never closed in "), "source_file"))
+    return (
+        lines.groupBy(*_FILE, "chunk")
+        .agg(F.regexp_extract_all(text, F.lit(RECORD), 0).alias("records"))
+        .withColumns({
+            "count": F.when(is_cut_off, complaint).otherwise(F.size("records")),
+            "first_record": F.get("records", 0),
+        })
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of each record back together."""
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    return lines.groupBy(*_FILE, "row_num").agg(F.array_join(in_order["text"], "\n").alias("text"))
+def _outline(chunks: DataFrame) -> DataFrame:
+    """Per chunk: its file's ``header``, whether that is its own first record, and that record's row number."""
+    in_file = Window.partitionBy("load_date", "source_file").orderBy("chunk")
+    in_load = Window.partitionBy("load_date").orderBy("file_id", "source_file", "chunk")
+    count, has_header = F.col("count"), F.col("has_header")
+    return (
+        chunks.where(count > 0)
+        .withColumns({"has_header": F.row_number().over(in_file) == 1, "header": F.first("first_record").over(in_file)})
+        .withColumn("first_row_num", F.sum(count - has_header.cast("int")).over(in_load) - count + 1)
+        .withColumn("header", split_fields(F.col("header")))
+    )

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +15,9 @@ from lodgemart.sources import filesystem
 
 SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 
+# Writes a frame somewhere and returns it as read from there.
+Saver = Callable[[DataFrame], DataFrame]
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -68,12 +72,18 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     true size, so that Spark broadcasts it only if it is small.
     """
     path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
+    # By default the writer first looks at its buffer after 100 rows, which is too late for very long rows.
+    frame.write.option("parquet.page.size.row.check.min", 4).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def materialize_measured(frame: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
-    """Like ``materialize``, also returning a small aggregate that is taken while the rows are written."""
+    """Like ``materialize``, also returning a small aggregate of the rows."""
+    return save_measured(frame, partial(materialize, label=label), measure)
+
+
+def save_measured(frame: DataFrame, save: Saver, measure: Column) -> tuple[DataFrame, Any]:
+    """Save the frame, and take a small aggregate of its rows while they are written, at no extra pass."""
     observation = Observation()
-    written = materialize(frame.observe(observation, measure.alias("measure")), label)
-    return written, observation.get["measure"]
+    saved = save(frame.observe(observation, measure.alias("measure")))
+    return saved, observation.get["measure"]

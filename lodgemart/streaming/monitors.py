@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lodgemart.analytics.pricing import SEGMENT, compare_with_market, market_totals
 from lodgemart.config import FAIR_BAND_PCT, QualityRules
 from lodgemart.ingest.cleaning import loadable_listings
+from lodgemart.operators.joins import computed_once
 from lodgemart.quality.rejects import QUARANTINED_LISTINGS
 from lodgemart.quality.rules import any_of, missing_values, range_violations, with_reasons
 from lodgemart.sources import store
@@ -82,7 +83,7 @@ def stream_price_alerts(
     stored = Star.open(spark, data_dir).latest_snapshots(*SEGMENT, "price").where(is_priced)
     markets = frozen_table(folder, "market_totals", market_totals(stored))
 
-    arriving = loadable_listings(table_stream(spark, data_dir, "raw_listings", pace)).where(is_priced)
+    arriving = computed_once(loadable_listings(table_stream(spark, data_dir, "raw_listings", pace)), "price").where(is_priced)
     alerts = compare_with_market(arriving, markets, band_pct).where(F.col("recommendation") != "fair").select(
         "row_id", F.col("listing_id").alias("id"), "load_date", "price",
         "market_average", "price_difference_pct", "recommendation",

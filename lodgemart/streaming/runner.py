@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from lodgemart.schemas import TABLES, ddl
-from lodgemart.session import session_options
+from lodgemart.session import listing_options, session_options
 from lodgemart.sources import filesystem
 from lodgemart.sources.scratch import output_folder, scratch_scope
 from lodgemart.sources.store import Change, TableStore, replace
@@ -90,7 +90,7 @@ def keep_tables(rows: DataFrame, step: Step, output_dir: str | None, pace: Pace)
         with scratch_scope(spark):
             tables.commit(*step(batch, tables), last_batch=batch_no)
 
-    with session_options(spark, _STATE_OPTIONS):
+    with session_options(spark, {**_STATE_OPTIONS, **listing_options(spark)}):
         pace.run(rows.writeStream.outputMode("update").foreachBatch(apply), tables.root)
     if not tables.version:
         # Nothing has arrived yet. An empty batch gives readers empty tables to find.

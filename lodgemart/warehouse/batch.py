@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
@@ -12,6 +12,8 @@ from lodgemart.config import PriceTiers
 from lodgemart.functions.parsing import date_value
 from lodgemart.ingest.cleaning import dated_reviews, loadable_listings
 from lodgemart.operators.numbering import number_rows
+from lodgemart.schemas import FILE_ORDER
+from lodgemart.warehouse.dimensions import LISTING_TRACKING
 
 # Row ids that span more than this are renumbered, so that no batch uses up much of the key space.
 _WIDEST_ARRIVAL_SPAN = 2**44
@@ -44,6 +46,11 @@ class Batch:
             reviews=None if reviews is None else dated_reviews(reviews),
         )
 
+    def for_versions_only(self) -> Batch:
+        """The batch without what only snapshots need, for a job that just versions the listings."""
+        kept = [*LISTING_TRACKING.keys, *LISTING_TRACKING.attributes, "load_date", "arrival"]
+        return replace(self, listings=self.listings.select(kept))
+
 
 def _summarise_loads(listings: DataFrame, reviews: DataFrame | None) -> list[Row]:
     """Each load's range of row ids and of days. A date text is parsed once, however often it occurs."""
@@ -75,6 +82,6 @@ def _with_arrival(listings: DataFrame, loads: list[Row]) -> DataFrame:
     if not ranges:
         return listings.withColumn("arrival", F.col("row_id"))
     if used > _WIDEST_ARRIVAL_SPAN:
-        return number_rows(listings, ["load_date", "row_id"], "arrival")
+        return number_rows(listings, FILE_ORDER, "arrival")
     load_range = F.expr(f"map({', '.join(ranges)})")[F.col("load_date")]
     return listings.withColumn("arrival", F.col("row_id") - load_range[0] + load_range[1])

@@ -1,37 +1,28 @@
 """Merging a batch into the five dimensions.
 
-Each function takes the stored dimension and its highest key, and returns the whole new dimension.
+Each function takes the stored dimension and its highest key. The lookups come back whole. The two
+versioned dimensions take two steps: a trace ties each row to its version, and is then applied.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import calendar_fields
 from lodgemart.functions.text import trimmed
 from lodgemart.operators.joins import join_null_safe
 from lodgemart.operators.versioning import Tracking, current_versions, trace_versions, validity
+from lodgemart.sources.scratch import Saver
 
 HOST_TRACKING = Tracking(keys=("host_id",), exact=("host_name",))
 LISTING_TRACKING = Tracking(keys=("listing_id",), exact=("name", "license"), approximate=("latitude", "longitude"))
 PLACE = ("neighbourhood", "neighbourhood_group")
 
 
-@dataclass(frozen=True)
-class Merge:
-    """The outcome of merging a batch into a versioned dimension."""
-
-    dimension: DataFrame
-    trace: DataFrame
-    """The traced observations, each with the surrogate key of its version. The versions that were current
-    before the batch are among them, as rows without a load date."""
-
-
 def extend_calendar(stored: DataFrame, highest_key: int, spans: Sequence[tuple[date, date]]) -> DataFrame:
     """Add every day of the spans that the calendar lacks. Readable dates cover under 600 years."""
     if not spans:
@@ -70,45 +61,48 @@ def add_neighbourhoods(stored: DataFrame, highest_key: int, listings: DataFrame)
     return stored.unionByName(added.select(*stored.columns))
 
 
-def merge_hosts(stored: DataFrame, highest_key: int, listings: DataFrame) -> Merge:
-    """Version the hosts by name.
+def trace_hosts(stored: DataFrame, highest_key: int, listings: DataFrame, save: Saver) -> DataFrame:
+    """Trace the hosts' versions by name.
 
     A host is named again on each of its listings, so within a load every distinct name applies only once,
     in order of first appearance. That also reduces a host with very many listings to a few rows.
     """
     names = listings.groupBy("load_date", "host_id", "host_name").agg(F.min("arrival").alias("arrival"))
     current = current_versions(stored, "host_id", "host_sk").withColumn("host_name", trimmed(F.col("host_name")))
-    trace = _trace(current, highest_key, names, HOST_TRACKING, "host_sk")
-    return Merge(_apply(stored, trace, "host_sk"), trace)
+    return _trace(current.withColumnRenamed("host_sk", "own_key"), highest_key, names, HOST_TRACKING, save)
 
 
-def merge_listings(stored: DataFrame, highest_key: int, listings: DataFrame) -> Merge:
-    """Version the listings by title, license and position. Every row applies, so A, B, A makes three."""
+def trace_listings(stored: DataFrame, highest_key: int, listings: DataFrame, save: Saver) -> DataFrame:
+    """Trace the listings' versions by title, license and position. Every row applies: A, B, A makes three."""
     current = current_versions(stored, "listing_id", "listing_sk")
-    trace = _trace(current, highest_key, listings, LISTING_TRACKING, "listing_sk")
-    return Merge(_apply(stored, trace, "listing_sk"), trace)
+    return _trace(current.withColumnRenamed("listing_sk", "own_key"), highest_key, listings, LISTING_TRACKING, save)
 
 
-def _trace(
-    current: DataFrame, highest_key: int, observations: DataFrame, tracking: Tracking, surrogate: str
-) -> DataFrame:
-    # Ordering by the key that a row has, or would get, puts the stored version ahead of the batch.
-    stored = current.select(*tracking.keys, *tracking.attributes, F.col(surrogate).alias("own_key"))
-    arriving = observations.withColumn("own_key", F.col("arrival") + highest_key).drop("arrival")
-    return (
-        trace_versions(arriving.unionByName(stored, allowMissingColumns=True), tracking, ["own_key"])
-        .withColumn(surrogate, F.col("opened_by.own_key"))
-        .drop("opened_by", "own_key")
-    )
+def version_key() -> Column:
+    """In a trace, the surrogate key of the row's version."""
+    return F.col("opened_by.own_key")
 
 
-def _apply(stored: DataFrame, trace: DataFrame, surrogate: str) -> DataFrame:
+def is_stored_version() -> Column:
+    """In a trace, whether the row is a version that was current before the batch, not a row of the batch."""
+    return F.col("load_date").isNull()
+
+
+def apply_trace(stored: DataFrame, trace: DataFrame, surrogate: str) -> DataFrame:
     """The dimension with the traced versions added and those that they replace closed."""
-    was_stored, period = F.col("load_date").isNull(), validity()
-    closed = trace.where(was_stored & F.col("closed_on").isNotNull()).select(surrogate, "closed_on")
+    period = validity()
+    versions = trace.where("opens").withColumn(surrogate, version_key())
+    closed = versions.where(is_stored_version() & F.col("closed_on").isNotNull()).select(surrogate, "closed_on")
     kept = stored.join(closed, surrogate, "left").withColumns({
         "effective_to": F.coalesce(period["effective_to"], "effective_to"),
         "is_current": F.col("is_current") & period["is_current"],
     })
-    added = trace.where(F.col("opens") & ~was_stored).withColumns(period)
-    return kept.select(*stored.columns).unionByName(added.select(*stored.columns))
+    added = versions.where(~is_stored_version()).withColumns(period)
+    return kept.select(stored.columns).unionByName(added.select(stored.columns))
+
+
+def _trace(current: DataFrame, highest_key: int, observations: DataFrame, tracking: Tracking, save: Saver) -> DataFrame:
+    # Ordering by the key that a row has, or would get, puts the stored version ahead of the batch.
+    stored = current.select(*tracking.keys, *tracking.attributes, "own_key")
+    arriving = observations.withColumn("own_key", F.col("arrival") + highest_key).drop("arrival")
+    return trace_versions(arriving.unionByName(stored, allowMissingColumns=True), tracking, ["own_key"], save)

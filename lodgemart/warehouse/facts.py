@@ -10,16 +10,11 @@ from pyspark.sql import functions as F
 from lodgemart.functions.parsing import FIRST_DAY, LAST_DAY
 from lodgemart.operators.joins import join_null_safe
 from lodgemart.schemas import STAR_TABLES
-from lodgemart.warehouse.dimensions import PLACE
+from lodgemart.warehouse.dimensions import PLACE, is_stored_version, version_key
 
 SNAPSHOT_COLUMNS = (*STAR_TABLES["fact_listing_snapshots"], "estimated_revenue_365", "occupancy_rate", "price_tier")
 
 
-def _keys_by(dimension: DataFrame, natural_key: Sequence[str], surrogate: str) -> DataFrame:
-    """One surrogate key per natural key, so that a repeated dimension row cannot multiply facts."""
-    return dimension.groupBy(*natural_key).agg(F.max(surrogate).alias(surrogate))
-
-
 def date_keys(calendar: DataFrame, day: str, key: str) -> DataFrame:
     """The calendar as a lookup from column ``day`` to column ``key``.
 
@@ -38,9 +33,8 @@ def snapshot_rows(
 ) -> DataFrame:
     """One snapshot per listing version and load of the batch, from its last row, with all keys resolved."""
     host = ["load_date", "host_id", "host_name"]
-    of_batch = F.col("load_date").isNotNull()
-    rows = listing_trace.where(of_batch & F.col("last_of_load"))
-    rows = join_null_safe(rows, host_trace.where(of_batch).select(*host, "host_sk"), host)
+    host_keys = host_trace.where(~is_stored_version()).select(*host, version_key().alias("host_sk"))
+    rows = join_null_safe(_last_rows(listing_trace), host_keys, host)
     rows = join_null_safe(rows, _keys_by(neighbourhoods.where("is_current"), PLACE, "neighbourhood_sk"), PLACE)
     return (
         rows.join(_keys_by(room_types, ["room_type"], "room_type_sk"), "room_type")
@@ -49,10 +43,10 @@ def snapshot_rows(
     )
 
 
-def upsert_snapshots(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The new snapshots, plus the stored ones whose listing version and load date are not among them."""
+def surviving_snapshots(stored: DataFrame, listing_trace: DataFrame) -> DataFrame:
+    """The stored snapshots that the batch does not replace by one of the same listing version and load date."""
     grain = ["listing_sk", "load_date"]
-    return new.unionByName(stored.join(new.select(*grain), grain, "left_anti"))
+    return stored.join(_last_rows(listing_trace).select(grain), grain, "left_anti")
 
 
 def review_rows(reviews: DataFrame, listing_trace: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -64,7 +58,7 @@ def review_rows(reviews: DataFrame, listing_trace: DataFrame, calendar: DataFram
     known_from, closed_on, load_date = F.col("known_from"), F.col("closed_on"), F.col("load_date")
     versions = (
         listing_trace.where("opens")
-        .select("listing_id", "listing_sk", load_date.alias("known_from"), "closed_on")
+        .select("listing_id", version_key().alias("listing_sk"), load_date.alias("known_from"), "closed_on")
         .where(F.coalesce(known_from < closed_on, F.lit(True)))
     )
     return (
@@ -73,3 +67,12 @@ def review_rows(reviews: DataFrame, listing_trace: DataFrame, calendar: DataFram
         .join(date_keys(calendar, "review_date", "date_sk"), "review_date")
         .select(*STAR_TABLES["fact_reviews"])
     )
+
+
+def _last_rows(listing_trace: DataFrame) -> DataFrame:
+    return listing_trace.where(~is_stored_version() & F.col("last_of_load")).withColumn("listing_sk", version_key())
+
+
+def _keys_by(dimension: DataFrame, natural_key: Sequence[str], surrogate: str) -> DataFrame:
+    """One surrogate key per natural key, so that a repeated dimension row cannot multiply facts."""
+    return dimension.groupBy(*natural_key).agg(F.max(surrogate).alias(surrogate))

@@ -9,6 +9,7 @@ without merging its dimensions again.
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from collections.abc import Collection
 from datetime import date
 from functools import partial
@@ -21,15 +22,15 @@ from lodgemart.schemas import DIMENSIONS
 from lodgemart.session import run_together
 from lodgemart.sources import store
 from lodgemart.sources.scratch import scratch_scope
-from lodgemart.sources.store import Change, Written
+from lodgemart.sources.store import Written
 from lodgemart.warehouse import dimensions, facts
 from lodgemart.warehouse.batch import Batch
 from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS, PendingLoad, Warehouse
 
 log = logging.getLogger(__name__)
 
-_HOST_TRACE = "host_trace"
-_LISTING_TRACE = "listing_trace"
+HOST_TRACE = "host_trace"
+LISTING_TRACE = "listing_trace"
 
 
 def load(warehouse: Warehouse, batch: Batch, *, replace_reviews: bool = False) -> None:
@@ -55,14 +56,9 @@ def catch_up(warehouse: Warehouse, listings: DataFrame, reviews: DataFrame) -> N
 
 def write_dimensions(warehouse: Warehouse, batch: Batch, *, replace_reviews: bool = False) -> None:
     """The first step: write the five merged dimensions side by side and record the load as pending."""
-
-    def write(dimension: str) -> list[Written]:
-        return warehouse.store.write_all(*merge_dimension(warehouse, dimension, batch))
-
     with scratch_scope(warehouse.spark):
-        written = run_together(warehouse.spark, *[partial(write, name) for name in DIMENSIONS])
-    writes = {write.table: write for group in written for write in group}
-    warehouse.save_pending(PendingLoad(batch.load_dates, replace_reviews, writes))
+        written = run_together(warehouse.spark, *[partial(write_dimension, warehouse, name, batch) for name in DIMENSIONS])
+    warehouse.save_pending(PendingLoad(batch.load_dates, replace_reviews, dict(ChainMap(*written))))
     log.info("dimensions written for %s", _days(batch.load_dates))
 
 
@@ -76,11 +72,12 @@ def write_facts(warehouse: Warehouse, reviews: DataFrame | None) -> None:
         raise RuntimeError(f"{warehouse.root} has no load that waits for its facts")
     host_trace, listing_trace, neighbourhoods, room_types, calendar = (
         warehouse.store.rows_of(pending.writes[name])
-        for name in (_HOST_TRACE, _LISTING_TRACE, "dim_neighbourhood", "dim_room_type", "dim_date")
+        for name in (HOST_TRACE, LISTING_TRACE, "dim_neighbourhood", "dim_room_type", "dim_date")
     )
     snapshots = facts.snapshot_rows(listing_trace, host_trace, neighbourhoods, room_types, calendar)
     if SNAPSHOTS in warehouse.store:
-        snapshots = facts.upsert_snapshots(warehouse.table(SNAPSHOTS, pending.load_dates), snapshots)
+        same_dates = warehouse.table(SNAPSHOTS, pending.load_dates)
+        snapshots = snapshots.unionByName(facts.surviving_snapshots(same_dates, listing_trace))
     changes = [store.replace_partitions(SNAPSHOTS, snapshots, "load_date", pending.load_dates)]
     finished = warehouse.finished_loads
     if reviews is not None:
@@ -94,24 +91,31 @@ def write_facts(warehouse: Warehouse, reviews: DataFrame | None) -> None:
     log.info("facts written and load published for %s", _days(pending.load_dates))
 
 
-def merge_dimension(warehouse: Warehouse, name: str, batch: Batch) -> list[Change]:
-    """The change that merges the batch into one dimension, then its trace if the dimension has one."""
+def write_dimension(warehouse: Warehouse, name: str, batch: Batch) -> dict[str, Written]:
+    """Write one dimension merged with the batch, and its trace if it has one. Nothing is published yet."""
+    tables, writes = warehouse.store, {}
+
+    def save(table: str, rows: DataFrame) -> DataFrame:
+        writes[table] = tables.write(store.replace(table, rows))
+        return tables.rows_of(writes[table])
+
     stored, highest_key = warehouse.table(name), warehouse.highest_key(name)
     match name:
         case "dim_date":
-            return [store.replace(name, dimensions.extend_calendar(stored, highest_key, batch.calendar_spans))]
+            merged = dimensions.extend_calendar(stored, highest_key, batch.calendar_spans)
         case "dim_room_type":
-            return [store.replace(name, dimensions.add_room_types(stored, highest_key, batch.listings))]
+            merged = dimensions.add_room_types(stored, highest_key, batch.listings)
         case "dim_neighbourhood":
-            return [store.replace(name, dimensions.add_neighbourhoods(stored, highest_key, batch.listings))]
+            merged = dimensions.add_neighbourhoods(stored, highest_key, batch.listings)
         case "dim_host":
-            merge = dimensions.merge_hosts(stored, highest_key, batch.listings)
-            return [store.replace(name, merge.dimension), store.replace(_HOST_TRACE, merge.trace)]
+            trace = dimensions.trace_hosts(stored, highest_key, batch.listings, partial(save, HOST_TRACE))
+            merged = dimensions.apply_trace(stored, trace, "host_sk")
         case "dim_listing":
-            merge = dimensions.merge_listings(stored, highest_key, batch.listings)
-            trace = merge.trace.drop(*dimensions.LISTING_TRACKING.attributes)
-            return [store.replace(name, merge.dimension), store.replace(_LISTING_TRACE, trace)]
-    raise ValueError(f"{name} is not a dimension")
+            trace = dimensions.trace_listings(stored, highest_key, batch.listings, partial(save, LISTING_TRACE))
+            merged = dimensions.apply_trace(stored, trace, "listing_sk")
+        case _:
+            raise ValueError(f"{name} is not a dimension")
+    return {**writes, name: tables.write(store.replace(name, merged))}
 
 
 def _days(load_dates: Collection[date]) -> str:

@@ -6,6 +6,8 @@ in ``data_dir``, which is never changed. What a job returns is read back from th
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from lodgemart.operators.versioning import with_version_numbers
 from lodgemart.session import run_together
 from lodgemart.sources import store
 from lodgemart.sources.tables import read_staged, read_table
-from lodgemart.warehouse import dimensions, facts, loader
+from lodgemart.warehouse import facts, loader
 from lodgemart.warehouse.batch import Batch
 from lodgemart.warehouse.star import Star
 from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS, Warehouse
@@ -88,7 +90,7 @@ def load_dim_host(spark: SparkSession, data_dir: str, *, output_dir: str | None
 def load_dim_listing(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Close and add listing versions as titles, licenses or positions change; return the numbered history."""
     warehouse = Warehouse.continuing(spark, data_dir, output_dir)
-    listings = _load_dimension(warehouse, "dim_listing", _listings_batch(spark, data_dir))
+    listings = _load_dimension(warehouse, "dim_listing", _listings_batch(spark, data_dir).for_versions_only())
     return _numbered(listings, "listing_id", "listing_sk")
 
 
@@ -117,19 +119,13 @@ def load_review_facts(spark: SparkSession, data_dir: str, *, output_dir: str | N
     facts, counted per load, listing and day, with the title of that version.
     """
     warehouse = Warehouse.continuing(spark, data_dir, output_dir)
-    batch, tables = Batch.of(*read_staged(spark, data_dir)), warehouse.store
-    calendar, merge = run_together(
-        spark,
-        lambda: tables.write(*loader.merge_dimension(warehouse, "dim_date", batch)),
-        lambda: dimensions.merge_listings(
-            warehouse.table("dim_listing"), warehouse.highest_key("dim_listing"), batch.listings
-        ),
-    )
-    listings, appended = tables.write_all(
-        store.replace("dim_listing", merge.dimension),
-        store.append(REVIEW_FACTS, facts.review_rows(batch.reviews, merge.trace, tables.rows_of(calendar)), "load_date"),
+    batch, tables = Batch.of(*read_staged(spark, data_dir)).for_versions_only(), warehouse.store
+    calendar, listings = run_together(
+        spark, *[partial(loader.write_dimension, warehouse, name, batch) for name in ("dim_date", "dim_listing")]
     )
-    tables.publish(calendar, listings, appended)
+    rows = facts.review_rows(batch.reviews, tables.rows_of(listings[loader.LISTING_TRACE]), tables.rows_of(calendar["dim_date"]))
+    appended = tables.write(store.append(REVIEW_FACTS, rows, "load_date"))
+    tables.publish(calendar["dim_date"], listings["dim_listing"], appended)
 
     counts = tables.rows_of(appended).groupBy("load_date", "listing_sk", "date_sk").agg(F.count("*").alias("fact_rows"))
     return (
@@ -145,7 +141,7 @@ def _listings_batch(spark: SparkSession, data_dir: str, tiers: PriceTiers = Pric
 
 
 def _load_dimension(warehouse: Warehouse, name: str, batch: Batch) -> DataFrame:
-    warehouse.store.commit(loader.merge_dimension(warehouse, name, batch)[0])
+    warehouse.store.publish(loader.write_dimension(warehouse, name, batch)[name])
     return warehouse.table(name)
 
 

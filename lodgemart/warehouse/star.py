@@ -12,7 +12,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.operators.joins import first_per_group
+from lodgemart.operators.joins import last_per_group
 from lodgemart.operators.load_order import load_sequence
 from lodgemart.operators.versioning import current_versions
 from lodgemart.sources.tables import read_table
@@ -78,14 +78,17 @@ class Star:
 
     def newest_snapshots(self, *columns: str) -> DataFrame:
         """Each listing's most recent snapshot, even if it has left the market, with the named columns."""
-        return self.newest_per(self[SNAPSHOTS], ["listing_id"], columns)
+        return self.newest_per(self[SNAPSHOTS], ["listing_id"], columns, order=["load_date", "listing_sk"])
 
-    def newest_per(self, facts: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        """Per ``keys``, the snapshot row with the greatest load date and then the highest listing version."""
+    def newest_per(
+        self, facts: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str] = ("listing_sk",)
+    ) -> DataFrame:
+        """Per ``keys``, the snapshot row that is last in ``order``: by default that of the highest version."""
         described = [name for name in _LOOKUPS["listing_sk"][1] if name in (*keys, *columns)]
         identified = facts.join(self["dim_listing"].select("listing_sk", *described), "listing_sk")
-        newest_first = [F.desc(name) for name in ("load_date", "listing_sk") if name not in keys]
-        return self.resolve(first_per_group(identified, keys, newest_first), *columns)
+        needed = {*columns, *[key for key, (_, attributes) in _LOOKUPS.items() if set(attributes) & set(columns)]}
+        kept = [name for name in identified.columns if name in (*needed, *keys, *order)]
+        return self.resolve(last_per_group(identified.select(kept), keys, order), *columns)
 
     def current_listings(self) -> DataFrame:
         """Each listing's current version."""

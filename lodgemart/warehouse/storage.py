@@ -117,6 +117,12 @@ class Warehouse:
         """Show written tables to readers, and in the same step record which loads they now hold."""
         self.store.publish(*writes, pending_load=None, finished_loads=sorted({str(day) for day in finished_loads}))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that a retention job may remove while no load is running."""
+        waiting = self.pending_load.writes.values() if self.pending_load else []
+        needed = {f"{self.root}/{write.table}/{folder}" for write in waiting for folder in write.folders}
+        return [folder for folder in self.store.unused_folders() if folder not in needed]
+
     def _with_derived_columns(self, name: str, rows: DataFrame) -> DataFrame:
         """Add the calendar fields or the snapshot measures, which tables from elsewhere do not store."""
         if name == "dim_date":

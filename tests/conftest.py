@@ -18,6 +18,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, to show that no result depends on the time zone.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }
@@ -49,6 +50,12 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """The same kind of market, ten times the size."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy_tables() -> dict[str, Rows]:
     return MessyMarket(seed=1).tables()

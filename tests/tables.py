@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from lodgemart.schemas import LISTING_EXPORT, MONEY, REVIEW_EXPORT, TABLES
+from lodgemart.sources.csv_exports import BYTE_ORDER_MARK
 
 Rows = list[dict]
 
@@ -145,7 +146,7 @@ class MessyMarket:
     def _padded(self, text: str | None) -> str | None:
         if self._chance(0.8):
             return text
-        return self._pick(["", " ", "nan"]) if text is None else f"　 {text}\t\xa0"
+        return self._pick(["", " ", "nan"]) if text is None else f"\N{IDEOGRAPHIC SPACE} {text}\t\xa0"
 
     def _period(self) -> dict:
         start, end = (datetime.combine(self._pick(_STORED_LOADS), time(self._pick([0, 2, 12, 13]))) for _ in range(2))
@@ -257,7 +258,7 @@ class MessyMarket:
             fields = [self._field(row.get(name.lower())) for name in header]
             writer.writerow(fields[:-1] if self._chance(0.1) else fields)
             text.write(ending * self._chance(0.05))
-        return self._pick(["", "﻿"]) + text.getvalue().removesuffix(self._pick(["", ending]))
+        return self._pick(["", BYTE_ORDER_MARK]) + text.getvalue().removesuffix(self._pick(["", ending]))
 
     def _field(self, value) -> str:
         if value is None:
