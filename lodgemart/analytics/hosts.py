@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.arithmetic import or_zero
 from lodgemart.functions.measures import cents, exact_revenue
-from lodgemart.operators.joins import top_per_group
+from lodgemart.operators.joins import join_skewed, top_per_group
 from lodgemart.operators.quantiles import exact_quantiles
 from lodgemart.operators.scoring import weighted_score, with_dense_rank, with_extremes
 from lodgemart.operators.versioning import valid_at
@@ -70,7 +70,7 @@ def top_hosts_per_neighbourhood(spark: SparkSession, data_dir: str, *, count: in
     )
     return (
         top_per_group(local, ["neighbourhood"], [F.desc("revenue"), "host_id"], count)
-        .join(star.current_host_names(), "host_id", "left")
+        .transform(join_skewed, star.current_host_names(), ["host_id"], "left")
         .select("neighbourhood", "position", "host_id", "host_name", "listings", F.col("revenue").cast("double"))
     )
 
@@ -84,7 +84,7 @@ def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     local = hosted_listings(Star.open(spark, data_dir), "neighbourhood").groupBy("neighbourhood", "host_id").count()
     held, listings = F.col("count"), F.sum("count")
     return (
-        local.join(local.groupBy("host_id").agg(F.sum(held).alias("portfolio")), "host_id")
+        join_skewed(local, local.groupBy("host_id").agg(F.sum(held).alias("portfolio")), ["host_id"])
         .groupBy("neighbourhood")
         .agg(
             listings.alias("listings"),
@@ -121,7 +121,8 @@ def host_success_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "host_means",
     )
-    medians = exact_quantiles(hosts.groupBy("portfolio", "revenue").count(), ["portfolio"], "revenue", {"median_revenue": 0.5})
+    revenues = hosts.groupBy("portfolio", "revenue").count()
+    medians = exact_quantiles(revenues, ["portfolio"], "revenue", {"median_revenue": 0.5})
     return (
         hosts.groupBy("portfolio")
         .agg(

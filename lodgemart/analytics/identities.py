@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lodgemart.functions.geo import AXES, located, point
 from lodgemart.functions.text import license_number, lower_case, trimmed
 from lodgemart.operators.components import connected_components, relabel
+from lodgemart.operators.joins import join_skewed
 from lodgemart.operators.proximity import with_linked_groups
 from lodgemart.operators.site_index import SiteIndex
 from lodgemart.sources.scratch import materialize
@@ -55,15 +56,16 @@ def operator_networks(spark: SparkSession, data_dir: str) -> DataFrame:
         "holdings",
     )
     lowest_hosts = holdings.groupBy("license").agg(F.min("host_id").alias("lowest_host"))
-    networks = connected_components(holdings.join(lowest_hosts, "license").select("host_id", "lowest_host"))
+    networks = connected_components(join_skewed(holdings, lowest_hosts, ["license"]).select("host_id", "lowest_host"))
 
     def with_operator(rows: DataFrame) -> DataFrame:
         return relabel(rows.withColumn("operator_id", F.col("host_id")), "operator_id", networks)
 
     hosts = with_operator(holdings.select("host_id").distinct())
     host_counts = hosts.groupBy("operator_id").agg(F.count("*").alias("operator_hosts"))
-    listing_counts = with_operator(holdings).groupBy("operator_id").agg(F.count_distinct("listing_id").alias("operator_listings"))
-    return hosts.join(host_counts.join(listing_counts, "operator_id"), "operator_id").select(
+    listings = with_operator(holdings).select("operator_id", "listing_id").distinct()
+    listing_counts = listings.groupBy("operator_id").agg(F.count("listing_id").alias("operator_listings"))
+    return join_skewed(hosts, host_counts.join(listing_counts, "operator_id"), ["operator_id"]).select(
         "host_id", "operator_id", "operator_hosts", "operator_listings"
     )
 
@@ -82,9 +84,10 @@ def relisted_properties(spark: SparkSession, data_dir: str, *, radius_m: float =
         "titled",
     )
     site = ["title", *AXES]
-    repeated = titled.join(titled.groupBy("title").count().where(F.col("count") > 1), "title", "left_semi")
-    sites = repeated.groupBy(*site).agg(F.min("listing_id").alias("lowest_id"), F.count("*").alias("at_site"))
-    index = SiteIndex.build(sites, radius_m, ["title"])
+    sites = titled.groupBy(*site).agg(F.min("listing_id").alias("lowest_id"), F.count("*").alias("at_site"))
+    repeated = titled.groupBy("title").count().where(F.col("count") > 1)
+    index = SiteIndex.build(join_skewed(sites, repeated, ["title"], "left_semi"), radius_m, ["title"])
     linked = with_linked_groups(index, "lowest_id").withColumnRenamed("component", "property_id")
     sizes = linked.groupBy("property_id").agg(F.sum("at_site").alias("listings")).where(F.col("listings") > 1)
-    return titled.join(linked.join(sizes, "property_id"), site).select("listing_id", "property_id", "listings")
+    properties = join_skewed(linked, sizes, ["property_id"])
+    return titled.join(properties, site).select("listing_id", "property_id", "listings")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lodgemart.config import PriceTiers
 from lodgemart.functions.geo import distance_m
 from lodgemart.functions.measures import derived_measures
+from lodgemart.operators.joins import join_skewed
 from lodgemart.operators.ordered_groups import order_groups, previous
 from lodgemart.warehouse.star import Star
 from lodgemart.warehouse.storage import SNAPSHOTS
@@ -21,7 +22,7 @@ def current_listing_view(spark: SparkSession, data_dir: str, *, tiers: PriceTier
     measures = derived_measures(F.col("price"), tiers)
     return (
         star.latest_snapshots(*listing, *offer, "availability_365")
-        .join(star.current_host_names(), "host_id", "left")
+        .transform(join_skewed, star.current_host_names(), ["host_id"], "left")
         .withColumns(measures)
         .select(*listing, "host_name", *offer, *measures)
     )
@@ -48,9 +49,7 @@ def listing_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     star, history = Star.open(spark, data_dir), Window.partitionBy("listing_id").orderBy("load_date")
     continues = F.coalesce(F.lag("load_date").over(history) == F.col("previous_load_date"), F.lit(False))
     return (
-        star.identify_listings(star[SNAPSHOTS])
-        .select("listing_id", "load_date")
-        .distinct()
+        _presence(star)
         .join(star.loads(), "load_date")
         .withColumn("starts_spell", ~continues)
         .withColumn("spell_no", F.count_if("starts_spell").over(history).cast("int"))
@@ -62,3 +61,34 @@ def listing_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max_by("next_load_date", "load_date").alias("ended_on"),
         )
     )
+
+
+def listing_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the listings that each load brought first, the number and share still there in each later load.
+
+    A listing that returns after a pause counts again. The first load's cohort holds all older listings too.
+    """
+    star, listings = Star.open(spark, data_dir), F.col("listings")
+    return (
+        _presence(star)
+        .withColumn("cohort", F.min("load_date").over(Window.partitionBy("listing_id")))
+        .groupBy("cohort", "load_date")
+        .agg(F.count("*").alias("listings"))
+        .withColumn("retention", listings / F.max(listings).over(Window.partitionBy("cohort")))
+    )
+
+
+def listing_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time a listing changed hands between two of its snapshots, with its price before and after."""
+    history = Window.partitionBy("listing_id").orderBy("load_date")
+    return (
+        Star.open(spark, data_dir)
+        .listing_snapshots("listing_id", "load_date", "host_id", "price")
+        .withColumns({f"previous_{name}": F.lag(name).over(history) for name in ("load_date", "host_id", "price")})
+        .where(F.col("host_id") != F.col("previous_host_id"))
+    )
+
+
+def _presence(star: Star) -> DataFrame:
+    """The loads in which each listing has a snapshot, under any of its versions."""
+    return star.identify_listings(star[SNAPSHOTS]).select("listing_id", "load_date").distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgemart.functions.measures import exact_revenue, review_activity
+from lodgemart.functions.text import license_number, trimmed
 from lodgemart.operators.scoring import Scaled, with_extremes, with_rank
 from lodgemart.sources.scratch import materialize
 from lodgemart.warehouse.star import Star
@@ -42,7 +43,7 @@ def score_neighbourhoods(star: Star) -> DataFrame:
         .otherwise(MONITOR)
     )
     return (
-        with_extremes(measure_neighbourhoods(star), ["total_reviews", "supply_listings"])
+        with_extremes(materialize(measure_neighbourhoods(star), "neighbourhoods"), ["total_reviews", "supply_listings"])
         .select(
             "neighbourhood",
             demand.rounded().alias("demand_score"),
@@ -118,6 +119,30 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_coverage(spark: SparkSession, data_dir: str, *, long_stay_nights: int = 30) -> DataFrame:
+    """Per neighbourhood: the bookable short-stay listings, how many show a license number, and what the rest earn.
+
+    Licensing commonly applies to stays under ``long_stay_nights``. A listing without a number is
+    ``self_declared`` if it gives a text such as ``Exempt`` or ``pending``, and ``undeclared`` if nothing.
+    """
+    is_short_stay = F.coalesce(F.col("minimum_nights") < long_stay_nights, F.lit(True))
+    is_licensed, says_nothing = license_number(F.col("license")).isNotNull(), trimmed(F.col("license")).isNull()
+    return (
+        Star.open(spark, data_dir)
+        .latest_snapshots("neighbourhood", "license", "minimum_nights", "price", "availability_365")
+        .where(is_short_stay & (F.col("availability_365") > 0))
+        .groupBy("neighbourhood")
+        .agg(
+            F.count("*").alias("listings"),
+            F.count_if(is_licensed).alias("licensed"),
+            F.count_if(~is_licensed & ~says_nothing).alias("self_declared"),
+            F.count_if(says_nothing).alias("undeclared"),
+            F.sum(F.when(is_licensed, 0).otherwise(exact_revenue())).cast("double").alias("unlicensed_revenue"),
+        )
+        .withColumn("licensed_share", F.col("licensed") / F.col("listings"))
+    )
+
+
 def approx_active_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct listings and hosts were bookable, per ward and quarter and in total.
 
@@ -129,7 +154,10 @@ def approx_active_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         star.resolve(bookable, "neighbourhood_group", "load_date", *sketched.values())
         .groupBy("neighbourhood_group", F.trunc("load_date", "quarter").alias("quarter_start"))
-        .agg(F.count("*").alias("rows"), *[F.hll_sketch_agg(key, _HLL_BITS).alias(name) for name, key in sketched.items()])
+        .agg(
+            F.count("*").alias("rows"),
+            *[F.hll_sketch_agg(key, _HLL_BITS).alias(name) for name, key in sketched.items()],
+        )
         .rollup("neighbourhood_group", "quarter_start")
         .agg(
             (2 - F.bit_count(F.grouping_id())).alias("level"),

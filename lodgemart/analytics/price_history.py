@@ -111,7 +111,10 @@ def matched_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
         transitions(priced, "listing_id", star.loads())
         .where(F.col("before.neighbourhood") == F.col("after.neighbourhood"))
         .groupBy("after.neighbourhood", "load_date")
-        .agg(F.count("*").alias("matched"), F.avg(F.col("after.log_price") - F.col("before.log_price")).alias("log_link"))
+        .agg(
+            F.count("*").alias("matched"),
+            F.avg(F.col("after.log_price") - F.col("before.log_price")).alias("log_link"),
+        )
         .select(
             "neighbourhood", "load_date", "matched",
             F.exp("log_link").alias("link"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.config import FAIR_BAND_PCT
 from lodgemart.functions.measures import difference_from_mean_pct, price_in_cents, recommendation
-from lodgemart.operators.joins import computed_once, join_null_safe
+from lodgemart.operators.joins import computed_once, join_null_safe, join_skewed
 from lodgemart.operators.quantiles import exact_quantiles
 from lodgemart.sources.scratch import materialize
 from lodgemart.warehouse.star import Star
@@ -35,7 +35,7 @@ def compare_with_market(
     """Add ``market_average``, ``price_difference_pct`` and ``recommendation``; drop rows without a market."""
     total, listings = F.col("market_total"), F.col("market_listings")
     return (
-        priced.join(totals, list(market))
+        join_skewed(priced, totals, market)
         .withColumns({
             "market_average": total.cast("double") / listings,
             "price_difference_pct": difference_from_mean_pct(F.col("price"), total, listings),
@@ -105,7 +105,7 @@ def segment_price_outliers(spark: SparkSession, data_dir: str, *, fence: float =
     cents, q1, q3 = F.col("cents"), F.col("q1"), F.col("q3")
     side = F.when(cents < q1 - fence * (q3 - q1), "low").when(cents > q3 + fence * (q3 - q1), "high")
     return (
-        priced.join(quartiles, list(SEGMENT))
+        join_skewed(priced, quartiles, SEGMENT)
         .select("listing_id", *SEGMENT, "price", (q1 / 100).alias("q1"), (q3 / 100).alias("q3"), side.alias("side"))
         .where(F.col("side").isNotNull())
     )

@@ -153,14 +153,14 @@ def reviews_by_listing_version(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     covers = [F.col("listing_id") == F.col("versioned_id"), F.col("from_day") <= day, day < F.col("until_day")]
     return (
-        star.identify_reviews(star[REVIEW_FACTS].select("listing_sk", "date_sk").distinct())
-        .select("listing_id", "review_date")
+        star.reviews()
         .join(periods, covers, "left")
         .groupBy("listing_id", "review_date")
         .agg(F.max("listing_sk").alias("listing_sk"))
         .groupBy("listing_id", "listing_sk")
         .agg(F.count("*").alias("reviews"), F.min(day).alias("first_review"), F.max(day).alias("last_review"))
-        .transform(star.resolve, "listing_id", "listing_sk", "name", "license", "reviews", "first_review", "last_review")
+        .join(star["dim_listing"].select("listing_sk", "name", "license"), "listing_sk", "left")
+        .select("listing_id", "listing_sk", "name", "license", "reviews", "first_review", "last_review")
     )
 
 
@@ -181,7 +181,9 @@ def review_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_late = delay >= F.datediff("load_date", "previous_load_date")
     new = delays.join(load_sequence(facts), "load_date").groupBy("load_date").agg(
-        F.sum("count").alias("new"), F.sum(F.when(is_late, F.col("count"))).alias("late"), F.max(delay).alias("max_delay")
+        F.sum("count").alias("new"),
+        F.sum(F.when(is_late, F.col("count"))).alias("late"),
+        F.max(delay).alias("max_delay"),
     )
     return (
         facts.groupBy("load_date")

@@ -9,6 +9,7 @@ from lodgemart.analytics.pricing import MIN_COMPARABLES
 from lodgemart.functions.arithmetic import or_zero
 from lodgemart.functions.geo import AXES, located, point
 from lodgemart.functions.measures import price_in_cents
+from lodgemart.operators.joins import join_skewed
 from lodgemart.operators.proximity import nearest_points, with_linked_groups, with_lowest_nearby, with_totals_nearby
 from lodgemart.operators.site_index import SiteIndex
 from lodgemart.sources.scratch import materialize
@@ -32,7 +33,8 @@ def nearby_price_comparison(spark: SparkSession, data_dir: str, *, radius_m: flo
     sites = listings.dropna(subset="room_type").groupBy(*site).agg(
         F.count("*").alias("listings"), F.sum(price_in_cents().cast("double")).alias("cents")
     )
-    totals = with_totals_nearby(SiteIndex.build(sites, radius_m, ["room_type"]), {"nearby": "listings", "total": "cents"})
+    index = SiteIndex.build(sites, radius_m, ["room_type"])
+    totals = with_totals_nearby(index, {"nearby": "listings", "total": "cents"})
     comparables = F.coalesce(F.col("nearby") - 1, F.lit(0))
     average = F.when(comparables >= MIN_COMPARABLES, (F.col("total") - price_in_cents()) / (comparables * 100))
     return listings.join(totals, site, "left").select(
@@ -108,6 +110,6 @@ def listing_hotspots(spark: SparkSession, data_dir: str, *, radius_m: float = 20
     members = materialize(core.unionByName(border).withColumnRenamed("component", "hotspot_id"), "members")
     sizes = members.groupBy("hotspot_id").agg(F.sum("listings").alias("hotspot_size"))
     role = F.when(is_core, "core").when(~is_core, "border").otherwise("noise")
-    return listings.join(members.join(sizes, "hotspot_id"), site, "left").select(
+    return listings.join(join_skewed(members, sizes, ["hotspot_id"]), site, "left").select(
         "listing_id", role.alias("role"), "hotspot_id", "hotspot_size"
     )

@@ -1,4 +1,4 @@
-"""The command line: load a delivery, publish the reports, or run any single job."""
+"""The command line: load a delivery, publish the reports, or run a single job or query."""
 
 from __future__ import annotations
 
@@ -9,13 +9,17 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from lodgemart.catalog import jobs
 from lodgemart.config import Settings
-from lodgemart.plans.daily import Delivery, run_daily
+from lodgemart.ingest.staging import Delivery, add_staged_load
+from lodgemart.plans.daily import run_daily
 from lodgemart.plans.layout import OutputLayout
 from lodgemart.plans.rebuild import publish_reports
 from lodgemart.session import build_session
 from lodgemart.streaming.runner import Pace
+from lodgemart.warehouse.star import Star
 from lodgemart.warehouse.storage import Warehouse
 
 
@@ -38,6 +42,12 @@ def _daily(options: argparse.Namespace) -> int:
     return 0 if outcome.succeeded else 1
 
 
+def _stage(options: argparse.Namespace) -> int:
+    delivery = Delivery(options.load_date, options.listings, options.reviews)
+    add_staged_load(build_session(options.master), delivery, options.data)
+    return 0
+
+
 def _reports(options: argparse.Namespace) -> int:
     layout = OutputLayout.under(options.output)
     warehouse = Warehouse(build_session(options.master), layout.warehouse, options.settings.tiers)
@@ -59,9 +69,18 @@ def _run(options: argparse.Namespace) -> int:
         "pace": Pace(interval=options.every),
     }
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(build_session(options.master), options.data, **taken)
-    if options.result:
-        result.write.parquet(options.result)
+    return _deliver(job(build_session(options.master), options.data, **taken), options.result)
+
+
+def _sql(options: argparse.Namespace) -> int:
+    spark = build_session(options.master)
+    Star.open(spark, options.data).create_views()
+    return _deliver(spark.sql(options.file.read_text(encoding="utf-8-sig")), options.result)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> int:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=40)
     return 0
@@ -84,14 +103,19 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     common.add_argument("--settings", type=_settings_file, default=Settings(), help="a TOML file of thresholds")
+    delivery = argparse.ArgumentParser(add_help=False, parents=[common])
+    delivery.add_argument("--listings", required=True, help="the listings export: a CSV file or a folder of them")
+    delivery.add_argument("--reviews", required=True, help="the reviews export: a CSV file or a folder of them")
+    delivery.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="by default, today")
+    querying = argparse.ArgumentParser(add_help=False, parents=[common])
+    querying.add_argument("--data", required=True, help="a folder of <table>.parquet, or a written warehouse")
+    querying.add_argument("--result", help="a new folder for the result as Parquet; by default its top is shown")
+
     parser = argparse.ArgumentParser(prog="lodgemart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    daily = commands.add_parser("daily", parents=[common], help="stage, check, clean and load one delivery")
-    daily.add_argument("--listings", required=True, help="the listings export: a CSV file or a folder of them")
-    daily.add_argument("--reviews", required=True, help="the reviews export: a CSV file or a folder of them")
+    daily = commands.add_parser("daily", parents=[delivery], help="stage, check, clean and load one delivery")
     daily.add_argument("--output", required=True, help="the folder for staging, quality reports and warehouse")
-    daily.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="by default, today")
     daily.add_argument("--replace-reviews", action="store_true", help="drop this date's review facts first")
     daily.set_defaults(command=_daily)
 
@@ -99,13 +123,19 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--output", required=True, help="the folder that the daily job writes to")
     reports.set_defaults(command=_reports)
 
-    run = commands.add_parser("run", parents=[common], help="run one job")
+    stage = commands.add_parser("stage", parents=[delivery], help="add a delivery to the staged tables only")
+    stage.add_argument("--data", required=True, help="the folder of raw_listings.parquet and raw_reviews.parquet")
+    stage.set_defaults(command=_stage)
+
+    run = commands.add_parser("run", parents=[querying], help="run one job")
     run.add_argument("job", choices=jobs(), metavar="job", help="one of the names that 'list' prints")
-    run.add_argument("--data", required=True, help="a folder of <table>.parquet, or a written warehouse")
     run.add_argument("--output", help="where a job that writes tables keeps them; by default, scratch space")
-    run.add_argument("--result", help="a new folder for the result as Parquet; by default its top is shown")
     run.add_argument("--every", metavar="INTERVAL", help="keep a streaming job running, like '5 minutes'")
     run.set_defaults(command=_run)
 
+    sql = commands.add_parser("sql", parents=[querying], help="run a Spark SQL query on the star schema")
+    sql.add_argument("file", type=Path, help="the file that holds the query")
+    sql.set_defaults(command=_sql)
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     return parser

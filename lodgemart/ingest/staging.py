@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.parsing import integer, number
 from lodgemart.operators.joins import computed_once
-from lodgemart.schemas import LISTING_EXPORT, REVIEW_EXPORT, Columns
-from lodgemart.sources import store
+from lodgemart.schemas import LISTING_EXPORT, REVIEW_EXPORT, TABLES, Columns
+from lodgemart.session import run_together
+from lodgemart.sources import filesystem, store
 from lodgemart.sources.csv_exports import Export, parse_export, read_lines, unpack_archive
-from lodgemart.sources.scratch import output_folder, scratch_path
-from lodgemart.sources.tables import read_table
+from lodgemart.sources.scratch import output_folder
+from lodgemart.sources.tables import read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,23 @@ LISTINGS = ExportKind("listings", LISTING_EXPORT, "listing_files", "staging_list
 REVIEWS = ExportKind("reviews", REVIEW_EXPORT, "review_files", "staging_reviews")
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The two exports of one load. Each path is a CSV file or a folder of them."""
+
+    load_date: date
+    listings: str
+    reviews: str
+
+    def read(self, spark: SparkSession) -> list[Export]:
+        """The listings and the reviews, parsed side by side."""
+        return run_together(
+            spark,
+            lambda: read_export(spark, LISTINGS, self.listings, self.load_date),
+            lambda: read_export(spark, REVIEWS, self.reviews, self.load_date),
+        )
+
+
 def read_export(spark: SparkSession, kind: ExportKind, path: str, load_date: date | None = None) -> Export:
     """Read a CSV file or a folder of them; raises ``MissingExportError`` if there is none."""
     return parse_export(read_lines(spark, path, load_date), list(kind.columns))
@@ -58,9 +76,21 @@ def typed(kind: ExportKind, staged: DataFrame) -> DataFrame:
     return reduce(computed_once, ids, staged.withColumns(numbers)).withColumnRenamed("row_num", "row_id")
 
 
-def unpack_exports(spark: SparkSession, data_dir: str, kind: ExportKind) -> str:
-    """Restore the archived files of one kind into a new landing folder, and return that folder."""
-    landing = scratch_path(spark, kind.name)
+def add_staged_load(spark: SparkSession, delivery: Delivery, data_dir: str) -> None:
+    """Add a delivery to ``raw_listings`` and ``raw_reviews``, where the checks, loads and streams find it.
+
+    A table that has a partition for that day already keeps it, so a failed call can be repeated.
+    """
+    for kind, export in zip((LISTINGS, REVIEWS), delivery.read(spark)):
+        table = table_path(data_dir, f"raw_{kind.name}")
+        if not filesystem.holds_data(spark, f"{table}/load_date={delivery.load_date}"):
+            rows = typed(kind, export.records).select(*TABLES[f"raw_{kind.name}"])
+            rows.write.mode("append").partitionBy("load_date").parquet(table)
+
+
+def unpack_exports(spark: SparkSession, data_dir: str, kind: ExportKind, folder: str | None = None) -> str:
+    """Restore the archived files of one kind into a landing folder, by default a new one, and return it."""
+    landing = output_folder(spark, folder, kind.name)
     unpack_archive(read_table(spark, data_dir, kind.archive_table), landing)
     return landing
 

@@ -15,7 +15,7 @@ from lodgemart.analytics.pricing import SEGMENT
 from lodgemart.config import QualityRules
 from lodgemart.functions.arithmetic import clamp
 from lodgemart.functions.geo import located, point
-from lodgemart.operators.joins import join_null_safe
+from lodgemart.operators.joins import join_null_safe, join_skewed
 from lodgemart.operators.scoring import with_dense_rank
 from lodgemart.quality.rules import any_of, range_violations
 from lodgemart.session import run_together
@@ -68,7 +68,9 @@ def _symptoms() -> dict[str, Column]:
         "free_of_charge": F.col("price") == 0,
         "placed_at_zero": (F.col("latitude") == 0) & (F.col("longitude") == 0),
         "far_from_neighbourhood": F.when(F.col("area_peers") == 1, F.log("neighbourhood_peers")),
-        "contradicting_review_counters": any_of([recent > total, F.least(total, recent) < 0, (total > 0) != has_last_review]),
+        "contradicting_review_counters": any_of(
+            [recent > total, F.least(total, recent) < 0, (total > 0) != has_last_review]
+        ),
         "extreme_minimum_stay": F.log(F.col("minimum_nights") / 30),
         "extreme_review_rate": F.log(recent / 12),
         "review_count_fell": F.log1p(F.col("most_reviews").cast("double") - total),
@@ -95,13 +97,14 @@ def _with_peers(listings: DataFrame) -> DataFrame:
     area = F.xxhash64("shift", *[F.floor(axis / _AREA_SIZE_M + F.col("shift")) for axis in point().values()])
     areas = named.withColumn("shift", shift).select("listing_id", "neighbourhood", area.alias("area"))
     area_peers = (
-        areas.join(areas.groupBy("neighbourhood", "area").count(), ["neighbourhood", "area"])
+        join_skewed(areas, areas.groupBy("neighbourhood", "area").count(), ["neighbourhood", "area"])
         .groupBy("listing_id")
         .agg(F.max("count").alias("area_peers"))
     )
+    all_peers = named.groupBy("neighbourhood").agg(F.count("*").alias("neighbourhood_peers"))
     return (
         join_null_safe(listings, medians, SEGMENT)
-        .join(named.groupBy("neighbourhood").agg(F.count("*").alias("neighbourhood_peers")), "neighbourhood", "left")
+        .transform(join_skewed, all_peers, ["neighbourhood"], "left")
         .join(area_peers, "listing_id", "left")
     )
 

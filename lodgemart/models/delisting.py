@@ -69,7 +69,8 @@ def _outcomes(star: Star, signs: dict[str, Column]) -> DataFrame:
 
 def _fit_log_odds(patterns: DataFrame, signs: list[str], examples: int) -> Column:
     features = VectorAssembler(inputCols=signs, outputCol="features").transform(patterns)
-    regression = LogisticRegression(weightCol="count", regParam=_PRIOR_SNAPSHOTS / examples, standardization=False, tol=1e-4)
+    penalty = _PRIOR_SNAPSHOTS / examples
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4)
     model = regression.fit(features.withColumn("label", F.col("left_market").cast("double")))
     weights = model.coefficients.toArray().tolist()
     return sum((F.col(name).cast("int") * weight for name, weight in zip(signs, weights)), F.lit(model.intercept))

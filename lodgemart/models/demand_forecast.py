@@ -30,9 +30,9 @@ def review_demand_forecast(spark: SparkSession, data_dir: str, *, months: int =
     history = materialize(_summarise(monthly_reviews(star).withColumn("origin", origin), months), "demand_history")
 
     market_ratio = F.coalesce(F.try_divide(F.sum("earlier_reviews"), F.sum("earlier_level")), F.lit(1.0))
-    market = history.groupBy("month_start").agg(market_ratio.alias("market_ratio"))
+    market_by_month = F.broadcast(history.groupBy("month_start").agg(market_ratio.alias("market_ratio")))
     ratio = (F.col("earlier_reviews") + _PRIOR_LEVEL * F.col("market_ratio")) / (F.col("earlier_level") + _PRIOR_LEVEL)
-    return history.join(market, "month_start").select(
+    return history.join(market_by_month, "month_start").select(
         "neighbourhood", "month_start", "actual_reviews", (F.col("level") * ratio).alias("forecast")
     )
 
@@ -56,7 +56,8 @@ def _summarise(series: DataFrame, months: int) -> DataFrame:
 
     def in_earlier_years(measure, offset: int) -> Column:
         return sum(
-            F.when(first_month <= -12 * (years + 1), measure(offset - 12 * years)).otherwise(0) for years in _EARLIER_YEARS
+            F.when(first_month <= -12 * (years + 1), measure(offset - 12 * years)).otherwise(0)
+            for years in _EARLIER_YEARS
         )
 
     horizons = [

@@ -52,7 +52,11 @@ def price_elasticity_of_demand(spark: SparkSession, data_dir: str, *, price_rise
         .withColumns({
             "demand_change_pct": (F.pow(rise, elasticity) - 1) * 100,
             "revenue_change_pct": (F.pow(rise, elasticity + 1) - 1) * 100,
-            "advice": F.when(elasticity - margin > -1, "raise").when(elasticity + margin < -1, "lower").otherwise("inconclusive"),
+            "advice": (
+                F.when(elasticity - margin > -1, "raise")
+                .when(elasticity + margin < -1, "lower")
+                .otherwise("inconclusive")
+            ),
         })
     )
 
@@ -60,7 +64,8 @@ def price_elasticity_of_demand(spark: SparkSession, data_dir: str, *, price_rise
 def _listing_periods(star: Star) -> DataFrame:
     """Per listing and period from one load to the next: its segment, its ``reviews`` and its price ``move``."""
     periods = star.loads().where(F.col("next_load_date").isNotNull())
-    days = periods.select("load_date", F.explode(F.sequence("load_date", F.date_sub("next_load_date", 1))).alias("review_date"))
+    each_day = F.explode(F.sequence("load_date", F.date_sub("next_load_date", 1)))
+    days = periods.select("load_date", each_day.alias("review_date"))
     reviews = star.reviews().join(days, "review_date").groupBy("listing_id", "load_date").count()
     log_price = F.log("price")
     return materialize(
@@ -84,7 +89,8 @@ def _segment_evidence(periods: DataFrame) -> DataFrame:
     )
     move = F.col("move") - or_zero("market_move")
     usual, usual_square = (F.try_divide(F.sum(pace * value), F.sum(pace)) for value in (move, move * move))
-    listings = periods.join(market, "load_date").groupBy(*SEGMENT, "listing_id").agg(
+    # The market has one row per load, and there is at most one load a day.
+    listings = periods.join(F.broadcast(market), "load_date").groupBy(*SEGMENT, "listing_id").agg(
         F.sum(reviews).alias("reviews"),
         (F.min("move") < F.max("move")).alias("repriced"),
         (F.sum(reviews * move) - F.sum(reviews) * usual).alias("score"),

@@ -55,7 +55,8 @@ def fair_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "block": _grid_cell(per_degree=128),
     }
     listings = materialize(latest.withColumns(features), "price_features")
-    examples, typical, lowest, highest = listings.agg(*[of("log_price") for of in (F.count, F.avg, F.min, F.max)]).first()
+    known = F.col("log_price")
+    examples, typical, lowest, highest = listings.agg(F.count(known), F.avg(known), F.min(known), F.max(known)).first()
     result = ["listing_id", "held_out", "price"]
     if not examples:
         return listings.select(*result, F.lit(None).cast("double").alias("predicted_price"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lodgemart.analytics.spatial import located_listings
 from lodgemart.functions.geo import AXES, EARTH_RADIUS_M
 from lodgemart.models.holdout import is_held_out
-from lodgemart.operators.joins import first_per_group
+from lodgemart.operators.joins import first_per_group, join_skewed
 from lodgemart.sources.scratch import materialize
 from lodgemart.warehouse.star import Star
 
@@ -40,8 +40,7 @@ def _vote(examples: DataFrame, wanted: DataFrame) -> DataFrame:
     counts = _in_cells(examples).groupBy("cell", "neighbourhood").count()
     leaders = first_per_group(counts, ["cell"], [F.desc("count"), "neighbourhood"])
     votes = (
-        _in_cells(wanted.drop("neighbourhood"))
-        .join(leaders, "cell")
+        join_skewed(_in_cells(wanted.drop("neighbourhood")), leaders, ["cell"])
         .groupBy("listing_id", "neighbourhood")
         .agg(F.sum(F.col("count") / F.pow("size", 3)).alias("votes"))
     )

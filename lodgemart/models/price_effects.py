@@ -28,9 +28,8 @@ def location_and_room_price_effects(spark: SparkSession, data_dir: str) -> DataF
     It gives a segment with one or two listings a market price too.
     """
     priced = Star.open(spark, data_dir).latest_snapshots(*SEGMENT, "price").where(F.col("price") > 0).dropna()
-    segments = materialize(
-        priced.groupBy(*SEGMENT).agg(F.count("*").alias("listings"), F.avg(F.log("price")).alias("log_price")), "segments"
-    )
+    means = priced.groupBy(*SEGMENT).agg(F.count("*").alias("listings"), F.avg(F.log("price")).alias("log_price"))
+    segments = materialize(means, "segments")
     effects = _room_effects(segments)
     by_room_type = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values()))).cast("map<string,double>")
     room_effect = by_room_type[F.col("room_type")]

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgemart.operators.joins import join_skewed
 from lodgemart.sources.scratch import materialize, materialize_measured
 
 # Session option: once contraction has left no more edges than this (4 MB by default), a task finishes.
@@ -41,13 +42,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for renaming in reversed(renamings):
         labels = materialize(relabel(renaming, "component", labels), "components")
     lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
-    return labels.join(lowest, "component").select("node", F.col("lowest").alias("component"))
+    return join_skewed(labels, lowest, ["component"]).select("node", F.col("lowest").alias("component"))
 
 
 def relabel(frame: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their component; a node without edges stands for itself."""
     names = components.select(F.col("node").alias(column), F.col("component").alias("_component"))
-    renamed = frame.join(names, column, "left").withColumn(column, F.coalesce("_component", column))
+    renamed = join_skewed(frame, names, [column], "left").withColumn(column, F.coalesce("_component", column))
     return renamed.select(*frame.columns)
 
 

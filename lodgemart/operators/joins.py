@@ -18,6 +18,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold a large share, to a table that was just grouped by those keys.
+
+    Spark broadcasts the lookup if it turns out small. Otherwise adaptive execution splits the hot
+    partition, but only if both sides come straight from a shuffle, and a side that is already partitioned
+    by the keys gets none. Hiding that partitioning costs the lookup one shuffle and saves the join.
+    """
+    return rows.join(computed_once(lookup, keys[0]), list(keys), how)
+
+
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int) -> DataFrame:
     """Each group's first ``count`` rows, with their ``position`` from 1.
 

@@ -111,7 +111,8 @@ class OrderedGroups:
         """
         group = Window.partitionBy(*self._keys)
         received = [
-            function.across_slices(F.col(name), group.orderBy(_SLICE)).alias(name) for name, function in functions.items()
+            function.across_slices(F.col(name), group.orderBy(_SLICE)).alias(name)
+            for name, function in functions.items()
         ]
         carried = (
             self._frame.groupBy(*self._keys, _SLICE)

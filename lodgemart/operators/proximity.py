@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lodgemart.functions.arithmetic import whole_quotient
 from lodgemart.functions.geo import AXES, arc_of, chord_of, length
 from lodgemart.operators.components import connected_components, relabel
-from lodgemart.operators.joins import top_per_group
+from lodgemart.operators.joins import join_skewed, top_per_group
 from lodgemart.operators.site_index import FANOUT, SiteIndex
 from lodgemart.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ def with_linked_groups(index: SiteIndex, label: str) -> DataFrame:
     reach, component, cube = chord_of(index.radius_m), F.col("component"), [*index.groups, "cube"]
     side = 0.999 * index.radius_m / math.sqrt(3)
     cubed = index.sites.withColumn("cube", F.array([F.floor(F.col(axis) / side) for axis in AXES]))
-    labelled = cubed.join(cubed.groupBy(*cube).agg(F.min(label).alias("component")), cube).drop("cube")
+    labelled = join_skewed(cubed, cubed.groupBy(*cube).agg(F.min(label).alias("component")), cube).drop("cube")
 
     scouting = [F.col(label) == component] if index.depth > 1 else []
     for searchers in [*scouting, F.lit(True)]:
@@ -85,7 +85,8 @@ def nearest_points(
         summaries={"labels": lowest},
         settled=(farthest <= chord_of(radius_m)) & (_whole_metres(nearest) == _whole_metres(farthest)),
     )
-    candidates = found.select("place", _whole_metres(nearest).alias("distance_m"), F.explode("labels").alias("neighbour"))
+    distance = _whole_metres(nearest).alias("distance_m")
+    candidates = found.select("place", distance, F.explode("labels").alias("neighbour"))
     closest = (
         top_per_group(candidates, ["place"], ["distance_m", "neighbour"], wanted)
         .groupBy("place")
@@ -110,9 +111,8 @@ def _with_reach_for(index: SiteIndex, wanted: int) -> DataFrame:
     Any ``wanted`` sites bound that distance, and the neighbours along the curve bound it tightly.
     """
     stretch = Window.partitionBy(whole_quotient(F.col("place"), 4096), *index.groups).orderBy("place")
-    steps = [step for step in range(1 - wanted, wanted) if step]
-    along_curve = F.array([F.lag(F.struct(*AXES), step).over(stretch) for step in steps])
-    chords = [length(F.col(axis) - F.col("along_curve")[at][axis] for axis in AXES) for at in range(len(steps))]
-    bound = F.sort_array(F.array([F.coalesce(chord, F.lit(math.inf)) for chord in chords]))[wanted - 2]
-    reach = chord_of(F.least(_whole_metres(bound) + 0.501, F.lit(float(index.radius_m))))
-    return index.sites.withColumn("along_curve", along_curve).select("place", *index.groups, *AXES, reach.alias("reach"))
+    along_curve = F.collect_list(F.struct(*AXES)).over(stretch.rowsBetween(-wanted, wanted))
+    chords = F.transform("along_curve", lambda other: length(F.col(axis) - other[axis] for axis in AXES))
+    bound = F.coalesce(F.get(F.sort_array(chords), wanted - 1), F.lit(math.inf))
+    reach = chord_of(F.least(_whole_metres(bound) + 0.501, F.lit(float(index.radius_m)))).alias("reach")
+    return index.sites.withColumn("along_curve", along_curve).select("place", *index.groups, *AXES, reach)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgemart.functions.arithmetic import rounded_percent, whole_quotient, wide
+from lodgemart.operators.joins import computed_once, join_skewed
 
 # Weighted scores are summed in units of 1e-15 points.
 _UNITS_PER_POINT = 10**15
@@ -50,7 +51,7 @@ def with_extremes(frame: DataFrame, columns: Sequence[str], within: Sequence[str
         *[F.struct(F.min(name).alias("min"), F.max(name).alias("max")).alias(name) for name in columns]
     ).alias("extremes")
     if within:
-        return frame.join(frame.groupBy(*within).agg(extremes), list(within))
+        return join_skewed(frame, frame.groupBy(*within).agg(extremes), within)
     return frame.withColumn("extremes", frame.agg(extremes).scalar())
 
 
@@ -76,7 +77,7 @@ def with_dense_rank(frame: DataFrame, score: str, name: str) -> DataFrame:
     """
     scores = frame.select(score).distinct().agg(F.sort_array(F.collect_list(score), asc=False).alias("scores"))
     ranks = scores.select(F.posexplode("scores").alias(name, score))
-    return frame.join(F.broadcast(ranks), score).withColumn(name, F.col(name).cast("bigint") + 1)
+    return computed_once(frame, score).join(F.broadcast(ranks), score).withColumn(name, F.col(name).cast("bigint") + 1)
 
 
 def with_rank(frame: DataFrame, score: str, name: str, within: Sequence[str]) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.arithmetic import whole_quotient
 from lodgemart.functions.geo import AXES, length
+from lodgemart.operators.joins import join_skewed
 from lodgemart.operators.numbering import number_rows
 from lodgemart.session import shuffle_partitions
 
@@ -92,7 +93,7 @@ class SiteIndex:
         found = []
         for level, boxes in reversed(list(enumerate(self._levels(summaries)))):
             entries = (
-                frontier.join(boxes, [*_CELL, *self.groups, "box"], "left")
+                join_skewed(frontier, boxes, [*_CELL, *self.groups, "box"], "left")
                 .select(*probes.columns, *_CELL, F.inline_outer("entries"))
                 .withColumns(_chords_to_box() if level else _chord_to_site())
                 .where(F.col("nearest") <= F.col("reach"))

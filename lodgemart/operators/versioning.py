@@ -106,7 +106,8 @@ def with_version_numbers(versions: DataFrame, keys: Sequence[str], order: Sequen
 def version_history(observations: DataFrame, tracking: Tracking, order: Sequence[str]) -> DataFrame:
     """The numbered versions that the observations make in an empty dimension, with their rows' ``order``."""
     trace, period = trace_versions(observations, tracking, order, partial(materialize, label="versions")), validity()
-    return trace.where("opens").withColumns(period).select(*tracking.keys, "version_no", *tracking.attributes, *period, *order)
+    versions = trace.where("opens").withColumns(period)
+    return versions.select(*tracking.keys, "version_no", *tracking.attributes, *period, *order)
 
 
 def _link(groups: OrderedGroups, tracking: Tracking, order: Sequence[str]) -> DataFrame:

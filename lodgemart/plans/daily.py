@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lodgemart.config import Settings
+from lodgemart.config import QualityRules, Settings
 from lodgemart.functions.arithmetic import or_zero
-from lodgemart.ingest.staging import LISTINGS, REVIEWS, ExportKind, read_export, restage, typed, unpack_exports
+from lodgemart.ingest.staging import LISTINGS, REVIEWS, Delivery, restage, typed, unpack_exports
 from lodgemart.plans.layout import OutputLayout
 from lodgemart.quality.headers import missing_from_any_file
 from lodgemart.quality.report import MissingColumns, build_reports, check_results, write_reports
@@ -28,15 +28,6 @@ from lodgemart.warehouse.storage import REVIEW_FACTS, Warehouse
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """The two exports of one load. Each path is a CSV file or a folder of them."""
-
-    load_date: date
-    listings: str
-    reviews: str
-
-
 @dataclass(frozen=True)
 class RunOutcome:
     """How a daily run ended. Failed quality checks do not make it fail."""
@@ -62,73 +53,75 @@ def run_daily(
     A run that fails, as it does without one of its exports, leaves the warehouse as it was and can simply
     be started again.
     """
-    log.info("load %s started", delivery.load_date)
+    day = delivery.load_date
+    log.info("load %s started", day)
     try:
         with scratch_scope(spark):
-            listings, reviews, missing = _stage(spark, delivery, layout, settings)
+            listings, reviews, missing = _stage(spark, delivery, layout.staging, settings.quality)
             warehouse = Warehouse(spark, layout.warehouse, settings.tiers)
-            batch = replace(Batch.of(listings, reviews, settings.tiers), load_dates=[delivery.load_date])
+            batch = replace(Batch.of(listings, reviews, settings.tiers), load_dates=[day])
             failed_checks, _ = run_together(
                 spark,
-                lambda: _validate(build_reports(listings, reviews, settings.quality, missing, delivery.load_date), layout),
+                lambda: _report(build_reports(listings, reviews, settings.quality, missing, day), layout),
                 lambda: loader.write_dimensions(warehouse, batch, replace_reviews=replace_reviews),
             )
             loader.write_facts(warehouse, batch.reviews)
     except Exception as error:
-        log.exception("load %s failed", delivery.load_date)
+        log.exception("load %s failed", day)
         return RunOutcome(error=error)
-    log.info("load %s finished", delivery.load_date)
+    log.info("load %s finished", day)
     return RunOutcome(failed_checks)
 
 
 def daily_warehouse_run(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Build a new warehouse by running the daily job on every archived delivery that has both exports.
+    """Run the daily job, oldest day first, on every archived delivery that has both exports.
 
+    The warehouse in ``output_dir`` starts empty; on a later call, the days it already holds are skipped.
     Returns what each load left of each listing: its last record, cleaned, and the reviews loaded with it.
     """
     layout = OutputLayout.under(output_folder(spark, output_dir, "daily"))
-    Warehouse.create(spark, layout.warehouse)
     landings = run_together(spark, *[partial(unpack_exports, spark, data_dir, kind) for kind in (LISTINGS, REVIEWS)])
     listings, reviews = (landed_loads(spark, landing) for landing in landings)
-    for day in sorted(listings.keys() & reviews.keys()):
+    finished = Warehouse(spark, layout.warehouse).finished_loads
+    for day in sorted((listings.keys() & reviews.keys()).difference(finished)):
         outcome = run_daily(spark, Delivery(day, listings[day], reviews[day]), layout, settings)
         if not outcome.succeeded:
             raise RuntimeError(f"the load of {day} failed") from outcome.error
-
-    star = Star(Warehouse(spark, layout.warehouse).table)
-    loaded = star.listing_snapshots(
-        "load_date", "listing_id", "host_id", "name", "neighbourhood", "room_type", "price",
-        "minimum_nights", "number_of_reviews", "availability_365", "last_review",
-    )
-    reviewed = loaded.join(star.fact_counts(REVIEW_FACTS, "reviews_loaded", "load_date"), ["load_date", "listing_id"], "left")
-    return reviewed.withColumn("reviews_loaded", or_zero("reviews_loaded"))
+    return _loaded_listings(Star.of(Warehouse(spark, layout.warehouse)))
 
 
 def _stage(
-    spark: SparkSession, delivery: Delivery, layout: OutputLayout, settings: Settings
+    spark: SparkSession, delivery: Delivery, folder: str, rules: QualityRules
 ) -> tuple[DataFrame, DataFrame, MissingColumns]:
     """Replace both staging tables at once. Returns their typed rows and what the headers lacked."""
-    staging = TableStore(spark, layout.staging)
-
-    def write(kind: ExportKind, path: str, required: Sequence[str]) -> list:
-        export = read_export(spark, kind, path, delivery.load_date)
-        return run_together(spark, lambda: staging.write(restage(kind, export)), lambda: missing_from_any_file(export, required))
-
-    writes, missing = zip(*run_together(
+    staging = TableStore(spark, folder)
+    listings, reviews = delivery.read(spark)
+    _, *missing = run_together(
         spark,
-        partial(write, LISTINGS, delivery.listings, settings.quality.required_listing_columns),
-        partial(write, REVIEWS, delivery.reviews, settings.quality.required_review_columns),
-    ))
-    staging.publish(*writes)
-    listings, reviews = (typed(kind, staging.read(kind.staging_table)) for kind in (LISTINGS, REVIEWS))
-    return listings, reviews, MissingColumns(*missing)
+        lambda: staging.commit(restage(LISTINGS, listings), restage(REVIEWS, reviews)),
+        lambda: missing_from_any_file(listings, rules.required_listing_columns),
+        lambda: missing_from_any_file(reviews, rules.required_review_columns),
+    )
+    staged = [typed(kind, staging.read(kind.staging_table)) for kind in (LISTINGS, REVIEWS)]
+    return *staged, MissingColumns(*missing)
 
 
-def _validate(report: DataFrame, layout: OutputLayout) -> list[str]:
+def _report(report: DataFrame, layout: OutputLayout) -> list[str]:
     """Write the load's quality report, and log and return those of its eight checks that failed."""
     failed = check_results(write_reports(report, layout.quality_reports)).where("not passed").collect()
     for check in failed:
         log.warning("load %s failed the check %s: %s", check.load_date, check.check_name, check.message)
     return [check.check_name for check in failed]
+
+
+def _loaded_listings(star: Star) -> DataFrame:
+    grain = ["load_date", "listing_id"]
+    snapshots = star.listing_snapshots(
+        *grain, "host_id", "name", "neighbourhood", "room_type", "price",
+        "minimum_nights", "number_of_reviews", "availability_365", "last_review",
+    )
+    per_version = star[REVIEW_FACTS].groupBy("load_date", "listing_sk").count()
+    reviews = star.identify_listings(per_version).groupBy(grain).agg(F.sum("count").alias("reviews_loaded"))
+    return snapshots.join(reviews, grain, "left").withColumn("reviews_loaded", or_zero("reviews_loaded"))

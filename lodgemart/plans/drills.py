@@ -11,7 +11,7 @@ from lodgemart.functions.arithmetic import or_zero
 from lodgemart.ingest.cleaning import is_loadable
 from lodgemart.operators.joins import last_per_group
 from lodgemart.sources.scratch import materialize
-from lodgemart.sources.tables import read_staged
+from lodgemart.sources.tables import days_table, read_staged
 from lodgemart.warehouse import loader
 from lodgemart.warehouse.batch import Batch
 from lodgemart.warehouse.loads import listing_states
@@ -55,14 +55,14 @@ def warehouse_same_day_rerun(spark: SparkSession, data_dir: str, *, output_dir:
     warehouse, states = Warehouse.create(spark, output_dir), []
     for run_no, replace_reviews in enumerate([False, False, True], start=1):
         loader.load(warehouse, batch, replace_reviews=replace_reviews)
-        states.append(listing_states(Star(warehouse.table)).withColumn("run_no", F.lit(run_no)))
+        states.append(listing_states(Star.of(warehouse)).withColumn("run_no", F.lit(run_no)))
     return reduce(DataFrame.unionByName, states).select(
         "run_no", "listing_id", "versions", "snapshot_rows", "price", "review_rows"
     )
 
 
 def _load_totals(warehouse: Warehouse, highest_stored_key: int) -> DataFrame:
-    star, finished = Star(warehouse.table), warehouse.finished_loads
+    star, finished = Star.of(warehouse), warehouse.finished_loads
     added = star["dim_listing"].where(F.col("listing_sk") > highest_stored_key)
     listed = star.identify_listings(warehouse.table(SNAPSHOTS, finished)).select("load_date", "listing_id").distinct()
     counted = {
@@ -70,7 +70,7 @@ def _load_totals(warehouse: Warehouse, highest_stored_key: int) -> DataFrame:
         "snapshot_listings": listed,
         "review_rows": warehouse.table(REVIEW_FACTS, finished),
     }
-    totals = warehouse.spark.range(1).select(F.explode(F.lit(finished).cast("array<date>")).alias("load_date"))
+    totals = days_table(warehouse.spark, finished)
     for name, rows in counted.items():
         totals = totals.join(rows.groupBy("load_date").agg(F.count("*").alias(name)), "load_date", "left")
     return totals.select("load_date", *[or_zero(name).alias(name) for name in counted])

@@ -22,7 +22,7 @@ from lodgemart.warehouse.storage import Warehouse
 
 def publish_reports(warehouse: Warehouse, folder: str, settings: Settings = Settings()) -> store.TableStore:
     """Replace the pricing, host performance and market opportunity reports, all in one commit."""
-    star, reports = Star(warehouse.table), store.TableStore(warehouse.spark, folder)
+    star, reports = Star.of(warehouse), store.TableStore(warehouse.spark, folder)
     reports.commit(
         store.replace("pricing", price_recommendations(star, settings.fair_band_pct)),
         store.replace("host_performance", rank_hosts(star)),

@@ -18,7 +18,7 @@ from lodgemart.config import QualityRules
 from lodgemart.quality.rules import any_of, missing_values, range_violations
 from lodgemart.sources import filesystem
 from lodgemart.sources.scratch import output_folder
-from lodgemart.sources.tables import read_staged, stored_columns
+from lodgemart.sources.tables import days_table, read_staged, stored_columns
 
 SUMMARY = ("total_listings", "valid_listings", "total_reviews", "valid_reviews")
 
@@ -88,8 +88,7 @@ def build_reports(
     counted_reviews = reviews.groupBy("load_date", "listing_id", "date").agg(F.count("*").alias("copies"))
     counts = _tally(listings, counted_reviews, rules)
     if expected_load:
-        load = listings.sparkSession.range(1, numPartitions=1).select(F.lit(expected_load).alias("load_date"))
-        counts = counts.join(load, "load_date", "full").fillna(0)
+        counts = counts.join(days_table(counts.sparkSession, [expected_load]), "load_date", "full").fillna(0)
     return counts.withColumn("checks", checks).select(
         "load_date",
         F.lit(datetime.now(UTC).isoformat(timespec="seconds")).alias("run_ts"),

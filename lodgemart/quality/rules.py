@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lodgemart.config import QualityRules
 from lodgemart.functions.parsing import checked_price
 from lodgemart.functions.text import labels_that_apply
+from lodgemart.operators.joins import computed_once
 
 
 def missing_values() -> dict[str, Column]:
@@ -40,4 +41,5 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def with_reasons(listings: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add ``reasons``: everything that is wrong with the row, joined by commas; empty for a sound row."""
-    return listings.withColumn("reasons", labels_that_apply({**missing_values(), **range_violations(rules)}))
+    reasons = labels_that_apply({**missing_values(), **range_violations(rules)})
+    return computed_once(listings.withColumn("reasons", reasons), "reasons")

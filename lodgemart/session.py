@@ -11,14 +11,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on these. Joins on a hot host, segment or listing rely on adaptive execution to
-# split the hot partition, so it is told to do that even where it costs another shuffle.
+# No result depends on these.
 SESSION_DEFAULTS = {
+    # Joins on a hot host, segment or listing rely on adaptive execution to split the hot partition, so it
+    # is told to do that even where it costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

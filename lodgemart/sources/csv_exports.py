@@ -71,10 +71,15 @@ def split_fields(record: Column) -> Column:
 
 
 def unpack_archive(files: DataFrame, folder: str) -> None:
-    """Write archived exports (one row per file) out as ``<folder>/load_date=<day>/file_id=<n>/<file>``."""
+    """Write archived exports (one row per file) out as ``<folder>/load_date=<day>/file_id=<n>/<file>``.
+
+    Files that are there already are not written again.
+    """
+    spark = files.sparkSession
+    if filesystem.holds_data(spark, folder):
+        files = files.join(spark.read.format("binaryFile").load(folder).select("file_id"), "file_id", "left_anti")
     # Creating a file costs more than its bytes, so even a small archive is spread over all writers.
-    writers = shuffle_partitions(files.sparkSession)
-    contents = files.select("load_date", "file_id", "content").repartition(writers, "file_id")
+    contents = files.select("load_date", "file_id", "content").repartition(shuffle_partitions(spark), "file_id")
     contents.write.mode("append").partitionBy("load_date", "file_id").text(folder)
 
 
@@ -121,13 +126,13 @@ def parse_export(lines: DataFrame, columns: Sequence[str], chunking: Chunking =
     outline = _outline(chunks)
     positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
     layouts = outline.select("source_file", "chunk", "has_header", "first_row_num", positions.alias("positions"))
+    values = [f"get(fields, positions[{at}]) AS `{name}`" for at, name in enumerate(columns)]
     records = (
         chunks.join(layouts, ["source_file", "chunk"], "left")
         .select("*", F.posexplode("records").alias("index", "record"))
         .where((F.col("index") > 0) | ~F.col("has_header"))
-        .withColumns({"row_num": F.col("first_row_num") + F.col("index"), "fields": split_fields(F.col("record"))})
-        .selectExpr(*_FILE, "row_num", *[f"get(fields, positions[{at}]) AS `{name}`" for at, name in enumerate(columns)])
-        .withColumns({name: null_if_missing(name) for name in columns})
+        .withColumn("fields", F.transform(split_fields(F.col("record")), null_if_missing))
+        .selectExpr(*_FILE, "first_row_num + index AS row_num", *values)
     )
     return Export(outline.where("has_header").select(*_FILE, "header"), records)
 

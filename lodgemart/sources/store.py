@@ -128,6 +128,11 @@ class TableStore:
         linked = upgrade(linked)
         return linked.unionByName(self._scan(table, folders, entry.columns)) if folders else linked
 
+    def partitions(self, table: str) -> list[str] | None:
+        """A partitioned table's values as text, in order; ``None`` if only a scan of linked files could tell."""
+        entry = self._tables.get(table, _Table({}))
+        return None if entry.linked_path else sorted({folder.rpartition("=")[2] for folder in entry.folders})
+
     def write_count(self, table: str) -> int:
         """How many writes make up the table; 0 for an unknown one."""
         folders = self._tables[table].folders if table in self else []
@@ -188,7 +193,9 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Superseded or unpublished writes, which no reader of the newest commit needs."""
-        used = {f"{table}/{folder.partition('/')[0]}" for table, entry in self._tables.items() for folder in entry.folders}
+        used = {
+            f"{table}/{folder.partition('/')[0]}" for table, entry in self._tables.items() for folder in entry.folders
+        }
         return [
             f"{self.root}/{table}/{write}"
             for table in filesystem.list_names(self.spark, self.root)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +34,8 @@ def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
 def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
     """A table without rows, which the optimizer removes from any join or union."""
     return spark.range(1).select([F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]).limit(0)
+
+
+def days_table(spark: SparkSession, days: Sequence[date]) -> DataFrame:
+    """A table with one ``load_date`` for each of the days."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(days)).cast("array<date>")).alias("load_date"))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from lodgemart.config import PriceTiers
 from lodgemart.ingest.cleaning import clean_listing_rows, is_loadable, loadable_listings
 from lodgemart.ingest.staging import LISTINGS, typed, unpack_exports
+from lodgemart.operators.joins import join_skewed
 from lodgemart.operators.versioning import version_history
 from lodgemart.schemas import FILE_ORDER
 from lodgemart.sources import store
 from lodgemart.sources.csv_exports import locate_lines, parse_export
-from lodgemart.sources.scratch import materialize_measured
+from lodgemart.sources.scratch import materialize_measured, output_folder
 from lodgemart.streaming.runner import Pace, keep_tables, table_stream
 from lodgemart.streaming.upserts import UpsertTable
 from lodgemart.warehouse.dimensions import LISTING_TRACKING
@@ -59,13 +60,20 @@ def ingest_listing_files(
 
 
 def stream_export_ingest(
-    spark: SparkSession, data_dir: str, *, tiers: PriceTiers = PriceTiers(), pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    tiers: PriceTiers = PriceTiers(),
+    pace: Pace = Pace(),
 ) -> DataFrame:
-    """Land the archived listings files in a new folder and ingest them as a stream.
+    """Land the archived listings files that are new in a watched folder, and ingest each record once.
 
     Returns, per file and price tier, the ingested records and how many of them the warehouse could load.
     """
-    records = ingest_listing_files(spark, unpack_exports(spark, data_dir, LISTINGS), None, tiers, pace)
+    folder = output_folder(spark, output_dir, "export_ingest")
+    landing = unpack_exports(spark, data_dir, LISTINGS, f"{folder}/landing")
+    records = ingest_listing_files(spark, landing, folder, tiers, pace)
     return records.groupBy("file_id", "price_tier", "load_date").agg(
         F.count("*").alias("records"), F.count_if(is_loadable()).alias("loadable")
     )
@@ -95,7 +103,8 @@ def stream_listing_versions(
     observations = rows.select("listing_id", *FILE_ORDER, *LISTING_TRACKING.attributes)
     tables = keep_tables(observations, _revise_histories, output_dir, pace)
     return LISTING_VERSIONS.read(tables).select(
-        "listing_id", "version_no", "name", "latitude", "longitude", "license", "effective_from", "effective_to", "is_current"
+        "listing_id", "version_no", "name", "latitude", "longitude", "license",
+        "effective_from", "effective_to", "is_current",
     )
 
 
@@ -113,7 +122,7 @@ def _revise_histories(batch: DataFrame, tables: store.TableStore) -> list[store.
         settled = LISTING_VERSIONS.read(tables).where(is_settled).select(arrived.columns)
         known = settled.unionByName(tables.read(LISTING_OBSERVATIONS).where(~is_settled))
         touched = arrived.select("listing_id").distinct()
-        observations = known.join(touched, "listing_id", "left_semi").unionByName(arrived)
+        observations = join_skewed(known, touched, ["listing_id"], "left_semi").unionByName(arrived)
     histories = version_history(observations, LISTING_TRACKING, FILE_ORDER)
     return [
         store.append(LISTING_OBSERVATIONS, arrived, "load_date"),

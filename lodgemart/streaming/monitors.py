@@ -83,7 +83,8 @@ def stream_price_alerts(
     stored = Star.open(spark, data_dir).latest_snapshots(*SEGMENT, "price").where(is_priced)
     markets = frozen_table(folder, "market_totals", market_totals(stored))
 
-    arriving = computed_once(loadable_listings(table_stream(spark, data_dir, "raw_listings", pace)), "price").where(is_priced)
+    rows = loadable_listings(table_stream(spark, data_dir, "raw_listings", pace))
+    arriving = computed_once(rows, "price").where(is_priced)
     alerts = compare_with_market(arriving, markets, band_pct).where(F.col("recommendation") != "fair").select(
         "row_id", F.col("listing_id").alias("id"), "load_date", "price",
         "market_average", "price_difference_pct", "recommendation",

@@ -87,8 +87,8 @@ def stream_review_listing_match(
     """
     reviews = table_stream(spark, data_dir, "raw_reviews", pace).where(F.col("listing_id").isNotNull())
     listings = table_stream(spark, data_dir, "raw_listings", pace).where(is_loadable())
-    events = reviews.select("load_date", "listing_id", F.lit(1).alias("review_rows"), F.lit(False).alias("listed")).union(
-        listings.select("load_date", "id", F.lit(0), F.lit(True))
+    events = reviews.selectExpr("load_date", "listing_id", "1 AS review_rows", "false AS listed").unionByName(
+        listings.selectExpr("load_date", "id AS listing_id", "0 AS review_rows", "true AS listed")
     )
     tables = keep_tables(events, partial(_match, max_wait_days=max_wait_days), output_dir, pace)
     return tables.read(REVIEW_MATCHES).where(F.col("review_rows") > 0).select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.parsing import FIRST_DAY, LAST_DAY
-from lodgemart.operators.joins import join_null_safe
+from lodgemart.operators.joins import join_null_safe, join_skewed
 from lodgemart.schemas import STAR_TABLES
 from lodgemart.warehouse.dimensions import PLACE, is_stored_version, version_key
 
@@ -37,7 +37,7 @@ def snapshot_rows(
     rows = join_null_safe(_last_rows(listing_trace), host_keys, host)
     rows = join_null_safe(rows, _keys_by(neighbourhoods.where("is_current"), PLACE, "neighbourhood_sk"), PLACE)
     return (
-        rows.join(_keys_by(room_types, ["room_type"], "room_type_sk"), "room_type")
+        join_skewed(rows, _keys_by(room_types, ["room_type"], "room_type_sk"), ["room_type"])
         .join(date_keys(calendar, "last_review", "last_review_date_sk"), "last_review", "left")
         .select(*SNAPSHOT_COLUMNS)
     )

@@ -56,8 +56,9 @@ def catch_up(warehouse: Warehouse, listings: DataFrame, reviews: DataFrame) -> N
 
 def write_dimensions(warehouse: Warehouse, batch: Batch, *, replace_reviews: bool = False) -> None:
     """The first step: write the five merged dimensions side by side and record the load as pending."""
+    merges = [partial(write_dimension, warehouse, name, batch) for name in DIMENSIONS]
     with scratch_scope(warehouse.spark):
-        written = run_together(warehouse.spark, *[partial(write_dimension, warehouse, name, batch) for name in DIMENSIONS])
+        written = run_together(warehouse.spark, *merges)
     warehouse.save_pending(PendingLoad(batch.load_dates, replace_reviews, dict(ChainMap(*written))))
     log.info("dimensions written for %s", _days(batch.load_dates))
 

@@ -33,7 +33,7 @@ def warehouse_load(
     """
     warehouse = Warehouse.continuing(spark, data_dir, output_dir, tiers)
     loader.catch_up(warehouse, *read_staged(spark, data_dir))
-    return listing_states(Star(warehouse.table)).drop("price")
+    return listing_states(Star.of(warehouse)).drop("price")
 
 
 def listing_states(star: Star) -> DataFrame:
@@ -103,7 +103,7 @@ def load_listing_snapshots(
     """
     warehouse = Warehouse.continuing(spark, data_dir, output_dir, tiers)
     loader.load(warehouse, _listings_batch(spark, data_dir, tiers))
-    star = Star(warehouse.table)
+    star = Star.of(warehouse)
     versions = _numbered(star["dim_listing"].select("listing_id", "listing_sk"), "listing_id", "listing_sk")
     return star.resolve(
         star[SNAPSHOTS].join(versions, "listing_sk"),
@@ -123,7 +123,8 @@ def load_review_facts(spark: SparkSession, data_dir: str, *, output_dir: str | N
     calendar, listings = run_together(
         spark, *[partial(loader.write_dimension, warehouse, name, batch) for name in ("dim_date", "dim_listing")]
     )
-    rows = facts.review_rows(batch.reviews, tables.rows_of(listings[loader.LISTING_TRACE]), tables.rows_of(calendar["dim_date"]))
+    trace, days = tables.rows_of(listings[loader.LISTING_TRACE]), tables.rows_of(calendar["dim_date"])
+    rows = facts.review_rows(batch.reviews, trace, days)
     appended = tables.write(store.append(REVIEW_FACTS, rows, "load_date"))
     tables.publish(calendar["dim_date"], listings["dim_listing"], appended)
 

@@ -34,7 +34,7 @@ def merge_new_reviews(spark: SparkSession, data_dir: str, *, output_dir: str | N
     often it was sent. Merging the same rows again adds nothing.
     """
     warehouse = Warehouse.continuing(spark, data_dir, output_dir)
-    star, tables = Star(warehouse.table), warehouse.store
+    star, tables = Star.of(warehouse), warehouse.store
     sent = (
         dated_reviews(read_table(spark, data_dir, "raw_reviews"))
         .groupBy(*_REVIEW)
@@ -49,7 +49,8 @@ def merge_new_reviews(spark: SparkSession, data_dir: str, *, output_dir: str | N
         store.replace("dim_date", extend_calendar(star["dim_date"], warehouse.highest_key("dim_date"), spans))
     )
     rows = new.join(date_keys(tables.rows_of(calendar), "review_date", "date_sk"), "review_date")
-    tables.publish(calendar, tables.write(store.append(REVIEW_FACTS, rows.select(*STAR_TABLES[REVIEW_FACTS]), "load_date")))
+    appended = tables.write(store.append(REVIEW_FACTS, rows.select(*STAR_TABLES[REVIEW_FACTS]), "load_date"))
+    tables.publish(calendar, appended)
     return new
 
 
@@ -60,7 +61,7 @@ def compact_review_facts(spark: SparkSession, data_dir: str, *, output_dir: str
     are dropped.
     """
     warehouse = Warehouse.continuing(spark, data_dir, output_dir)
-    star = Star(warehouse.table)
+    star = Star.of(warehouse)
     per_version = (
         star[REVIEW_FACTS]
         .groupBy("listing_sk", "date_sk")

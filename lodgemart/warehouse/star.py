@@ -7,6 +7,7 @@ to Spark, which broadcasts a side only below its size threshold and otherwise sp
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from lodgemart.operators.joins import last_per_group
 from lodgemart.operators.load_order import load_sequence
 from lodgemart.operators.versioning import current_versions
-from lodgemart.sources.tables import read_table
+from lodgemart.schemas import STAR_TABLES
+from lodgemart.sources.tables import days_table, read_table
 from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS, Warehouse
 
 # For each key of the snapshot fact: its dimension, and the attributes that a report can ask for by name.
@@ -26,31 +28,45 @@ _LOOKUPS = {
     "room_type_sk": ("dim_room_type", ("room_type",)),
     "last_review_date_sk": ("dim_date", ("last_review",)),
 }
-_CALENDAR_AS_LAST_REVIEW = {"date_sk": "last_review_date_sk", "full_date": "last_review"}
+_STORED_NAMES = {"last_review_date_sk": "date_sk", "last_review": "full_date"}
 
 
 class Star:
     """The star schema as DataFrames. ``star[name]`` is a table, opened when it is first asked for."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, open_table: Callable[[str], DataFrame], load_dates: Sequence[str] | None = None) -> None:
+        """``load_dates`` are those of the snapshot fact, if they are known without reading it."""
         self._table = cache(open_table)
+        self._load_dates = [date.fromisoformat(day) for day in load_dates or ()]
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Star:
         """Read a warehouse that the loader wrote, or else a folder of ``<table>.parquet``."""
         warehouse = Warehouse(spark, data_dir)
-        return cls(warehouse.table if warehouse.exists else partial(read_table, spark, data_dir))
+        return cls.of(warehouse) if warehouse.exists else cls(partial(read_table, spark, data_dir))
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> Star:
+        """The tables of a warehouse as they are now; later commits do not show."""
+        frozen = Warehouse(warehouse.spark, warehouse.root, warehouse.tiers)
+        return cls(frozen.table, frozen.store.partitions(SNAPSHOTS))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._table(name)
 
+    def create_views(self) -> None:
+        """Offer the seven tables to Spark SQL, as temporary views under their names."""
+        for name in STAR_TABLES:
+            self[name].createOrReplaceTempView(name)
+
     def latest_load_date(self) -> Column:
-        """The snapshot fact's greatest load date, as a subquery that Spark uses to prune the scan."""
-        return self[SNAPSHOTS].agg(F.max("load_date")).scalar()
+        """The snapshot fact's greatest load date, as a constant or a subquery. Spark prunes scans by both."""
+        return F.lit(max(self._load_dates)) if self._load_dates else self[SNAPSHOTS].agg(F.max("load_date")).scalar()
 
     def loads(self) -> DataFrame:
         """The snapshot fact's sequence of loads; see ``load_sequence``."""
-        return load_sequence(self[SNAPSHOTS])
+        facts = self[SNAPSHOTS]
+        return load_sequence(days_table(facts.sparkSession, self._load_dates) if self._load_dates else facts)
 
     def latest_facts(self) -> DataFrame:
         """All snapshot rows of the latest load, even those of superseded listing versions."""
@@ -64,8 +80,8 @@ class Star:
         absent = set(columns) - set(facts.columns)
         for key, (table, attributes) in _LOOKUPS.items():
             if wanted := [name for name in attributes if name in absent]:
-                dimension = self[table].withColumnsRenamed(_CALENDAR_AS_LAST_REVIEW) if table == "dim_date" else self[table]
-                facts = facts.join(dimension.select(key, *wanted), key, "left")
+                selected = [f"{_STORED_NAMES.get(name, name)} AS {name}" for name in (key, *wanted)]
+                facts = facts.join(self[table].selectExpr(*selected), key, "left")
         return facts.select(*columns)
 
     def listing_snapshots(self, *columns: str) -> DataFrame:
@@ -123,8 +139,3 @@ class Star:
         """
         facts = self[REVIEW_FACTS].select("listing_sk", "date_sk").distinct()
         return self.identify_reviews(facts).select("listing_id", "review_date").distinct()
-
-    def fact_counts(self, fact: str, name: str, *by: str) -> DataFrame:
-        """Column ``name``: the rows of a fact per ``listing_id`` and ``by`` columns, over all versions."""
-        per_version = self[fact].groupBy("listing_sk", *by).count()
-        return self.identify_listings(per_version).groupBy("listing_id", *by).agg(F.sum("count").alias(name))

@@ -59,7 +59,7 @@ def star_tables(snapshots: Sequence[Mapping], reviews: Sequence[tuple[int, date,
     current = {"effective_from": datetime(2020, 1, 1), "is_current": True}
     places, room_types, listings, hosts, facts = {}, {}, {}, {}, []
     for values in snapshots:
-        row = {"host_id": 1, "neighbourhood": "Docks", "room_type": "Private room", "load_date": date(2025, 1, 6), **values}
+        row = {"host_id": 1, "neighbourhood": "Docks", "room_type": "Tent", "load_date": date(2025, 1, 6), **values}
         listings[row["listing_id"]] = {**row, "listing_sk": row["listing_id"], **current}
         hosts[row["host_id"]] = {**row, "host_sk": row["host_id"], **current}
         facts.append({
@@ -73,15 +73,19 @@ def star_tables(snapshots: Sequence[Mapping], reviews: Sequence[tuple[int, date,
     return {
         "dim_date": [{"date_sk": day.toordinal(), "full_date": day} for day in {day for _, day, _ in reviews}],
         "dim_room_type": [{"room_type_sk": key, "room_type": name} for name, key in room_types.items()],
-        "dim_neighbourhood": [{"neighbourhood_sk": key, "neighbourhood": name, **current} for name, key in places.items()],
+        "dim_neighbourhood": [
+            {"neighbourhood_sk": key, "neighbourhood": name, **current} for name, key in places.items()
+        ],
         "dim_host": list(hosts.values()),
         "dim_listing": list(listings.values()),
         "fact_listing_snapshots": facts,
-        "fact_reviews": [{"listing_sk": key, "date_sk": day.toordinal(), "load_date": load} for key, day, load in reviews],
+        "fact_reviews": [
+            {"listing_sk": key, "date_sk": day.toordinal(), "load_date": load} for key, day, load in reviews
+        ],
     }
 
 
-_STORED_LOADS = [date(2025, 1, 6), date(2025, 3, 31), date(2025, 4, 1), date(2025, 8, 4), date(2025, 10, 2), date(2025, 12, 1)]
+_STORED_LOADS = [date(2025, *day) for day in [(1, 6), (3, 31), (4, 1), (8, 4), (10, 2), (12, 1)]]
 _STAGED_LOADS = [date(2025, 12, 1), date(2026, 1, 5), date(2026, 1, 6), date(2026, 2, 10)]
 _TITLES = ["Loft", "LOFT", "Café, with \"view\"", "Two\nlines", "CR\r\nLF", "back\\slash", "Ünï 🌿", None]
 _LICENSES = ["STR-1", "str 1", "Exempt", None, None, None, *[f"R-{number}" for number in range(60)]]
@@ -90,8 +94,9 @@ _NEIGHBOURHOODS = ["Docks", "DOCKS", "Old Town", "Hill", "Łąka", None]
 _WARDS = ["North", "north", "South", None]
 _ROOM_TYPES = ["Entire home/apt", "Private room", "Unknown"]
 _PRICES = [
-    "$90.00", "90", "$1,250.00", " $100 ", "100.005", "$200", "500.004", "0", "-$5", "-0.004", "100000.004", "100000.005",
-    "2.5E2", "1e400", "80.", ".5", "$99,999,999,999.99", "9999999999.995", "12d", "inf", "on request", "$", "", None,
+    "$90.00", "90", "$1,250.00", " $100 ", "100.005", "$200", "500.004", "0", "-$5", "-0.004", "100000.004",
+    "100000.005", "2.5E2", "1e400", "80.", ".5", "$99,999,999,999.99", "9999999999.995", "12d", "inf",
+    "on request", "$", "", None,
 ]
 _BAD_DATES = ["2025-02-30", "31/13/2024", "1677-12-31", "2025", "soon", " ", None]
 _SPOTS = [(48.1, 11.5), (48.1, 11.5), (-16.8, 179.999), (89.9995, 30.0), (0.0, 0.0)]
@@ -125,10 +130,7 @@ class MessyMarket:
             "dim_host": hosts,
             "dim_listing": listings,
             "fact_listing_snapshots": self._snapshots(len(listings), len(hosts), len(places)),
-            "fact_reviews": [
-                {"listing_sk": self._key(len(listings)), "date_sk": self._key(900), "load_date": self._pick(_STORED_LOADS)}
-                for _ in range(2500)
-            ] + [{"listing_sk": 1, "date_sk": keys[0], "load_date": date(2025, 12, 24)}],
+            "fact_reviews": self._review_facts(len(listings), keys[0]),
         }
 
     def _pick(self, values: Sequence):
@@ -151,14 +153,18 @@ class MessyMarket:
     def _period(self) -> dict:
         start, end = (datetime.combine(self._pick(_STORED_LOADS), time(self._pick([0, 2, 12, 13]))) for _ in range(2))
         is_current = self._chance(0.7)
-        return {"effective_from": start, "effective_to": None if is_current != self._chance(0.1) else end, "is_current": is_current}
+        is_open = is_current != self._chance(0.1)
+        return {"effective_from": start, "effective_to": None if is_open else end, "is_current": is_current}
 
     def _position(self) -> dict:
         latitude, longitude = self._pick(_SPOTS)
         if self._chance(0.8):
             latitude, longitude = latitude + self._random.gauss(0, 0.002), longitude + self._random.gauss(0, 0.002)
         longitude = (longitude + 180) % 360 - 180
-        return {"latitude": self._pick([latitude] * 20 + [None, 91.0]), "longitude": self._pick([longitude] * 20 + [None, 180.0])}
+        return {
+            "latitude": self._pick([latitude] * 20 + [None, 91.0]),
+            "longitude": self._pick([longitude] * 20 + [None, 180.0]),
+        }
 
     def _counters(self) -> dict:
         return {
@@ -172,7 +178,8 @@ class MessyMarket:
 
     def _date_text(self) -> str | None:
         day = self._skewed(self._days[-150:] + [date(2026, 3, 1), date(2022, 2, 2)])
-        forms = [f"{day}", f"{day}", f" {day.year}-{day.month}-{day.day} ", f"{day:%Y/%m/%d}", f"{day:%m/%d/%Y}", f"{day}T23:59:00"]
+        unpadded = f" {day.year}-{day.month}-{day.day} "
+        forms = [f"{day}", f"{day}", unpadded, f"{day:%Y/%m/%d}", f"{day:%m/%d/%Y}", f"{day}T23:59:00"]
         return self._pick(_BAD_DATES if self._chance(0.1) else forms)
 
     def _listing_versions(self) -> Rows:
@@ -185,18 +192,27 @@ class MessyMarket:
 
     def _host_versions(self) -> Rows:
         return [
-            {"host_sk": key, "host_id": self._skewed(range(100)), "host_name": self._padded(self._pick(_HOST_NAMES)), **self._period()}
+            {"host_sk": key, "host_id": self._skewed(range(100)), "host_name": self._padded(self._pick(_HOST_NAMES))}
+            | self._period()
             for key in range(1, 161)
         ]
 
     def _place_versions(self) -> Rows:
         return [
-            {"neighbourhood_sk": key, "neighbourhood": name, "neighbourhood_group": self._pick(_WARDS), **self._period()}
+            {"neighbourhood_sk": key, "neighbourhood": name, "neighbourhood_group": self._pick(_WARDS)} | self._period()
             for key, name in enumerate(_NEIGHBOURHOODS * 2, 1)
         ]
 
+    def _review_facts(self, listings: int, known_day: int) -> Rows:
+        rows = [
+            {"listing_sk": self._key(listings), "date_sk": self._key(900), "load_date": self._pick(_STORED_LOADS)}
+            for _ in range(2500)
+        ]
+        return [*rows, {"listing_sk": 1, "date_sk": known_day, "load_date": date(2025, 12, 24)}]
+
     def _snapshots(self, listings: int, hosts: int, places: int) -> Rows:
-        prices = [None, "0", "-5", "85", "90", "99", "100", "115", "200", "200.01", "500", "5000"] * 30 + ["9999999999.99"]
+        usual = [None, "0", "-5", "85", "90", "99", "100", "115", "200", "200.01", "500", "5000"]
+        prices = usual * 30 + ["9999999999.99"]
         rows = []
         for listing_sk in [-7, *range(1, listings + 1)]:
             offer = {}
@@ -225,7 +241,8 @@ class MessyMarket:
                 "row_id": row_id, "load_date": self._pick(_STAGED_LOADS), "id": listing_id,
                 "name": self._padded(state["name"]), "license": self._padded(state["license"]),
                 "latitude": state["latitude"], "longitude": state["longitude"],
-                "host_id": self._skewed([*range(110), None, None, None]), "host_name": self._padded(self._pick(_HOST_NAMES)),
+                "host_id": self._skewed([*range(110), None, None, None]),
+                "host_name": self._padded(self._pick(_HOST_NAMES)),
                 "neighbourhood_group": self._padded(self._pick(_WARDS)),
                 "neighbourhood": self._padded(self._skewed(_NEIGHBOURHOODS)),
                 "room_type": self._padded(self._skewed([*_ROOM_TYPES, "Tent", None])),
@@ -236,7 +253,10 @@ class MessyMarket:
 
     def _raw_reviews(self) -> Rows:
         ids, loads = [*self._listing_ids, 900, 901, None, None], [*_STAGED_LOADS, date(2026, 1, 1)]
-        return [{"listing_id": self._skewed(ids), "date": self._date_text(), "load_date": self._pick(loads)} for _ in range(2000)]
+        return [
+            {"listing_id": self._skewed(ids), "date": self._date_text(), "load_date": self._pick(loads)}
+            for _ in range(2000)
+        ]
 
     def _files(self, rows: Rows, columns: list[str], only_here: date) -> Rows:
         loads = [date(2026, 3, 2), date(2026, 3, 3)] * 4 + [only_here]

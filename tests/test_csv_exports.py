@@ -30,7 +30,9 @@ def random_csv(chance: random.Random, records: int) -> str:
     return chance.choice(["", BYTE_ORDER_MARK, ending * 9]) + text.removesuffix(chance.choice(["", ending]))
 
 
-@pytest.mark.parametrize(("block_bytes", "chunking"), [(2**27, Chunking()), (2**27, Chunking(0, 1)), (700, Chunking(100, 5))])
+@pytest.mark.parametrize(
+    ("block_bytes", "chunking"), [(2**27, Chunking()), (2**27, Chunking(0, 1)), (700, Chunking(100, 5))]
+)
 def test_any_split_of_the_files_reads_like_the_csv_module(spark, set_option, tmp_path, block_bytes, chunking):
     chance = random.Random(block_bytes + chunking.lines)
     contents = [random_csv(chance, records) for records in (400, 0, 3, 150)] + ["", "\n"]
@@ -46,7 +48,8 @@ def test_any_split_of_the_files_reads_like_the_csv_module(spark, set_option, tmp
 def test_header_names_match_exactly_and_markers_are_whole_fields(spark, tmp_path):
     path = tmp_path / "reviews.csv"
     path.write_text('Date,listing_id, date\nx, NA,y\nx,"#N/A",y\n,,\n \n')
-    assert parse(spark, path, ["listing_id", "date"]) == [(1, " NA", None), (2, None, None), (3, None, None), (4, None, None)]
+    expected = [(1, " NA", None), (2, None, None), (3, None, None), (4, None, None)]
+    assert parse(spark, path, ["listing_id", "date"]) == expected
 
 
 def test_compressed_exports_are_read(spark, tmp_path):

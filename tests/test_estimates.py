@@ -29,7 +29,8 @@ def test_active_supply(spark, data_dir):
     _, exact = run_sql(data_dir, f"""
         SELECT 2 - bit_count(GROUPING(neighbourhood_group, quarter_start)), neighbourhood_group, quarter_start,
                count(*), count(DISTINCT listing_id), count(DISTINCT host_id)
-        FROM (SELECT *, date_trunc('quarter', load_date)::DATE AS quarter_start FROM ({specs.statement("resolved_snapshots")}))
+        FROM (SELECT *, date_trunc('quarter', load_date)::DATE AS quarter_start
+              FROM ({specs.statement("resolved_snapshots")}))
         WHERE availability_365 > 0 GROUP BY ROLLUP (neighbourhood_group, quarter_start) HAVING count(*) > 0
     """)
     assert_close_counts(approx_active_supply(spark, data_dir).collect(), exact, estimates=2)
@@ -52,7 +53,8 @@ def test_uniqueness(spark, data_dir):
 def test_dominant_keys(spark, data_dir):
     _, exact = run_sql(data_dir, """
         SELECT kind, key, count(*), sum(count(*)) OVER (PARTITION BY kind)
-        FROM (SELECT 'host' AS kind, host_id AS key FROM raw_listings UNION ALL SELECT 'listing', listing_id FROM raw_reviews)
+        FROM (SELECT 'host' AS kind, host_id AS key FROM raw_listings
+              UNION ALL SELECT 'listing', listing_id FROM raw_reviews)
         WHERE key IS NOT NULL GROUP BY kind, key
     """)
     found = {(row.kind, row.key_id): row for row in approx_dominant_keys(spark, data_dir).collect()}
@@ -66,7 +68,8 @@ def test_dominant_keys(spark, data_dir):
 
 def test_price_quantiles(spark, data_dir):
     snapshots, prices = specs.statement("resolved_snapshots"), defaultdict(list)
-    for *group, price in run_sql(data_dir, f"SELECT load_date, room_type, price FROM ({snapshots}) WHERE price > 0 ORDER BY 3")[1]:
+    _, priced = run_sql(data_dir, f"SELECT load_date, room_type, price FROM ({snapshots}) WHERE price > 0 ORDER BY 3")
+    for *group, price in priced:
         prices[tuple(group)].append(price)
     found = approx_price_quantiles(spark, data_dir).collect()
     assert len({row[:3] for row in found}) == len(found) == len(prices) * len(QUANTILES)

@@ -15,14 +15,15 @@ from lodgemart.functions import dates, geo, measures, parsing, text
 from tests import by_hand
 
 EDGE_TEXTS = [
-    None, "", " ", "nan", " nan\t", "NaN", "80.", ".5", ".", "+7", "-0.9", "2.5E2", "1e", "e5", "1e400", "1e-400", "0e999",
-    "inf", "12d", "1f", "0x1F", "1,000", "1 000", "$1,250.00", "-$5", "$-5", "$ 5", "12.345", "-12.345", "0.005", "0.0049",
-    "1031.0", "9007199254740993", "9007199254740993.9", "9.007199254740993e15", "9223372036854775807", "9223372036854775808",
-    "-9223372036854775808.5", "2147483647.9", "2147483648", "9999999999.994", "9999999999.995", "0." + "9" * 50, "0" * 40 + "7",
-    "\N{ARABIC-INDIC DIGIT THREE}", "\N{IDEOGRAPHIC SPACE}42\xa0", "42\n", "~x ", "é", "2024-01-05", "2024-1-5", "2024/1/5",
-    "01/05/2024", " 2024-01-05 10:11:12 ", "2024-01-05T10:11:12", "2024-01-05 10:11", "2024/01/05 10:11:12", "31/13/2024",
-    "2025-02-30", "2024-02-29", "1677-12-31", "1678-01-01", "2261-12-31", "2262-01-01", "2024", "2024-01", "24-01-05",
-    "2024-01-05x", "1582-10-10",
+    None, "", " ", "nan", " nan\t", "NaN", "~x ", "é",
+    "80.", ".5", ".", "+7", "-0.9", "2.5E2", "1e", "e5", "1e400", "1e-400", "0e999", "inf", "12d", "1f", "0x1F",
+    "1,000", "1 000", "$1,250.00", "-$5", "$-5", "$ 5", "12.345", "-12.345", "0.005", "0.0049",
+    "1031.0", "9007199254740993", "9007199254740993.9", "9.007199254740993e15", "9223372036854775807",
+    "9223372036854775808", "-9223372036854775808.5", "2147483647.9", "2147483648", "9999999999.994", "9999999999.995",
+    "0." + "9" * 50, "0" * 40 + "7", "\N{ARABIC-INDIC DIGIT THREE}", "\N{IDEOGRAPHIC SPACE}42\xa0", "42\n",
+    "2024-01-05", "2024-1-5", "2024/1/5", "01/05/2024", " 2024-01-05 10:11:12 ", "2024-01-05T10:11:12",
+    "2024-01-05 10:11", "2024/01/05 10:11:12", "31/13/2024", "2025-02-30", "2024-02-29", "1677-12-31", "1678-01-01",
+    "2261-12-31", "2262-01-01", "2024", "2024-01", "24-01-05", "2024-01-05x", "1582-10-10",
 ]
 
 
@@ -81,7 +82,8 @@ def test_tier_bounds_are_configurable(spark):
 def test_difference_from_the_mean_rounds_exact_halves_away_from_zero(spark):
     chance = random.Random(5)
     in_cents = [(price, 60_000, 3) for price in range(16_990, 23_010)]
-    in_cents += [(chance.randint(1, 10**12 - 1), chance.randint(1, 10**19), chance.randint(3, 10**9)) for _ in range(500)]
+    for _ in range(500):
+        in_cents.append((chance.randint(1, 10**12 - 1), chance.randint(1, 10**19), chance.randint(3, 10**9)))
 
     def exact(price: int, total: int, count: int) -> float:
         hundredths = Fraction(price * count - total, total) * 10_000
@@ -95,7 +97,8 @@ def test_difference_from_the_mean_rounds_exact_halves_away_from_zero(spark):
 
 def test_license_numbers_ignore_case_and_punctuation(spark):
     rows = [("str-24 01",), ("Exempt",), ("ß-1",), (None,)]
-    assert evaluate(spark, "license string", rows, text.license_number(F.col("license"))) == ["STR2401", None, "1", None]
+    found = evaluate(spark, "license string", rows, text.license_number(F.col("license")))
+    assert found == ["STR2401", None, "1", None]
 
 
 def test_lower_case_covers_unicode_and_compares_exactly(spark):

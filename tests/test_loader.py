@@ -32,7 +32,9 @@ def data_dir(tmp_path_factory):
         staged_listing(5, SECOND, 20, price="$1"),
         staged_listing(6, SECOND, 20, price="$100.004"),
     ]
-    reviews = [{"listing_id": key, "date": "2026-01-03", "load_date": day} for key in (10, 20) for day in (FIRST, SECOND)]
+    reviews = [
+        {"listing_id": key, "date": "2026-01-03", "load_date": day} for key in (10, 20) for day in (FIRST, SECOND)
+    ]
     return write_tables(tmp_path_factory.mktemp("staged"), raw_listings=listings, raw_reviews=reviews)
 
 
@@ -62,7 +64,7 @@ def contents(spark, root):
 
 def test_snapshots_name_their_own_versions_and_carry_the_measures(loaded):
     snapshots = loaded.table(SNAPSHOTS).join(loaded.table("dim_host"), "host_sk")
-    found = Star(loaded.table).resolve(
+    found = Star.of(loaded).resolve(
         snapshots, "load_date", "listing_id", "name", "host_name", "room_type",
         "price", "estimated_revenue_365", "occupancy_rate", "price_tier",
     )
@@ -89,6 +91,12 @@ def test_the_written_warehouse_has_sound_histories_and_keys(spark, loaded):
     assert violations == {"snapshot_grain": 1, "latest_on_closed": 1}
 
 
+def test_a_written_warehouse_knows_its_loads_without_reading_the_facts(loaded):
+    loads_in_order = Star.of(loaded).loads()
+    assert loads_in_order.inputFiles() == []
+    assert sorted(loads_in_order.collect()) == [(FIRST, None, SECOND, 1), (SECOND, FIRST, None, 0)]
+
+
 def test_a_load_that_dies_at_its_facts_is_invisible_and_resumes(spark, data_dir, loaded):
     warehouse = Warehouse.create(spark)
     loader.catch_up(warehouse, *staged_on(spark, data_dir, FIRST))
@@ -149,7 +157,8 @@ def test_merged_reviews_are_written_once(spark, messy_dir, messy_tables, tmp_pat
 
 
 def test_compaction_keeps_every_review_and_is_final(spark, messy_dir, tmp_path):
-    first, second = (maintenance.compact_review_facts(spark, messy_dir, output_dir=str(tmp_path)).collect() for _ in range(2))
+    first = maintenance.compact_review_facts(spark, messy_dir, output_dir=str(tmp_path)).collect()
+    second = maintenance.compact_review_facts(spark, messy_dir, output_dir=str(tmp_path)).collect()
     assert sorted(row[:-1] + (0,) for row in first) == sorted(second)
     assert Warehouse(spark, tmp_path).table(REVIEW_FACTS).count() == Star.open(spark, messy_dir).reviews().count()
 

@@ -26,8 +26,8 @@ from tests.tables import star_tables, write_tables
 @pytest.mark.parametrize(
     "model",
     [
-        delisting_risk, fair_price_model, host_segments, location_and_room_price_effects, neighbourhood_from_coordinates,
-        price_elasticity_of_demand, review_demand_forecast, suspicious_listing_scores,
+        delisting_risk, fair_price_model, host_segments, location_and_room_price_effects,
+        neighbourhood_from_coordinates, price_elasticity_of_demand, review_demand_forecast, suspicious_listing_scores,
     ],
 )
 def test_an_empty_warehouse_gives_no_rows(spark, empty_dir, model):
@@ -38,7 +38,10 @@ def test_an_empty_warehouse_gives_no_rows(spark, empty_dir, model):
 def unconnected_dir(tmp_path):
     """Two markets that share no room type, so that the effects have more than one free constant."""
     offers = [("A", "x", 10), ("A", "y", 30), ("B", "x", 20), ("B", "y", 90), ("B", "y", 80), ("C", "z", 7)]
-    snapshots = [dict(zip(("listing_id", "neighbourhood", "room_type", "price"), (key, *offer))) for key, offer in enumerate(offers)]
+    snapshots = [
+        {"listing_id": key, "neighbourhood": neighbourhood, "room_type": room_type, "price": price}
+        for key, (neighbourhood, room_type, price) in enumerate(offers)
+    ]
     return write_tables(tmp_path, **star_tables(snapshots))
 
 
@@ -53,7 +56,8 @@ def test_price_effects_equal_a_dense_least_squares_fit(request, spark, tables):
     design, prices = zip(*[(dummies[segment], price) for segment in logs for price in logs[segment]])
     effects = np.linalg.lstsq(np.array(design), np.array(prices))[0]
     expected = [
-        (*segment, len(own), math.exp(np.mean(own)), math.exp(effects @ dummies[segment])) for segment, own in logs.items()
+        (*segment, len(own), math.exp(np.mean(own)), math.exp(effects @ dummies[segment]))
+        for segment, own in logs.items()
     ]
     assert_same_rows(location_and_room_price_effects(spark, data_dir).collect(), expected)
 
@@ -67,7 +71,9 @@ def test_fair_prices_beat_the_median_on_held_out_listings(spark, sample_dir):
 
 def test_fair_prices_cover_odd_listings_and_ignore_held_out_prices(spark, messy_dir, messy_tables, tmp_path):
     held_out = {row["listing_sk"] for row in messy_tables["dim_listing"] if row["listing_id"] % 5 == 0}
-    repriced = [row | {"price": Decimal(7)} if row["listing_sk"] in held_out else row for row in messy_tables[SNAPSHOTS]]
+    repriced = [
+        row | {"price": Decimal(7)} if row["listing_sk"] in held_out else row for row in messy_tables[SNAPSHOTS]
+    ]
     first, second = (
         dict(fair_price_model(spark, data_dir).select("listing_id", "predicted_price").collect())
         for data_dir in (messy_dir, write_tables(tmp_path, files=2, **messy_tables | {SNAPSHOTS: repriced}))
@@ -78,7 +84,8 @@ def test_fair_prices_cover_odd_listings_and_ignore_held_out_prices(spark, messy_
 
 @pytest.mark.parametrize(("known_price", "expected"), [(80, pytest.approx(80)), (None, None)])
 def test_fair_price_from_one_example_or_none(spark, tmp_path, known_price, expected):
-    data_dir = write_tables(tmp_path, **star_tables([{"listing_id": 1, "price": known_price}, {"listing_id": 5, "price": 9}]))
+    snapshots = [{"listing_id": 1, "price": known_price}, {"listing_id": 5, "price": 9}]
+    data_dir = write_tables(tmp_path, **star_tables(snapshots))
     assert [row.predicted_price for row in fair_price_model(spark, data_dir).collect()] == [expected] * 2
 
 
@@ -87,12 +94,15 @@ def test_the_forecast_is_close_on_the_held_out_months(spark, sample_dir):
     months = [date(2025, month, 1) for month in (9, 10, 11)]
     actual = {(row["neighbourhood"], row["month_start"]): row["reviews"] for row in series}
     known = {name for name, month in actual if month < months[0]}
-    assert_same_rows([row[:3] for row in found], [(name, month, actual.get((name, month), 0)) for name in known for month in months])
-    assert sum(abs(row.forecast - row.actual_reviews) for row in found) <= 0.3 * sum(row.actual_reviews for row in found)
+    expected = [(name, month, actual.get((name, month), 0)) for name in known for month in months]
+    assert_same_rows([row[:3] for row in found], expected)
+    error = sum(abs(row.forecast - row.actual_reviews) for row in found)
+    assert error <= 0.3 * sum(row.actual_reviews for row in found)
 
 
 def test_a_short_steady_series_is_continued_whatever_really_follows(spark, tmp_path):
-    days = [date(2025, month, day) for month in (6, 7, 8) for day in (1, 2)] + [date(2025, 10, day) for day in range(1, 21)]
+    days = [date(2025, month, day) for month in (6, 7, 8) for day in (1, 2)]
+    days += [date(2025, 10, day) for day in range(1, 21)]
     data_dir = write_tables(tmp_path, **star_tables([{"listing_id": 1}], [(1, day, date(2025, 12, 1)) for day in days]))
     found = sorted(review_demand_forecast(spark, data_dir).collect())
     assert [(row.actual_reviews, row.forecast) for row in found] == [(count, pytest.approx(2)) for count in (0, 20, 0)]
@@ -101,7 +111,8 @@ def test_a_short_steady_series_is_continued_whatever_really_follows(spark, tmp_p
 def test_leavers_get_higher_risks_than_stayers(spark, large_sample_dir):
     scored = delisting_risk(spark, large_sample_dir).toPandas()
     leavers, stayers = scored.left_market.sum(), (~scored.left_market).sum()
-    area_under_curve = (scored.risk.rank()[scored.left_market].sum() - leavers * (leavers + 1) / 2) / (leavers * stayers)
+    rank_sum = scored.risk.rank()[scored.left_market].sum()
+    area_under_curve = (rank_sum - leavers * (leavers + 1) / 2) / (leavers * stayers)
     assert leavers >= 100 and area_under_curve >= 0.68
 
 
@@ -113,7 +124,8 @@ def test_the_last_load_decides_the_outcome_but_not_the_risk(spark, messy_dir, me
         for data_dir in (messy_dir, write_tables(tmp_path, **messy_tables | {SNAPSHOTS: thinned}))
     )
     present = {(row["listing_id"], row["load_date"]) for row in spec_rows(messy_dir, "listing_snapshots")}
-    assert [row[:2] for row in first] == sorted((key, (key, last) not in present) for key, day in present if day == before)
+    outcomes = [(key, (key, last) not in present) for key, day in present if day == before]
+    assert [row[:2] for row in first] == sorted(outcomes)
     assert all(0 < row.risk < 1 for row in first)
     assert [row.risk for row in second] == pytest.approx([row.risk for row in first], rel=1e-9)
 
@@ -142,10 +154,14 @@ def test_a_listing_across_the_globe_gets_the_only_known_name(spark, tmp_path, kn
 
 def test_host_segments_explain_most_of_the_spread(spark, sample_dir):
     hosts = host_segments(spark, sample_dir).toPandas()
-    totals = [(row["host_id"], row["listings"], row["reviews"], float(row["revenue"])) for row in spec_rows(sample_dir, "host_portfolios")]
+    totals = [
+        (row["host_id"], row["listings"], row["reviews"], float(row["revenue"]))
+        for row in spec_rows(sample_dir, "host_portfolios")
+    ]
     assert_same_rows(hosts.drop(columns="segment").itertuples(index=False), totals)
 
-    points = np.log1p(hosts[["revenue", "reviews"]].clip(lower=0).div(hosts.listings, axis=0)).assign(size=np.log(hosts.listings))
+    per_listing = hosts[["revenue", "reviews"]].clip(lower=0).div(hosts.listings, axis=0)
+    points = np.log1p(per_listing).assign(size=np.log(hosts.listings))
     points = (points - points.mean()) / points.std(ddof=0)
     within = ((points - points.groupby(hosts.segment).transform("mean")) ** 2).to_numpy().sum()
     assert set(hosts.segment) == set(range(5)) and within <= 0.4 * (points**2).to_numpy().sum()
@@ -173,12 +189,12 @@ def test_planted_elasticities_are_recovered_despite_season_and_quality(spark, tm
     data_dir = write_tables(tmp_path, **star_tables(snapshots, reviews))
     found = {row.neighbourhood: row for row in price_elasticity_of_demand(spark, data_dir).collect()}
     assert {name: found[name].elasticity for name in planted} == pytest.approx(planted, abs=0.25)
-    assert {name: row.advice for name, row in found.items()} == {"Keen": "lower", "Loyal": "raise", "New": "inconclusive"}
+    assert [found[name].advice for name in ("Keen", "Loyal", "New")] == ["lower", "raise", "inconclusive"]
     assert found["New"].own_elasticity is None
 
 
 def test_planted_oddities_rank_first_with_their_reasons(spark, tmp_path):
-    sound = {"latitude": 48.1, "longitude": 11.5, "minimum_nights": 2, "number_of_reviews": 0, "number_of_reviews_ltm": 0}
+    sound = {"latitude": 48.1, "longitude": 11.5, "number_of_reviews": 0, "number_of_reviews_ltm": 0}
     planted = {
         0: ({"price": 9000}, "price_far_from_own_history,price_far_from_segment"),
         1: ({"latitude": 0.0, "longitude": 0.0}, "far_from_neighbourhood,placed_at_zero"),
@@ -194,13 +210,18 @@ def test_planted_oddities_rank_first_with_their_reasons(spark, tmp_path):
         for day in (1, 2, 3)
     ]
     found = suspicious_listing_scores(spark, write_tables(tmp_path, **star_tables(snapshots))).collect()
-    assert {row.listing_id: row.reasons for row in found[:5]} == {key: reasons for key, (_, reasons) in planted.items() if reasons}
+    expected = {key: reasons for key, (_, reasons) in planted.items() if reasons}
+    assert {row.listing_id: row.reasons for row in found[:5]} == expected
     assert len(found) == 299 and {(row.suspicion_score, row.reasons) for row in found[5:]} == {(0.0, "")}
 
 
 @pytest.mark.parametrize(
     ("model", "column"),
-    [(review_demand_forecast, "forecast"), (price_elasticity_of_demand, "elasticity"), (suspicious_listing_scores, "suspicion_score")],
+    [
+        (review_demand_forecast, "forecast"),
+        (price_elasticity_of_demand, "elasticity"),
+        (suspicious_listing_scores, "suspicion_score"),
+    ],
 )
 def test_odd_rows_get_finite_values(spark, messy_dir, model, column):
     values = [row[column] for row in model(spark, messy_dir).collect()]

@@ -38,7 +38,8 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, set_option):
 
 def test_group_functions_carry_across_slices(spark, any_group_size):
     chance = random.Random(2)
-    rows = [(chance.choice(["hot"] * 9 + ["a", "z", None]), step, step if step % 170 == 3 else None) for step in range(500)]
+    keys = ["hot"] * 9 + ["a", "z", None]
+    rows = [(chance.choice(keys), step, step if step % 170 == 3 else None) for step in range(500)]
     frame, mark = spark.createDataFrame(rows, "key string, step int, mark int"), F.col("mark")
     groups = order_groups(frame, ["key"], ["step"])
     found = groups.with_windows(before=previous(mark), after=following(mark), total=running_sum(F.col("step"))).rows()
@@ -46,7 +47,8 @@ def test_group_functions_carry_across_slices(spark, any_group_size):
     expected = []
     for key, step, own in rows:
         marks = [other[2] for other in rows if other[0] == key and other[2] is not None]
-        before, after = max((m for m in marks if m < step), default=None), min((m for m in marks if m > step), default=None)
+        before = max((other for other in marks if other < step), default=None)
+        after = min((other for other in marks if other > step), default=None)
         expected.append((key, step, own, before, after, sum(other[1] for other in rows[: step + 1] if other[0] == key)))
     assert_same_rows(found.collect(), expected)
 
@@ -76,7 +78,8 @@ def test_tracing_equals_applying_the_rows_one_by_one(spark, any_group_size):
     frame = spark.createDataFrame(rows, "key int, step int, load_date date, name string, position double")
     tracking = Tracking(keys=("key",), exact=("name",), approximate=("position",), tolerance=1.0)
     trace = trace_versions(frame, tracking, ["step"], partial(materialize, label="trace"))
-    assert_same_rows(trace.select("step", "opens", "opened_by.step", "version_no", "closed_on", "last_of_load").collect(), expected)
+    found = trace.select("step", "opens", "opened_by.step", "version_no", "closed_on", "last_of_load")
+    assert_same_rows(found.collect(), expected)
 
 
 def test_quantiles_equal_numpy(spark):
@@ -87,10 +90,12 @@ def test_quantiles_equal_numpy(spark):
         "tied": chance.integers(0, 4, 500).astype(float).tolist(),
         None: [7.0],
     }
-    values = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key string, value double")
+    rows = [(key, value) for key in groups for value in groups[key]]
+    values = spark.createDataFrame(rows, "key string, value double")
     fractions = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "p90": 0.9, "highest": 1.0}
     found = exact_quantiles(values.groupBy("key", "value").count(), ["key"], "value", fractions)
-    assert_same_rows(found.collect(), [(key, *np.quantile(groups[key], list(fractions.values())).tolist()) for key in groups])
+    expected = [(key, *np.quantile(groups[key], list(fractions.values())).tolist()) for key in groups]
+    assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize("finish_edges", [0, 150, 10_000])

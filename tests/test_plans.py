@@ -11,7 +11,8 @@ import pytest
 
 from lodgemart.cli import main
 from lodgemart.config import Settings
-from lodgemart.plans.daily import Delivery, daily_warehouse_run, run_daily
+from lodgemart.ingest.staging import Delivery
+from lodgemart.plans.daily import daily_warehouse_run, run_daily
 from lodgemart.plans.layout import OutputLayout
 from lodgemart.schemas import LISTING_EXPORT, REVIEW_EXPORT, STAR_TABLES
 from lodgemart.sources.csv_exports import MissingExportError
@@ -20,6 +21,7 @@ from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS, Warehouse
 from tests import by_hand
 from tests.comparing import assert_same_rows
 
+COUNTERS = ("minimum_nights", "number_of_reviews", "availability_365")
 LISTINGS_CSV = """id,host_id,neighbourhood,price,availability_365
 1,7,Docks,$80,365
 2,7,Docks,$100,365
@@ -41,7 +43,7 @@ def loaded_by_hand(tables):
             rows[key] = (
                 *key, host_id, by_hand.trimmed(record["name"]), by_hand.trimmed(record["neighbourhood"]),
                 by_hand.trimmed(record["room_type"]) or "Unknown", by_hand.cents_price(record["price"]),
-                *[by_hand.integer(record[name], 32) for name in ("minimum_nights", "number_of_reviews", "availability_365")],
+                *[by_hand.integer(record[name], 32) for name in COUNTERS],
                 by_hand.date_value(record["last_review"]), reviews[key],
             )
     return list(rows.values())
@@ -55,13 +57,15 @@ def test_daily_runs_load_each_listings_last_record(spark, messy_dir, messy_table
     assert all(name in Warehouse(spark, layout.warehouse).store for name in STAR_TABLES)
     assert len(list(Path(layout.quality_reports).rglob("*.json"))) == 2
     for table in ("staging_listings", "staging_reviews"):
-        assert TableStore(spark, layout.staging).read(table).select("load_date").distinct().collect() == [(date(2026, 3, 3),)]
+        staged = TableStore(spark, layout.staging).read(table)
+        assert staged.select("load_date").distinct().collect() == [(date(2026, 3, 3),)]
 
 
 def test_a_missing_export_fails_the_run_and_changes_nothing(spark, tmp_path):
     (tmp_path / "listings.csv").write_text(LISTINGS_CSV)
     layout = OutputLayout.under(str(tmp_path / "out"))
-    outcome = run_daily(spark, Delivery(date(2026, 3, 2), f"{tmp_path}/listings.csv", f"{tmp_path}/reviews.csv"), layout)
+    delivery = Delivery(date(2026, 3, 2), f"{tmp_path}/listings.csv", f"{tmp_path}/reviews.csv")
+    outcome = run_daily(spark, delivery, layout)
     assert not outcome.succeeded and isinstance(outcome.error, MissingExportError)
     assert TableStore(spark, layout.staging).version == 0 and not Warehouse(spark, layout.warehouse).exists
 
@@ -102,6 +106,22 @@ def test_from_csv_files_to_reports_on_the_command_line(spark, tmp_path, capsys):
     shown = capsys.readouterr().out
     assert shown.index("overpriced") < shown.index("fair") < shown.index("underpriced")
 
+    query, result = tmp_path / "query.sql", str(tmp_path / "result")
+    query.write_text(f"SELECT max(price) AS top FROM {SNAPSHOTS} JOIN dim_host USING (host_sk) WHERE host_id = 7")
+    assert main(["sql", str(query), "--data", warehouse.root, "--result", result]) == 0
+    assert spark.read.parquet(result).collect() == [(100,)]
+
+
+def test_a_staged_delivery_feeds_the_other_jobs_once(spark, tmp_path):
+    (tmp_path / "listings.csv").write_text(LISTINGS_CSV)
+    (tmp_path / "reviews.csv").write_text("listing_id,date\n")
+    data, result = ["--data", str(tmp_path / "data")], str(tmp_path / "result")
+    exports = ["--listings", str(tmp_path / "listings.csv"), "--reviews", str(tmp_path / "reviews.csv")]
+    for _ in range(2):
+        assert main(["stage", *data, *exports, "--load-date", "2026-03-02"]) == 0
+    assert main(["run", "stream_quality_monitor", *data, "--result", result]) == 0
+    assert spark.read.parquet(result).collect() == [(date(2026, 3, 2), 3, 3, 0, 3, 0)]
+
 
 def test_every_job_is_listed_with_a_summary(capsys):
     assert main(["list"]) == 0

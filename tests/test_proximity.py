@@ -19,7 +19,8 @@ def sites():
     """Rows of id, group, latitude and longitude: a crowded town, a heap, the date line and a pole."""
     chance, positions = random.Random(8), []
     for north, east, spread, count in [(48, 11, 0.003, 350), (48, 11, 1e-5, 50), (-16, 180, 0.002, 80)]:
-        positions += [(chance.gauss(north, spread), (chance.gauss(east, spread) + 180) % 360 - 180) for _ in range(count)]
+        for _ in range(count):
+            positions.append((chance.gauss(north, spread), (chance.gauss(east, spread) + 180) % 360 - 180))
     positions += [(90 - chance.random() / 400, chance.uniform(-180, 180)) for _ in range(40)]
     chance.shuffle(positions)
     return [(number, chance.choice("aaab"), *position) for number, position in enumerate(positions)]

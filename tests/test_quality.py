@@ -38,7 +38,8 @@ def test_absent_columns_and_own_bounds_fail_checks_but_not_the_job(spark, tmp_pa
     pq.write_table(pq.read_table(path).drop_columns(["neighbourhood", "room_type"]), path)
     rules = QualityRules(latitude=(0, 10), required_review_columns=("DATE", "rating"))
     failed = quality_report(spark, data_dir, rules=rules).where("not passed").select("check_name", "failures")
-    assert dict(failed.collect()) == {"listings_schema": 2, "listings_completeness": 1, "listings_range": 1, "reviews_schema": 1}
+    expected = {"listings_schema": 2, "listings_completeness": 1, "listings_range": 1, "reviews_schema": 1}
+    assert dict(failed.collect()) == expected
 
 
 def test_quarantined_and_passing_rows_together_are_the_input(spark, messy_dir, tmp_path):
@@ -51,7 +52,9 @@ def test_quarantined_and_passing_rows_together_are_the_input(spark, messy_dir, t
 
 def test_headers_ignore_case_but_not_padding(spark, tmp_path):
     contents = [f'{BYTE_ORDER_MARK}"Listing_ID",date\r\n1,"a\nb"\r\n\r\n', "listing_id, date", ""]
-    files = [{"file_id": key, "load_date": DAY, "file_name": "a.csv", "content": text} for key, text in enumerate(contents)]
+    files = [
+        {"file_id": key, "load_date": DAY, "file_name": "a.csv", "content": text} for key, text in enumerate(contents)
+    ]
     found = export_header_check(spark, write_tables(tmp_path, review_files=files)).drop("kind", "load_date")
     assert sorted(found.collect()) == [
         (0, "", True, 1, 1, True),

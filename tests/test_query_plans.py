@@ -12,6 +12,7 @@ from lodgemart.analytics.markets import neighbourhood_metrics
 from lodgemart.analytics.pricing import pricing_intelligence
 from lodgemart.catalog import jobs
 from lodgemart.ingest.cleaning import clean_listings, clean_reviews, dated_reviews
+from lodgemart.operators.joins import join_skewed
 from lodgemart.quality.report import quality_summary
 from lodgemart.sources.tables import read_table, table_path
 from lodgemart.warehouse.storage import SNAPSHOTS
@@ -49,10 +50,13 @@ def test_pricing_reads_only_priced_rows_and_the_columns_it_needs(spark, sample_d
 
 
 def test_top_hosts_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
-    assert re.search(r"WindowGroupLimit \[neighbourhood.*3, Partial", plan_of(top_hosts_per_neighbourhood(spark, sample_dir)))
+    plan = plan_of(top_hosts_per_neighbourhood(spark, sample_dir))
+    assert re.search(r"WindowGroupLimit \[neighbourhood.*3, Partial", plan)
 
 
-@pytest.mark.parametrize("name", ["pricing_intelligence", "host_performance", "market_opportunities", "nearby_price_comparison"])
+@pytest.mark.parametrize(
+    "name", ["pricing_intelligence", "host_performance", "market_opportunities", "nearby_price_comparison"]
+)
 def test_reports_need_no_small_table_and_no_global_window(spark, set_option, messy_dir, plan_of, name):
     set_option("spark.sql.autoBroadcastJoinThreshold", -1)
     report = jobs()[name](spark, messy_dir)
@@ -60,15 +64,30 @@ def test_reports_need_no_small_table_and_no_global_window(spark, set_option, mes
     assert_matches_spec(report, messy_dir, name)
 
 
-@pytest.mark.parametrize(("name", "column"), [("pricing_intelligence", "price_difference_pct"), ("market_opportunities", "opportunity_score")])
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("pricing_intelligence", "price_difference_pct"), ("market_opportunities", "opportunity_score")],
+)
 def test_reports_deliver_the_highest_first(spark, sample_dir, name, column):
     values = [row[column] for row in jobs()[name](spark, sample_dir).collect()]
     assert values == sorted(values, reverse=True)
 
 
+def test_the_hot_partition_of_a_join_to_grouped_totals_is_split(spark, set_option, plan_of):
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_option("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(60_000, numPartitions=6).selectExpr("id", "if(id % 10 < 8, 0, id) AS key")
+    joined = join_skewed(rows, rows.groupBy("key").count(), ["key"]).selectExpr("count_if(id < count)")
+    assert joined.collect() == [(38_400,)]
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 def test_the_latest_load_prunes_a_partitioned_fact(spark, tmp_path, plan_of):
     tables = star_tables([{"listing_id": 1, "load_date": date(2025, 1, day)} for day in (1, 2)])
     write_file(tmp_path / "dim_neighbourhood.parquet", "dim_neighbourhood", tables["dim_neighbourhood"])
     write_file(tmp_path / "flat.parquet", SNAPSHOTS, tables[SNAPSHOTS])
-    spark.read.parquet(str(tmp_path / "flat.parquet")).write.partitionBy("load_date").parquet(table_path(str(tmp_path), SNAPSHOTS))
-    assert re.search(r"PartitionFilters: .*load_date#\d+ = Subquery", plan_of(neighbourhood_metrics(spark, str(tmp_path)), "formatted"))
+    flat = spark.read.parquet(str(tmp_path / "flat.parquet"))
+    flat.write.partitionBy("load_date").parquet(table_path(str(tmp_path), SNAPSHOTS))
+    plan = plan_of(neighbourhood_metrics(spark, str(tmp_path)), "formatted")
+    assert re.search(r"PartitionFilters: .*load_date#\d+ = Subquery", plan)

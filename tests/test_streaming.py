@@ -46,7 +46,9 @@ def crash_at_batch(monkeypatch, batch_no, *, committed):
         (monitors.stream_price_alerts, True),
     ],
 )
-def test_shuffled_files_and_a_crash_change_nothing(spark, set_option, monkeypatch, messy_tables, tmp_path, job, committed):
+def test_shuffled_files_and_a_crash_change_nothing(
+    spark, set_option, monkeypatch, messy_tables, tmp_path, job, committed
+):
     set_option("spark.sql.shuffle.partitions", 2)
     data, out, pace = tmp_path / "data", str(tmp_path / "out"), Pace(max_files=1)
     shuffled = {name: random.Random(9).sample(messy_tables[name], len(messy_tables[name])) for name in STAGED}
@@ -68,7 +70,8 @@ def test_a_late_row_makes_a_version_of_a_row_that_had_changed_nothing(spark, tmp
 
     write_file(tmp_path / "data/raw_listings.parquet/late.parquet", "raw_listings", [rows[2]])
     history = sorted(listings.stream_listing_versions(spark, data_dir, output_dir=out).collect())
-    assert [(row.name, row.effective_from.day, row.is_current) for row in history] == [("A", 1, False), ("B", 3, False), ("A", 4, True)]
+    expected = [("A", 1, False), ("B", 3, False), ("A", 4, True)]
+    assert [(row.name, row.effective_from.day, row.is_current) for row in history] == expected
 
 
 def test_reviews_wait_for_their_listing_up_to_the_limit(spark, tmp_path):
@@ -76,7 +79,8 @@ def test_reviews_wait_for_their_listing_up_to_the_limit(spark, tmp_path):
     data_dir, out = write_tables(tmp_path / "data", raw_reviews=waiting), str(tmp_path / "out")
 
     def waits():
-        return dict(reviews.stream_review_listing_match(spark, data_dir, output_dir=out).select("listing_id", "wait_days").collect())
+        matches = reviews.stream_review_listing_match(spark, data_dir, output_dir=out)
+        return dict(matches.select("listing_id", "wait_days").collect())
 
     assert waits() == {35: None, 36: None}
     arriving = [staged_listing(1, date(2026, 2, 5), 35), staged_listing(2, date(2026, 2, 6), 36)]
@@ -96,13 +100,17 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path):
     assert sorted(records.select("id", "file_id", "price_clean").collect()) == [(1, 2, 1250.0), (2, 1, 5.0)]
 
 
-def test_ingested_records_by_file_and_tier(spark, messy_dir, messy_tables):
+def test_an_archive_is_ingested_once_despite_a_crash(spark, monkeypatch, messy_dir, messy_tables, tmp_path):
     records, loadable = Counter(), Counter()
     for record in by_hand.export_records(messy_tables["listing_files"], LISTING_EXPORT):
         key = (record["file_id"], by_hand.price_tier(by_hand.price_value(record["price"])), record["load_date"])
         records[key] += 1
         loadable[key] += None not in (by_hand.integer(record["id"]), by_hand.integer(record["host_id"]))
-    found = listings.stream_export_ingest(spark, messy_dir, pace=Pace(max_files=5))
+    early_dir = write_tables(tmp_path / "early", listing_files=messy_tables["listing_files"][:4])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        crash_at_batch(patch, 0, committed=True)
+        listings.stream_export_ingest(spark, early_dir, output_dir=str(tmp_path / "out"))
+    found = listings.stream_export_ingest(spark, messy_dir, output_dir=str(tmp_path / "out"))
     assert_same_rows(found.collect(), [(*key, count, loadable[key]) for key, count in records.items()])
 
 
