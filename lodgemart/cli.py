@@ -18,6 +18,7 @@ from lodgemart.plans.daily import run_daily
 from lodgemart.plans.layout import OutputLayout
 from lodgemart.plans.rebuild import publish_reports
 from lodgemart.session import build_session
+from lodgemart.sources.csv_exports import ENCODINGS, UTF_8
 from lodgemart.streaming.runner import Pace
 from lodgemart.warehouse.star import Star
 from lodgemart.warehouse.storage import Warehouse
@@ -34,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _daily(options: argparse.Namespace) -> int:
     outcome = run_daily(
         build_session(options.master),
-        Delivery(options.load_date, options.listings, options.reviews),
+        _delivery(options),
         OutputLayout.under(options.output),
         options.settings,
         replace_reviews=options.replace_reviews,
@@ -43,8 +44,7 @@ def _daily(options: argparse.Namespace) -> int:
 
 
 def _stage(options: argparse.Namespace) -> int:
-    delivery = Delivery(options.load_date, options.listings, options.reviews)
-    add_staged_load(build_session(options.master), delivery, options.data)
+    add_staged_load(build_session(options.master), _delivery(options), options.data)
     return 0
 
 
@@ -69,16 +69,16 @@ def _run(options: argparse.Namespace) -> int:
         "pace": Pace(interval=options.every),
     }
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    return _deliver(job(build_session(options.master), options.data, **taken), options.result)
+    return _hand_over(job(build_session(options.master), options.data, **taken), options.result)
 
 
 def _sql(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
     Star.open(spark, options.data).create_views()
-    return _deliver(spark.sql(options.file.read_text(encoding="utf-8-sig")), options.result)
+    return _hand_over(spark.sql(options.file.read_text(encoding="utf-8-sig")), options.result)
 
 
-def _deliver(result: DataFrame, folder: str | None) -> int:
+def _hand_over(result: DataFrame, folder: str | None) -> int:
     if folder:
         result.write.parquet(folder)
     else:
@@ -92,6 +92,10 @@ def _list(_: argparse.Namespace) -> int:
     return 0
 
 
+def _delivery(options: argparse.Namespace) -> Delivery:
+    return Delivery(options.load_date, options.listings, options.reviews, options.encoding)
+
+
 def _settings_file(path: str) -> Settings:
     try:
         return Settings.from_toml(Path(path).read_text(encoding="utf-8"))
@@ -107,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--listings", required=True, help="the listings export: a CSV file or a folder of them")
     delivery.add_argument("--reviews", required=True, help="the reviews export: a CSV file or a folder of them")
     delivery.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="by default, today")
+    delivery.add_argument("--encoding", choices=ENCODINGS, default=UTF_8, help="of both exports")
     querying = argparse.ArgumentParser(add_help=False, parents=[common])
     querying.add_argument("--data", required=True, help="a folder of <table>.parquet, or a written warehouse")
     querying.add_argument("--result", help="a new folder for the result as Parquet; by default its top is shown")

@@ -14,7 +14,7 @@ from lodgemart.operators.joins import computed_once
 from lodgemart.schemas import LISTING_EXPORT, REVIEW_EXPORT, TABLES, Columns
 from lodgemart.session import run_together
 from lodgemart.sources import filesystem, store
-from lodgemart.sources.csv_exports import Export, parse_export, read_lines, unpack_archive
+from lodgemart.sources.csv_exports import UTF_8, Export, parse_export, read_lines, unpack_archive
 from lodgemart.sources.scratch import output_folder
 from lodgemart.sources.tables import read_table, table_path
 
@@ -40,19 +40,22 @@ class Delivery:
     load_date: date
     listings: str
     reviews: str
+    encoding: str = UTF_8
 
     def read(self, spark: SparkSession) -> list[Export]:
         """The listings and the reviews, parsed side by side."""
         return run_together(
             spark,
-            lambda: read_export(spark, LISTINGS, self.listings, self.load_date),
-            lambda: read_export(spark, REVIEWS, self.reviews, self.load_date),
+            lambda: read_export(spark, LISTINGS, self.listings, self.load_date, self.encoding),
+            lambda: read_export(spark, REVIEWS, self.reviews, self.load_date, self.encoding),
         )
 
 
-def read_export(spark: SparkSession, kind: ExportKind, path: str, load_date: date | None = None) -> Export:
+def read_export(
+    spark: SparkSession, kind: ExportKind, path: str, load_date: date | None = None, encoding: str = UTF_8
+) -> Export:
     """Read a CSV file or a folder of them; raises ``MissingExportError`` if there is none."""
-    return parse_export(read_lines(spark, path, load_date), list(kind.columns))
+    return parse_export(read_lines(spark, path, load_date, encoding), list(kind.columns))
 
 
 def restage(kind: ExportKind, export: Export) -> store.Change:

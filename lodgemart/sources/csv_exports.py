@@ -5,8 +5,8 @@ differ in their columns; and as soon as a quoted title may hold a line break it
 single task. Here the files are read as lines, which Spark can split, and the lines are gathered into
 chunks of whole records. One count per chunk then gives every record its number, without a global sort.
 
-The dialect: UTF-8 with an optional byte order mark, header first, commas, LF or CRLF, optional double
-quotes with doubled quotes inside, no backslash escapes. Empty lines are skipped.
+The dialect: an optional UTF-8 byte order mark, header first, commas, LF or CRLF, optional double quotes
+with doubled quotes inside, no backslash escapes. Empty lines are skipped.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from lodgemart.sources import filesystem
 from lodgemart.sources.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+UTF_8 = "UTF-8"
+ENCODINGS = (UTF_8, "ISO-8859-1")
 
 _UP_TO_CLOSING_QUOTE = r'"(?:[^"]++|"")*+'
 _FIELD = rf"(?:{_UP_TO_CLOSING_QUOTE})?+[^,\n]*+"
@@ -89,19 +91,23 @@ def landed_loads(spark: SparkSession, folder: str) -> dict[date, str]:
     return {date.fromisoformat(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
 
-def read_lines(spark: SparkSession, path: str, load_date: date | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, load_date: date | None = None, encoding: str = UTF_8) -> DataFrame:
     """The lines of an export, which is one file or a folder of files.
 
     Without ``load_date`` the folder must have ``load_date=<day>`` subfolders. Files are taken in the
-    order of their ``file_id=<n>`` subfolders if there are any, and otherwise by name.
+    order of their ``file_id=<n>`` subfolders if there are any, and otherwise by name. Bytes that are not
+    valid in the encoding become the replacement character.
     """
+    if encoding not in ENCODINGS:
+        raise ValueError(f"the encoding must be one of {', '.join(ENCODINGS)}")
     if not filesystem.holds_data(spark, path):
         raise MissingExportError(f"there is no export at {path}")
     with session_options(spark, listing_options(spark)):
         lines = spark.read.text(path, lineSep="\n")
     if load_date is None and "load_date" not in lines.columns:
         raise ValueError(f"{path} has no load_date=<day> subfolders, so a load date must be given")
-    return locate_lines(lines, load_date)
+    located = locate_lines(lines, load_date)
+    return located if encoding == UTF_8 else located.withColumn("text", F.decode(located.text.cast("binary"), encoding))
 
 
 def locate_lines(lines: DataFrame, load_date: date | None = None) -> DataFrame:

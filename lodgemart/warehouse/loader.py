@@ -31,10 +31,12 @@ log = logging.getLogger(__name__)
 
 HOST_TRACE = "host_trace"
 LISTING_TRACE = "listing_trace"
+# Up to this many loads, a file per task and load date is cheaper than clustering the facts first.
+_MOST_UNSORTED_LOADS = 16
 
 
 def load(warehouse: Warehouse, batch: Batch, *, replace_reviews: bool = False) -> None:
-    """Apply a batch, whether or not its dates were loaded before.
+    """Apply a batch. It may repeat the newest finished load, but not go back behind it.
 
     Snapshots replace those of the same listing version and date. Reviews are appended, so a repeated
     load doubles them, unless ``replace_reviews`` drops the review facts of the batch's dates first.
@@ -56,6 +58,9 @@ def catch_up(warehouse: Warehouse, listings: DataFrame, reviews: DataFrame) -> N
 
 def write_dimensions(warehouse: Warehouse, batch: Batch, *, replace_reviews: bool = False) -> None:
     """The first step: write the five merged dimensions side by side and record the load as pending."""
+    newest = max(warehouse.finished_loads, default=date.min)
+    if late := [day for day in batch.load_dates if day < newest]:
+        raise ValueError(f"history cannot take {_days(late)} after {newest}; roll the later loads back first")
     merges = [partial(write_dimension, warehouse, name, batch) for name in DIMENSIONS]
     with scratch_scope(warehouse.spark):
         written = run_together(warehouse.spark, *merges)
@@ -79,12 +84,11 @@ def write_facts(warehouse: Warehouse, reviews: DataFrame | None) -> None:
     if SNAPSHOTS in warehouse.store:
         same_dates = warehouse.table(SNAPSHOTS, pending.load_dates)
         snapshots = snapshots.unionByName(facts.surviving_snapshots(same_dates, listing_trace))
-    changes = [store.replace_partitions(SNAPSHOTS, snapshots, "load_date", pending.load_dates)]
+    changes = [_fact_change(SNAPSHOTS, snapshots, pending.load_dates, replace=True)]
     finished = warehouse.finished_loads
     if reviews is not None:
         review_facts = facts.review_rows(reviews, listing_trace, calendar)
-        replaced = pending.load_dates if pending.replace_reviews else []
-        changes.append(store.replace_partitions(REVIEW_FACTS, review_facts, "load_date", replaced))
+        changes.append(_fact_change(REVIEW_FACTS, review_facts, pending.load_dates, replace=pending.replace_reviews))
         finished += pending.load_dates
 
     new_dimensions = [pending.writes[name] for name in DIMENSIONS]
@@ -119,5 +123,11 @@ def write_dimension(warehouse: Warehouse, name: str, batch: Batch) -> dict[str,
     return {**writes, name: tables.write(store.replace(name, merged))}
 
 
+def _fact_change(fact: str, rows: DataFrame, load_dates: Collection[date], *, replace: bool) -> store.Change:
+    if len(load_dates) > _MOST_UNSORTED_LOADS:
+        rows = facts.clustered(rows)
+    return store.replace_partitions(fact, rows, "load_date", load_dates if replace else [])
+
+
 def _days(load_dates: Collection[date]) -> str:
     return ", ".join(map(str, load_dates)) or "no load dates"

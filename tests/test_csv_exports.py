@@ -57,6 +57,13 @@ def test_compressed_exports_are_read(spark, tmp_path):
     assert parse(spark, tmp_path, ["listing_id"]) == [(1, "1\n2"), (2, "3")]
 
 
+@pytest.mark.parametrize(("encoding", "name"), [("ISO-8859-1", "Café"), ("UTF-8", "Caf\N{REPLACEMENT CHARACTER}")])
+def test_latin_1_is_read_when_named_and_survived_when_not(spark, tmp_path, encoding, name):
+    (tmp_path / "listings.csv").write_bytes("name,id\nCafé,1\n".encode("latin-1"))
+    records = read_export(spark, LISTINGS, str(tmp_path), DAY, encoding).records
+    assert records.select("id", "name").collect() == [("1", name)]
+
+
 def test_an_unclosed_quote_fails_and_names_the_file(spark, tmp_path):
     (tmp_path / "torn.csv").write_text('id,name\n1,"open\n2,b\n')
     with pytest.raises(Exception, match=r"never closed in .*torn\.csv"):

@@ -55,7 +55,7 @@ def test_group_functions_carry_across_slices(spark, any_group_size):
 
 def test_tracing_equals_applying_the_rows_one_by_one(spark, any_group_size):
     chance, rows, place = random.Random(4), [], 0.0
-    for step in range(600):
+    for step in range(9000):
         place += chance.choice([0, 0, 0.4, -0.4, 0.7])
         name, position = chance.choice(["a"] * 20 + ["b", None]), chance.choice([place] * 20 + [None])
         rows.append((chance.choice([1, 1, 1, 2, None]), step, date(2026, 1, 1) + timedelta(step // 50), name, position))
