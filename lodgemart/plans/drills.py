@@ -30,6 +30,7 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str, *, output_dir: st
     is_last = F.col("load_date") == F.lit(last_day)
 
     stopped = Warehouse.continuing(spark, data_dir, output_dir)
+    stopped.reserve_keys_of(SNAPSHOTS, REVIEW_FACTS)
     highest_stored_key = stopped.highest_key("dim_listing")
     loader.catch_up(stopped, listings.where(~is_last), reviews.where(~is_last))
     if last_day not in stopped.finished_loads:

@@ -11,20 +11,11 @@ from pyspark.sql import functions as F
 from lodgemart.functions.arithmetic import or_zero, whole_quotient
 from lodgemart.operators.ordered_groups import order_groups, running_sum
 from lodgemart.quality.rules import any_of
+from lodgemart.schemas import fact_keys
 from lodgemart.session import run_together
 from lodgemart.warehouse.star import Star
 from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS
 
-# The dimension that each key of a fact must name.
-_SNAPSHOT_KEYS = {
-    "room_type_sk": "dim_room_type",
-    "last_review_date_sk": "dim_date",
-    "neighbourhood_sk": "dim_neighbourhood",
-    "host_sk": "dim_host",
-    "listing_sk": "dim_listing",
-}
-_REVIEW_KEYS = {"date_sk": "dim_date", "listing_sk": "dim_listing"}
-
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine counts of what is broken in the star schema.
@@ -81,7 +72,7 @@ def _look_up(star: Star, facts: DataFrame, keys: Mapping[str, str]) -> tuple[Dat
 
 
 def _snapshot_keys(star: Star) -> DataFrame:
-    facts, is_dangling, names_closed = _look_up(star, star[SNAPSHOTS], _SNAPSHOT_KEYS)
+    facts, is_dangling, names_closed = _look_up(star, star[SNAPSHOTS], fact_keys(SNAPSHOTS))
     return facts.withColumn("is_latest", F.col("load_date") == star.latest_load_date()).agg(
         F.count_if(is_dangling).alias("snapshot_dangling"),
         F.count_if(F.col("is_latest") & names_closed).alias("latest_on_closed"),
@@ -94,7 +85,8 @@ def _snapshot_grain(star: Star) -> DataFrame:
 
 
 def _review_facts(star: Star) -> DataFrame:
-    pairs, is_dangling, _ = _look_up(star, star[REVIEW_FACTS].groupBy(*_REVIEW_KEYS).count(), _REVIEW_KEYS)
+    keys = fact_keys(REVIEW_FACTS)
+    pairs, is_dangling, _ = _look_up(star, star[REVIEW_FACTS].groupBy(*keys).count(), keys)
     return pairs.agg(
         F.sum(F.when(is_dangling, F.col("count"))).alias("review_dangling"),
         F.sum(F.col("count") - 1).alias("review_grain"),

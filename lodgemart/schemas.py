@@ -83,6 +83,15 @@ STAR_TABLES: dict[str, Columns] = {
     "fact_reviews": {"listing_sk": "bigint", "date_sk": "bigint", "load_date": "date"},
 }
 DIMENSIONS = tuple(name for name in STAR_TABLES if name.startswith("dim_"))
+# The dimension that each key of a fact names.
+KEY_DIMENSIONS = {
+    "date_sk": "dim_date",
+    "last_review_date_sk": "dim_date",
+    "room_type_sk": "dim_room_type",
+    "neighbourhood_sk": "dim_neighbourhood",
+    "host_sk": "dim_host",
+    "listing_sk": "dim_listing",
+}
 
 TABLES: dict[str, Columns] = {
     "listing_files": _ARCHIVED_FILE,
@@ -93,6 +102,11 @@ TABLES: dict[str, Columns] = {
 }
 
 
+def fact_keys(fact: str) -> dict[str, str]:
+    """The key columns of a fact, each with the dimension that it names."""
+    return {key: dimension for key, dimension in KEY_DIMENSIONS.items() if key in STAR_TABLES[fact]}
+
+
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for a Spark reader."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

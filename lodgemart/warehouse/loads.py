@@ -32,6 +32,7 @@ def warehouse_load(
     facts, and the last load that saw it.
     """
     warehouse = Warehouse.continuing(spark, data_dir, output_dir, tiers)
+    warehouse.reserve_keys_of(SNAPSHOTS, REVIEW_FACTS)
     loader.catch_up(warehouse, *read_staged(spark, data_dir))
     return listing_states(Star.of(warehouse)).drop("price")
 
@@ -102,6 +103,7 @@ def load_listing_snapshots(
     Of several rows for one listing version and date the last wins; all other snapshots stay.
     """
     warehouse = Warehouse.continuing(spark, data_dir, output_dir, tiers)
+    warehouse.reserve_keys_of(SNAPSHOTS)
     loader.load(warehouse, _listings_batch(spark, data_dir, tiers))
     star = Star.of(warehouse)
     versions = _numbered(star["dim_listing"].select("listing_id", "listing_sk"), "listing_id", "listing_sk")
@@ -119,6 +121,7 @@ def load_review_facts(spark: SparkSession, data_dir: str, *, output_dir: str | N
     facts, counted per load, listing and day, with the title of that version.
     """
     warehouse = Warehouse.continuing(spark, data_dir, output_dir)
+    warehouse.reserve_keys_of(REVIEW_FACTS)
     batch, tables = Batch.of(*read_staged(spark, data_dir)).for_versions_only(), warehouse.store
     calendar, listings = run_together(
         spark, *[partial(loader.write_dimension, warehouse, name, batch) for name in ("dim_date", "dim_listing")]

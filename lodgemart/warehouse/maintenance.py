@@ -34,6 +34,7 @@ def merge_new_reviews(spark: SparkSession, data_dir: str, *, output_dir: str | N
     often it was sent. Merging the same rows again adds nothing.
     """
     warehouse = Warehouse.continuing(spark, data_dir, output_dir)
+    warehouse.reserve_keys_of(REVIEW_FACTS)
     star, tables = Star.of(warehouse), warehouse.store
     sent = (
         dated_reviews(read_table(spark, data_dir, "raw_reviews"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from lodgemart.config import PriceTiers
 from lodgemart.functions.dates import calendar_fields
 from lodgemart.functions.measures import derived_measures
-from lodgemart.schemas import STAR_TABLES
+from lodgemart.schemas import STAR_TABLES, fact_keys
+from lodgemart.session import run_together
 from lodgemart.sources.scratch import output_folder
 from lodgemart.sources.store import TableStore, Written
 from lodgemart.sources.tables import empty_table, table_path
@@ -81,11 +82,29 @@ class Warehouse:
         return self.store.read(name, load_dates, upgrade=derive)
 
     def highest_key(self, dimension: str) -> int:
-        """The dimension's greatest surrogate key, 0 if it is empty."""
+        """The greatest surrogate key that the dimension has or that is reserved for it, 0 if there is none."""
         if dimension not in self.store:
             return 0
         surrogate = next(iter(STAR_TABLES[dimension]))
-        return self.store.read(dimension).agg(F.max(surrogate)).first()[0] or 0
+        stored = self.store.read(dimension).agg(F.max(surrogate)).first()[0]
+        reserved = [keys.get(dimension) for keys in self.store.progress.get("reserved_keys", {}).values()]
+        return max((key for key in (stored, *reserved) if key is not None), default=0)
+
+    def reserve_keys_of(self, *facts: str) -> None:
+        """Keep new dimension rows off every key that these facts name. Each fact is looked at only once.
+
+        Facts that were taken over from elsewhere may have dangling keys, and would otherwise come to name
+        whichever new row happens to get that key.
+        """
+
+        def highest_named(fact: str) -> dict[str, int | None]:
+            keys = [F.max(key).alias(dimension) for key, dimension in fact_keys(fact).items()]
+            return self.store.read(fact).agg(*keys).first().asDict()
+
+        reserved = self.store.progress.get("reserved_keys", {})
+        if unseen := [fact for fact in facts if fact in self.store and fact not in reserved]:
+            found = run_together(self.spark, *[partial(highest_named, fact) for fact in unseen])
+            self.store.publish(reserved_keys=reserved | dict(zip(unseen, found)))
 
     @property
     def finished_loads(self) -> list[date]:

@@ -17,7 +17,7 @@ from lodgemart.warehouse import loader, loads, maintenance
 from lodgemart.warehouse.batch import Batch
 from lodgemart.warehouse.star import Star
 from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS, Warehouse
-from tests.tables import staged_listing, write_tables
+from tests.tables import staged_listing, star_tables, write_tables
 
 FIRST, SECOND = date(2026, 1, 5), date(2026, 1, 6)
 
@@ -154,6 +154,14 @@ def test_an_existing_warehouse_is_not_taken_for_a_new_one(spark, loaded):
         Warehouse.create(spark, loaded.root)
 
 
+def test_a_new_version_never_adopts_facts_with_a_dangling_key(spark, tmp_path):
+    stored = star_tables([{"listing_id": 1}, {"listing_id": 2}], [(3, FIRST, FIRST)])
+    stored["dim_listing"] = stored["dim_listing"][:1]
+    data_dir = write_tables(tmp_path, **stored, raw_listings=[staged_listing(key, SECOND, key) for key in (10, 11)])
+    states = loads.warehouse_load(spark, data_dir).select("listing_id", "snapshot_rows", "review_rows")
+    assert sorted(states.collect()) == [(1, 1, 0), (10, 1, 0), (11, 1, 0)]
+
+
 def test_sparse_row_ids_do_not_use_up_the_keys(spark, tmp_path):
     rows = [staged_listing(2**62, FIRST, 1), staged_listing(-(2**62), FIRST, 2), staged_listing(0, SECOND, 3)]
     batch = Batch.of(*read_staged(spark, write_tables(tmp_path, raw_listings=rows)))
