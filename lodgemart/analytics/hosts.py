@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.arithmetic import or_zero
 from lodgemart.functions.measures import cents, exact_revenue
-from lodgemart.operators.joins import join_skewed, top_per_group
+from lodgemart.operators.joins import join_skewed
 from lodgemart.operators.quantiles import exact_quantiles
 from lodgemart.operators.scoring import weighted_score, with_dense_rank, with_extremes
+from lodgemart.operators.selection import top_per_group
 from lodgemart.operators.versioning import valid_at
 from lodgemart.sources.scratch import materialize
 from lodgemart.warehouse.star import Star

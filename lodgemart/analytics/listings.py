@@ -10,6 +10,7 @@ from lodgemart.functions.geo import distance_m
 from lodgemart.functions.measures import derived_measures
 from lodgemart.operators.joins import join_skewed
 from lodgemart.operators.ordered_groups import order_groups, previous
+from lodgemart.operators.selection import distinct_days
 from lodgemart.warehouse.star import Star
 from lodgemart.warehouse.storage import SNAPSHOTS
 
@@ -91,4 +92,4 @@ def listing_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _presence(star: Star) -> DataFrame:
     """The loads in which each listing has a snapshot, under any of its versions."""
-    return star.identify_listings(star[SNAPSHOTS]).select("listing_id", "load_date").distinct()
+    return distinct_days(star.identify_listings(star[SNAPSHOTS]), "listing_id", "load_date")

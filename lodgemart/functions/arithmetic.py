@@ -25,6 +25,16 @@ def rounded_percent(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, hundredths * F.when(part < 0, -1).otherwise(1) / 100)
 
 
+def rounded_unless_close(estimate: Column, exactly_rounded: Column) -> Column:
+    """A value to 2 decimals, from a floating-point ``estimate`` of it wherever that leaves no doubt.
+
+    Only rows that lie very close to a half pay for the long decimals of ``exactly_rounded``.
+    """
+    hundredths = estimate * 100
+    is_clear = F.abs(hundredths - F.rint(hundredths)) + F.abs(hundredths) * 1e-14 < 0.4999
+    return F.when(is_clear, F.floor(hundredths + 0.5) / 100).otherwise(exactly_rounded)
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value moved into ``low..high``; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lodgemart.config import FAIR_BAND_PCT, PriceTiers
-from lodgemart.functions.arithmetic import or_zero, rounded_percent, wide
+from lodgemart.functions.arithmetic import or_zero, rounded_percent, rounded_unless_close, wide
 
 DAYS_PER_YEAR = 365
 
@@ -65,11 +65,8 @@ def price_in_cents() -> Column:
 
 def difference_from_mean_pct(price: Column, total: Column, count: Column) -> Column:
     """How many percent ``price`` lies above the mean ``total / count``, exact to 2 decimals."""
-    hundredths = (price.cast("double") * count / total.cast("double") - 1) * 10_000
-    # Floating point decides every row that is not very close to a half; only those pay for long decimals.
-    is_clear = F.abs(hundredths - F.rint(hundredths)) + F.abs(hundredths) * 1e-14 < 0.4999
-    exact = rounded_percent(cents(price) * count - cents(total), cents(total))
-    return F.when(is_clear, F.floor(hundredths + 0.5) / 100).otherwise(exact)
+    estimate = (price.cast("double") * count / total.cast("double") - 1) * 100
+    return rounded_unless_close(estimate, rounded_percent(cents(price) * count - cents(total), cents(total)))
 
 
 def recommendation(difference_pct: Column, band_pct: float = FAIR_BAND_PCT) -> Column:

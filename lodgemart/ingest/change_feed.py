@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.text import labels_that_apply
 from lodgemart.ingest.cleaning import clean_listing_rows, is_loadable
-from lodgemart.operators.joins import last_per_group
 from lodgemart.operators.load_order import load_sequence, transitions
+from lodgemart.operators.selection import last_per_group
 from lodgemart.sources.tables import read_table
 
 WATCHED_FIELDS = ("host_id", "name", "neighbourhood", "room_type", "price", "availability_365")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from lodgemart.analytics.spatial import located_listings
 from lodgemart.functions.geo import AXES, EARTH_RADIUS_M
 from lodgemart.models.holdout import is_held_out
-from lodgemart.operators.joins import first_per_group, join_skewed
+from lodgemart.operators.joins import join_skewed
+from lodgemart.operators.selection import first_per_group
 from lodgemart.sources.scratch import materialize
 from lodgemart.warehouse.star import Star
 

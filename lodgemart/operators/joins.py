@@ -1,14 +1,11 @@
-"""Join and selection patterns that several jobs share."""
+"""Joins on keys that may be null or hot."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType
-
-_FIXED_WIDTH = (BooleanType, DateType, NumericType)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,31 +25,6 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(computed_once(lookup, keys[0]), list(keys), how)
 
 
-def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int) -> DataFrame:
-    """Each group's first ``count`` rows, with their ``position`` from 1.
-
-    Spark applies a limit on a row number before the shuffle too, so a huge group sends only ``count``
-    rows from each input partition.
-    """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return frame.withColumn("position", position).where(F.col("position") <= count)
-
-
-def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Each group's first row."""
-    return top_per_group(frame, keys, order, 1).drop("position")
-
-
-def last_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each group's row with the greatest ``order`` columns, which have no ties and no nulls.
-
-    Rows of fixed width that are ordered by one column need no sort: Spark picks them by hash aggregation.
-    """
-    if len(order) > 1 or not all(isinstance(field.dataType, _FIXED_WIDTH) for field in frame.schema):
-        return first_per_group(frame, keys, [F.desc(name) for name in order])
-    return frame.groupBy(*keys).agg(*[F.max_by(name, *order).alias(name) for name in frame.columns if name not in keys])
-
-
 def computed_once(frame: DataFrame, column: str) -> DataFrame:
     """The same rows, such that a later filter or join on a costly column does not compute it again.
 

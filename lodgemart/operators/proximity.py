@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lodgemart.functions.arithmetic import whole_quotient
 from lodgemart.functions.geo import AXES, arc_of, chord_of, length
 from lodgemart.operators.components import connected_components, relabel
-from lodgemart.operators.joins import join_skewed, top_per_group
+from lodgemart.operators.joins import join_skewed
+from lodgemart.operators.selection import top_per_group
 from lodgemart.operators.site_index import FANOUT, SiteIndex
 from lodgemart.sources.scratch import materialize
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgemart.functions.arithmetic import rounded_percent, whole_quotient, wide
+from lodgemart.functions.arithmetic import rounded_percent, rounded_unless_close, whole_quotient, wide
 from lodgemart.operators.joins import computed_once, join_skewed
 
 # Weighted scores are summed in units of 1e-15 points.
@@ -58,16 +58,17 @@ def with_extremes(frame: DataFrame, columns: Sequence[str], within: Sequence[str
 def weighted_score(points: Mapping[str, int]) -> Column:
     """The sum of min-max scores, each worth up to its ``points``, rounded half up to 2 decimals.
 
-    A column whose values are all equal adds nothing. The sum is taken in fixed point with each term
-    rounded up, so that a score lying exactly on a half, as scores of small counts often do, goes up.
+    A column whose values are all equal adds nothing. Near a half, the sum is taken in fixed point with each
+    term rounded up, so that a score lying exactly on it, as scores of small counts often do, goes up.
     """
-    units = F.lit(0)
+    units, estimate = F.lit(0), F.lit(0.0)
     for name, worth in points.items():
         score = Scaled.of(name)
         term = whole_quotient(score.above_min * (worth * _UNITS_PER_POINT) + score.span - 1, score.span)
         units = units + F.when(score.span > 0, term).otherwise(0)
+        estimate = estimate + worth * score.above_min.cast("double") / F.greatest(score.span.cast("double"), F.lit(1))
     hundredth = _UNITS_PER_POINT // 100
-    return whole_quotient(units + hundredth // 2, hundredth) / 100
+    return rounded_unless_close(estimate, whole_quotient(units + hundredth // 2, hundredth) / 100)
 
 
 def with_dense_rank(frame: DataFrame, score: str, name: str) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import noon
-from lodgemart.operators.joins import join_null_safe, last_per_group
+from lodgemart.operators.joins import join_null_safe
 from lodgemart.operators.ordered_groups import OrderedGroups, following, order_groups, previous, running_sum
+from lodgemart.operators.selection import last_per_group
 from lodgemart.sources.scratch import Saver, materialize, save_measured
 
 

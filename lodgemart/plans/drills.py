@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.arithmetic import or_zero
 from lodgemart.ingest.cleaning import is_loadable
-from lodgemart.operators.joins import last_per_group
+from lodgemart.operators.selection import last_per_group
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.tables import days_table, read_staged
 from lodgemart.warehouse import loader

@@ -42,14 +42,9 @@ def rejected_reviews(spark: SparkSession, data_dir: str, *, output_dir: str | No
     """
     listings, reviews = read_staged(spark, data_dir)
     stored = Star.open(spark, data_dir)["dim_listing"].where("is_current").select("listing_id")
-    arriving = listings.where(is_loadable()).select(F.col("id").alias("listing_id"), "load_date")
-    known = (
-        arriving.unionByName(stored, allowMissingColumns=True)
-        .groupBy("listing_id")
-        .agg(F.bool_or(F.col("load_date").isNull()).alias("is_stored"), F.min("load_date").alias("arrives"))
-    )
+    known = _sightings(listings.where(is_loadable()), stored)
 
-    is_known = F.coalesce(F.col("is_stored") | (F.col("arrives") <= F.col("load_date")), F.lit(False))
+    is_known = F.coalesce(F.col("is_stored") | (F.col("first_delivery") <= F.col("load_date")), F.lit(False))
     has_day = F.col("review_date").isNotNull()
     reason = (
         F.when(F.col("listing_id").isNull(), "missing_listing_id")
@@ -63,7 +58,7 @@ def rejected_reviews(spark: SparkSession, data_dir: str, *, output_dir: str | No
         .select(
             "load_date", "listing_id", "date",
             reason.alias("reason"),
-            F.when(has_day, F.col("arrives")).alias("retry_load_date"),
+            F.when(has_day, F.col("first_delivery")).alias("retry_load_date"),
         )
     )
     tables = store.TableStore(spark, output_folder(spark, output_dir, "quarantine"))
@@ -77,24 +72,33 @@ def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     ``known_from`` is ``warehouse``, ``earlier_load``, ``later_load`` or ``nowhere``.
     """
     listings, reviews = read_staged(spark, data_dir)
-    in_load = ["load_date", "listing_id"]
-    delivered = listings.where(F.col("id").isNotNull()).select("load_date", F.col("id").alias("listing_id")).distinct()
-    sightings = (
-        delivered.unionByName(Star.open(spark, data_dir)["dim_listing"].select("listing_id"), allowMissingColumns=True)
-        .groupBy("listing_id")
-        .agg(F.bool_or(F.col("load_date").isNull()).alias("is_stored"), F.min("load_date").alias("first_delivered"))
-    )
+    stored = Star.open(spark, data_dir)["dim_listing"].select("listing_id")
+    sightings = _sightings(listings.where(F.col("id").isNotNull()), stored)
     known_from = (
         F.when(F.col("is_stored"), "warehouse")
-        .when(F.col("first_delivered") < F.col("load_date"), "earlier_load")
-        .when(F.col("first_delivered") > F.col("load_date"), "later_load")
+        .when(F.col("first_delivery") < F.col("load_date"), "earlier_load")
+        .when(F.col("first_delivery") > F.col("load_date"), "later_load")
         .otherwise("nowhere")
     )
     return (
         reviews.where(F.col("listing_id").isNotNull())
-        .groupBy(*in_load)
+        .groupBy("load_date", "listing_id")
         .agg(F.count("*").alias("review_rows"))
-        .join(delivered, in_load, "left_anti")
         .join(sightings, "listing_id", "left")
-        .select(*in_load, "review_rows", known_from.alias("known_from"))
+        .where(~F.coalesce(F.array_contains("deliveries", F.col("load_date")), F.lit(False)))
+        .select("load_date", "listing_id", "review_rows", known_from.alias("known_from"))
+    )
+
+
+def _sightings(staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per ``listing_id``: whether it ``is_stored``, the dates of its staged ``deliveries``, and the first."""
+    return (
+        staged.select(F.col("id").alias("listing_id"), "load_date")
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy("listing_id")
+        .agg(
+            F.bool_or(F.col("load_date").isNull()).alias("is_stored"),
+            F.collect_set("load_date").alias("deliveries"),
+            F.min("load_date").alias("first_delivery"),
+        )
     )

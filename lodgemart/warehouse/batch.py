@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -38,13 +39,7 @@ class Batch:
     @classmethod
     def of(cls, listings: DataFrame, reviews: DataFrame | None = None, tiers: PriceTiers = PriceTiers()) -> Batch:
         """Prepare rows shaped like ``raw_listings`` and ``raw_reviews``. Fetches one summary row per load."""
-        loads = _summarise_loads(listings, reviews)
-        return cls(
-            load_dates=[load.load_date for load in loads],
-            calendar_spans=[(load.first_day or load.load_date, load.last_day or load.load_date) for load in loads],
-            listings=_with_arrival(loadable_listings(listings, tiers), loads).drop("row_id"),
-            reviews=None if reviews is None else dated_reviews(reviews),
-        )
+        return _batch(listings, reviews, _summarise_loads(listings, reviews), tiers)
 
     def for_versions_only(self) -> Batch:
         """The batch without what only snapshots need, for a job that just versions the listings."""
@@ -52,6 +47,24 @@ class Batch:
         return replace(self, listings=self.listings.select(kept))
 
 
+def batches(listings: DataFrame, reviews: DataFrame, tiers: PriceTiers, loads_each: int) -> Iterator[Batch]:
+    """Like ``Batch.of``, but in order and at most ``loads_each`` loads at a time; nothing if there are no rows."""
+    loads = _summarise_loads(listings, reviews)
+    for start in range(0, len(loads), loads_each):
+        part = loads[start : start + loads_each]
+        in_part = F.col("load_date").between(part[0].load_date, part[-1].load_date)
+        yield _batch(listings.where(in_part), reviews.where(in_part), part, tiers)
+
+
+def _batch(listings: DataFrame, reviews: DataFrame | None, loads: list[Row], tiers: PriceTiers) -> Batch:
+    return Batch(
+        load_dates=[load.load_date for load in loads],
+        calendar_spans=[(load.first_day or load.load_date, load.last_day or load.load_date) for load in loads],
+        listings=_with_arrival(loadable_listings(listings, tiers), loads).drop("row_id"),
+        reviews=None if reviews is None else dated_reviews(reviews),
+    )
+
+
 def _summarise_loads(listings: DataFrame, reviews: DataFrame | None) -> list[Row]:
     """Each load's range of row ids and of days. A date text is parsed once, however often it occurs."""
     mentions = listings.select("load_date", "row_id", F.col("last_review").alias("date"))

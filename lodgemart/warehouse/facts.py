@@ -69,12 +69,6 @@ def review_rows(reviews: DataFrame, listing_trace: DataFrame, calendar: DataFram
     )
 
 
-def clustered(facts: DataFrame) -> DataFrame:
-    """The facts in even ranges of load date and keys, so that each task writes to few partitions."""
-    keys = [name for name in facts.columns if name.endswith("_sk")]
-    return facts.repartitionByRange("load_date", *keys)
-
-
 def _last_rows(listing_trace: DataFrame) -> DataFrame:
     return listing_trace.where(~is_stored_version() & F.col("last_of_load")).withColumn("listing_sk", version_key())
 

@@ -24,15 +24,13 @@ from lodgemart.sources import store
 from lodgemart.sources.scratch import scratch_scope
 from lodgemart.sources.store import Written
 from lodgemart.warehouse import dimensions, facts
-from lodgemart.warehouse.batch import Batch
+from lodgemart.warehouse.batch import Batch, batches
 from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS, PendingLoad, Warehouse
 
 log = logging.getLogger(__name__)
 
 HOST_TRACE = "host_trace"
 LISTING_TRACE = "listing_trace"
-# Up to this many loads, a file per task and load date is cheaper than clustering the facts first.
-_MOST_UNSORTED_LOADS = 16
 
 
 def load(warehouse: Warehouse, batch: Batch, *, replace_reviews: bool = False) -> None:
@@ -45,14 +43,17 @@ def load(warehouse: Warehouse, batch: Batch, *, replace_reviews: bool = False) -
     write_facts(warehouse, batch.reviews)
 
 
-def catch_up(warehouse: Warehouse, listings: DataFrame, reviews: DataFrame) -> None:
-    """Bring the warehouse up to date with staged rows: finish a stopped load, then apply all new dates."""
+def catch_up(warehouse: Warehouse, listings: DataFrame, reviews: DataFrame, *, loads_each: int = 16) -> None:
+    """Bring the warehouse up to date with staged rows: finish a stopped load, then apply all new dates.
+
+    A long backlog is published ``loads_each`` loads at a time. That bounds the work that a failure costs,
+    the partitions that a task writes to, and the versions that a review is compared with.
+    """
     if pending := warehouse.pending_load:
         log.info("resuming the load of %s at its facts", _days(pending.load_dates))
         write_facts(warehouse, dated_reviews(reviews.where(F.col("load_date").isin(pending.load_dates))))
     unfinished = ~F.col("load_date").isin(warehouse.finished_loads)
-    batch = Batch.of(listings.where(unfinished), reviews.where(unfinished), warehouse.tiers)
-    if batch.load_dates:
+    for batch in batches(listings.where(unfinished), reviews.where(unfinished), warehouse.tiers, loads_each):
         load(warehouse, batch)
 
 
@@ -84,11 +85,12 @@ def write_facts(warehouse: Warehouse, reviews: DataFrame | None) -> None:
     if SNAPSHOTS in warehouse.store:
         same_dates = warehouse.table(SNAPSHOTS, pending.load_dates)
         snapshots = snapshots.unionByName(facts.surviving_snapshots(same_dates, listing_trace))
-    changes = [_fact_change(SNAPSHOTS, snapshots, pending.load_dates, replace=True)]
+    changes = [store.replace_partitions(SNAPSHOTS, snapshots, "load_date", pending.load_dates)]
     finished = warehouse.finished_loads
     if reviews is not None:
         review_facts = facts.review_rows(reviews, listing_trace, calendar)
-        changes.append(_fact_change(REVIEW_FACTS, review_facts, pending.load_dates, replace=pending.replace_reviews))
+        replaced = pending.load_dates if pending.replace_reviews else []
+        changes.append(store.replace_partitions(REVIEW_FACTS, review_facts, "load_date", replaced))
         finished += pending.load_dates
 
     new_dimensions = [pending.writes[name] for name in DIMENSIONS]
@@ -123,11 +125,5 @@ def write_dimension(warehouse: Warehouse, name: str, batch: Batch) -> dict[str,
     return {**writes, name: tables.write(store.replace(name, merged))}
 
 
-def _fact_change(fact: str, rows: DataFrame, load_dates: Collection[date], *, replace: bool) -> store.Change:
-    if len(load_dates) > _MOST_UNSORTED_LOADS:
-        rows = facts.clustered(rows)
-    return store.replace_partitions(fact, rows, "load_date", load_dates if replace else [])
-
-
 def _days(load_dates: Collection[date]) -> str:
     return ", ".join(map(str, load_dates)) or "no load dates"

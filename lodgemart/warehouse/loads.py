@@ -2,6 +2,7 @@
 
 Each job continues the warehouse in ``output_dir``. If there is none yet, it starts from the star schema
 in ``data_dir``, which is never changed. What a job returns is read back from the tables it wrote.
+Only ``warehouse_load`` keeps track of finished loads; the single-table jobs apply all that are staged.
 """
 
 from __future__ import annotations

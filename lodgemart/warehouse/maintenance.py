@@ -18,7 +18,7 @@ from lodgemart.sources import store
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.tables import read_table
 from lodgemart.warehouse.dimensions import extend_calendar
-from lodgemart.warehouse.facts import clustered, date_keys
+from lodgemart.warehouse.facts import date_keys
 from lodgemart.warehouse.star import Star
 from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS, Warehouse
 
@@ -75,7 +75,8 @@ def compact_review_facts(spark: SparkSession, data_dir: str, *, output_dir: str
         .select(*_REVIEW, "kept.*", (F.col("copies") - 1).alias("copies_removed")),
         "compacted_reviews",
     )
-    facts = clustered(compacted.select(*STAR_TABLES[REVIEW_FACTS]))
+    # Even ranges let each task write to few partitions, and spread a huge load over many tasks.
+    facts = compacted.select(*STAR_TABLES[REVIEW_FACTS]).repartitionByRange("load_date", "listing_sk")
     warehouse.store.commit(store.replace(REVIEW_FACTS, facts, "load_date"))
     return compacted.select(*_REVIEW, "listing_sk", "load_date", "copies_removed")
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.text import lower_case
 from lodgemart.ingest.cleaning import is_loadable, loadable_listings
-from lodgemart.operators.joins import first_per_group
 from lodgemart.operators.numbering import number_rows
+from lodgemart.operators.selection import first_per_group
 from lodgemart.operators.versioning import Tracking, version_history
 from lodgemart.schemas import FILE_ORDER
 from lodgemart.sources.tables import read_table

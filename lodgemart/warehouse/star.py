@@ -13,8 +13,8 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.operators.joins import last_per_group
 from lodgemart.operators.load_order import load_sequence
+from lodgemart.operators.selection import distinct_days, last_per_group
 from lodgemart.operators.versioning import current_versions
 from lodgemart.schemas import STAR_TABLES
 from lodgemart.sources.tables import days_table, read_table
@@ -94,7 +94,8 @@ class Star:
 
     def newest_snapshots(self, *columns: str) -> DataFrame:
         """Each listing's most recent snapshot, even if it has left the market, with the named columns."""
-        return self.newest_per(self[SNAPSHOTS], ["listing_id"], columns, order=["load_date", "listing_sk"])
+        per_version = last_per_group(self[SNAPSHOTS].select(*STAR_TABLES[SNAPSHOTS]), ["listing_sk"], ["load_date"])
+        return self.newest_per(per_version, ["listing_id"], columns, order=["load_date", "listing_sk"])
 
     def newest_per(
         self, facts: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str] = ("listing_sk",)
@@ -125,8 +126,7 @@ class Star:
 
     def identify_reviews(self, facts: DataFrame) -> DataFrame:
         """Add ``listing_id`` and ``review_date`` to review facts, dropping those with a dangling key."""
-        days = self["dim_date"].select("date_sk", F.col("full_date").alias("review_date"))
-        return self.identify_listings(facts).join(days, "date_sk")
+        return self._with_review_dates(self.identify_listings(facts))
 
     def identify_listings(self, facts: DataFrame) -> DataFrame:
         """Add ``listing_id`` to rows of either fact, dropping those that name no listing version."""
@@ -135,7 +135,10 @@ class Star:
     def reviews(self) -> DataFrame:
         """The distinct pairs of ``listing_id`` and ``review_date``.
 
-        Repeats are merged before any join, which leaves even the busiest listing one row per day.
+        Repeats are merged before the listings are joined, which leaves even the busiest one row per day.
         """
-        facts = self[REVIEW_FACTS].select("listing_sk", "date_sk").distinct()
-        return self.identify_reviews(facts).select("listing_id", "review_date").distinct()
+        per_version = distinct_days(self._with_review_dates(self[REVIEW_FACTS]), "listing_sk", "review_date")
+        return distinct_days(self.identify_listings(per_version), "listing_id", "review_date")
+
+    def _with_review_dates(self, facts: DataFrame) -> DataFrame:
+        return facts.join(self["dim_date"].select("date_sk", F.col("full_date").alias("review_date")), "date_sk")

@@ -137,16 +137,15 @@ def test_a_load_behind_the_newest_is_refused(spark, data_dir, loaded):
         loader.load(loaded, Batch.of(*staged_on(spark, data_dir, FIRST)))
 
 
-def test_a_long_backfill_writes_one_file_per_load(spark, tmp_path):
+def test_a_long_backlog_is_published_in_parts(spark, tmp_path):
     days = [date(2026, 1, day) for day in range(1, 21)]
     listings = [staged_listing(number, day, 10, name=f"Loft {number // 5}") for number, day in enumerate(days)]
     reviews = [{"listing_id": 10, "date": str(day), "load_date": day} for day in days for _ in range(3)]
     backlog = write_tables(tmp_path, files=3, raw_listings=listings, raw_reviews=reviews)
     warehouse = Warehouse.create(spark)
     loader.catch_up(warehouse, *read_staged(spark, backlog))
-    facts = warehouse.table(REVIEW_FACTS)
-    assert len(facts.inputFiles()) == len(days)
-    assert [row["count"] for row in facts.groupBy("listing_sk").count().collect()] == [15] * 4
+    assert warehouse.finished_loads == days and warehouse.store.write_count(REVIEW_FACTS) == 2
+    assert [row["count"] for row in warehouse.table(REVIEW_FACTS).groupBy("listing_sk").count().collect()] == [15] * 4
 
 
 def test_an_existing_warehouse_is_not_taken_for_a_new_one(spark, loaded):

@@ -77,9 +77,9 @@ def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark):
     (shared / "someone_else").touch()
     kept = materialize(spark.range(3), "kept")
     with scratch_scope(spark):
-        run_together(spark, lambda: materialize(spark.range(3), "passing"))
-        assert list(shared.rglob("passing_*"))
-    assert not list(shared.rglob("passing_*"))
+        run_together(spark, lambda: materialize(spark.range(3), "short_lived"))
+        assert list(shared.rglob("short_lived_*"))
+    assert not list(shared.rglob("short_lived_*"))
     assert kept.count() == 3 and (shared / "someone_else").exists()
     assert all(Path(file.removeprefix("file:")).is_relative_to(shared) for file in kept.inputFiles())
 
