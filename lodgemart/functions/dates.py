@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def load_id(day: Column) -> Column:
+    """The stamp of the load of that day, like ``20260302_000000``."""
+    return F.concat(F.replace(day.cast("string"), F.lit("-")), F.lit("_000000"))
+
+
 def noon(day: Column) -> Column:
     """Noon of the day: when a load takes effect, so that a repeated run writes the same history."""
     return day.cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS")

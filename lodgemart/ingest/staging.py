@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgemart.functions.dates import load_id
 from lodgemart.functions.parsing import integer, number
 from lodgemart.operators.joins import computed_once
 from lodgemart.schemas import LISTING_EXPORT, REVIEW_EXPORT, TABLES, Columns
@@ -60,8 +61,7 @@ def read_export(
 
 def restage(kind: ExportKind, export: Export) -> store.Change:
     """The change that replaces the staging table by this export, with every record as delivered."""
-    load_id = F.concat(F.replace(F.col("load_date").cast("string"), F.lit("-")), F.lit("_000000"))
-    rows = export.records.select("load_date", "row_num", load_id.alias("load_id"), *kind.columns)
+    rows = export.records.select("load_date", "row_num", load_id(F.col("load_date")).alias("load_id"), *kind.columns)
     return store.replace(kind.staging_table, rows)
 
 

@@ -34,7 +34,7 @@ _GROUPS = (
 )
 # A mistyped price pulls no harder than one that is off by this much in logarithm, a factor of 4.5.
 _LARGEST_RESIDUAL = 1.5
-_HASHED_TERMS = 1024
+_HASHED_TERMS = 512
 # The regression's penalty, as the number of listings that a term needs before it is believed.
 _TERM_PRIOR = 4.0
 

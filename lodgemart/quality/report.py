@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.config import QualityRules
+from lodgemart.functions.dates import load_id
 from lodgemart.quality.rules import any_of, missing_values, range_violations
 from lodgemart.sources import filesystem
 from lodgemart.sources.scratch import output_folder
@@ -32,7 +33,7 @@ class MissingColumns:
 
     @classmethod
     def in_tables(cls, spark: SparkSession, data_dir: str, rules: QualityRules) -> MissingColumns:
-        """Judge the files of the two staged tables, ignoring case."""
+        """Look at the files of the two staged tables, ignoring case."""
 
         def missing(table: str, required: Iterable[str]) -> list[str]:
             present = {name.lower() for name in stored_columns(spark, data_dir, table)}
@@ -51,7 +52,7 @@ def build_reports(
     missing: MissingColumns = MissingColumns(),
     expected_load: date | None = None,
 ) -> DataFrame:
-    """One report per load: ``load_date``, ``run_ts``, ``overall_pass``, ``summary`` and ``checks``.
+    """One report per load: ``load_date``, ``load_id``, ``run_ts``, ``overall_pass``, ``summary`` and ``checks``.
 
     Each check has a ``name``, ``passed``, ``failures``, a ``message`` and ``details``. The
     ``expected_load`` gets a report even if it has no rows.
@@ -91,6 +92,7 @@ def build_reports(
         counts = counts.join(days_table(counts.sparkSession, [expected_load]), "load_date", "full").fillna(0)
     return counts.withColumn("checks", checks).select(
         "load_date",
+        load_id(F.col("load_date")).alias("load_id"),
         F.lit(datetime.now(UTC).isoformat(timespec="seconds")).alias("run_ts"),
         F.array_min("checks.passed").alias("overall_pass"),
         F.struct(*SUMMARY).alias("summary"),
@@ -177,10 +179,10 @@ def _tally(listings: DataFrame, reviews: DataFrame, rules: QualityRules) -> Data
 
 
 def _check(name: str, export: str, failures: Column, *, rule: str, finding: str) -> Column:
-    message = F.when(failures == 0, rule).otherwise(F.concat(failures.cast("string"), F.lit(f" {finding}")))
+    message = F.when(failures > 0, F.concat(failures.cast("string"), F.lit(f" {finding}"))).otherwise(rule)
     return F.struct(
         F.lit(name).alias("name"),
-        (failures == 0).alias("passed"),
+        (failures < 1).alias("passed"),
         failures.cast("bigint").alias("failures"),
         message.alias("message"),
         F.struct(F.lit(rule).alias("rule"), F.col(f"total_{export}").alias("rows_checked")).alias("details"),

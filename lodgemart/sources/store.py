@@ -191,6 +191,12 @@ class TableStore:
             entry.columns, entry.folders = write.columns, entry.folders + write.folders
         self._save(tables, progress)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table as one write of well-sized files, as a stream's many small appends call for."""
+        rows, partition_by = self.read(table), self._tables[table].partition_by
+        balanced = rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
+        self.commit(replace(table, balanced, partition_by))
+
     def unused_folders(self) -> list[str]:
         """Superseded or unpublished writes, which no reader of the newest commit needs."""
         used = {

@@ -25,6 +25,7 @@ from lodgemart.sources.tables import empty_table, table_path
 
 Step = Callable[[DataFrame, TableStore], Sequence[Change]]
 
+_CHECKPOINT = "_checkpoint"
 # State that never expires has to live on disk rather than in the executors' heap.
 _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,7 +52,7 @@ class Pace:
     def run(self, writer: DataStreamWriter, folder: str) -> None:
         """Run a stream with its checkpoint in ``folder``, until it has caught up or is stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
+        query = writer.option("checkpointLocation", f"{folder}/{_CHECKPOINT}").trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
@@ -82,6 +83,8 @@ def keep_tables(rows: DataFrame, step: Step, output_dir: str | None, pace: Pace)
     """
     spark = rows.sparkSession
     tables = TableStore(spark, output_folder(spark, output_dir, "stream"))
+    if tables.version and not filesystem.exists(spark, f"{tables.root}/{_CHECKPOINT}"):
+        raise FileExistsError(f"{tables.root} holds tables, but no checkpoint that tells which rows are in them")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= tables.progress.get("last_batch", batch_no - 1):

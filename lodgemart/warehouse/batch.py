@@ -27,6 +27,8 @@ class Batch:
     load_dates: list[date]
     calendar_spans: list[tuple[date, date]]
     """Per load, the first and last day that its rows mention; the load date itself if they name none."""
+    fingerprint: str
+    """The loads' row counts, row ids and days, by which a restart tells whether it has the same rows."""
     listings: DataFrame
     """The loadable listing rows, with ``arrival``: positive, unique, and rising by load and file order.
 
@@ -60,22 +62,24 @@ def _batch(listings: DataFrame, reviews: DataFrame | None, loads: list[Row], tie
     return Batch(
         load_dates=[load.load_date for load in loads],
         calendar_spans=[(load.first_day or load.load_date, load.last_day or load.load_date) for load in loads],
+        fingerprint="; ".join(" ".join(map(str, load)) for load in loads),
         listings=_with_arrival(loadable_listings(listings, tiers), loads).drop("row_id"),
         reviews=None if reviews is None else dated_reviews(reviews),
     )
 
 
 def _summarise_loads(listings: DataFrame, reviews: DataFrame | None) -> list[Row]:
-    """Each load's range of row ids and of days. A date text is parsed once, however often it occurs."""
+    """Each load's rows, and its range of row ids and of days. A date text is parsed once, however often it occurs."""
     mentions = listings.select("load_date", "row_id", F.col("last_review").alias("date"))
     if reviews is not None:
         mentions = mentions.unionByName(reviews.select("load_date", "date"), allowMissingColumns=True)
     summary = (
         mentions.groupBy("load_date", "date")
-        .agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
+        .agg(F.count("*").alias("rows"), F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
         .withColumn("day", date_value(F.col("date")))
         .groupBy("load_date")
         .agg(
+            F.sum("rows").alias("rows"),
             F.min("first_row").alias("first_row"),
             F.max("last_row").alias("last_row"),
             F.min("day").alias("first_day"),

@@ -3,7 +3,7 @@
 A load has two steps. The first writes the dimensions, and with them what ties the batch's rows to their
 versions. The second writes the facts from that, and publishes all seven tables at once, so no reader
 meets new versions without their snapshots. A load that dies in between is finished by ``catch_up``
-without merging its dimensions again.
+without merging its dimensions again, unless its staged rows have changed since.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.ingest.cleaning import dated_reviews
 from lodgemart.schemas import DIMENSIONS
 from lodgemart.session import run_together
 from lodgemart.sources import store
@@ -49,12 +48,14 @@ def catch_up(warehouse: Warehouse, listings: DataFrame, reviews: DataFrame, *, l
     A long backlog is published ``loads_each`` loads at a time. That bounds the work that a failure costs,
     the partitions that a task writes to, and the versions that a review is compared with.
     """
-    if pending := warehouse.pending_load:
-        log.info("resuming the load of %s at its facts", _days(pending.load_dates))
-        write_facts(warehouse, dated_reviews(reviews.where(F.col("load_date").isin(pending.load_dates))))
     unfinished = ~F.col("load_date").isin(warehouse.finished_loads)
     for batch in batches(listings.where(unfinished), reviews.where(unfinished), warehouse.tiers, loads_each):
-        load(warehouse, batch)
+        pending = warehouse.pending_load
+        if pending and pending.fingerprint == batch.fingerprint:
+            log.info("resuming the load of %s at its facts", _days(batch.load_dates))
+        else:
+            write_dimensions(warehouse, batch)
+        write_facts(warehouse, batch.reviews)
 
 
 def write_dimensions(warehouse: Warehouse, batch: Batch, *, replace_reviews: bool = False) -> None:
@@ -65,7 +66,7 @@ def write_dimensions(warehouse: Warehouse, batch: Batch, *, replace_reviews: boo
     merges = [partial(write_dimension, warehouse, name, batch) for name in DIMENSIONS]
     with scratch_scope(warehouse.spark):
         written = run_together(warehouse.spark, *merges)
-    warehouse.save_pending(PendingLoad(batch.load_dates, replace_reviews, dict(ChainMap(*written))))
+    warehouse.save_pending(PendingLoad(batch.load_dates, batch.fingerprint, replace_reviews, dict(ChainMap(*written))))
     log.info("dimensions written for %s", _days(batch.load_dates))
 
 

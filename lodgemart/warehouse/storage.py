@@ -28,6 +28,7 @@ class PendingLoad:
     """A load whose dimensions are written and whose facts are not. Readers see none of it yet."""
 
     load_dates: list[date]
+    fingerprint: str
     replace_reviews: bool
     writes: dict[str, Written]
     """The new dimensions, and the rows that the facts will be built from, by table name."""
@@ -119,6 +120,7 @@ class Warehouse:
             return None
         return PendingLoad(
             load_dates=[date.fromisoformat(day) for day in saved["load_dates"]],
+            fingerprint=saved["fingerprint"],
             replace_reviews=saved["replace_reviews"],
             writes={write["table"]: Written(**write) for write in saved["writes"]},
         )
@@ -128,6 +130,7 @@ class Warehouse:
         self.store.publish(pending_load={
             "version": self.store.version + 1,
             "load_dates": [str(day) for day in load.load_dates],
+            "fingerprint": load.fingerprint,
             "replace_reviews": load.replace_reviews,
             "writes": [asdict(write) for write in load.writes.values()],
         })

@@ -123,6 +123,13 @@ def test_a_load_that_dies_at_its_facts_is_invisible_and_resumes(spark, data_dir,
     assert restarted.finished_loads == [FIRST]
 
 
+def test_a_stopped_load_starts_over_if_more_of_its_rows_have_come(spark, data_dir, loaded):
+    warehouse, (listings, reviews) = Warehouse.create(spark), read_staged(spark, data_dir)
+    loader.write_dimensions(warehouse, Batch.of(listings.where("row_id != 4"), reviews))
+    loader.catch_up(Warehouse(spark, warehouse.root), listings, reviews)
+    assert contents(spark, warehouse.root) == contents(spark, loaded.root)
+
+
 def test_a_pending_load_is_void_once_the_warehouse_changes(spark, data_dir):
     warehouse = Warehouse.create(spark)
     loader.write_dimensions(warehouse, Batch.of(*read_staged(spark, data_dir)))

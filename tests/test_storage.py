@@ -36,6 +36,15 @@ def test_append_replace_and_replace_partitions(spark, tmp_path):
     assert len(tables.unused_folders()) == 3
 
 
+def test_compaction_keeps_rows_partitions_and_progress(spark, tmp_path):
+    tables = store.TableStore(spark, tmp_path)
+    for step in range(3):
+        tables.commit(store.append("t", numbers(spark, 2 * step, 2 * step + 2), "part"), step=step)
+    tables.compact("t")
+    assert (len(tables.read("t").inputFiles()), tables.progress) == (2, {"step": 2})
+    assert ids(spark, tmp_path, "t", [1]) == [1, 3, 5]
+
+
 def test_a_failed_write_changes_no_table_and_no_progress(spark, tmp_path):
     tables = store.TableStore(spark, tmp_path)
     tables.commit(store.replace("t", numbers(spark, 0, 2)), step=1)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -114,6 +116,36 @@ def test_an_archive_is_ingested_once_despite_a_crash(spark, monkeypatch, messy_d
     assert_same_rows(found.collect(), [(*key, count, loadable[key]) for key, count in records.items()])
 
 
+def test_a_running_stream_picks_up_files_as_they_come(spark, tmp_path):
+    data_dir, out = write_tables(tmp_path / "data"), str(tmp_path / "out")
+
+    def wait_for_batch(batch_no):
+        deadline = time.monotonic() + 120
+        while store.TableStore(spark, out).progress.get("last_batch") != batch_no:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pace = Pace(interval="200 milliseconds")
+        running = pool.submit(listings.stream_current_listings, spark, data_dir, output_dir=out, pace=pace)
+        try:
+            wait_for_batch(0)
+            write_file(tmp_path / "new.parquet", "raw_listings", [staged_listing(1, date(2026, 1, 5), 10)])
+            (tmp_path / "new.parquet").rename(tmp_path / "data/raw_listings.parquet/new.parquet")
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert [row.listing_id for row in running.result().collect()] == [10]
+
+
+def test_tables_without_their_checkpoint_are_not_continued(spark, messy_dir, tmp_path):
+    store.TableStore(spark, tmp_path).publish(last_batch=5)
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        listings.stream_current_listings(spark, messy_dir, output_dir=str(tmp_path))
+
+
 def test_upserts_are_folded_into_the_table_now_and_then(spark, tmp_path):
     table = UpsertTable("totals", lambda rows: rows.groupBy("key").sum("total").toDF("key", "total"), max_writes=2)
     tables, writes = store.TableStore(spark, tmp_path), []
