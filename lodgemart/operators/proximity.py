@@ -96,7 +96,7 @@ def nearest_points(
     others = F.slice(F.filter("closest", lambda entry: entry["neighbour"] != F.col(label)), 1, count)
     return (
         points.join(index.sites.select(*site, "place"), site)
-        .join(closest, "place")
+        .transform(join_skewed, closest, ["place"])
         .select(*points.columns, F.posexplode(others).alias("position", "entry"))
         .select(*points.columns, (F.col("position") + 1).alias("position"), "entry.*")
     )

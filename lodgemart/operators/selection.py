@@ -37,7 +37,7 @@ def last_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def distinct_days(frame: DataFrame, key: str, day: str) -> DataFrame:
-    """The distinct pairs of a key and a date, partitioned by the key for the windows and joins that follow.
+    """The distinct pairs of a key and a day, partitioned by the key for the windows and joins that follow.
 
     A key's days travel as one set, which the calendar bounds, instead of as one row each.
     """

@@ -126,7 +126,8 @@ class Star:
 
     def identify_reviews(self, facts: DataFrame) -> DataFrame:
         """Add ``listing_id`` and ``review_date`` to review facts, dropping those with a dangling key."""
-        return self._with_review_dates(self.identify_listings(facts))
+        days = self["dim_date"].select("date_sk", F.col("full_date").alias("review_date"))
+        return self.identify_listings(facts).join(days, "date_sk")
 
     def identify_listings(self, facts: DataFrame) -> DataFrame:
         """Add ``listing_id`` to rows of either fact, dropping those that name no listing version."""
@@ -135,10 +136,7 @@ class Star:
     def reviews(self) -> DataFrame:
         """The distinct pairs of ``listing_id`` and ``review_date``.
 
-        Repeats are merged before the listings are joined, which leaves even the busiest one row per day.
+        Repeats are merged before any join, which leaves even the busiest listing one row per day.
         """
-        per_version = distinct_days(self._with_review_dates(self[REVIEW_FACTS]), "listing_sk", "review_date")
-        return distinct_days(self.identify_listings(per_version), "listing_id", "review_date")
-
-    def _with_review_dates(self, facts: DataFrame) -> DataFrame:
-        return facts.join(self["dim_date"].select("date_sk", F.col("full_date").alias("review_date")), "date_sk")
+        per_version = distinct_days(self[REVIEW_FACTS], "listing_sk", "date_sk")
+        return distinct_days(self.identify_reviews(per_version), "listing_id", "review_date")
