@@ -1,6 +1,7 @@
 WITH RECURSIVE holdings AS (
     SELECT DISTINCT host_id, listing_id,
-           CASE WHEN regexp_matches(license, '[0-9]') THEN upper(regexp_replace(license, '[^A-Za-z0-9]', '', 'g')) END AS number
+           CASE WHEN regexp_matches(license, '[0-9]')
+               THEN upper(regexp_replace(license, '[^A-Za-z0-9]', '', 'g')) END AS number
     FROM resolved_snapshots WHERE host_id IS NOT NULL
 ), links AS (
     SELECT DISTINCT a.host_id, b.host_id AS other_id FROM holdings a JOIN holdings b USING (number)

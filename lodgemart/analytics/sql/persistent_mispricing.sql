@@ -15,6 +15,7 @@ SELECT listing_id, recommendation, count(*)::INT AS loads, min(load_date) AS sin
        arg_max(difference, load_date) AS price_difference_pct
 FROM labelled a
 WHERE loads_ago = (SELECT count(*) FROM labelled b
-                   WHERE b.listing_id = a.listing_id AND b.recommendation = a.recommendation AND b.load_date > a.load_date)
+                   WHERE b.listing_id = a.listing_id AND b.recommendation = a.recommendation
+                       AND b.load_date > a.load_date)
 GROUP BY listing_id, recommendation
 HAVING count(*) >= 3

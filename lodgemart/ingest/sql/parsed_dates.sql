@@ -6,7 +6,8 @@ WITH texts AS (
 ), days AS (
     SELECT date_text,
            TRY_CAST(CASE
-               WHEN regexp_full_match(core, '\d{4}-\d\d?-\d\d?([ T]\d\d:\d\d:\d\d)?') THEN regexp_extract(core, '^[\d-]+')
+               WHEN regexp_full_match(core, '\d{4}-\d\d?-\d\d?([ T]\d\d:\d\d:\d\d)?')
+                   THEN regexp_extract(core, '^[\d-]+')
                WHEN regexp_full_match(core, '\d{4}/\d\d?/\d\d?') THEN replace(core, '/', '-')
                WHEN regexp_full_match(core, '\d\d?/\d\d?/\d{4}') THEN regexp_replace(core, '(.*)/(.*)/(.*)', '\3-\1-\2')
            END AS DATE) AS date_value

@@ -7,6 +7,8 @@ years, which carries both season and growth. A small neighbourhood mostly takes
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +56,7 @@ def _summarise(series: DataFrame, months: int) -> DataFrame:
         weights = (1 - F.pow(_MONTHLY_DECAY, months_seen)) / (1 - _MONTHLY_DECAY)
         return F.try_divide(F.sum(weighted.otherwise(0)), weights)
 
-    def in_earlier_years(measure, offset: int) -> Column:
+    def in_earlier_years(measure: Callable[[int], Column], offset: int) -> Column:
         return sum(
             F.when(first_month <= -12 * (years + 1), measure(offset - 12 * years)).otherwise(0)
             for years in _EARLIER_YEARS

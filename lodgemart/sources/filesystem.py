@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,7 +16,7 @@ def unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:12]}"
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -100,7 +101,7 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         filesystem.delete(made, True)
 
 
-def _make_new_folder(spark: SparkSession, parent: str, prefix: str):
+def _make_new_folder(spark: SparkSession, parent: str, prefix: str) -> tuple[str, JavaObject, JavaObject]:
     path = f"{parent.rstrip('/')}/{prefix}_{unique_name()}"
     filesystem, location = _locate(spark, path)
     if filesystem.exists(location) or not filesystem.mkdirs(location):

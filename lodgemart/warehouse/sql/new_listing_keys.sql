@@ -4,6 +4,7 @@ WITH first_rows AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY load_date, row_id) = 1
 )
 SELECT id AS listing_id,
-       row_number() OVER (ORDER BY load_date, row_id) + (SELECT coalesce(max(listing_sk), 0) FROM dim_listing) AS listing_sk,
+       row_number() OVER (ORDER BY load_date, row_id)
+           + (SELECT coalesce(max(listing_sk), 0) FROM dim_listing) AS listing_sk,
        load_date AS first_load_date, row_id AS first_row_id
 FROM first_rows
