@@ -4,12 +4,14 @@ WITH measured AS (
     FROM listing_snapshots WHERE neighbourhood IS NOT NULL GROUP BY ALL
 ), above_lowest AS (
     SELECT load_date, neighbourhood,
-           demand - min(demand) OVER (PARTITION BY load_date) AS d, supply - min(supply) OVER (PARTITION BY load_date) AS s
+           demand - min(demand) OVER (PARTITION BY load_date) AS d,
+           supply - min(supply) OVER (PARTITION BY load_date) AS s
     FROM measured
 ), scored AS (
     SELECT load_date, neighbourhood,
            round((d * 100 / nullif(max(d) OVER (PARTITION BY load_date), 0)
-                  - s * 100 / nullif(max(s) OVER (PARTITION BY load_date), 0))::DECIMAL(18, 11), 2)::DOUBLE AS opportunity_score
+                  - s * 100 / nullif(max(s) OVER (PARTITION BY load_date), 0))::DECIMAL(18, 11),
+                 2)::DOUBLE AS opportunity_score
     FROM above_lowest
 ), ranked AS (
     SELECT *, CASE WHEN opportunity_score IS NOT NULL

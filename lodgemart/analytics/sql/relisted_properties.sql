@@ -7,7 +7,8 @@ WITH RECURSIVE titled AS (
     FROM titled a JOIN titled b USING (title)
     WHERE 2 * 6371000 * asin(least(1, sqrt(
         sin(radians(a.latitude - b.latitude) / 2) ^ 2
-        + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(a.longitude - b.longitude) / 2) ^ 2))) <= 100
+        + cos(radians(a.latitude)) * cos(radians(b.latitude))
+          * sin(radians(a.longitude - b.longitude) / 2) ^ 2))) <= 100
 ), reached AS (
     SELECT listing_id, listing_id AS origin FROM titled
     UNION

@@ -8,8 +8,8 @@ WITH cells AS (
 )
 SELECT load_date, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
        count(DISTINCT amount) + count(DISTINCT cell) FILTER (amount IS NULL) AS distinct_count,
-       CASE WHEN is_text THEN count(*) FILTER (regexp_full_match(cell,
-           '[\s\v\x85\pZ]*(nan)?[\s\v\x85\pZ]*')) END AS blank_count,
+       CASE WHEN is_text
+            THEN count(*) FILTER (regexp_full_match(cell, '[\s\v\x85\pZ]*(nan)?[\s\v\x85\pZ]*')) END AS blank_count,
        CASE WHEN is_text THEN max(length(cell))::INT END AS max_length,
        min(amount) AS min_value, max(amount) AS max_value
 FROM cells GROUP BY load_date, column_name, is_text

@@ -12,8 +12,8 @@ WITH loads AS (
     UNION ALL
     SELECT load_date, 'listings_range', 1 FROM judged_listings WHERE is_out_of_range
     UNION ALL
-    SELECT load_date, 'reviews_unique_listing_date', count(*) - 1 FROM raw_reviews GROUP BY load_date, listing_id,
-           "date"
+    SELECT load_date, 'reviews_unique_listing_date', count(*) - 1
+    FROM raw_reviews GROUP BY load_date, listing_id, "date"
     UNION ALL
     SELECT load_date, 'reviews_completeness', 1 FROM raw_reviews WHERE listing_id IS NULL OR "date" IS NULL
     UNION ALL

@@ -18,8 +18,8 @@ WITH names AS (
     SELECT c.host_sk, min(a.effective_from) AS closed_at
     FROM current_hosts c JOIN added a USING (host_id) GROUP BY c.host_sk
 ), versions AS (
-    SELECT d.* REPLACE (coalesce(closed_at, effective_to) AS effective_to, is_current
-               AND closed_at IS NULL AS is_current)
+    SELECT d.* REPLACE (coalesce(closed_at, effective_to) AS effective_to,
+                        is_current AND closed_at IS NULL AS is_current)
     FROM dim_host d LEFT JOIN closed c ON c.host_sk = d.host_sk
     UNION ALL BY NAME
     SELECT *, effective_to IS NULL AS is_current FROM added

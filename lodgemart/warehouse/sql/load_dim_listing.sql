@@ -7,8 +7,8 @@ WITH added AS (
     SELECT c.listing_sk, min(a.effective_from) AS closed_at
     FROM current_listings c JOIN added a USING (listing_id) GROUP BY c.listing_sk
 ), versions AS (
-    SELECT d.* REPLACE (coalesce(closed_at, effective_to) AS effective_to, is_current
-               AND closed_at IS NULL AS is_current)
+    SELECT d.* REPLACE (coalesce(closed_at, effective_to) AS effective_to,
+                        is_current AND closed_at IS NULL AS is_current)
     FROM dim_listing d LEFT JOIN closed c ON c.listing_sk = d.listing_sk
     UNION ALL BY NAME
     SELECT *, effective_to IS NULL AS is_current FROM added

@@ -6,8 +6,8 @@ WITH upserted AS (
 ), snapshots AS (
     SELECT * FROM upserted
     UNION ALL
-    SELECT listing_sk, load_date, host_id, neighbourhood, room_type, last_review, price, minimum_nights,
-           availability_365
+    SELECT listing_sk, load_date, host_id, neighbourhood, room_type, last_review,
+           price, minimum_nights, availability_365
     FROM resolved_snapshots ANTI JOIN upserted USING (listing_sk, load_date)
     WHERE listing_id IS NOT NULL
 )

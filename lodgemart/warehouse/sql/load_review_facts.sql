@@ -8,5 +8,5 @@ FROM sent s
 LEFT JOIN current_listings c ON c.listing_id = s.listing_id
 LEFT JOIN loadable_rows r ON r.id = s.listing_id AND r.load_date <= s.load_date
 WHERE c.listing_id IS NOT NULL OR r.id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY s.load_date, s.listing_id, s.review_date ORDER BY r.load_date DESC,
-    r.row_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY s.load_date, s.listing_id, s.review_date
+                           ORDER BY r.load_date DESC, r.row_id DESC) = 1
