@@ -13,6 +13,7 @@ from lodgemart.analytics.pricing import pricing_intelligence
 from lodgemart.catalog import jobs
 from lodgemart.ingest.cleaning import clean_listings, clean_reviews, dated_reviews
 from lodgemart.operators.joins import join_skewed
+from lodgemart.operators.ordered_groups import HOT_GROUP_OPTION
 from lodgemart.quality.report import quality_summary
 from lodgemart.sources.tables import read_table, table_path
 from lodgemart.warehouse.storage import SNAPSHOTS
@@ -83,6 +84,12 @@ def test_the_hot_partition_of_a_join_to_grouped_totals_is_split(spark, set_optio
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+@pytest.mark.parametrize("name", ["load_listing_snapshots", "listing_version_changes", "warehouse_integrity_audit"])
+def test_slicing_a_hot_listing_and_host_changes_no_result(spark, set_option, messy_dir, name):
+    set_option(HOT_GROUP_OPTION, 10)
+    assert_matches_spec(jobs()[name](spark, messy_dir), messy_dir, name)
+
+
 def test_the_latest_load_prunes_a_partitioned_fact(spark, tmp_path, plan_of):
     tables = star_tables([{"listing_id": 1, "load_date": date(2025, 1, day)} for day in (1, 2)])
     write_file(tmp_path / "dim_neighbourhood.parquet", "dim_neighbourhood", tables["dim_neighbourhood"])
