@@ -61,23 +61,33 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Like ``publish_bytes``, for a UTF-8 text."""
+    publish_bytes(spark, folder, name, text.encode())
+
+
+def publish_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all. An existing one is never replaced."""
     filesystem, target = _locate(spark, f"{folder}/{name}")
     _, draft = _locate(spark, f"{folder}/_draft_{unique_name()}")
     stream = filesystem.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if filesystem.exists(target) or not filesystem.rename(draft, target):
