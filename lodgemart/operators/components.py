@@ -1,27 +1,20 @@
-"""Connected components by randomised contraction.
+"""Connected components by contraction.
 
-Each step renames every node after the member of its neighbourhood with the lowest hash and drops the
-edges that became loops, which shrinks any graph by a constant factor on average (Boegeholz, Brand and
-Todor, "In-database connected component analysis", ICDE 2020). A step is only a minimum and two joins, so
-a node with very many neighbours is combined before the shuffle and split by adaptive execution.
+Each step renames every node after the first member of its neighbourhood in some order, and drops the edges
+that became loops. Under a random order that shrinks any graph by a constant factor on average (Boegeholz,
+Brand and Todor, "In-database connected component analysis", ICDE 2020). Every other step goes by the node
+numbers instead, which collapses the stars and cliques of real graphs at once. A step is only a minimum and
+two joins, so a node with very many neighbours is combined before the shuffle and split by adaptive execution.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.operators.joins import join_skewed
 from lodgemart.sources.scratch import materialize, materialize_measured
 
-# Session option: once contraction has left no more edges than this (4 MB by default), a task finishes.
-FINISH_EDGES_OPTION = "spark.lodgemart.finishEdges"
-_FINISH_EDGES = 250_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph given as two bigint columns.
@@ -29,18 +22,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component``, the lowest node it is connected to, for every node that has an
     edge to another node.
     """
-    finish_edges = int(edges.sparkSession.conf.get(FINISH_EDGES_OPTION, str(_FINISH_EDGES)))
     renamings = []
     edges, remaining = _simplify(edges.toDF("a", "b"))
-    while remaining > finish_edges:
-        renamings.append(materialize(_choose_names(edges, seed=len(renamings)), "renaming"))
+    while remaining:
+        renamings.append(materialize(_choose_names(edges, step=len(renamings)), "renaming"))
         edges, remaining = _simplify(relabel(relabel(edges, "a", renamings[-1]), "b", renamings[-1]))
 
-    labels = materialize(_finish(edges), "components")
+    labels = renamings.pop() if renamings else edges.toDF("node", "component")
     if not renamings:
         return labels
     for renaming in reversed(renamings):
-        labels = materialize(relabel(renaming, "component", labels), "components")
+        labels = relabel(renaming, "component", labels)
+    labels = materialize(labels, "components")
     lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
     return join_skewed(labels, lowest, ["component"]).select("node", F.col("lowest").alias("component"))
 
@@ -58,30 +51,11 @@ def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(distinct, "edges", F.count("*"))
 
 
-def _choose_names(edges: DataFrame, seed: int) -> DataFrame:
-    luck_a, luck_b = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
+def _choose_names(edges: DataFrame, step: int) -> DataFrame:
+    place_a, place_b = (F.xxhash64(end, F.lit(step)) if step % 2 else F.col(end) for end in "ab")
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
-        F.when(luck_a < luck_b, F.col("a")).otherwise(F.col("b")).alias("name"),
-        F.least(luck_a, luck_b).alias("luck"),
+        F.when(place_a < place_b, F.col("a")).otherwise(F.col("b")).alias("name"),
+        F.least(place_a, place_b).alias("place"),
     )
-    return offers.groupBy("node").agg(F.min_by("name", "luck").alias("component"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph of checked, small size by hooking roots to lower roots and shortening the paths."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not parts:
-            return
-        nodes, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
-        root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+    return offers.groupBy("node").agg(F.min_by("name", "place").alias("component"))
