@@ -9,6 +9,8 @@ Hosts choose when to change prices, so it is an estimate to support a decision,
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,20 +22,27 @@ from lodgemart.warehouse.star import Star
 # How far a segment's elasticity is expected to lie from the whole market's, and the market's from 0.
 _SEGMENT_SPREAD = 0.5
 _MARKET_SPREAD = 2.0
-# A price further than this from the listing's median, in logarithm, is a typing error and no offer.
-_LARGEST_PRICE_MOVE = 1.0
 _CONFIDENCE_Z = 1.96
 
 
-def price_elasticity_of_demand(spark: SparkSession, data_dir: str, *, price_rise_pct: float = 10) -> DataFrame:
+def price_elasticity_of_demand(
+    spark: SparkSession, data_dir: str, *, price_rise_pct: float = 10, doubtful_factor: float = 2.5
+) -> DataFrame:
     """Per segment: the percent change in reviews for one percent on the price, and what follows from it.
 
     ``own_elasticity`` uses the segment's evidence alone and is null without any. ``elasticity`` leans on
     the whole market where that evidence is thin, and has a ``standard_error``. The changes in demand and
     revenue are those expected from a rise of ``price_rise_pct``. The ``advice`` is ``raise`` or ``lower``
     only where that increases revenue with 95 percent confidence, else ``inconclusive``.
+
+    Every priced period counts. But a price far from the listing's median may be a typing error, so one that is
+    off by ``doubtful_factor`` has half the weight in the estimate, and the weight falls steeply beyond that.
     """
-    segments = materialize(_segment_evidence(_listing_periods(Star.open(spark, data_dir))), "elasticity_evidence")
+    if doubtful_factor <= 1:
+        raise ValueError("doubtful_factor must be above 1")
+    weight = 1 / (1 + F.pow(F.col("move") / math.log(doubtful_factor), 6))
+    periods = _listing_periods(Star.open(spark, data_dir)).withColumn("weight", weight)
+    segments = materialize(_segment_evidence(periods), "elasticity_evidence")
     score, information, market = F.col("score"), F.col("information"), F.col("market")
     market_precision = F.sum(information) + _MARKET_SPREAD**-2
     pooled = F.struct((F.sum(score) / market_precision).alias("elasticity"), (1 / market_precision).alias("variance"))
@@ -64,34 +73,31 @@ def price_elasticity_of_demand(spark: SparkSession, data_dir: str, *, price_rise
 def _listing_periods(star: Star) -> DataFrame:
     """Per listing and period from one load to the next: its segment, its ``reviews`` and its price ``move``."""
     periods = star.loads().where(F.col("next_load_date").isNotNull())
-    each_day = F.explode(F.sequence("load_date", F.date_sub("next_load_date", 1)))
-    days = periods.select("load_date", each_day.alias("review_date"))
-    reviews = star.reviews().join(days, "review_date").groupBy("listing_id", "load_date").count()
     log_price = F.log("price")
     return materialize(
         star.listing_snapshots("listing_id", "load_date", *SEGMENT, "price")
         .where(F.col("price") > 0)
         .dropna()
         .join(periods, "load_date", "left_semi")
-        .join(reviews, ["listing_id", "load_date"], "left")
+        .join(star.reviews_per_period(), ["listing_id", "load_date"], "left")
         .withColumn("move", log_price - F.median(log_price).over(Window.partitionBy("listing_id", *SEGMENT)))
-        .where(F.abs("move") <= _LARGEST_PRICE_MOVE)
-        .select("listing_id", "load_date", *SEGMENT, "move", or_zero("count").alias("reviews")),
+        .select("listing_id", "load_date", *SEGMENT, "move", or_zero("reviews").alias("reviews")),
         "listing_periods",
     )
 
 
 def _segment_evidence(periods: DataFrame) -> DataFrame:
     """Per segment, the ``score`` and ``information`` whose quotient is its elasticity."""
-    reviews, pace = F.col("reviews"), F.col("pace")
+    reviews, pace = F.col("reviews") * F.col("weight"), F.col("pace") * F.col("weight")
     market = periods.groupBy("load_date").agg(
-        F.avg(reviews).alias("pace"), F.try_divide(F.sum(reviews * F.col("move")), F.sum(reviews)).alias("market_move")
+        F.avg("reviews").alias("pace"),
+        F.try_divide(F.sum(reviews * F.col("move")), F.sum(reviews)).alias("market_move"),
     )
     move = F.col("move") - or_zero("market_move")
     usual, usual_square = (F.try_divide(F.sum(pace * value), F.sum(pace)) for value in (move, move * move))
     # The market has one row per load, and there is at most one load a day.
     listings = periods.join(F.broadcast(market), "load_date").groupBy(*SEGMENT, "listing_id").agg(
-        F.sum(reviews).alias("reviews"),
+        F.sum("reviews").alias("reviews"),
         (F.min("move") < F.max("move")).alias("repriced"),
         (F.sum(reviews * move) - F.sum(reviews) * usual).alias("score"),
         (F.sum(reviews) * (usual_square - usual * usual)).alias("information"),

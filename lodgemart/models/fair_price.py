@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,12 +86,17 @@ def _add_group_effect(listings: DataFrame, keys: Sequence[str], prior: int) -> D
 
 
 def _add_term_effects(listings: DataFrame, examples: int) -> DataFrame:
-    # A counter enters as a word that names its order of magnitude, which also covers zero and missing.
+    # Each order of magnitude of a counter has a feature of its own, as has a missing or negative counter.
     magnitudes = [F.concat_ws("=", F.lit(name), F.floor(F.log2(F.col(name) + 1.0))) for name in _COUNTERS]
+    all_magnitudes = [*_COUNTERS, *[f"{name}={power}" for name in _COUNTERS for power in range(32)]]
     words = F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(r"[\p{L}\p{N}-]+"), 0)
-    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True).transform(
-        listings.withColumns({"terms": F.concat(words, F.array(magnitudes)), "residual": _residual()})
-    )
+    hashed = listings.withColumns({"words": words, "magnitudes": F.array(magnitudes), "residual": _residual()})
+    for step in (
+        HashingTF(inputCol="words", outputCol="title", numFeatures=_HASHED_TERMS, binary=True),
+        CountVectorizerModel.from_vocabulary(all_magnitudes, inputCol="magnitudes", outputCol="counters"),
+        VectorAssembler(inputCols=["title", "counters"], outputCol="features"),
+    ):
+        hashed = step.transform(hashed)
     regression = LinearRegression(
         labelCol="residual", regParam=_TERM_PRIOR / examples, elasticNetParam=0.25, standardization=False
     )

@@ -1,24 +1,24 @@
 """How much of a price is the neighbourhood and how much the room type: an exact two-way least-squares fit.
 
-There may be any number of neighbourhoods, but room types are a small lookup. Given the room effects, each
-neighbourhood's effect is just a mean. Substituting that leaves one equation per room type, which Spark
-sums up in one pass; only that little system is solved locally.
+The fit is done when the residuals average zero in every neighbourhood and every room type. Neighbourhood means
+are simply subtracted, and conjugate gradients remove the room type means, in fewer steps than there are room
+types. Every vector is a column of the segment table, so there may be any number of either.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.analytics.pricing import SEGMENT
-from lodgemart.sources.scratch import materialize
+from lodgemart.operators.joins import join_skewed
+from lodgemart.sources.scratch import materialize_measured
 from lodgemart.warehouse.star import Star
 
-# A system of this size takes 32 MB.
-MAX_ROOM_TYPES = 2000
+# The typical mean residual of a room type, in log price, that is taken for zero.
+_TOLERANCE = 1e-12
 
 
 def location_and_room_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,49 +29,41 @@ def location_and_room_price_effects(spark: SparkSession, data_dir: str) -> DataF
     """
     priced = Star.open(spark, data_dir).latest_snapshots(*SEGMENT, "price").where(F.col("price") > 0).dropna()
     means = priced.groupBy(*SEGMENT).agg(F.count("*").alias("listings"), F.avg(F.log("price")).alias("log_price"))
-    segments = materialize(means, "segments")
-    effects = _room_effects(segments)
-    by_room_type = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values()))).cast("map<string,double>")
-    room_effect = by_room_type[F.col("room_type")]
-    return segments.select(
+    return _with_residuals(means).select(
         *SEGMENT,
         "listings",
         F.exp("log_price").alias("observed_price"),
-        F.exp(_neighbourhood_mean(F.col("log_price") - room_effect) + room_effect).alias("fitted_price"),
+        F.exp(F.col("log_price") - F.col("residual")).alias("fitted_price"),
     )
 
 
-def _neighbourhood_mean(value: Column) -> Column:
-    """The mean over a neighbourhood's listings, from its one row per room type."""
-    neighbourhood = Window.partitionBy("neighbourhood")
-    return F.sum(value * F.col("listings")).over(neighbourhood) / F.sum("listings").over(neighbourhood)
-
-
-def _room_effects(segments: DataFrame) -> dict[str, float]:
-    room_types = sorted(row.room_type for row in segments.select("room_type").distinct().take(MAX_ROOM_TYPES + 1))
-    if len(room_types) > MAX_ROOM_TYPES:
-        raise ValueError(f"there are more than {MAX_ROOM_TYPES} room types; the dimension needs cleaning")
-    if not room_types:
-        return {}
-
-    neighbourhood, listings, log_price = Window.partitionBy("neighbourhood"), F.col("listings"), F.col("log_price")
-    shares = F.transform(F.lit(room_types), lambda other: F.coalesce(F.col("mix")[other], F.lit(0)) / F.col("total"))
-    equations = (
-        segments.withColumns({
-            "mix": F.map_from_entries(F.collect_list(F.struct("room_type", listings)).over(neighbourhood)),
-            "total": F.sum(listings).over(neighbourhood),
-            "premium": log_price - _neighbourhood_mean(log_price),
-        })
-        .groupBy("room_type")
-        .agg(
-            F.sum(listings).alias("listings"),
-            Summarizer.sum(array_to_vector(shares), listings.cast("double")).alias("shares"),
-            F.sum(listings * F.col("premium")).alias("premium"),
-        )
-        .collect()
-    )
-    equations.sort(key=lambda equation: equation.room_type)
-    system = np.diag([row.listings for row in equations]) - np.array([row.shares.toArray() for row in equations])
-    # The effects are only fixed up to a constant, so the system is singular; any solution fits equally.
-    solution = np.linalg.lstsq(system, [row.premium for row in equations], rcond=1e-13)[0]
-    return dict(zip(room_types, solution.tolist()))
+def _with_residuals(segments: DataFrame) -> DataFrame:
+    start = segments.withColumns({"residual": F.col("log_price"), "direction": F.lit(0.0)})
+    segments, listings = materialize_measured(start, "segments", F.sum("listings"))
+    segments, last_error = _within_neighbourhoods(segments), math.inf
+    while True:
+        rooms = segments.groupBy("room_type").agg(F.sum("listings").alias("listings"), _mean("residual").alias("pull"))
+        rooms, error = materialize_measured(rooms, "room_means", _squared_length("pull"))
+        if not error or error <= listings * _TOLERANCE**2:
+            return segments
+        direction = F.col("pull") + error / last_error * F.col("direction")
+        turned = segments.join(rooms.drop("listings"), "room_type").withColumn("direction", direction).drop("pull")
+        segments, length = materialize_measured(_within_neighbourhoods(turned), "step", _squared_length("direction"))
+        segments = segments.withColumn("residual", F.col("residual") - error / length * F.col("direction"))
+        last_error = error
+
+
+def _within_neighbourhoods(segments: DataFrame) -> DataFrame:
+    """Subtract each neighbourhood's mean from the residual and from the direction of the next step."""
+    vectors = ("residual", "direction")
+    means = segments.groupBy("neighbourhood").agg(F.struct([_mean(name).alias(name) for name in vectors]).alias("mean"))
+    centred = {name: F.col(name) - F.col("mean")[name] for name in vectors}
+    return join_skewed(segments, means, ["neighbourhood"]).withColumns(centred).drop("mean")
+
+
+def _mean(column: str) -> Column:
+    return F.sum(F.col(column) * F.col("listings")) / F.sum("listings")
+
+
+def _squared_length(column: str) -> Column:
+    return F.sum(F.col(column) * F.col(column) * F.col("listings"))

@@ -140,3 +140,10 @@ class Star:
         """
         per_version = distinct_days(self[REVIEW_FACTS], "listing_sk", "date_sk")
         return distinct_days(self.identify_reviews(per_version), "listing_id", "review_date")
+
+    def reviews_per_period(self) -> DataFrame:
+        """Per ``listing_id`` and ``load_date``, the ``reviews`` dated from that day until the next load, if any."""
+        periods = self.loads().where(F.col("next_load_date").isNotNull())
+        each_day = F.explode(F.sequence("load_date", F.date_sub("next_load_date", 1))).alias("review_date")
+        dated = self.reviews().join(periods.select("load_date", each_day), "review_date")
+        return dated.groupBy("listing_id", "load_date").agg(F.count("*").alias("reviews"))

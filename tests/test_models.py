@@ -62,6 +62,28 @@ def test_price_effects_equal_a_dense_least_squares_fit(request, spark, tables):
     assert_same_rows(location_and_room_price_effects(spark, data_dir).collect(), expected)
 
 
+def test_price_effects_take_any_number_of_room_types(spark, tmp_path):
+    prices = np.random.default_rng(3).integers(20, 400, (2, 2001))
+    snapshots = [
+        {"listing_id": key, "neighbourhood": f"Place {place}", "room_type": f"Room {room}", "price": prices[place, room]}
+        for key, (place, room) in enumerate(np.ndindex(prices.shape))
+    ]
+    found = location_and_room_price_effects(spark, write_tables(tmp_path, **star_tables(snapshots)))
+    # With one listing in every segment, the fit is the row mean plus the column mean less the overall mean.
+    logs = np.log(prices)
+    fitted = np.exp(logs.mean(axis=1, keepdims=True) + logs.mean(axis=0) - logs.mean())
+    expected = [(f"Place {place}", f"Room {room}", fitted[place, room].item()) for place, room in np.ndindex(2, 2001)]
+    assert_same_rows(found.select("neighbourhood", "room_type", "fitted_price").collect(), expected)
+
+
+def test_a_tripled_price_counts_with_all_its_reviews(spark, tmp_path):
+    loads = [date(2025, month, 1) for month in (1, 2, 3, 4)]
+    snapshots = [{"listing_id": 1, "load_date": day, "price": price} for day, price in zip(loads, [100, 100, 300, 300])]
+    reviews = [(1, load + timedelta(days), load) for load in loads[:3] for days in range(5)]
+    found = price_elasticity_of_demand(spark, write_tables(tmp_path, **star_tables(snapshots, reviews)))
+    assert found.select("listings", "repriced_listings", "reviews").collect() == [(1, 1, 15)]
+
+
 def test_fair_prices_beat_the_median_on_held_out_listings(spark, sample_dir):
     priced = fair_price_model(spark, sample_dir).where("price > 0").toPandas()
     actual, tested = np.log(priced.price.astype(float)), priced.held_out
