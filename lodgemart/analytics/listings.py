@@ -67,24 +67,37 @@ def listing_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the listings that each load brought first, the number and share still there in each later load.
 
-    A listing that returns after a pause counts again. The first load's cohort holds all older listings too.
+    A listing that returns after a pause counts again, and a cohort with none left has retention 0. The first
+    load's cohort holds all older listings too.
     """
     star, listings = Star.open(spark, data_dir), F.col("listings")
+    all_loads = star.loads().agg(F.collect_list("load_date")).scalar()
+    # A cohort has at most one count per load.
     return (
         _presence(star)
         .withColumn("cohort", F.min("load_date").over(Window.partitionBy("listing_id")))
         .groupBy("cohort", "load_date")
-        .agg(F.count("*").alias("listings"))
-        .withColumn("retention", listings / F.max(listings).over(Window.partitionBy("cohort")))
+        .count()
+        .groupBy("cohort")
+        .agg(F.map_from_entries(F.collect_list(F.struct("load_date", "count"))).alias("present"))
+        .withColumn("loads", all_loads)
+        .withColumn("load_date", F.explode("loads"))
+        .where(F.col("load_date") >= F.col("cohort"))
+        .withColumn("listings", F.coalesce(F.col("present")[F.col("load_date")], F.lit(0)))
+        .select("cohort", "load_date", listings, (listings / F.col("present")[F.col("cohort")]).alias("retention"))
     )
 
 
 def listing_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every time a listing changed hands between two of its snapshots, with its price before and after."""
+    """Every time a listing changed hands between two of its snapshots, with its price before and after.
+
+    Snapshots whose host is unknown are passed over, so a host is compared with the last known one.
+    """
     history = Window.partitionBy("listing_id").orderBy("load_date")
     return (
         Star.open(spark, data_dir)
         .listing_snapshots("listing_id", "load_date", "host_id", "price")
+        .where(F.col("host_id").isNotNull())
         .withColumns({f"previous_{name}": F.lag(name).over(history) for name in ("load_date", "host_id", "price")})
         .where(F.col("host_id") != F.col("previous_host_id"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.analytics.pricing import SEGMENT, compare_with_market, market_totals
 from lodgemart.config import FAIR_BAND_PCT, PriceTiers
+from lodgemart.functions.arithmetic import or_zero
 from lodgemart.functions.measures import occupancy_rate, price_tier
 from lodgemart.operators.load_order import transitions
 from lodgemart.sources.scratch import materialize
@@ -94,6 +95,41 @@ def persistent_mispricing(
     )
 
 
+def pricing_label_outcomes(spark: SparkSession, data_dir: str, *, band_pct: float = FAIR_BAND_PCT) -> DataFrame:
+    """Test the pricing labels on history: what became of each load's underpriced, fair and overpriced listings.
+
+    Per load but the last, and label: the listings, how many of them the next load lacked, priced higher or priced
+    lower, the geometric mean of their new price over the old, and their reviews until that next load.
+    """
+    star, market = Star.open(spark, data_dir), ("load_date", *SEGMENT)
+    periods = star.loads().where(F.col("next_load_date").isNotNull())
+    following = F.lead(F.struct("load_date", "price")).over(Window.partitionBy("listing_id").orderBy("load_date"))
+    price, next_price, stayed = F.col("price"), F.col("next_price"), F.col("stayed")
+    priced = materialize(
+        star.listing_snapshots("listing_id", *market, "price")
+        .withColumn("next", following)
+        .where(price > 0)
+        .join(periods, "load_date")
+        .withColumn("stayed", F.col("next.load_date").eqNullSafe(F.col("next_load_date")))
+        .withColumn("next_price", F.when(stayed & (F.col("next.price") > 0), F.col("next.price")))
+        .select("listing_id", *market, price, next_price, stayed),
+        "priced",
+    )
+    return (
+        compare_with_market(priced, market_totals(priced, market), band_pct, market)
+        .join(star.reviews_per_period(), ["listing_id", "load_date"], "left")
+        .groupBy("load_date", "recommendation")
+        .agg(
+            F.count("*").alias("listings"),
+            F.count_if(~stayed).alias("left_market"),
+            F.count_if(next_price > price).alias("raised"),
+            F.count_if(next_price < price).alias("lowered"),
+            F.exp(F.avg(F.log(next_price) - F.log(price))).alias("price_ratio"),
+            F.sum(or_zero("reviews")).alias("reviews"),
+        )
+    )
+
+
 def matched_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chained price index per neighbourhood, starting from 100, that entries and exits do not distort.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.config import PriceTiers
@@ -11,37 +11,48 @@ from lodgemart.ingest.cleaning import clean_listing_rows
 from lodgemart.operators.load_order import load_sequence, transitions
 from lodgemart.sources.tables import read_table
 
-# Stands in for the share of a class that a load lacks altogether, which has no logarithm.
-_ABSENT_SHARE = 1e-4
+# Stands in for any smaller share under the logarithm, since a load may lack a class altogether.
+_LEAST_SHARE = 1e-4
 
 
 def export_drift(
-    spark: SparkSession, data_dir: str, *, tiers: PriceTiers = PriceTiers(), alarm_index: float = 0.1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tiers: PriceTiers = PriceTiers(),
+    alarm_index: float = 0.1,
+    alarm_volume_pct: float = 25,
 ) -> DataFrame:
-    """How far each staged load's mix of prices, availability, reviews and places moved from the load before.
+    """How far each staged load's volume and mix of prices, availability, reviews and places moved from the last.
 
-    ``stability_index`` is the population stability index of a ``feature``'s few classes: 0 for the same
-    mix, and commonly taken as a real shift from 0.1 on. ``volume_change_pct`` compares the row counts.
+    ``stability_index`` is the population stability index of a ``feature``'s classes: 0 for the same mix, and
+    commonly taken as a real shift from 0.1 on. Places are compared as the mix of wards, and of areas of one degree,
+    which also covers towns without wards. The feature ``volume`` has drifted if the number of rows rose or fell by
+    ``alarm_volume_pct`` percent or more, as it does when an export is cut off with its mix unchanged.
     """
     staged, features = read_table(spark, data_dir, "raw_listings"), _features()
-    rows = F.sum("count").over(Window.partitionBy("load_date", "feature"))
+    # There is at most one load a day.
+    sizes = F.broadcast(staged.groupBy("load_date").agg(F.count("*").alias("rows")))
     shares = (
         clean_listing_rows(staged, tiers)
         .unpivot("load_date", [value.alias(name) for name, value in features.items()], "feature", "band")
         .groupBy("load_date", "feature", "band")
         .count()
-        .withColumns({"class": F.struct("feature", "band"), "rows": rows, "share": F.col("count") / rows})
+        .join(sizes, "load_date")
+        .withColumns({"class": F.struct("feature", "band"), "share": F.col("count") / F.col("rows")})
         .select("load_date", "class", "rows", "share")
     )
-    before, after = (F.coalesce(f"{side}.share", F.lit(_ABSENT_SHARE)) for side in ("before", "after"))
+    before, after = (F.coalesce(f"{side}.share", F.lit(0.0)) for side in ("before", "after"))
+    log_ratio = F.log(F.greatest(after, F.lit(_LEAST_SHARE)) / F.greatest(before, F.lit(_LEAST_SHARE)))
+    resized = (F.col("feature") == "volume") & (F.abs("volume_change_pct") >= alarm_volume_pct)
     return (
         transitions(shares, "class", load_sequence(staged))
         .groupBy("load_date", "previous_load_date", "class.feature")
         .agg(
-            ((F.max("after.rows") / F.max("before.rows") - 1) * 100).alias("volume_change_pct"),
-            F.sum((after - before) * F.log(after / before)).alias("stability_index"),
+            ((F.max("after.rows") - F.max("before.rows")) * 100 / F.max("before.rows")).alias("volume_change_pct"),
+            F.sum((after - before) * log_ratio).alias("stability_index"),
         )
-        .withColumn("drifted", F.col("stability_index") >= alarm_index)
+        .withColumn("drifted", resized | (F.col("stability_index") >= alarm_index))
     )
 
 
@@ -50,10 +61,14 @@ def _features() -> dict[str, Column]:
         count = F.col(name)
         return F.when(count <= 0, "none").when(count <= few, "few").when(count > few, "many").otherwise("missing")
 
+    area = F.concat_ws("/", F.floor("latitude"), F.floor("longitude"))
     return {
+        "volume": F.lit("all"),
         "price_tier": F.col("price_tier"),
         "availability": bands("availability_365", few=180),
         "reviews": bands("number_of_reviews", few=10),
         "coordinates": F.when(located(), "located").otherwise("missing"),
         "neighbourhood": F.when(F.col("neighbourhood").isNotNull(), "named").otherwise("missing"),
+        "ward": F.coalesce("neighbourhood_group", F.lit("")),
+        "area": F.when(located(), area).otherwise("missing"),
     }
