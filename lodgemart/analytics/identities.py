@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgemart.functions.geo import AXES, located, point
 from lodgemart.functions.text import license_number, lower_case, trimmed
 from lodgemart.operators.components import connected_components, relabel
-from lodgemart.operators.joins import join_skewed
+from lodgemart.operators.joins import join_salted, join_skewed
 from lodgemart.operators.proximity import with_linked_groups
 from lodgemart.operators.site_index import SiteIndex
 from lodgemart.sources.scratch import materialize
@@ -90,4 +90,4 @@ def relisted_properties(spark: SparkSession, data_dir: str, *, radius_m: float =
     linked = with_linked_groups(index, "lowest_id").withColumnRenamed("component", "property_id")
     sizes = linked.groupBy("property_id").agg(F.sum("at_site").alias("listings")).where(F.col("listings") > 1)
     properties = join_skewed(linked, sizes, ["property_id"])
-    return titled.join(properties, site).select("listing_id", "property_id", "listings")
+    return join_salted(titled, properties, site, "listing_id").select("listing_id", "property_id", "listings")

@@ -60,7 +60,7 @@ def current_prices(star: Star) -> DataFrame:
 
 def price_recommendations(star: Star, band_pct: float = FAIR_BAND_PCT) -> DataFrame:
     """The pricing report with each listing's segment, the most overpriced first."""
-    priced = current_prices(star)
+    priced = materialize(current_prices(star), "priced")
     return (
         compare_with_market(priced, market_totals(priced), band_pct)
         .withColumnRenamed("price", "current_price")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgemart.session import shuffle_partitions
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on same-named columns in which null matches null."""
@@ -25,6 +27,17 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(computed_once(lookup, keys[0]), list(keys), how)
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner join that deals each key's rows over all tasks, by their column ``spread_by``.
+
+    Adaptive execution finds hot partitions by their compressed bytes, and so overlooks many rows that are almost
+    equal. Here the lookup first meets one row per key and salt, and the rows then meet that result.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(8 * shuffle_partitions(rows.sparkSession))))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(computed_once(copies, keys[0]), [*keys, "_salt"]).drop("_salt")
+
+
 def computed_once(frame: DataFrame, column: str) -> DataFrame:
     """The same rows, such that a later filter or join on a costly column does not compute it again.
 

@@ -23,6 +23,7 @@ from lodgemart.functions.geo import AXES, length
 from lodgemart.operators.joins import join_skewed
 from lodgemart.operators.numbering import number_rows
 from lodgemart.session import shuffle_partitions
+from lodgemart.sources.scratch import materialize
 
 FANOUT = 32
 
@@ -100,9 +101,13 @@ class SiteIndex:
             )
             if relevant is not None:
                 entries = entries.where(relevant)
-            found.append((entries.where(settled) if level else entries).select(*probes.columns, "nearest", *summaries))
             if level:
-                frontier = entries.where(~settled).select(*probes.columns, *_CELL, "box")
+                # A level feeds both the result and the level below, so it is computed once and written.
+                needed = entries.select(*probes.columns, *_CELL, "box", "nearest", *summaries, settled.alias("settled"))
+                judged = materialize(needed, "boxes_met")
+                entries = judged.where("settled")
+                frontier = judged.where(~F.col("settled")).select(*probes.columns, *_CELL, "box")
+            found.append(entries.select(*probes.columns, "nearest", *summaries))
         return reduce(DataFrame.unionByName, found)
 
     def _levels(self, summaries: Summaries) -> list[DataFrame]:

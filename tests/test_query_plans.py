@@ -6,19 +6,22 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodgemart.analytics.hosts import top_hosts_per_neighbourhood
+from lodgemart.analytics.identities import relisted_properties
 from lodgemart.analytics.markets import neighbourhood_metrics
-from lodgemart.analytics.pricing import pricing_intelligence
+from lodgemart.analytics.pricing import current_prices, pricing_intelligence
 from lodgemart.catalog import jobs
 from lodgemart.ingest.cleaning import clean_listings, clean_reviews, dated_reviews
 from lodgemart.operators.joins import join_skewed
 from lodgemart.operators.ordered_groups import HOT_GROUP_OPTION
 from lodgemart.quality.report import quality_summary
 from lodgemart.sources.tables import read_table, table_path
+from lodgemart.warehouse.star import Star
 from lodgemart.warehouse.storage import SNAPSHOTS
 from tests.comparing import assert_matches_spec
-from tests.tables import star_tables, write_file
+from tests.tables import star_tables, write_file, write_tables
 
 
 @pytest.fixture
@@ -46,10 +49,23 @@ def test_quality_counts_read_each_export_once_and_join_nothing(spark, sample_dir
 
 
 def test_pricing_reads_only_priced_rows_and_the_columns_it_needs(spark, sample_dir, plan_of):
-    plan = plan_of(pricing_intelligence(spark, sample_dir), "formatted")
+    plan = plan_of(current_prices(Star.open(spark, sample_dir)), "formatted")
     assert "GreaterThan(price,0.00)" in plan and not re.search("ReadSchema.*(name|availability_365)", plan)
 
 
+def test_pricing_joins_the_star_once(spark, sample_dir):
+    assert all("/priced_" in file for file in pricing_intelligence(spark, sample_dir).inputFiles())
+
+
+def test_listings_on_one_spot_are_spread_over_all_tasks(spark, set_option, tmp_path):
+    crowd = [{"listing_id": key, "name": "Loft", "latitude": 1.0, "longitude": 2.0} for key in range(4000)]
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_option("spark.sql.adaptive.enabled", False)
+    found = relisted_properties(spark, write_tables(tmp_path, **star_tables(crowd)))
+    sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and len(sizes) == 8 and max(sizes) < 1200
+
+
 def test_top_hosts_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(top_hosts_per_neighbourhood(spark, sample_dir))
     assert re.search(r"WindowGroupLimit \[neighbourhood.*3, Partial", plan)
