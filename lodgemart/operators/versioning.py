@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from lodgemart.operators.ordered_groups import OrderedGroups, following, order_g
 from lodgemart.operators.selection import last_per_group
 from lodgemart.sources.scratch import Saver, materialize, save_measured
 
+# How many rows of a drifting stretch are compared with their version at once.
+_LOOKAHEAD = 256
+
 
 @dataclass(frozen=True)
 class Tracking:
@@ -78,7 +82,7 @@ def trace_versions(observations: DataFrame, tracking: Tracking, order: Sequence[
 
     Comparing with the previous row decides exact columns. Closeness is not transitive, though: steps
     that are each too small can add up to a move. So only steps too large to be in doubt open a version at
-    first, and the rare stretches that then drift from their first row are replayed one row at a time.
+    first. The rare stretches that then drift from their first row are replayed, and their keys alone traced again.
     """
     row_before = F.col("_previous")
     beyond_doubt = row_before.isNull() | tracking.differs_from(row_before, 3 * tracking.tolerance)
@@ -89,12 +93,14 @@ def trace_versions(observations: DataFrame, tracking: Tracking, order: Sequence[
     )
     traced, drifted = save_measured(_link(groups, tracking, order), save, F.count_if("_drifted"))
     if drifted:
-        openers = _replay_drift(traced, tracking, order).withColumn("_moved", F.lit(True))
-        settled = join_null_safe(traced, openers, [*tracking.keys, *order], "left").select(
+        keys = materialize(traced.where("_drifted").select(*tracking.keys).distinct(), "drifting_keys")
+        affected = materialize(join_null_safe(traced, keys, tracking.keys, "left_semi"), "drifting_rows")
+        openers = _replay_drift(affected, tracking, order).withColumn("_moved", F.lit(True))
+        settled = join_null_safe(affected, openers, [*tracking.keys, *order], "left").select(
             *observations.columns, (F.col("opens") | F.col("_moved").isNotNull()).alias("opens")
         )
-        groups = order_groups(materialize(settled, "replayed"), tracking.keys, order)
-        traced = save(_link(groups, tracking, order))
+        retraced = _link(order_groups(materialize(settled, "replayed"), tracking.keys, order), tracking, order)
+        traced = save(join_null_safe(traced, keys, tracking.keys, "left_anti").unionByName(retraced))
     return traced.drop("_drifted")
 
 
@@ -146,14 +152,17 @@ def _replay_drift(traced: DataFrame, tracking: Tracking, order: Sequence[str]) -
     rows = join_null_safe(traced, traced.where("_drifted").select(*stretch).distinct(), stretch, "left_semi")
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor: list[float | None] = []
+        anchor = np.full(len(watched), np.nan)
         for batch in batches:
-            moves = []
-            for opens, *values in zip(*(batch[name].to_pylist() for name in ["opens", *watched])):
-                steps = (abs(value - start) for value, start in zip(values, anchor) if value is not None)
-                moves.append(not opens and any(step >= tolerance for step in steps))
-                if opens or moves[-1]:
-                    anchor = values
+            opens, *columns = (batch[name].to_numpy(zero_copy_only=False) for name in ["opens", *watched])
+            values, moves, at = np.column_stack(columns), np.zeros(len(batch), bool), 0
+            while at < len(batch):
+                ahead = slice(at, at + _LOOKAHEAD)
+                ends_version = opens[ahead] | (np.abs(values[ahead] - anchor) >= tolerance).any(axis=1)
+                if ends_version.any():
+                    at += ends_version.argmax()
+                    anchor, moves[at] = values[at], not opens[at]
+                at += 1 if ends_version.any() else _LOOKAHEAD
             yield batch.filter(moves).select(identity)
 
     return (

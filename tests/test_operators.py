@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lodgemart.operators.components import FINISH_EDGES_OPTION, connected_components
+from lodgemart.operators.components import connected_components
 from lodgemart.operators.numbering import number_rows
 from lodgemart.operators.ordered_groups import HOT_GROUP_OPTION, following, order_groups, previous, running_sum
 from lodgemart.operators.quantiles import exact_quantiles
@@ -98,9 +98,7 @@ def test_quantiles_equal_numpy(spark):
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.parametrize("finish_edges", [0, 150, 10_000])
-def test_components_of_chains_stars_and_loops(spark, set_option, finish_edges):
-    set_option(FINISH_EDGES_OPTION, finish_edges)
+def test_components_of_chains_stars_and_loops(spark):
     chance = random.Random(7)
     chain = chance.sample(range(-100, 100), 200)
     edges = [*zip(chain, chain[1:]), *[(2**60, leaf) for leaf in range(1000, 1100)], (1000, 2**60)]
@@ -109,6 +107,12 @@ def test_components_of_chains_stars_and_loops(spark, set_option, finish_edges):
     assert sorted(found.collect()) == sorted(by_hand.components(edges).items())
 
 
+@pytest.mark.parametrize("edges", [[], [(4, 4)], [(1, 3), (1, 2), (7, 5)], [(3, 1), (3, 2)]])
+def test_components_of_graphs_that_take_few_steps(spark, edges):
+    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
+    assert sorted(found.collect()) == sorted(by_hand.components([(a, b) for a, b in edges if a != b]).items())
+
+
 def test_scores_round_exact_halves_up_and_ties_share_a_rank(spark):
     totals = spark.createDataFrame([(0, 5), (1, 5), (1, 5), (29, 5), (4000, 5)], "size bigint, flat bigint")
     scored = with_extremes(totals, ["size", "flat"]).withColumn("score", weighted_score({"size": 20, "flat": 80}))
