@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -96,7 +96,7 @@ def publish_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -
 
 def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new folder under ``parent``. That folder alone is removed when the application ends."""
-    path, filesystem, made = _make_new_folder(spark, parent, prefix)
+    path, filesystem, made = _make_new_folder(spark, parent, f"{prefix}_")
     filesystem.deleteOnExit(made)
     return path
 
@@ -104,15 +104,35 @@ def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """Create a new folder under ``parent``. That folder alone is removed when the block ends."""
-    path, filesystem, made = _make_new_folder(spark, parent, prefix)
+    path, filesystem, made = _make_new_folder(spark, parent, f"{prefix}_")
     try:
         yield path
     finally:
         filesystem.delete(made, True)
 
 
+class OwnFolders:
+    """Makes new folders, and can remove those, and no others, again."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: dict[str, tuple[JavaObject, JavaObject]] = {}
+
+    def make(self, parent: str, prefix: str) -> str:
+        """Create a new folder under ``parent`` and return its path."""
+        path, filesystem, made = _make_new_folder(self._spark, parent, prefix)
+        self._made[path] = filesystem, made
+        return path
+
+    def remove_all_but(self, kept: Collection[str]) -> None:
+        """Remove the folders made here, except those with the given paths."""
+        for path in self._made.keys() - kept:
+            filesystem, made = self._made.pop(path)
+            filesystem.delete(made, True)
+
+
 def _make_new_folder(spark: SparkSession, parent: str, prefix: str) -> tuple[str, JavaObject, JavaObject]:
-    path = f"{parent.rstrip('/')}/{prefix}_{unique_name()}"
+    path = f"{parent.rstrip('/')}/{prefix}{unique_name()}"
     filesystem, location = _locate(spark, path)
     if filesystem.exists(location) or not filesystem.mkdirs(location):
         raise OSError(f"could not create the new folder {path}")

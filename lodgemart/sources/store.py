@@ -3,12 +3,15 @@
 Plain Parquet has no update and no transaction. So Spark writes every change to a new folder, and one
 small JSON file then lists the folders that make up each table::
 
-    <root>/<table>/write=<id>/[<partition column>=<value>/]part-*.parquet
+    <root>/<table>/_writes/write=<id>/[<partition column>=<value>/]part-*.parquet
     <root>/_commits/0000000007.json
 
 A job that dies before that file appears has changed nothing, a job may read the table it replaces, and
-the job's own progress is recorded in the same step as its rows. Nothing is ever deleted here;
-``unused_folders`` tells a retention job what may go. One job at a time writes to a store.
+the job's own progress is recorded in the same step as its rows. Spark skips folders that begin with an
+underscore, so a plain read of ``<root>/<table>`` fails instead of mixing old rows with new ones.
+
+A run removes only superseded writes of its own; ``unused_folders`` tells a retention job what else may go.
+One job at a time writes to a store.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from lodgemart.sources import filesystem
 from lodgemart.sources.tables import empty_table
 
 _COMMITS = "_commits"
+_WRITES = "_writes"
 
 
 @dataclass(frozen=True)
@@ -97,6 +101,7 @@ class TableStore:
         self.version = 0
         self.progress: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}
+        self._own_writes = filesystem.OwnFolders(spark)
         if newest := filesystem.last_name(spark, f"{self.root}/{_COMMITS}", "[0-9]*.json"):
             commit = json.loads(filesystem.read_text(spark, f"{self.root}/{_COMMITS}/{newest}"))
             self.version, self.progress = commit["version"], commit["progress"]
@@ -133,12 +138,11 @@ class TableStore:
         entry = self._tables.get(table, _Table({}))
         return None if entry.linked_path else sorted({folder.rpartition("=")[2] for folder in entry.folders})
 
-    def write_count(self, table: str) -> int:
-        """How many writes make up the table; 0 for an unknown one."""
-        folders = self._tables[table].folders if table in self else []
-        return len({folder.partition("/")[0] for folder in folders})
+    def is_linked(self, table: str) -> bool:
+        """Whether some of the table's rows are still read from the place that it was started from."""
+        return table in self and self._tables[table].linked_path is not None
 
-    def link(self, tables: Mapping[str, tuple[str, Columns, str | None]]) -> None:
+    def link(self, tables: Mapping[str, tuple[str, Columns, str | None]], **progress: Any) -> None:
         """Start tables from Parquet that lies elsewhere, each given as (path, columns, partition column).
 
         Those files are read in place and never changed, so taking over a long history copies nothing.
@@ -149,7 +153,7 @@ class TableStore:
             name: _Table(columns, partition_by, [], filesystem.qualified(self.spark, path), columns)
             for name, (path, columns, partition_by) in tables.items()
         }
-        self._save({**self._tables, **linked}, {})
+        self._save({**self._tables, **linked}, progress)
 
     def commit(self, *changes: Change, **progress: Any) -> list[Written]:
         """Write the changes side by side, then publish them and the ``progress`` values in one step."""
@@ -159,13 +163,13 @@ class TableStore:
 
     def write(self, change: Change) -> Written:
         """Write a change's rows without making them part of the table yet."""
-        folder = f"write={filesystem.unique_name()}"
-        path = f"{self.root}/{change.table}/{folder}"
+        path = self._own_writes.make(self._base(change.table), "write=")
+        folder, writer = path.rpartition("/")[2], change.rows.write.mode("append")
         if change.partition_by is None:
-            change.rows.write.parquet(path)
+            writer.parquet(path)
             folders = [folder]
         else:
-            change.rows.write.partitionBy(change.partition_by).parquet(path)
+            writer.partitionBy(change.partition_by).parquet(path)
             folders = [f"{folder}/{name}" for name in filesystem.list_names(self.spark, path) if "=" in name]
         supersedes = None if change.supersedes is None else [str(value) for value in change.supersedes]
         return Written(change.table, dict(change.rows.dtypes), folders, change.partition_by, supersedes)
@@ -197,22 +201,28 @@ class TableStore:
         balanced = rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
         self.commit(replace(table, balanced, partition_by))
 
-    def unused_folders(self) -> list[str]:
-        """Superseded or unpublished writes, which no reader of the newest commit needs."""
-        used = {
-            f"{table}/{folder.partition('/')[0]}" for table, entry in self._tables.items() for folder in entry.folders
-        }
-        return [
-            f"{self.root}/{table}/{write}"
-            for table in filesystem.list_names(self.spark, self.root)
-            for write in filesystem.list_names(self.spark, f"{self.root}/{table}")
-            if write.startswith("write=") and f"{table}/{write}" not in used
-        ]
+    def unused_folders(self, waiting: Collection[Written] = ()) -> list[str]:
+        """Superseded or abandoned writes, which neither the newest commit nor a ``waiting`` write needs."""
+        bases = map(self._base, filesystem.list_names(self.spark, self.root))
+        writes = [f"{base}/{name}" for base in bases for name in filesystem.list_names(self.spark, base)]
+        return sorted(set(writes) - self.used_folders(waiting))
+
+    def used_folders(self, waiting: Collection[Written] = ()) -> set[str]:
+        """The writes that the newest commit or a ``waiting`` write needs."""
+        parts = [*self._tables.items(), *[(write.table, write) for write in waiting]]
+        return {f"{self._base(table)}/{folder.partition('/')[0]}" for table, part in parts for folder in part.folders}
+
+    def retire(self, spared: Collection[str]) -> None:
+        """Remove the writes made through this object that are neither in use nor ``spared`` for slow readers."""
+        self._own_writes.remove_all_but({*self.used_folders(), *spared})
+
+    def _base(self, table: str) -> str:
+        return f"{self.root}/{table}/{_WRITES}"
 
     def _scan(self, table: str, folders: list[str], columns: Columns) -> DataFrame:
         if not folders:
             return empty_table(self.spark, columns)
-        base = f"{self.root}/{table}"
+        base = self._base(table)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", base)
         return reader.parquet(*[f"{base}/{folder}" for folder in folders]).selectExpr(*columns)
 

@@ -5,24 +5,27 @@ Every job ends with the same tables, whatever the order and the batches in which
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.config import PriceTiers
 from lodgemart.ingest.cleaning import clean_listing_rows, is_loadable, loadable_listings
 from lodgemart.ingest.staging import LISTINGS, typed, unpack_exports
-from lodgemart.operators.joins import join_skewed
 from lodgemart.operators.versioning import version_history
 from lodgemart.schemas import FILE_ORDER
 from lodgemart.sources import store
 from lodgemart.sources.csv_exports import locate_lines, parse_export
-from lodgemart.sources.scratch import materialize_measured, output_folder
+from lodgemart.sources.scratch import materialize, materialize_measured, output_folder
 from lodgemart.streaming.runner import Pace, keep_tables, table_stream
-from lodgemart.streaming.upserts import UpsertTable
+from lodgemart.streaming.upserts import BUCKETS, BucketedTable
 from lodgemart.warehouse.dimensions import LISTING_TRACKING
 
+CURRENT_LISTINGS = "current_listings"
 INGESTED_LISTINGS = "ingested_listings"
 LISTING_OBSERVATIONS = "listing_observations"
+LISTING_VERSIONS = "listing_versions"
 
 _STATE = (*FILE_ORDER, "host_id", "name", "neighbourhood", "room_type", "price", "availability_365")
 
@@ -34,15 +37,6 @@ def _newest_states(rows: DataFrame) -> DataFrame:
     return newest.select("listing_id", "newest.*", "first_load_date")
 
 
-def _newest_histories(versions: DataFrame) -> DataFrame:
-    newest = versions.groupBy("listing_id").agg(F.max("revision").alias("revision"))
-    return versions.join(newest, ["listing_id", "revision"], "left_semi")
-
-
-CURRENT_LISTINGS = UpsertTable("current_listings", _newest_states)
-LISTING_VERSIONS = UpsertTable("listing_versions", _newest_histories)
-
-
 def ingest_listing_files(
     spark: SparkSession, landing: str, output_dir: str | None, tiers: PriceTiers = PriceTiers(), pace: Pace = Pace()
 ) -> DataFrame:
@@ -80,51 +74,54 @@ def stream_export_ingest(
 
 
 def stream_current_listings(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, buckets: int = BUCKETS, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep a table of each listing's newest row, and the first load that had it, as staged rows arrive.
 
-    Newest means by load date and file order, so an old row that arrives late replaces nothing.
+    Newest means by load date and file order, so an old row that arrives late replaces nothing. The table is kept in
+    ``buckets`` parts by a hash of the id, and a micro-batch reads and rewrites only the parts that it touches.
     """
     rows = loadable_listings(table_stream(spark, data_dir, "raw_listings", pace))
     states = rows.select("listing_id", *_STATE, F.col("load_date").alias("first_load_date"))
+    table = BucketedTable(CURRENT_LISTINGS, "listing_id", buckets)
 
     def upsert(batch: DataFrame, tables: store.TableStore) -> list[store.Change]:
-        return [CURRENT_LISTINGS.upsert(tables, _newest_states(batch))]
+        return [table.upsert(tables, batch, _newest_states)]
 
-    return CURRENT_LISTINGS.read(keep_tables(states, upsert, output_dir, pace))
+    return table.read(keep_tables(states, upsert, output_dir, pace))
 
 
 def stream_listing_versions(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, buckets: int = BUCKETS, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the versioned listing dimension as staged rows arrive, repairing history around late rows."""
     rows = loadable_listings(table_stream(spark, data_dir, "raw_listings", pace))
     observations = rows.select("listing_id", *FILE_ORDER, *LISTING_TRACKING.attributes)
-    tables = keep_tables(observations, _revise_histories, output_dir, pace)
-    return LISTING_VERSIONS.read(tables).select(
+    table = BucketedTable(LISTING_VERSIONS, "listing_id", buckets)
+    tables = keep_tables(observations, partial(_revise_histories, table), output_dir, pace)
+    return table.read(tables).select(
         "listing_id", "version_no", "name", "latitude", "longitude", "license",
         "effective_from", "effective_to", "is_current",
     )
 
 
-def _revise_histories(batch: DataFrame, tables: store.TableStore) -> list[store.Change]:
-    """Trace the batch's listings anew.
+def _revise_histories(table: BucketedTable, batch: DataFrame, tables: store.TableStore) -> list[store.Change]:
+    """Trace the batch's listings anew, and rewrite the buckets that hold them.
 
     A late row can make a version of a later row that had changed nothing, so all rows are logged. But
     nothing changes before the batch's first load: up to there the versions stand in for the log, and rows
     that arrive in order cause only their own load's partition of it to be read.
     """
-    arrived, first_load = materialize_measured(batch, "observations", F.min("load_date"))
-    observations = arrived
-    if LISTING_OBSERVATIONS in tables:
-        is_settled = F.col("load_date") < F.lit(first_load)
-        settled = LISTING_VERSIONS.read(tables).where(is_settled).select(arrived.columns)
-        known = settled.unionByName(tables.read(LISTING_OBSERVATIONS).where(~is_settled))
-        touched = arrived.select("listing_id").distinct()
-        observations = join_skewed(known, touched, ["listing_id"], "left_semi").unionByName(arrived)
+    reach = F.struct(F.min("load_date"), table.touched_buckets())
+    arrived, (first_load, buckets) = materialize_measured(batch, "observations", reach)
+    log_rows = store.append(LISTING_OBSERVATIONS, arrived, "load_date")
+    if table.name not in tables:
+        return [log_rows, table.replace(version_history(arrived, LISTING_TRACKING, FILE_ORDER), buckets)]
+
+    stored, is_settled = table.read(tables, buckets), F.col("load_date") < F.lit(first_load)
+    touched = materialize(arrived.select("listing_id").distinct(), "touched")
+    logged = tables.read(LISTING_OBSERVATIONS).where(~is_settled)
+    known = stored.where(is_settled).select(arrived.columns).unionByName(logged)
+    observations = known.join(touched, "listing_id", "left_semi").unionByName(arrived)
     histories = version_history(observations, LISTING_TRACKING, FILE_ORDER)
-    return [
-        store.append(LISTING_OBSERVATIONS, arrived, "load_date"),
-        LISTING_VERSIONS.upsert(tables, histories.withColumn("revision", F.lit(tables.version))),
-    ]
+    return [log_rows, table.replace(histories.unionByName(stored.join(touched, "listing_id", "left_anti")), buckets)]

@@ -14,7 +14,7 @@ from lodgemart.quality.rules import any_of, missing_values, range_violations, wi
 from lodgemart.sources import store
 from lodgemart.sources.scratch import materialize_measured, output_folder
 from lodgemart.streaming.runner import Pace, frozen_table, keep_tables, table_stream
-from lodgemart.streaming.upserts import UpsertTable
+from lodgemart.streaming.upserts import BucketedTable
 from lodgemart.warehouse.star import Star
 
 PRICE_ALERTS = "price_alerts"
@@ -27,7 +27,7 @@ def _summed_counters(counts: DataFrame) -> DataFrame:
     return counts.groupBy("load_date").agg(*[F.sum(name).alias(name) for name in _COUNTERS])
 
 
-QUALITY_COUNTERS = UpsertTable("quality_counters", _summed_counters)
+QUALITY_COUNTERS = BucketedTable("quality_counters", "load_date", buckets=1)
 
 
 def stream_quality_monitor(
@@ -60,7 +60,7 @@ def stream_quality_monitor(
         return [
             store.append(QUARANTINED_LISTINGS, with_reasons(batch, rules).where(F.col("reasons") != "")),
             store.append(SEEN_IDS, counts.where(is_first).select(*listing), "load_date"),
-            QUALITY_COUNTERS.upsert(tables, _summed_counters(counts.withColumn("repeated_ids", repeats))),
+            QUALITY_COUNTERS.upsert(tables, counts.withColumn("repeated_ids", repeats), _summed_counters),
         ]
 
     rows = table_stream(spark, data_dir, "raw_listings", pace)

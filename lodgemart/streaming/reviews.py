@@ -15,7 +15,7 @@ from lodgemart.ingest.cleaning import dated_reviews, is_loadable
 from lodgemart.sources import store
 from lodgemart.sources.scratch import materialize, materialize_measured, output_folder
 from lodgemart.streaming.runner import Pace, frozen_table, keep_tables, table_stream
-from lodgemart.streaming.upserts import UpsertTable
+from lodgemart.streaming.upserts import BucketedTable
 from lodgemart.warehouse.star import Star
 
 UNIQUE_REVIEWS = "unique_reviews"
@@ -26,7 +26,7 @@ def _summed_windows(counts: DataFrame) -> DataFrame:
     return counts.groupBy("neighbourhood", "window_start", "window_end").agg(F.sum("reviews").alias("reviews"))
 
 
-ROLLING_DEMAND = UpsertTable("rolling_demand", _summed_windows)
+ROLLING_DEMAND = BucketedTable("rolling_demand", "window_start")
 
 
 def review_sightings(reviews: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def stream_rolling_demand(
             .withColumn("weeks_back", F.explode(F.lit(list(range(weeks)))))
             .withColumns({"window_start": start, "window_end": F.date_add(start, 7 * weeks)})
         )
-        return [ROLLING_DEMAND.upsert(tables, _summed_windows(windows))]
+        return [ROLLING_DEMAND.upsert(tables, windows, _summed_windows)]
 
     sightings = review_sightings(table_stream(spark, data_dir, "raw_reviews", pace))
     return ROLLING_DEMAND.read(keep_tables(sightings, count_new, folder, pace))

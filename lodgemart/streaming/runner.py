@@ -91,8 +91,10 @@ def keep_tables(rows: DataFrame, step: Step, output_dir: str | None, pace: Pace)
             # The tables have this batch already, but Spark only saves its state once the rows are read.
             batch.write.format("noop").mode("append").save()
             return
+        still_being_read = tables.used_folders()
         with scratch_scope(spark):
             tables.commit(*step(batch, tables), last_batch=batch_no)
+        tables.retire(spared=still_being_read)
 
     with session_options(spark, {**_STATE_OPTIONS, **listing_options(spark)}):
         pace.run(rows.writeStream.outputMode("update").foreachBatch(apply), tables.root)

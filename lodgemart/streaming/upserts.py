@@ -1,34 +1,53 @@
-"""A Parquet table that takes frequent upserts without being rewritten for each."""
+"""A Parquet table whose upserts read and rewrite only the part that they touch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lodgemart.sources import store
+from lodgemart.sources.scratch import materialize_measured
 
+BUCKETS = 16
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """An upsert only appends its rows; readers merge them with the older rows of the same keys.
 
-    Every ``max_writes`` upserts the table is written back merged, which keeps reading it cheap.
-    """
+@dataclass(frozen=True)
+class BucketedTable:
+    """A table partitioned by a hash of its key. The number of buckets is fixed by the first write."""
 
     name: str
-    merge: Callable[[DataFrame], DataFrame]
-    """Reduces the rows of several upserts to the table's rows. Merging in stages must give the same result."""
-    max_writes: int = 8
-
-    def upsert(self, tables: store.TableStore, rows: DataFrame) -> store.Change:
-        """The change that adds ``rows``, which are already merged among themselves."""
-        if tables.write_count(self.name) < self.max_writes:
-            return store.append(self.name, rows)
-        return store.replace(self.name, self.merge(tables.read(self.name).unionByName(rows)).select(rows.columns))
-
-    def read(self, tables: store.TableStore) -> DataFrame:
-        """The table with all upserts applied."""
-        stored = tables.read(self.name)
-        return self.merge(stored).select(stored.columns) if tables.write_count(self.name) > 1 else stored
+    key: str
+    buckets: int = BUCKETS
+
+    def touched_buckets(self) -> Column:
+        """The aggregate that lists the buckets of some rows."""
+        return F.collect_set(self._bucket())
+
+    def read(self, tables: store.TableStore, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table, or some of its buckets."""
+        rows = tables.read(self.name, buckets)
+        if self._partition_column not in rows.columns:
+            raise ValueError(f"{self.name} was not written with {self.buckets} buckets")
+        return rows.drop(self._partition_column)
+
+    def replace(self, rows: DataFrame, buckets: Collection[int]) -> store.Change:
+        """The change that makes ``rows`` the content of these buckets."""
+        placed = rows.withColumn(self._partition_column, self._bucket()).hint("rebalance", self._partition_column)
+        return store.replace_partitions(self.name, placed, self._partition_column, buckets)
+
+    def upsert(self, tables: store.TableStore, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> store.Change:
+        """The change that merges ``rows`` into the table. Merging in stages must give the same as merging at once."""
+        rows, buckets = materialize_measured(merge(rows), "upsert", self.touched_buckets())
+        if self.name in tables:
+            rows = merge(self.read(tables, buckets).unionByName(rows))
+        return self.replace(rows, buckets)
+
+    @property
+    def _partition_column(self) -> str:
+        return f"bucket_of_{self.buckets}"
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")

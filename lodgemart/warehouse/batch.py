@@ -2,46 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.config import PriceTiers
 from lodgemart.functions.parsing import date_value
 from lodgemart.ingest.cleaning import dated_reviews, loadable_listings
+from lodgemart.operators.fingerprints import row_hash
 from lodgemart.operators.numbering import number_rows
-from lodgemart.schemas import FILE_ORDER
+from lodgemart.schemas import FILE_ORDER, TABLES
 from lodgemart.warehouse.dimensions import LISTING_TRACKING
 
-# Row ids that span more than this are renumbered, so that no batch uses up much of the key space.
-_WIDEST_ARRIVAL_SPAN = 2**44
+
+class Fingerprint(NamedTuple):
+    """What tells whether a load still has the rows that it had. The order in which they are stored does not matter."""
+
+    listings: int = 0
+    reviews: int = 0
+    first_row_id: int | None = None
+    content: int = 0
+
+    def may_restate(self, earlier: Fingerprint) -> bool:
+        """Whether the rows can be the earlier delivery corrected or completed, rather than just a part of it."""
+        starts_alike = earlier.first_row_id in (None, self.first_row_id)
+        return starts_alike and self.listings >= earlier.listings and self.reviews >= earlier.reviews
+
+
+@dataclass(frozen=True)
+class StagedLoad:
+    """What is known of one load before its rows are cleaned."""
+
+    day: date
+    fingerprint: Fingerprint = Fingerprint()
+    calendar_span: tuple[date, date] | None = None
+    """The first and last day that its rows mention, if they name any."""
 
 
 @dataclass(frozen=True)
 class Batch:
     """Staged rows made ready for the warehouse."""
 
-    load_dates: list[date]
-    calendar_spans: list[tuple[date, date]]
-    """Per load, the first and last day that its rows mention; the load date itself if they name none."""
-    fingerprint: str
-    """The loads' row counts, row ids and days, by which a restart tells whether it has the same rows."""
+    loads: Sequence[StagedLoad]
     listings: DataFrame
-    """The loadable listing rows, with ``arrival``: positive, unique, and rising by load and file order.
+    """The loadable listing rows, cleaned and written once, with ``arrival`` counting from 1 by load and file order.
 
     A new dimension row takes the arrival of the row that introduced it, on top of the highest stored key.
-    So keys cost no shuffle, rise with time, and come out the same when a task is run again.
+    So keys rise with time, and come out the same when a task is run again.
     """
     reviews: DataFrame | None
     """The reviews that name a listing and a day; ``None`` if the batch has listings only."""
 
     @classmethod
-    def of(cls, listings: DataFrame, reviews: DataFrame | None = None, tiers: PriceTiers = PriceTiers()) -> Batch:
-        """Prepare rows shaped like ``raw_listings`` and ``raw_reviews``. Fetches one summary row per load."""
-        return _batch(listings, reviews, _summarise_loads(listings, reviews), tiers)
+    def of(
+        cls,
+        listings: DataFrame,
+        reviews: DataFrame | None = None,
+        tiers: PriceTiers = PriceTiers(),
+        loads: Sequence[StagedLoad] | None = None,
+    ) -> Batch:
+        """Prepare rows shaped like ``raw_listings`` and ``raw_reviews``: those of the given loads, or else all."""
+        loads = staged_loads(listings, reviews) if loads is None else loads
+        cleaned = loadable_listings(listings.where(in_loads(loads)), tiers)
+        numbered = number_rows(cleaned, FILE_ORDER, "arrival").drop("row_id")
+        return cls(loads, numbered, None if reviews is None else dated_reviews(reviews.where(in_loads(loads))))
+
+    @property
+    def load_dates(self) -> list[date]:
+        return [load.day for load in self.loads]
+
+    @property
+    def calendar_spans(self) -> list[tuple[date, date]]:
+        """The days that each load needs in the calendar: those it mentions, or else its own."""
+        return [load.calendar_span or (load.day, load.day) for load in self.loads]
 
     def for_versions_only(self) -> Batch:
         """The batch without what only snapshots need, for a job that just versions the listings."""
@@ -49,56 +86,32 @@ class Batch:
         return replace(self, listings=self.listings.select(kept))
 
 
-def batches(listings: DataFrame, reviews: DataFrame, tiers: PriceTiers, loads_each: int) -> Iterator[Batch]:
-    """Like ``Batch.of``, but in order and at most ``loads_each`` loads at a time; nothing if there are no rows."""
-    loads = _summarise_loads(listings, reviews)
-    for start in range(0, len(loads), loads_each):
-        part = loads[start : start + loads_each]
-        in_part = F.col("load_date").between(part[0].load_date, part[-1].load_date)
-        yield _batch(listings.where(in_part), reviews.where(in_part), part, tiers)
-
-
-def _batch(listings: DataFrame, reviews: DataFrame | None, loads: list[Row], tiers: PriceTiers) -> Batch:
-    return Batch(
-        load_dates=[load.load_date for load in loads],
-        calendar_spans=[(load.first_day or load.load_date, load.last_day or load.load_date) for load in loads],
-        fingerprint="; ".join(" ".join(map(str, load)) for load in loads),
-        listings=_with_arrival(loadable_listings(listings, tiers), loads).drop("row_id"),
-        reviews=None if reviews is None else dated_reviews(reviews),
-    )
-
-
-def _summarise_loads(listings: DataFrame, reviews: DataFrame | None) -> list[Row]:
-    """Each load's rows, and its range of row ids and of days. A date text is parsed once, however often it occurs."""
-    mentions = listings.select("load_date", "row_id", F.col("last_review").alias("date"))
+def staged_loads(listings: DataFrame, reviews: DataFrame | None = None) -> list[StagedLoad]:
+    """The loads that the rows belong to, in order, from one pass. A date text is parsed once per load."""
+    listing_hash = row_hash(TABLES["raw_listings"]).alias("content")
+    rows = listings.select("load_date", "row_id", F.col("last_review").alias("date"), listing_hash)
     if reviews is not None:
-        mentions = mentions.unionByName(reviews.select("load_date", "date"), allowMissingColumns=True)
+        review_hash = row_hash(TABLES["raw_reviews"]).alias("content")
+        rows = rows.unionByName(reviews.select("load_date", "date", review_hash), allowMissingColumns=True)
+    combined = F.min("row_id").alias("row_id"), F.sum("content").alias("content")
     summary = (
-        mentions.groupBy("load_date", "date")
-        .agg(F.count("*").alias("rows"), F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
+        rows.groupBy("load_date", "date")
+        .agg(F.count("row_id").alias("listings"), F.count_if(F.col("row_id").isNull()).alias("reviews"), *combined)
         .withColumn("day", date_value(F.col("date")))
         .groupBy("load_date")
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.min("first_row").alias("first_row"),
-            F.max("last_row").alias("last_row"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-        )
+        .agg(F.sum("listings"), F.sum("reviews"), *combined, F.min("day"), F.max("day"))
     )
-    return sorted(summary.collect())
-
-
-def _with_arrival(listings: DataFrame, loads: list[Row]) -> DataFrame:
-    """Lay the loads' row id ranges end to end, starting at 1."""
-    ranges, used = [], 0
-    for load in loads:
-        if load.first_row is not None:
-            ranges.append(f"DATE'{load.load_date}', array({load.first_row}L, {used + 1}L)")
-            used += load.last_row - load.first_row + 1
-    if not ranges:
-        return listings.withColumn("arrival", F.col("row_id"))
-    if used > _WIDEST_ARRIVAL_SPAN:
-        return number_rows(listings, FILE_ORDER, "arrival")
-    load_range = F.expr(f"map({', '.join(ranges)})")[F.col("load_date")]
-    return listings.withColumn("arrival", F.col("row_id") - load_range[0] + load_range[1])
+    return [
+        StagedLoad(day, Fingerprint(*counts, int(content)), first_day and (first_day, last_day))
+        for day, *counts, content, first_day, last_day in sorted(summary.collect())
+    ]
+
+
+def fingerprints(loads: Sequence[StagedLoad]) -> dict[date, Fingerprint]:
+    """The loads' fingerprints by day."""
+    return {load.day: load.fingerprint for load in loads}
+
+
+def in_loads(loads: Sequence[StagedLoad]) -> Column:
+    """Whether a staged row belongs to one of the loads."""
+    return F.col("load_date").isin([load.day for load in loads])

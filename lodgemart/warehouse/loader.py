@@ -4,33 +4,57 @@ A load has two steps. The first writes the dimensions, and with them what ties t
 versions. The second writes the facts from that, and publishes all seven tables at once, so no reader
 meets new versions without their snapshots. A load that dies in between is finished by ``catch_up``
 without merging its dimensions again, unless its staged rows have changed since.
+
+The warehouse remembers a fingerprint of every load's rows. Rows that are staged or corrected after their load
+has been applied are therefore noticed, and are either loaded or refused, but never passed over.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import ChainMap
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from lodgemart.ingest.cleaning import dated_reviews
 from lodgemart.schemas import DIMENSIONS
 from lodgemart.session import run_together
 from lodgemart.sources import store
 from lodgemart.sources.scratch import scratch_scope
 from lodgemart.sources.store import Written
 from lodgemart.warehouse import dimensions, facts
-from lodgemart.warehouse.batch import Batch, batches
-from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS, PendingLoad, Warehouse
+from lodgemart.warehouse.batch import Batch, StagedLoad, fingerprints, in_loads, staged_loads
+from lodgemart.warehouse.maintenance import roll_back
+from lodgemart.warehouse.storage import ALL_TABLES, REVIEW_FACTS, SNAPSHOTS, PendingLoad, Warehouse, replace_versions
 
 log = logging.getLogger(__name__)
 
 HOST_TRACE = "host_trace"
 LISTING_TRACE = "listing_trace"
 
+# For each dimension that closes versions, the targets of the jobs that write it.
+_VERSIONED_BY = {
+    "dim_host": (ALL_TABLES, SNAPSHOTS, "dim_host"),
+    "dim_listing": (ALL_TABLES, SNAPSHOTS, REVIEW_FACTS, "dim_listing"),
+}
+
+
+class HistoryConflictError(ValueError):
+    """Staged rows cannot be applied without rewriting loads that the warehouse already holds."""
+
+
+@dataclass(frozen=True)
+class LoadedRows:
+    """What a published load made of its rows, as written."""
+
+    listings: DataFrame
+    """The loadable listing rows. Those with ``last_of_load`` became snapshots, and replaced the others."""
+    review_facts: DataFrame | None
+
 
 def load(warehouse: Warehouse, batch: Batch, *, replace_reviews: bool = False) -> None:
     """Apply a batch. It may repeat the newest finished load, but not go back behind it.
@@ -47,30 +71,45 @@ def catch_up(warehouse: Warehouse, listings: DataFrame, reviews: DataFrame, *, l
 
     A long backlog is published ``loads_each`` loads at a time. That bounds the work that a failure costs,
     the partitions that a task writes to, and the versions that a review is compared with.
+
+    If the newest finished load has gained late rows or corrections, it is undone and loaded again. Any other
+    change to a finished load raises ``HistoryConflictError``.
     """
-    unfinished = ~F.col("load_date").isin(warehouse.finished_loads)
-    for batch in batches(listings.where(unfinished), reviews.where(unfinished), warehouse.tiers, loads_each):
-        pending = warehouse.pending_load
-        if pending and pending.fingerprint == batch.fingerprint:
-            log.info("resuming the load of %s at its facts", _days(batch.load_dates))
+    staged = staged_loads(listings, reviews)
+    _undo_if_restated(warehouse, staged)
+    waiting = unapplied(warehouse, ALL_TABLES, staged)
+    for start in range(0, len(waiting), loads_each):
+        loads, pending = waiting[start : start + loads_each], warehouse.pending_load
+        if pending and pending.loads == fingerprints(loads):
+            log.info("resuming the load of %s at its facts", _days(pending.loads))
         else:
-            write_dimensions(warehouse, batch)
-        write_facts(warehouse, batch.reviews)
+            with scratch_scope(warehouse.spark):
+                write_dimensions(warehouse, Batch.of(listings, reviews, warehouse.tiers, loads))
+        write_facts(warehouse, dated_reviews(reviews.where(in_loads(loads))))
+
+
+def unapplied(warehouse: Warehouse, target: str, staged: Sequence[StagedLoad]) -> list[StagedLoad]:
+    """The staged loads that the target has yet to take. It is an error if one that it has taken has changed."""
+    applied = warehouse.applied(target)
+    if changed := [load.day for load in staged if applied.get(load.day, load.fingerprint) != load.fingerprint]:
+        raise HistoryConflictError(
+            f"the staged rows of {_days(changed)} differ from those that were loaded; "
+            f"stage the loads from {changed[0]} on in full, and roll them back first"
+        )
+    taken = {*applied, *warehouse.finished_loads}
+    return [load for load in staged if load.day not in taken]
 
 
 def write_dimensions(warehouse: Warehouse, batch: Batch, *, replace_reviews: bool = False) -> None:
     """The first step: write the five merged dimensions side by side and record the load as pending."""
-    newest = max(warehouse.finished_loads, default=date.min)
-    if late := [day for day in batch.load_dates if day < newest]:
-        raise ValueError(f"history cannot take {_days(late)} after {newest}; roll the later loads back first")
     merges = [partial(write_dimension, warehouse, name, batch) for name in DIMENSIONS]
     with scratch_scope(warehouse.spark):
         written = run_together(warehouse.spark, *merges)
-    warehouse.save_pending(PendingLoad(batch.load_dates, batch.fingerprint, replace_reviews, dict(ChainMap(*written))))
+    warehouse.save_pending(PendingLoad(fingerprints(batch.loads), replace_reviews, dict(ChainMap(*written))))
     log.info("dimensions written for %s", _days(batch.load_dates))
 
 
-def write_facts(warehouse: Warehouse, reviews: DataFrame | None) -> None:
+def write_facts(warehouse: Warehouse, reviews: DataFrame | None) -> LoadedRows:
     """The second step: write the facts of the pending load, given its dated reviews, and publish it.
 
     A load without its reviews export leaves the review fact alone and does not count as finished.
@@ -84,46 +123,68 @@ def write_facts(warehouse: Warehouse, reviews: DataFrame | None) -> None:
     )
     snapshots = facts.snapshot_rows(listing_trace, host_trace, neighbourhoods, room_types, calendar)
     if SNAPSHOTS in warehouse.store:
-        same_dates = warehouse.table(SNAPSHOTS, pending.load_dates)
+        same_dates = warehouse.table(SNAPSHOTS, pending.loads)
         snapshots = snapshots.unionByName(facts.surviving_snapshots(same_dates, listing_trace))
-    changes = [store.replace_partitions(SNAPSHOTS, snapshots, "load_date", pending.load_dates)]
-    finished = warehouse.finished_loads
+    changes = [store.replace_partitions(SNAPSHOTS, snapshots, "load_date", pending.loads)]
     if reviews is not None:
         review_facts = facts.review_rows(reviews, listing_trace, calendar)
-        replaced = pending.load_dates if pending.replace_reviews else []
+        replaced = pending.loads if pending.replace_reviews else []
         changes.append(store.replace_partitions(REVIEW_FACTS, review_facts, "load_date", replaced))
-        finished += pending.load_dates
 
-    new_dimensions = [pending.writes[name] for name in DIMENSIONS]
-    warehouse.publish([*new_dimensions, *warehouse.store.write_all(*changes)], finished)
-    log.info("facts written and load published for %s", _days(pending.load_dates))
+    writes = [*[pending.writes[name] for name in DIMENSIONS], *warehouse.store.write_all(*changes)]
+    warehouse.publish(writes, SNAPSHOTS if reviews is None else ALL_TABLES, pending.loads)
+    log.info("facts written and load published for %s", _days(pending.loads))
+    arrived = listing_trace.where(~dimensions.is_stored_version())
+    return LoadedRows(arrived, None if reviews is None else warehouse.store.rows_of(writes[-1]))
 
 
 def write_dimension(warehouse: Warehouse, name: str, batch: Batch) -> dict[str, Written]:
     """Write one dimension merged with the batch, and its trace if it has one. Nothing is published yet."""
+    newest = max((day for target in _VERSIONED_BY.get(name, ()) for day in warehouse.applied(target)), default=date.min)
+    if late := [day for day in batch.load_dates if day < newest]:
+        raise HistoryConflictError(f"{name} cannot take {_days(late)} after {newest}; roll the later loads back first")
     tables, writes = warehouse.store, {}
 
     def save(table: str, rows: DataFrame) -> DataFrame:
         writes[table] = tables.write(store.replace(table, rows))
         return tables.rows_of(writes[table])
 
+    def versioned(trace: DataFrame, surrogate: str) -> store.Change:
+        if name not in tables or tables.is_linked(name):
+            return replace_versions(name, dimensions.apply_trace(stored, trace, surrogate))
+        # Closed versions never change, so the newly closed ones are appended to them.
+        changed = dimensions.apply_trace(stored.where("is_current"), trace, surrogate)
+        return store.replace_partitions(name, changed, "is_current", ["true"])
+
     stored, highest_key = warehouse.table(name), warehouse.highest_key(name)
     match name:
         case "dim_date":
-            merged = dimensions.extend_calendar(stored, highest_key, batch.calendar_spans)
+            change = store.replace(name, dimensions.extend_calendar(stored, highest_key, batch.calendar_spans))
         case "dim_room_type":
-            merged = dimensions.add_room_types(stored, highest_key, batch.listings)
+            change = store.replace(name, dimensions.add_room_types(stored, highest_key, batch.listings))
         case "dim_neighbourhood":
-            merged = dimensions.add_neighbourhoods(stored, highest_key, batch.listings)
+            change = store.replace(name, dimensions.add_neighbourhoods(stored, highest_key, batch.listings))
         case "dim_host":
             trace = dimensions.trace_hosts(stored, highest_key, batch.listings, partial(save, HOST_TRACE))
-            merged = dimensions.apply_trace(stored, trace, "host_sk")
+            change = versioned(trace, "host_sk")
         case "dim_listing":
             trace = dimensions.trace_listings(stored, highest_key, batch.listings, partial(save, LISTING_TRACE))
-            merged = dimensions.apply_trace(stored, trace, "listing_sk")
+            change = versioned(trace, "listing_sk")
         case _:
             raise ValueError(f"{name} is not a dimension")
-    return {**writes, name: tables.write(store.replace(name, merged))}
+    return {**writes, name: tables.write(change)}
+
+
+def _undo_if_restated(warehouse: Warehouse, staged: Sequence[StagedLoad]) -> None:
+    """Roll the newest load back if it alone has changed, and if its staged rows can bring all of that day again."""
+    applied = warehouse.applied()
+    changed = [load for load in staged if applied.get(load.day, load.fingerprint) != load.fingerprint]
+    if not changed or changed[0].day != (newest := max(applied)):
+        return
+    is_in_order = all(load.day in applied or load.day > newest for load in staged)
+    if is_in_order and changed[0].fingerprint.may_restate(applied[newest]) and not warehouse.adopted_rows_since(newest):
+        log.warning("the staged rows of %s have changed, so that day is loaded again", newest)
+        roll_back(warehouse, newest)
 
 
 def _days(load_dates: Collection[date]) -> str:

@@ -2,7 +2,8 @@
 
 Each job continues the warehouse in ``output_dir``. If there is none yet, it starts from the star schema
 in ``data_dir``, which is never changed. What a job returns is read back from the tables it wrote.
-Only ``warehouse_load`` keeps track of finished loads; the single-table jobs apply all that are staged.
+A job that is called again applies only the loads that are new to it, and refuses one that would close a version
+before its start. The three lookups only ever add rows, so they take all that is staged.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from lodgemart.session import run_together
 from lodgemart.sources import store
 from lodgemart.sources.tables import read_staged, read_table
 from lodgemart.warehouse import facts, loader
-from lodgemart.warehouse.batch import Batch
+from lodgemart.warehouse.batch import Batch, fingerprints, staged_loads
 from lodgemart.warehouse.star import Star
 from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS, Warehouse
 
@@ -86,14 +87,15 @@ def load_dim_neighbourhood(spark: SparkSession, data_dir: str, *, output_dir: st
 def load_dim_host(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Close and add host versions as the staged names change, and return each host's numbered history."""
     warehouse = Warehouse.continuing(spark, data_dir, output_dir)
-    return _numbered(_load_dimension(warehouse, "dim_host", _listings_batch(spark, data_dir)), "host_id", "host_sk")
+    batch = _new_batch(warehouse, "dim_host", read_table(spark, data_dir, "raw_listings"))
+    return _numbered(_load_dimension(warehouse, "dim_host", batch), "host_id", "host_sk")
 
 
 def load_dim_listing(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Close and add listing versions as titles, licenses or positions change; return the numbered history."""
     warehouse = Warehouse.continuing(spark, data_dir, output_dir)
-    listings = _load_dimension(warehouse, "dim_listing", _listings_batch(spark, data_dir).for_versions_only())
-    return _numbered(listings, "listing_id", "listing_sk")
+    batch = _new_batch(warehouse, "dim_listing", read_table(spark, data_dir, "raw_listings")).for_versions_only()
+    return _numbered(_load_dimension(warehouse, "dim_listing", batch), "listing_id", "listing_sk")
 
 
 def load_listing_snapshots(
@@ -105,7 +107,7 @@ def load_listing_snapshots(
     """
     warehouse = Warehouse.continuing(spark, data_dir, output_dir, tiers)
     warehouse.reserve_keys_of(SNAPSHOTS)
-    loader.load(warehouse, _listings_batch(spark, data_dir, tiers))
+    loader.load(warehouse, _new_batch(warehouse, SNAPSHOTS, read_table(spark, data_dir, "raw_listings")))
     star = Star.of(warehouse)
     versions = _numbered(star["dim_listing"].select("listing_id", "listing_sk"), "listing_id", "listing_sk")
     return star.resolve(
@@ -123,14 +125,15 @@ def load_review_facts(spark: SparkSession, data_dir: str, *, output_dir: str | N
     """
     warehouse = Warehouse.continuing(spark, data_dir, output_dir)
     warehouse.reserve_keys_of(REVIEW_FACTS)
-    batch, tables = Batch.of(*read_staged(spark, data_dir)).for_versions_only(), warehouse.store
+    batch = _new_batch(warehouse, REVIEW_FACTS, *read_staged(spark, data_dir)).for_versions_only()
+    tables = warehouse.store
     calendar, listings = run_together(
         spark, *[partial(loader.write_dimension, warehouse, name, batch) for name in ("dim_date", "dim_listing")]
     )
     trace, days = tables.rows_of(listings[loader.LISTING_TRACE]), tables.rows_of(calendar["dim_date"])
     rows = facts.review_rows(batch.reviews, trace, days)
     appended = tables.write(store.append(REVIEW_FACTS, rows, "load_date"))
-    tables.publish(calendar["dim_date"], listings["dim_listing"], appended)
+    warehouse.publish([calendar["dim_date"], listings["dim_listing"], appended], REVIEW_FACTS, fingerprints(batch.loads))
 
     counts = tables.rows_of(appended).groupBy("load_date", "listing_sk", "date_sk").agg(F.count("*").alias("fact_rows"))
     return (
@@ -141,12 +144,17 @@ def load_review_facts(spark: SparkSession, data_dir: str, *, output_dir: str | N
     )
 
 
-def _listings_batch(spark: SparkSession, data_dir: str, tiers: PriceTiers = PriceTiers()) -> Batch:
-    return Batch.of(read_table(spark, data_dir, "raw_listings"), tiers=tiers)
+def _listings_batch(spark: SparkSession, data_dir: str) -> Batch:
+    return Batch.of(read_table(spark, data_dir, "raw_listings"))
+
+
+def _new_batch(warehouse: Warehouse, target: str, listings: DataFrame, reviews: DataFrame | None = None) -> Batch:
+    loads = loader.unapplied(warehouse, target, staged_loads(listings, reviews))
+    return Batch.of(listings, reviews, warehouse.tiers, loads)
 
 
 def _load_dimension(warehouse: Warehouse, name: str, batch: Batch) -> DataFrame:
-    warehouse.store.publish(loader.write_dimension(warehouse, name, batch)[name])
+    warehouse.publish([loader.write_dimension(warehouse, name, batch)[name]], name, fingerprints(batch.loads))
     return warehouse.table(name)
 
 

@@ -20,7 +20,7 @@ from lodgemart.sources.tables import read_table
 from lodgemart.warehouse.dimensions import extend_calendar
 from lodgemart.warehouse.facts import date_keys
 from lodgemart.warehouse.star import Star
-from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS, Warehouse
+from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS, Warehouse, replace_versions
 
 _REVIEW = ["listing_id", "review_date"]
 _VERSIONED = ("host", "listing", "neighbourhood")
@@ -84,15 +84,22 @@ def compact_review_facts(spark: SparkSession, data_dir: str, *, output_dir: str
 def roll_back(warehouse: Warehouse, day: date) -> None:
     """Put the warehouse back to the start of ``day``, in one commit.
 
-    The dimensions are rewritten. The facts lose their partitions from that day on, which moves no rows.
+    The dimensions are rewritten. The warehouse's own facts lose their partitions from that day on, which moves no
+    rows. Tables that are still read from elsewhere are written out, so that the result does not depend on them.
     """
-    facts = {name: warehouse.table(name) for name in (SNAPSHOTS, REVIEW_FACTS)}
-    load_dates = reduce(DataFrame.union, [fact.select("load_date") for fact in facts.values()])
-    undone = [row.load_date for row in load_dates.where(F.col("load_date") >= day).distinct().collect()]
-    changes = [store.replace_partitions(name, fact.limit(0), "load_date", undone) for name, fact in facts.items()]
+    tables, changes = warehouse.store, []
     for name in _VERSIONED:
-        changes.append(store.replace(f"dim_{name}", _as_before(warehouse.table(f"dim_{name}"), day).drop("reopened")))
-    warehouse.publish(warehouse.store.write_all(*changes), [load for load in warehouse.finished_loads if load < day])
+        changes.append(replace_versions(f"dim_{name}", _as_before(warehouse.table(f"dim_{name}"), day).drop("reopened")))
+    for name in filter(tables.is_linked, ("dim_date", "dim_room_type")):
+        changes.append(store.replace(name, warehouse.table(name)))
+    for name in (SNAPSHOTS, REVIEW_FACTS):
+        kept = warehouse.table(name).where(F.col("load_date") < day)
+        if tables.is_linked(name):
+            changes.append(store.replace(name, kept, "load_date"))
+        else:
+            undone = [load for load in tables.partitions(name) if date.fromisoformat(load) >= day]
+            changes.append(store.replace_partitions(name, kept.limit(0), "load_date", undone))
+    warehouse.publish_rollback(tables.write_all(*changes), day)
 
 
 def rollback_last_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

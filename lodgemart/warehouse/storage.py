@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
@@ -15,20 +15,31 @@ from lodgemart.functions.dates import calendar_fields
 from lodgemart.functions.measures import derived_measures
 from lodgemart.schemas import STAR_TABLES, fact_keys
 from lodgemart.session import run_together
+from lodgemart.sources import filesystem
 from lodgemart.sources.scratch import output_folder
-from lodgemart.sources.store import TableStore, Written
-from lodgemart.sources.tables import empty_table, table_path
+from lodgemart.sources.store import Change, TableStore, Written, replace
+from lodgemart.sources.tables import empty_table, read_table, table_path
+from lodgemart.warehouse.batch import Fingerprint
 
 SNAPSHOTS = "fact_listing_snapshots"
 REVIEW_FACTS = "fact_reviews"
 
+# Applied loads are recorded per target: the table that a job loaded, or this for the whole warehouse.
+ALL_TABLES = "all_tables"
+
+Applied = Mapping[date, Fingerprint]
+
+
+def replace_versions(dimension: str, versions: DataFrame) -> Change:
+    """The change that rewrites a versioned dimension, with its current and its closed versions kept apart."""
+    return replace(dimension, versions, "is_current")
+
 
 @dataclass(frozen=True)
 class PendingLoad:
     """A load whose dimensions are written and whose facts are not. Readers see none of it yet."""
 
-    load_dates: list[date]
-    fingerprint: str
+    loads: Applied
     replace_reviews: bool
     writes: dict[str, Written]
     """The new dimensions, and the rows that the facts will be built from, by table name."""
@@ -52,10 +63,11 @@ class Warehouse:
         """
         warehouse = cls(spark, output_folder(spark, root, "warehouse"), tiers)
         if not warehouse.exists:
-            warehouse.store.link({
+            tables = {
                 name: (table_path(data_dir, name), columns, "load_date" if "load_date" in columns else None)
                 for name, columns in STAR_TABLES.items()
-            })
+            }
+            warehouse.store.link(tables, started_from=filesystem.qualified(spark, data_dir))
         return warehouse
 
     @classmethod
@@ -107,10 +119,23 @@ class Warehouse:
             found = run_together(self.spark, *[partial(highest_named, fact) for fact in unseen])
             self.store.publish(reserved_keys=reserved | dict(zip(unseen, found)))
 
+    def adopted_rows_since(self, day: date) -> bool:
+        """Whether the tables that this warehouse was started from hold anything of that day or later."""
+        source = self.store.progress.get("started_from")
+        return source is not None and any(
+            not read_table(self.spark, source, name).where(F.col(column).cast("date") >= day).isEmpty()
+            for name, columns in STAR_TABLES.items()
+            for column in columns.keys() & {"load_date", "effective_from", "effective_to"}
+        )
+
+    def applied(self, target: str = ALL_TABLES) -> Applied:
+        """The loads that the job with this target has applied here."""
+        return _from_json(self.store.progress.get("applied", {}).get(target, {}))
+
     @property
     def finished_loads(self) -> list[date]:
         """The load dates that the loader has completed here, in order."""
-        return [date.fromisoformat(day) for day in self.store.progress.get("finished_loads", [])]
+        return sorted(self.applied())
 
     @property
     def pending_load(self) -> PendingLoad | None:
@@ -119,8 +144,7 @@ class Warehouse:
         if not saved or saved["version"] != self.store.version:
             return None
         return PendingLoad(
-            load_dates=[date.fromisoformat(day) for day in saved["load_dates"]],
-            fingerprint=saved["fingerprint"],
+            loads=_from_json(saved["loads"]),
             replace_reviews=saved["replace_reviews"],
             writes={write["table"]: Written(**write) for write in saved["writes"]},
         )
@@ -129,21 +153,27 @@ class Warehouse:
         """Record a half-written load, so that a later run can finish it."""
         self.store.publish(pending_load={
             "version": self.store.version + 1,
-            "load_dates": [str(day) for day in load.load_dates],
-            "fingerprint": load.fingerprint,
+            "loads": _to_json(load.loads),
             "replace_reviews": load.replace_reviews,
             "writes": [asdict(write) for write in load.writes.values()],
         })
 
-    def publish(self, writes: Collection[Written], finished_loads: Collection[date]) -> None:
-        """Show written tables to readers, and in the same step record which loads they now hold."""
-        self.store.publish(*writes, pending_load=None, finished_loads=sorted({str(day) for day in finished_loads}))
+    def publish(self, writes: Collection[Written], target: str, loads: Applied) -> None:
+        """Show written tables to readers, and in the same step record the loads as applied to the target."""
+        applied = {**self.store.progress.get("applied", {}), target: _to_json({**self.applied(target), **loads})}
+        self.store.publish(*writes, pending_load=None, applied=applied)
+
+    def publish_rollback(self, writes: Collection[Written], day: date) -> None:
+        """Show restored tables to readers, and in the same step forget all loads from that day on."""
+        applied = {
+            target: {load: fingerprint for load, fingerprint in loads.items() if date.fromisoformat(load) < day}
+            for target, loads in self.store.progress.get("applied", {}).items()
+        }
+        self.store.publish(*writes, pending_load=None, applied=applied)
 
     def unused_folders(self) -> list[str]:
         """The folders that a retention job may remove while no load is running."""
-        waiting = self.pending_load.writes.values() if self.pending_load else []
-        needed = {f"{self.root}/{write.table}/{folder}" for write in waiting for folder in write.folders}
-        return [folder for folder in self.store.unused_folders() if folder not in needed]
+        return self.store.unused_folders(self.pending_load.writes.values() if self.pending_load else ())
 
     def _with_derived_columns(self, name: str, rows: DataFrame) -> DataFrame:
         """Add the calendar fields or the snapshot measures, which tables from elsewhere do not store."""
@@ -152,3 +182,11 @@ class Warehouse:
         if name == SNAPSHOTS:
             return rows.withColumns(derived_measures(F.col("price"), self.tiers))
         return rows
+
+
+def _to_json(loads: Applied) -> dict[str, list]:
+    return {str(day): list(fingerprint) for day, fingerprint in sorted(loads.items())}
+
+
+def _from_json(saved: Mapping[str, list]) -> Applied:
+    return {date.fromisoformat(day): Fingerprint(*fingerprint) for day, fingerprint in saved.items()}

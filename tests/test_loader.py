@@ -17,7 +17,7 @@ from lodgemart.warehouse import loader, loads, maintenance
 from lodgemart.warehouse.batch import Batch
 from lodgemart.warehouse.star import Star
 from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS, Warehouse
-from tests.tables import staged_listing, star_tables, write_tables
+from tests.tables import staged_listing, star_tables, write_file, write_tables
 
 FIRST, SECOND = date(2026, 1, 5), date(2026, 1, 6)
 
@@ -130,6 +130,62 @@ def test_a_stopped_load_starts_over_if_more_of_its_rows_have_come(spark, data_di
     assert contents(spark, warehouse.root) == contents(spark, loaded.root)
 
 
+def test_a_row_corrected_after_a_stop_wins(spark, tmp_path):
+    rows = [staged_listing(1, FIRST, 10, name=name, price=price) for name, price in [("Wrong", "9999"), ("Fixed", "99")]]
+    wrong, fixed = (read_staged(spark, write_tables(tmp_path / row["name"], raw_listings=[row])) for row in rows)
+    warehouse = Warehouse.create(spark)
+    loader.write_dimensions(warehouse, Batch.of(*wrong))
+    loader.catch_up(Warehouse(spark, warehouse.root), *fixed)
+    assert Star.of(warehouse).latest_snapshots("name", "price").collect() == [("Fixed", 99)]
+
+
+def test_late_rows_are_loaded_for_the_newest_day_and_refused_for_an_older_one(spark, tmp_path):
+    rows = [staged_listing(1, FIRST, 1), staged_listing(2, SECOND, 1)]
+    reviews = [{"listing_id": key, "date": "2026-01-03", "load_date": SECOND} for key in (1, 2)]
+    data_dir, out = write_tables(tmp_path / "data", raw_listings=rows, raw_reviews=reviews), str(tmp_path / "out")
+    loads.warehouse_load(spark, data_dir, output_dir=out)
+
+    write_file(tmp_path / "data/raw_listings.parquet/tail.parquet", "raw_listings", [staged_listing(3, SECOND, 2)])
+    states = loads.warehouse_load(spark, data_dir, output_dir=out)
+    assert sorted(states.select("listing_id", "versions", "snapshot_rows", "review_rows").collect()) == [
+        (1, 1, 2, 1),
+        (2, 1, 1, 1),
+    ]
+
+    only_a_tail = write_tables(tmp_path / "tail", raw_listings=[staged_listing(4, SECOND, 3)])
+    with pytest.raises(loader.HistoryConflictError, match=str(SECOND)):
+        loads.warehouse_load(spark, only_a_tail, output_dir=out)
+    write_file(tmp_path / "data/raw_listings.parquet/older.parquet", "raw_listings", [staged_listing(5, FIRST, 3)])
+    with pytest.raises(loader.HistoryConflictError, match=str(FIRST)):
+        loads.warehouse_load(spark, data_dir, output_dir=out)
+
+
+@pytest.mark.parametrize(
+    "job", [loads.load_dim_host, loads.load_dim_listing, loads.load_listing_snapshots, loads.load_review_facts]
+)
+def test_a_second_call_of_a_single_table_load_changes_nothing(spark, data_dir, tmp_path, job):
+    out = str(tmp_path / "out")
+    job(spark, data_dir, output_dir=out)
+    before = contents(spark, out)
+    job(spark, data_dir, output_dir=out)
+    older = write_tables(tmp_path / "older", raw_listings=[staged_listing(1, date(2026, 1, 1), 10, host_name="Cy")])
+    with pytest.raises(loader.HistoryConflictError, match="roll the later loads back"):
+        job(spark, older, output_dir=out)
+    assert contents(spark, out) == before
+
+
+def test_closed_versions_are_written_once(spark, tmp_path):
+    rows = [staged_listing(day, date(2026, 1, day), 10, name=f"Loft {day}") for day in (1, 2, 3)]
+    listings, reviews = read_staged(spark, write_tables(tmp_path, raw_listings=rows))
+    warehouse = Warehouse.create(spark)
+    loader.catch_up(warehouse, listings.where("row_id < 3"), reviews)
+    closed = {file for file in warehouse.table("dim_listing").inputFiles() if "is_current=false" in file}
+    loader.catch_up(warehouse, listings, reviews)
+    versions = warehouse.table("dim_listing")
+    assert closed and closed < set(versions.inputFiles())
+    assert dict(versions.select("name", "is_current").collect()) == {"Loft 1": False, "Loft 2": False, "Loft 3": True}
+
+
 def test_a_pending_load_is_void_once_the_warehouse_changes(spark, data_dir):
     warehouse = Warehouse.create(spark)
     loader.write_dimensions(warehouse, Batch.of(*read_staged(spark, data_dir)))
@@ -151,7 +207,8 @@ def test_a_long_backlog_is_published_in_parts(spark, tmp_path):
     backlog = write_tables(tmp_path, files=3, raw_listings=listings, raw_reviews=reviews)
     warehouse = Warehouse.create(spark)
     loader.catch_up(warehouse, *read_staged(spark, backlog))
-    assert warehouse.finished_loads == days and warehouse.store.write_count(REVIEW_FACTS) == 2
+    assert warehouse.finished_loads == days
+    assert sum(REVIEW_FACTS in folder for folder in warehouse.store.used_folders()) == 2
     assert [row["count"] for row in warehouse.table(REVIEW_FACTS).groupBy("listing_sk").count().collect()] == [15] * 4
 
 
@@ -202,3 +259,4 @@ def test_rollback_also_drops_review_facts_dated_after_the_last_snapshot(spark, m
     period = ["effective_from", "effective_to", "is_current"]
     reported = remaining.where("dimension = 'host'").select("sk", *period)
     assert sorted(warehouse.table("dim_host").select("host_sk", *period).collect()) == sorted(reported.collect())
+    assert all(str(tmp_path) in file for name in STAR_TABLES for file in warehouse.table(name).inputFiles())

@@ -36,6 +36,24 @@ def test_append_replace_and_replace_partitions(spark, tmp_path):
     assert len(tables.unused_folders()) == 3
 
 
+def test_a_plain_read_cannot_mix_old_and_new_rows(spark, tmp_path):
+    tables = store.TableStore(spark, tmp_path)
+    for start in (0, 2):
+        tables.commit(store.replace("t", numbers(spark, start, start + 2)))
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(f"{tmp_path}/t")
+
+
+def test_a_run_retires_its_own_superseded_writes_only(spark, tmp_path):
+    earlier = store.TableStore(spark, tmp_path)
+    earlier.commit(store.replace("t", numbers(spark, 0, 1)))
+    tables = store.TableStore(spark, tmp_path)
+    for start in (1, 2):
+        tables.commit(store.replace("t", numbers(spark, start, start + 1)))
+    tables.retire(spared=())
+    assert set(tables.unused_folders()) == earlier.used_folders() and ids(spark, tmp_path, "t") == [2]
+
+
 def test_compaction_keeps_rows_partitions_and_progress(spark, tmp_path):
     tables = store.TableStore(spark, tmp_path)
     for step in range(3):

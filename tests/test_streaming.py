@@ -7,14 +7,15 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lodgemart.schemas import LISTING_EXPORT
 from lodgemart.sources import store
 from lodgemart.streaming import listings, monitors, reviews
 from lodgemart.streaming.runner import Pace
-from lodgemart.streaming.upserts import UpsertTable
 from tests import by_hand
 from tests.comparing import assert_matches_spec, assert_same_rows
 from tests.tables import staged_listing, write_file, write_tables
@@ -146,10 +147,32 @@ def test_tables_without_their_checkpoint_are_not_continued(spark, messy_dir, tmp
         listings.stream_current_listings(spark, messy_dir, output_dir=str(tmp_path))
 
 
-def test_upserts_are_folded_into_the_table_now_and_then(spark, tmp_path):
-    table = UpsertTable("totals", lambda rows: rows.groupBy("key").sum("total").toDF("key", "total"), max_writes=2)
-    tables, writes = store.TableStore(spark, tmp_path), []
-    for _ in range(4):
-        tables.commit(table.upsert(tables, spark.range(1).selectExpr("'a' AS key", "1L AS total")))
-        writes.append(tables.write_count("totals"))
-    assert writes == [1, 2, 1, 2] and table.read(tables).collect() == [("a", 4)]
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [
+        (listings.stream_current_listings, listings.CURRENT_LISTINGS, 20),
+        (listings.stream_listing_versions, listings.LISTING_VERSIONS, 29),
+    ],
+)
+def test_micro_batches_neither_read_nor_rewrite_other_buckets(spark, tmp_path, job, table, rows):
+    first = [staged_listing(key, date(2026, 1, 1), key) for key in range(20)]
+    data_dir, out = write_tables(tmp_path / "data", raw_listings=first), tmp_path / "out"
+    files = job(spark, data_dir, output_dir=str(out), buckets=4).inputFiles()
+    paths = [Path(file.removeprefix("file://")) for file in files]
+    others = {path: path.read_bytes() for path in paths if 0 not in pq.read_table(path)["listing_id"].to_pylist()}
+    assert len(others) == 3
+
+    # While the stream runs, reading any of the other buckets would fail.
+    for path in others:
+        path.write_bytes(b"corrupted for the test")
+    for day in range(2, 11):
+        renamed = staged_listing(100 + day, date(2026, 1, day), 0, name=f"Loft {day}")
+        write_file(tmp_path / f"data/raw_listings.parquet/{day}.parquet", "raw_listings", [renamed])
+    job(spark, data_dir, output_dir=str(out), buckets=4, pace=Pace(max_files=1))
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    tables = store.TableStore(spark, out)
+    assert tables.progress == {"last_batch": 9} and tables.read(table).count() == rows
+    assert {f"file://{path}" for path in others} < set(tables.read(table).inputFiles())
+    assert len(tables.unused_folders()) == 1
