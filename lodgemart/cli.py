@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lodgemart.catalog import jobs
 from lodgemart.config import Settings
@@ -18,7 +18,8 @@ from lodgemart.plans.daily import run_daily
 from lodgemart.plans.layout import OutputLayout
 from lodgemart.plans.rebuild import publish_reports
 from lodgemart.session import build_session
-from lodgemart.sources.csv_exports import ENCODINGS, UTF_8
+from lodgemart.sources.csv_exports import landed_loads
+from lodgemart.sources.encodings import codec_name
 from lodgemart.streaming.runner import Pace
 from lodgemart.warehouse.star import Star
 from lodgemart.warehouse.storage import Warehouse
@@ -26,16 +27,22 @@ from lodgemart.warehouse.storage import Warehouse
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status: 0 for success, 1 for failure."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    for name in options.needed_paths:
+        vars(options)[name] = vars(options)[name] or getattr(options.settings.paths, name)
+        if not vars(options)[name]:
+            parser.error(f"give --{name}, or set {name} under [paths] in the settings file")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lodgemart").setLevel(logging.INFO)
     return options.command(options)
 
 
 def _daily(options: argparse.Namespace) -> int:
+    spark = build_session(options.master)
     outcome = run_daily(
-        build_session(options.master),
-        _delivery(options),
+        spark,
+        _delivery(spark, options),
         OutputLayout.under(options.output),
         options.settings,
         replace_reviews=options.replace_reviews,
@@ -44,7 +51,12 @@ def _daily(options: argparse.Namespace) -> int:
 
 
 def _stage(options: argparse.Namespace) -> int:
-    add_staged_load(build_session(options.master), _delivery(options), options.data)
+    spark = build_session(options.master)
+    try:
+        add_staged_load(spark, _delivery(spark, options), options.data)
+    except (FileExistsError, FileNotFoundError) as error:
+        logging.getLogger(__name__).error("nothing was staged: %s", error)
+        return 1
     return 0
 
 
@@ -92,8 +104,12 @@ def _list(_: argparse.Namespace) -> int:
     return 0
 
 
-def _delivery(options: argparse.Namespace) -> Delivery:
-    return Delivery(options.load_date, options.listings, options.reviews, options.encoding)
+def _delivery(spark: SparkSession, options: argparse.Namespace) -> Delivery:
+    exports = [
+        f"{path}/load_date={options.load_date}" if landed_loads(spark, path) else path
+        for path in (options.listings, options.reviews)
+    ]
+    return Delivery(options.load_date, *exports, options.encoding or options.settings.encoding)
 
 
 def _settings_file(path: str) -> Settings:
@@ -106,31 +122,32 @@ def _settings_file(path: str) -> Settings:
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    common.add_argument("--settings", type=_settings_file, default=Settings(), help="a TOML file of thresholds")
+    common.add_argument("--settings", type=_settings_file, default=Settings(), help="a TOML file of paths and limits")
     delivery = argparse.ArgumentParser(add_help=False, parents=[common])
-    delivery.add_argument("--listings", required=True, help="the listings export: a CSV file or a folder of them")
-    delivery.add_argument("--reviews", required=True, help="the reviews export: a CSV file or a folder of them")
+    delivery.add_argument("--listings", help="the listings export: a CSV file or a folder of them")
+    delivery.add_argument("--reviews", help="the reviews export: a CSV file or a folder of them")
     delivery.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="by default, today")
-    delivery.add_argument("--encoding", choices=ENCODINGS, default=UTF_8, help="of both exports")
+    delivery.add_argument("--encoding", type=codec_name, help="of both exports; by default, that of the settings")
     querying = argparse.ArgumentParser(add_help=False, parents=[common])
     querying.add_argument("--data", required=True, help="a folder of <table>.parquet, or a written warehouse")
     querying.add_argument("--result", help="a new folder for the result as Parquet; by default its top is shown")
 
     parser = argparse.ArgumentParser(prog="lodgemart", description=__doc__)
+    parser.set_defaults(needed_paths=())
     commands = parser.add_subparsers(required=True, metavar="command")
 
     daily = commands.add_parser("daily", parents=[delivery], help="stage, check, clean and load one delivery")
-    daily.add_argument("--output", required=True, help="the folder for staging, quality reports and warehouse")
+    daily.add_argument("--output", help="the folder for staging, quality reports and warehouse")
     daily.add_argument("--replace-reviews", action="store_true", help="drop this date's review facts first")
-    daily.set_defaults(command=_daily)
+    daily.set_defaults(command=_daily, needed_paths=("listings", "reviews", "output"))
 
     reports = commands.add_parser("reports", parents=[common], help="publish the three business reports")
-    reports.add_argument("--output", required=True, help="the folder that the daily job writes to")
-    reports.set_defaults(command=_reports)
+    reports.add_argument("--output", help="the folder that the daily job writes to")
+    reports.set_defaults(command=_reports, needed_paths=("output",))
 
     stage = commands.add_parser("stage", parents=[delivery], help="add a delivery to the staged tables only")
     stage.add_argument("--data", required=True, help="the folder of raw_listings.parquet and raw_reviews.parquet")
-    stage.set_defaults(command=_stage)
+    stage.set_defaults(command=_stage, needed_paths=("listings", "reviews"))
 
     run = commands.add_parser("run", parents=[querying], help="run one job")
     run.add_argument("job", choices=jobs(), metavar="job", help="one of the names that 'list' prints")

@@ -1,10 +1,12 @@
-"""Business thresholds, with the defaults that the reports are documented against."""
+"""Paths and business thresholds, with the defaults that the reports are documented against."""
 
 from __future__ import annotations
 
 import tomllib
 from dataclasses import dataclass
 
+from lodgemart.sources.encodings import UTF_8, codec_name
+
 Bounds = tuple[float, float]
 
 
@@ -46,18 +48,35 @@ class PriceTiers:
 FAIR_BAND_PCT = 15.0
 
 
+@dataclass(frozen=True)
+class Paths:
+    """Where the daily job reads and writes.
+
+    An export is a CSV file, a folder of them, or a landing folder with one ``load_date=<day>`` subfolder per load.
+    """
+
+    listings: str | None = None
+    reviews: str | None = None
+    output: str | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
-    """All thresholds of the end-to-end jobs."""
+    """All settings of the end-to-end jobs."""
 
     quality: QualityRules = QualityRules()
     tiers: PriceTiers = PriceTiers()
     fair_band_pct: float = FAIR_BAND_PCT
+    paths: Paths = Paths()
+    encoding: str = UTF_8
+
+    def __post_init__(self) -> None:
+        codec_name(self.encoding)
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:
         """Read settings from TOML. Omitted keys keep their defaults; unknown keys are an error."""
         values = tomllib.loads(text)
         quality = {name: tuple(value) for name, value in values.pop("quality", {}).items()}
-        tiers = values.pop("tiers", {})
-        return cls(quality=QualityRules(**quality), tiers=PriceTiers(**tiers), **values)
+        tiers, paths = values.pop("tiers", {}), values.pop("paths", {})
+        return cls(quality=QualityRules(**quality), tiers=PriceTiers(**tiers), paths=Paths(**paths), **values)

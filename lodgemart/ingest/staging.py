@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.dates import load_id
 from lodgemart.functions.parsing import integer, number
+from lodgemart.operators.fingerprints import have_same_rows
 from lodgemart.operators.joins import computed_once
 from lodgemart.schemas import LISTING_EXPORT, REVIEW_EXPORT, TABLES, Columns
 from lodgemart.session import run_together
 from lodgemart.sources import filesystem, store
-from lodgemart.sources.csv_exports import UTF_8, Export, parse_export, read_lines, unpack_archive
+from lodgemart.sources.csv_exports import Export, parse_export, read_lines, unpack_archive
+from lodgemart.sources.encodings import UTF_8
 from lodgemart.sources.scratch import output_folder
 from lodgemart.sources.tables import read_table, table_path
 
@@ -82,13 +84,20 @@ def typed(kind: ExportKind, staged: DataFrame) -> DataFrame:
 def add_staged_load(spark: SparkSession, delivery: Delivery, data_dir: str) -> None:
     """Add a delivery to ``raw_listings`` and ``raw_reviews``, where the checks, loads and streams find it.
 
-    A table that has a partition for that day already keeps it, so a failed call can be repeated.
+    The same delivery may be added again, as after a failure, and changes nothing then. A different one for a day
+    that is staged raises ``FileExistsError`` before anything is written, since streams may have read the old rows.
     """
+    missing, of_day = {}, F.col("load_date") == delivery.load_date
     for kind, export in zip((LISTINGS, REVIEWS), delivery.read(spark)):
-        table = table_path(data_dir, f"raw_{kind.name}")
-        if not filesystem.holds_data(spark, f"{table}/load_date={delivery.load_date}"):
-            rows = typed(kind, export.records).select(*TABLES[f"raw_{kind.name}"])
-            rows.write.mode("append").partitionBy("load_date").parquet(table)
+        table = f"raw_{kind.name}"
+        rows = typed(kind, export.records).select(*TABLES[table])
+        partition = f"{table_path(data_dir, table)}/load_date={delivery.load_date}"
+        if not filesystem.holds_data(spark, partition):
+            missing[table] = rows
+        elif not have_same_rows(rows, read_table(spark, data_dir, table).where(of_day)):
+            raise FileExistsError(f"{partition} holds other rows; remove it to stage a corrected delivery")
+    for table, rows in missing.items():
+        rows.write.mode("append").partitionBy("load_date").parquet(table_path(data_dir, table))
 
 
 def unpack_exports(spark: SparkSession, data_dir: str, kind: ExportKind, folder: str | None = None) -> str:

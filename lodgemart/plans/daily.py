@@ -2,37 +2,62 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.config import QualityRules, Settings
+from lodgemart.config import Paths, QualityRules, Settings
 from lodgemart.functions.arithmetic import or_zero
 from lodgemart.ingest.staging import LISTINGS, REVIEWS, Delivery, restage, typed, unpack_exports
 from lodgemart.plans.layout import OutputLayout
 from lodgemart.quality.headers import missing_from_any_file
 from lodgemart.quality.report import MissingColumns, build_reports, check_results, write_reports
 from lodgemart.session import run_together
+from lodgemart.sources import filesystem
 from lodgemart.sources.csv_exports import landed_loads
+from lodgemart.sources.encodings import UTF_8
 from lodgemart.sources.scratch import output_folder, scratch_scope
 from lodgemart.sources.store import TableStore
 from lodgemart.warehouse import loader
-from lodgemart.warehouse.batch import Batch
+from lodgemart.warehouse.batch import Batch, Fingerprint, StagedLoad, staged_loads
 from lodgemart.warehouse.star import Star
 from lodgemart.warehouse.storage import REVIEW_FACTS, Warehouse
 
 log = logging.getLogger(__name__)
 
+_LEDGER = """array<struct<
+    load_date: date, kind: string, rows_read: bigint, rows_cleaned: bigint, rows_dropped: bigint,
+    rows_replaced: bigint, rows_loaded: bigint, report_path: string
+>>"""
+
+
+@dataclass(frozen=True)
+class RowCounts:
+    """What became of one export's records. Each is read and cleaned, and then dropped, replaced or loaded."""
+
+    rows_read: int
+    rows_cleaned: int
+    rows_dropped: int
+    """Listings without an id or a host, and reviews without a readable date or a known listing."""
+    rows_replaced: int
+    """Listing records that gave way to a later one of the same version and load."""
+    rows_loaded: int
+
 
 @dataclass(frozen=True)
 class RunOutcome:
     """How a daily run ended. Failed quality checks do not make it fail."""
 
     failed_checks: Sequence[str] = ()
+    row_counts: Mapping[str, RowCounts] = field(default_factory=dict)
+    """For ``listings`` and for ``reviews``."""
+    report_path: str | None = None
     error: Exception | None = None
 
     @property
@@ -59,18 +84,35 @@ def run_daily(
         with scratch_scope(spark):
             listings, reviews, missing = _stage(spark, delivery, layout.staging, settings.quality)
             warehouse = Warehouse(spark, layout.warehouse, settings.tiers)
-            batch = replace(Batch.of(listings, reviews, settings.tiers), load_dates=[day])
-            failed_checks, _ = run_together(
+            (failed_checks, report_path), batch = run_together(
                 spark,
-                lambda: _report(build_reports(listings, reviews, settings.quality, missing, day), layout),
-                lambda: loader.write_dimensions(warehouse, batch, replace_reviews=replace_reviews),
+                lambda: _report(build_reports(listings, reviews, settings.quality, missing, day), day, layout),
+                lambda: _write_dimensions(warehouse, day, listings, reviews, replace_reviews),
             )
-            loader.write_facts(warehouse, batch.reviews)
+            loaded = loader.write_facts(warehouse, batch.reviews)
     except Exception as error:
         log.exception("load %s failed", day)
         return RunOutcome(error=error)
-    log.info("load %s finished", day)
-    return RunOutcome(failed_checks)
+    row_counts = _count_rows(spark, batch.loads[0].fingerprint, loaded)
+    log.info("load %s finished with %s; its quality report is %s", day, row_counts, report_path)
+    return RunOutcome(failed_checks, row_counts, report_path)
+
+
+def run_landed(spark: SparkSession, settings: Settings) -> dict[date, RunOutcome]:
+    """Run the daily job, oldest first, for each day that both landing folders have and the warehouse lacks.
+
+    Raises at the first run that fails, since later days cannot be loaded ahead of it.
+    """
+    paths, outcomes = settings.paths, {}
+    if unset := [name for name, path in asdict(paths).items() if not path]:
+        raise ValueError(f"the settings lack the paths {', '.join(unset)}")
+    listings, reviews = landed_loads(spark, paths.listings), landed_loads(spark, paths.reviews)
+    layout = OutputLayout.under(paths.output)
+    for day in sorted((listings.keys() & reviews.keys()).difference(Warehouse(spark, layout.warehouse).finished_loads)):
+        outcomes[day] = run_daily(spark, Delivery(day, listings[day], reviews[day], settings.encoding), layout, settings)
+        if not outcomes[day].succeeded:
+            raise RuntimeError(f"the load of {day} failed") from outcomes[day].error
+    return outcomes
 
 
 def daily_warehouse_run(
@@ -81,15 +123,36 @@ def daily_warehouse_run(
     The warehouse in ``output_dir`` starts empty; on a later call, the days it already holds are skipped.
     Returns what each load left of each listing: its last record, cleaned, and the reviews loaded with it.
     """
-    layout = OutputLayout.under(output_folder(spark, output_dir, "daily"))
+    paths = _land_archives(spark, data_dir, output_dir)
+    run_landed(spark, replace(settings, paths=paths, encoding=UTF_8))
+    return _loaded_listings(Star.of(Warehouse(spark, OutputLayout.under(paths.output).warehouse)))
+
+
+def daily_run_ledger(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings_file: str | None = None
+) -> DataFrame:
+    """Run the daily job on every new delivery, and account for each export's records, with the quality report's path.
+
+    The landing folders, the output folder and the encoding come from ``settings_file``. Without one, the archived
+    exports of ``data_dir`` are landed, and a settings file that names them is kept in the output folder.
+    """
+    if settings_file is None:
+        paths, name = _land_archives(spark, data_dir, output_dir), f"settings_{filesystem.unique_name()}.toml"
+        entries = [f"{key} = {json.dumps(path, ensure_ascii=False)}" for key, path in asdict(paths).items()]
+        filesystem.publish_text(spark, paths.output, name, "\n".join([f'encoding = "{UTF_8}"', "[paths]", *entries, ""]))
+        settings_file = f"{paths.output}/{name}"
+    outcomes = run_landed(spark, Settings.from_toml(filesystem.read_text(spark, settings_file)))
+    ledger = [
+        {"load_date": str(day), "kind": kind, **asdict(counts), "report_path": outcome.report_path}
+        for day, outcome in outcomes.items()
+        for kind, counts in outcome.row_counts.items()
+    ]
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(ledger)), _LEDGER)))
+
+
+def _land_archives(spark: SparkSession, data_dir: str, output_dir: str | None) -> Paths:
     landings = run_together(spark, *[partial(unpack_exports, spark, data_dir, kind) for kind in (LISTINGS, REVIEWS)])
-    listings, reviews = (landed_loads(spark, landing) for landing in landings)
-    finished = Warehouse(spark, layout.warehouse).finished_loads
-    for day in sorted((listings.keys() & reviews.keys()).difference(finished)):
-        outcome = run_daily(spark, Delivery(day, listings[day], reviews[day]), layout, settings)
-        if not outcome.succeeded:
-            raise RuntimeError(f"the load of {day} failed") from outcome.error
-    return _loaded_listings(Star.of(Warehouse(spark, layout.warehouse)))
+    return Paths(*landings, output=output_folder(spark, output_dir, "daily"))
 
 
 def _stage(
@@ -108,12 +171,30 @@ def _stage(
     return *staged, MissingColumns(*missing)
 
 
-def _report(report: DataFrame, layout: OutputLayout) -> list[str]:
-    """Write the load's quality report, and log and return those of its eight checks that failed."""
-    failed = check_results(write_reports(report, layout.quality_reports)).where("not passed").collect()
+def _write_dimensions(
+    warehouse: Warehouse, day: date, listings: DataFrame, reviews: DataFrame, replace_reviews: bool
+) -> Batch:
+    batch = Batch.of(listings, reviews, warehouse.tiers, staged_loads(listings, reviews) or [StagedLoad(day)])
+    loader.write_dimensions(warehouse, batch, replace_reviews=replace_reviews)
+    return batch
+
+
+def _count_rows(spark: SparkSession, read: Fingerprint, loaded: loader.LoadedRows) -> dict[str, RowCounts]:
+    kept_and_last = loaded.listings.agg(F.count("*"), F.count_if("last_of_load"))
+    (kept, snapshots), review_facts = run_together(spark, kept_and_last.first, loaded.review_facts.count)
+    return {
+        LISTINGS.name: RowCounts(read.listings, read.listings, read.listings - kept, kept - snapshots, snapshots),
+        REVIEWS.name: RowCounts(read.reviews, read.reviews, read.reviews - review_facts, 0, review_facts),
+    }
+
+
+def _report(report: DataFrame, day: date, layout: OutputLayout) -> tuple[list[str], str]:
+    """Write the load's quality report, and log those of its eight checks that failed. Returns them and its path."""
+    written = write_reports(report, layout.quality_reports)
+    failed = check_results(written.rows).where("not passed").collect()
     for check in failed:
         log.warning("load %s failed the check %s: %s", check.load_date, check.check_name, check.message)
-    return [check.check_name for check in failed]
+    return [check.check_name for check in failed], written.path_of(day)
 
 
 def _loaded_listings(star: Star) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lodgemart.config import QualityRules
 from lodgemart.functions.text import labels_that_apply
 from lodgemart.ingest.staging import LISTINGS, REVIEWS, ExportKind
-from lodgemart.sources.csv_exports import BYTE_ORDER_MARK, RECORD, Export, split_fields
+from lodgemart.sources.csv_exports import BYTE_ORDER_MARK, RECORD, Export, header_names
 from lodgemart.sources.tables import read_table
 
 
@@ -40,7 +40,7 @@ def _check_files(spark: SparkSession, data_dir: str, kind: ExportKind, required:
         read_table(spark, data_dir, kind.archive_table)
         .withColumn("text", F.when(has_bom, F.substr(content, F.lit(2))).otherwise(content))
         .withColumn("first_record", F.regexp_extract(text, RECORD, 0))
-        .withColumn("header", F.when(first_record != "", split_fields(first_record)).otherwise(F.array()))
+        .withColumn("header", F.when(first_record != "", header_names(first_record)).otherwise(F.array()))
         .withColumn("missing_required", labels_that_apply({name: lacks(header, name) for name in required}))
         .select(
             F.lit(kind.name).alias("kind"),

@@ -23,6 +23,9 @@ from lodgemart.sources.tables import days_table, read_staged, stored_columns
 
 SUMMARY = ("total_listings", "valid_listings", "total_reviews", "valid_reviews")
 
+# The details that only some checks have. The others leave them null, and so out of the JSON.
+_DETAILS = {"required": "array<string>", "missing": "array<string>", "total": "bigint", "distinct": "bigint"}
+
 
 @dataclass(frozen=True)
 class MissingColumns:
@@ -45,6 +48,20 @@ class MissingColumns:
         )
 
 
+@dataclass(frozen=True)
+class WrittenReports:
+    """The reports of one run, as read back from their folder."""
+
+    folder: str
+    rows: DataFrame
+
+    def path_of(self, load_date: date) -> str:
+        """The JSON file of one load."""
+        folder = f"{self.folder}/load_date={load_date}"
+        (name,) = (name for name in filesystem.list_names(self.rows.sparkSession, folder) if name.endswith(".json"))
+        return f"{folder}/{name}"
+
+
 def build_reports(
     listings: DataFrame,
     reviews: DataFrame,
@@ -54,7 +71,8 @@ def build_reports(
 ) -> DataFrame:
     """One report per load: ``load_date``, ``load_id``, ``run_ts``, ``overall_pass``, ``summary`` and ``checks``.
 
-    Each check has a ``name``, ``passed``, ``failures``, a ``message`` and ``details``. The
+    Each check has a ``name``, ``passed``, ``failures``, a ``message`` and ``details``. Those give the schema
+    checks' ``required`` and ``missing`` columns, and the uniqueness checks' ``total`` and ``distinct`` counts. The
     ``expected_load`` gets a report even if it has no rows.
     """
     ranges = ", ".join(f"{name} {low}..{high}" for name, (low, high) in rules.ranges().items())
@@ -63,6 +81,7 @@ def build_reports(
         _check(
             "listings_unique_id", "listings", F.col("total_listings") - F.col("distinct_ids"),
             rule="every row has an id of its own", finding="rows repeat an id or have none",
+            total=F.col("total_listings"), distinct=F.col("distinct_ids"),
         ),
         _check(
             "listings_completeness", "listings", F.col("incomplete_listings"),
@@ -76,6 +95,7 @@ def build_reports(
         _check(
             "reviews_unique_listing_date", "reviews", F.col("total_reviews") - F.col("distinct_reviews"),
             rule="no listing has two reviews with one date", finding="rows repeat a listing and date",
+            total=F.col("total_reviews"), distinct=F.col("distinct_reviews"),
         ),
         _check(
             "reviews_completeness", "reviews", F.col("total_reviews") - F.col("complete_reviews"),
@@ -100,14 +120,14 @@ def build_reports(
     )
 
 
-def write_reports(reports: DataFrame, folder: str) -> DataFrame:
-    """Write each load's report as JSON under ``<folder>/run=<id>/load_date=<day>/``, and read them back.
+def write_reports(reports: DataFrame, folder: str) -> WrittenReports:
+    """Write each load's report as JSON under ``<folder>/run=<id>/load_date=<day>/``.
 
     The reports of earlier runs stay, so ``spark.read.json(folder)`` is the history of all checks.
     """
     path = f"{folder}/run={filesystem.unique_name()}"
     reports.write.partitionBy("load_date").json(path)
-    return reports.sparkSession.read.schema(reports.schema).json(path)
+    return WrittenReports(path, reports.sparkSession.read.schema(reports.schema).json(path))
 
 
 def check_results(reports: DataFrame) -> DataFrame:
@@ -125,7 +145,7 @@ def quality_report(
     """
     reports = build_reports(*read_staged(spark, data_dir), rules, MissingColumns.in_tables(spark, data_dir, rules))
     written = write_reports(reports, output_folder(spark, output_dir, "quality_reports"))
-    return check_results(written).select("load_date", "check_name", "failures", "passed", "overall_pass")
+    return check_results(written.rows).select("load_date", "check_name", "failures", "passed", "overall_pass")
 
 
 def quality_summary(spark: SparkSession, data_dir: str, *, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -178,14 +198,18 @@ def _tally(listings: DataFrame, reviews: DataFrame, rules: QualityRules) -> Data
     )
 
 
-def _check(name: str, export: str, failures: Column, *, rule: str, finding: str) -> Column:
+def _check(
+    name: str, export: str, failures: Column, *, rule: str, finding: str, **details: Column | list[str]
+) -> Column:
+    specifics = [F.lit(details.get(detail)).cast(kind).alias(detail) for detail, kind in _DETAILS.items()]
+    rows_checked = F.col(f"total_{export}").alias("rows_checked")
     message = F.when(failures > 0, F.concat(failures.cast("string"), F.lit(f" {finding}"))).otherwise(rule)
     return F.struct(
         F.lit(name).alias("name"),
         (failures < 1).alias("passed"),
         failures.cast("bigint").alias("failures"),
         message.alias("message"),
-        F.struct(F.lit(rule).alias("rule"), F.col(f"total_{export}").alias("rows_checked")).alias("details"),
+        F.struct(F.lit(rule).alias("rule"), rows_checked, *specifics).alias("details"),
     )
 
 
@@ -194,4 +218,5 @@ def _schema_check(export: str, required: Sequence[str], missing: Sequence[str])
         f"{export}_schema", export, F.lit(len(missing)),
         rule=f"the required columns are present: {', '.join(required)}",
         finding=f"required columns are missing: {', '.join(missing)}",
+        required=list(required), missing=list(missing),
     )

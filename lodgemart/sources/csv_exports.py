@@ -2,8 +2,9 @@
 
 ``spark.read.csv`` cannot do this job. It applies one header to all files, while the files of an export
 differ in their columns; and as soon as a quoted title may hold a line break it reads each file in a
-single task. Here the files are read as lines, which Spark can split, and the lines are gathered into
-chunks of whole records. One count per chunk then gives every record its number, without a global sort.
+single task. Here the files are read as lines, which Spark can split, and numbered once. A line that is a
+whole record stays where it is, and only the pieces of the others are shuffled. One count per chunk of lines
+then gives every record its number and its file's header, and Spark's CSV parser splits the fields.
 
 The dialect: an optional UTF-8 byte order mark, header first, commas, LF or CRLF, optional double quotes
 with doubled quotes inside, no backslash escapes. Empty lines are skipped.
@@ -21,11 +22,10 @@ from pyspark.sql import functions as F
 from lodgemart.functions.text import null_if_missing
 from lodgemart.session import listing_options, session_options, shuffle_partitions
 from lodgemart.sources import filesystem
-from lodgemart.sources.scratch import materialize
+from lodgemart.sources.encodings import UTF_8, decoded
+from lodgemart.sources.scratch import materialize, materialize_measured
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-UTF_8 = "UTF-8"
-ENCODINGS = (UTF_8, "ISO-8859-1")
 
 _UP_TO_CLOSING_QUOTE = r'"(?:[^"]++|"")*+'
 _FIELD = rf"(?:{_UP_TO_CLOSING_QUOTE})?+[^,\n]*+"
@@ -34,22 +34,15 @@ _ENDS_INSIDE_QUOTES = rf"\A(?:{_FIELD},)*+{_UP_TO_CLOSING_QUOTE}\z"
 RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
 
 _FILE = ["load_date", "file_id", "source_file"]
+# A chunk is a stretch of consecutive lines within the block of a file that one task read.
+_CHUNK = ["source_file", "block", "stretch"]
+CHUNK_LINES = 2**13
 
 
 class MissingExportError(FileNotFoundError):
     """There is no export where one was expected."""
 
 
-@dataclass(frozen=True)
-class Chunking:
-    """How files are divided among tasks. It changes no result."""
-
-    whole_file_bytes: int = 2**21
-    """A file up to this size is one chunk."""
-    lines: int = 2**14
-    """A larger file is cut at the first record boundary after about every so many lines."""
-
-
 @dataclass(frozen=True)
 class Export:
     """The parsed files of an export. Both tables have ``load_date``, ``file_id`` and ``source_file``."""
@@ -60,16 +53,14 @@ class Export:
     """One row per record, with ``row_num`` from 1 within the load date and the wanted columns as text."""
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of one record with quoting undone. The record may still end in the CR of a CRLF."""
-    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+def header_names(header: Column) -> Column:
+    """The names in a header record. They tell the CSV parser how many fields to expect, so it cannot read them."""
 
     def unquoted(field: Column) -> Column:
         inner = F.substring(field, 2, F.length(field) - 2)
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
-    return F.when(record.contains('"'), F.transform(quoted_fields, unquoted)).otherwise(F.split(text, ","))
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), _without_cr(header)), F.lit(f",({_FIELD})")), unquoted)
 
 
 def unpack_archive(files: DataFrame, folder: str) -> None:
@@ -98,16 +89,13 @@ def read_lines(spark: SparkSession, path: str, load_date: date | None = None, en
     order of their ``file_id=<n>`` subfolders if there are any, and otherwise by name. Bytes that are not
     valid in the encoding become the replacement character.
     """
-    if encoding not in ENCODINGS:
-        raise ValueError(f"the encoding must be one of {', '.join(ENCODINGS)}")
     if not filesystem.holds_data(spark, path):
         raise MissingExportError(f"there is no export at {path}")
     with session_options(spark, listing_options(spark)):
         lines = spark.read.text(path, lineSep="\n")
     if load_date is None and "load_date" not in lines.columns:
         raise ValueError(f"{path} has no load_date=<day> subfolders, so a load date must be given")
-    located = locate_lines(lines, load_date)
-    return located if encoding == UTF_8 else located.withColumn("text", F.decode(located.text.cast("binary"), encoding))
+    return locate_lines(lines, load_date).withColumn("text", decoded(F.col("text"), encoding))
 
 
 def locate_lines(lines: DataFrame, load_date: date | None = None) -> DataFrame:
@@ -116,117 +104,156 @@ def locate_lines(lines: DataFrame, load_date: date | None = None) -> DataFrame:
         (F.lit(load_date) if load_date else F.col("load_date").cast("date")).alias("load_date"),
         (F.col("file_id") if "file_id" in lines.columns else F.lit(0)).cast("bigint").alias("file_id"),
         F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("text"),
     )
 
 
-def parse_export(lines: DataFrame, columns: Sequence[str], chunking: Chunking = Chunking()) -> Export:
+def parse_export(lines: DataFrame, columns: Sequence[str], chunk_lines: int = CHUNK_LINES) -> Export:
     """Turn located lines into records with exactly these columns, matched by exact header name.
 
     Absent columns, absent fields and missing-value markers are null. A file that ends inside a quoted
-    field fails the job, since its records cannot be told apart.
+    field fails the job, since its records cannot be told apart. ``chunk_lines`` changes no result.
     """
-    chunks = materialize(_gather_records(_assign_chunks(lines, chunking)), "export_chunks")
-    outline = _outline(chunks)
-    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
-    layouts = outline.select("source_file", "chunk", "has_header", "first_row_num", positions.alias("positions"))
-    values = [f"get(fields, positions[{at}]) AS `{name}`" for at, name in enumerate(columns)]
+    text, line = F.col("text"), F.col("line")
+    numbered = lines.withColumn("line", F.monotonically_increasing_id()).withColumns({
+        "stretch": F.expr(f"line div {chunk_lines}"),
+        "opens": F.when(text.contains('"'), text.rlike(_ENDS_INSIDE_QUOTES)),
+    })
+    # Writing the lines fixes their numbers, however the files would be split on another reading.
+    lines, has_broken_records = materialize_measured(numbered, "export_lines", F.bool_or("opens"))
+    if has_broken_records:
+        lines = _mended(lines, chunk_lines)
+
+    outline, widest = materialize_measured(_outline(lines, columns), "export_outline", F.max("width"))
     records = (
-        chunks.join(layouts, ["source_file", "chunk"], "left")
-        .select("*", F.posexplode("records").alias("index", "record"))
-        .where((F.col("index") > 0) | ~F.col("has_header"))
-        .withColumn("fields", F.transform(split_fields(F.col("record")), null_if_missing))
-        .selectExpr(*_FILE, "first_row_num + index AS row_num", *values)
+        lines.where(~_is_blank())
+        .join(outline.drop("load_date", "file_id", "header"), _CHUNK, "left")
+        .withColumn("index", line - F.col("first_line") - _count_below(F.col("blanks"), line, chunk_lines))
+        .where(line != F.coalesce("header_line", F.lit(-1)))
+        .transform(_with_fields, widest or 1)
     )
-    return Export(outline.where("has_header").select(*_FILE, "header"), records)
-
-
-def _assign_chunks(lines: DataFrame, chunking: Chunking) -> DataFrame:
-    """Give each line its ``line`` number within its block, and a ``chunk`` that all lines of a record share."""
-    is_large, line = F.col("file_size") > chunking.whole_file_bytes, F.col("line")
-    stretch = F.when(is_large, F.array("block", F.expr(f"line div {chunking.lines}"))).otherwise(F.array())
-
-    def in_stretches(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("line", F.monotonically_increasing_id()).withColumn("chunk", stretch)
-
-    if lines.where(is_large).isEmpty():
-        return in_stretches(lines)
-    large = in_stretches(lines.where(is_large))
-    continued_chunk = F.when(F.coalesce(line <= F.col("closing_line"), F.lit(True)), F.col("opening_chunk"))
-    return (
-        large.join(materialize(_broken_records(large), "broken_records"), ["source_file", "chunk"], "left")
-        .withColumn("chunk", F.coalesce(continued_chunk, "chunk"))
-        .select(large.columns)
-        .unionByName(in_stretches(lines.where(~is_large)))
+    values = [F.get("fields", F.col("positions")[at]).alias(name) for at, name in enumerate(columns)]
+    picked = records.select(*_FILE, (F.col("first_row_num") + F.col("index")).alias("row_num"), *values)
+    return Export(
+        headers=outline.where(F.col("header_line").isNotNull()).select(*_FILE, "header"),
+        records=picked.withColumns({name: null_if_missing(F.col(name)) for name in columns}),
     )
 
 
-def _broken_records(lines: DataFrame) -> DataFrame:
-    """The chunks that start inside a quoted field: the ``closing_line`` of that record, and its ``opening_chunk``.
-
-    A task cannot know whether its chunk starts inside quotes, so it works out how the chunk would end in
-    both cases. A chunk either keeps the state, flips it or forces it. The true state at its start is
-    therefore the last forced one, flipped as often as chunks have flipped it since.
-    """
-    text = F.col("text")
-    outcome = F.struct(
-        "line",
-        text.rlike(_ENDS_INSIDE_QUOTES).alias("opens"),
-        F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES).alias("stays_open"),
+def _mended(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """The lines, with each record that spans several of them whole in its first, and the others left blank."""
+    line, flips, flips_before = F.col("line"), F.col("flips"), F.col("flips_before")
+    is_continuation = (flips_before % 2 == 1) != F.col("starts_open")
+    opening_line = (
+        F.when(is_continuation, F.coalesce(F.get(flips, flips_before - 1), "open_since"))
+        .when(F.get(flips, flips_before) == line, line)
+    )
+    marked = (
+        lines.join(materialize(_quote_flips(lines), "quote_flips"), _CHUNK, "left")
+        .withColumn("flips_before", _count_below(flips, line, chunk_lines))
+        .withColumn("opening_line", opening_line)
     )
+    pieces = F.sort_array(F.collect_list(F.struct("block", "stretch", "line", "text")))
 
-    def ends_open(starts_open: bool) -> Column:
-        return F.aggregate(
-            "outcomes", F.lit(starts_open), lambda is_open, line: F.when(is_open, line.stays_open).otherwise(line.opens)
-        )
+    def whole_or_blank(piece: Column, place: Column) -> Column:
+        return piece.withField("text", F.when(place == 0, F.array_join("pieces.text", "\n")).otherwise(""))
+
+    gathered = marked.where(F.col("opening_line").isNotNull()).groupBy(*_FILE, "opening_line").agg(pieces.alias("pieces"))
+    joined = materialize(gathered.select(*_FILE, F.inline(F.transform("pieces", whole_or_blank))), "broken_records")
+    return marked.where(F.col("opening_line").isNull()).select(joined.columns).unionByName(joined)
 
-    earlier = Window.partitionBy("source_file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    opens, stays_open, flipped, starts_open = map(F.col, ("opens", "stays_open", "flipped", "starts_open"))
-    forced = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(earlier)
-    may_begin_record = ~starts_open | F.col("closing_line").isNotNull()
-    return (
-        lines.groupBy("source_file", "chunk")
-        .agg(F.sort_array(F.collect_list(F.when(text.contains('"'), outcome))).alias("outcomes"))
-        .select(
-            "source_file",
-            "chunk",
-            ends_open(False).alias("opens"),
-            ends_open(True).alias("stays_open"),
-            F.array_min(F.filter("outcomes", lambda line: ~line.stays_open)["line"]).alias("closing_line"),
-        )
-        .withColumn("flipped", F.count_if(opens & ~stays_open).over(earlier) % 2 == 1)
-        .withColumn("starts_open", F.coalesce(forced, F.lit(False)) != flipped)
-        .withColumn("opening_chunk", F.last(F.when(may_begin_record, F.col("chunk")), ignorenulls=True).over(earlier))
-        .where(starts_open)
-        .select("source_file", "chunk", "closing_line", "opening_chunk")
-    )
 
+def _quote_flips(lines: DataFrame) -> DataFrame:
+    """For each chunk that has part of a broken record, the ``flips``: the lines that begin or end such a record.
 
-def _gather_records(lines: DataFrame) -> DataFrame:
-    """One row per chunk, with its ``records``, and apart from them their ``count`` and the ``first_record``."""
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"], "\n")
-    is_cut_off = F.try_element_at("records", F.lit(-1)).rlike(_ENDS_INSIDE_QUOTES)
+    A task cannot know whether its chunk ``starts_open``, within a record that has been ``open_since`` an earlier
+    line, so it follows both cases. A chunk either keeps the state, inverts it or forces it. The true state at its
+    start is therefore the last forced one, inverted as often as chunks have inverted it since.
+    """
+    stays_open = F.concat(F.lit('"'), "text").rlike(_ENDS_INSIDE_QUOTES).alias("stays_open")
+    outcomes = F.sort_array(F.collect_list(F.when(F.col("opens").isNotNull(), F.struct("line", "opens", stays_open))))
+
+    def flips(starts_open: bool) -> Column:
+        def note(found: Column, outcome: Column) -> Column:
+            is_flip = F.when((F.size(found) % 2 == 1) != starts_open, ~outcome.stays_open).otherwise(outcome.opens)
+            return F.when(is_flip, F.array_append(found, outcome.line)).otherwise(found)
+
+        return F.aggregate("outcomes", F.array().cast("array<bigint>"), note)
+
+    in_file = Window.partitionBy("source_file").orderBy("block", "stretch")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    opens, keeps_open = F.size("if_closed") % 2 == 1, F.size("if_open") % 2 == 0
+    inverted, starts_open = F.col("inverted"), F.col("starts_open")
+    forced = F.last(F.when(opens == keeps_open, opens != inverted), ignorenulls=True).over(earlier)
+    is_cut_off = F.lead("block").over(in_file).isNull() & F.when(starts_open, keeps_open).otherwise(opens)
     complaint = F.raise_error(F.concat(F.lit("a quoted field is never closed in "), "source_file"))
+    true_flips = F.when(is_cut_off, complaint).when(starts_open, F.col("if_open")).otherwise(F.col("if_closed"))
     return (
-        lines.groupBy(*_FILE, "chunk")
-        .agg(F.regexp_extract_all(text, F.lit(RECORD), 0).alias("records"))
-        .withColumns({
-            "count": F.when(is_cut_off, complaint).otherwise(F.size("records")),
-            "first_record": F.get("records", 0),
-        })
+        lines.groupBy(*_CHUNK)
+        .agg(outcomes.alias("outcomes"))
+        .select(*_CHUNK, flips(False).alias("if_closed"), flips(True).alias("if_open"))
+        .withColumn("inverted", F.count_if(opens & ~keeps_open).over(earlier) % 2 == 1)
+        .withColumn("starts_open", F.coalesce(forced, F.lit(False)) != inverted)
+        .withColumn("flips", true_flips)
+        .withColumn("open_since", F.last(F.array_max("flips"), ignorenulls=True).over(earlier))
+        .where(starts_open | (F.size("flips") > 0))
+        .select(*_CHUNK, "starts_open", "open_since", "flips")
     )
 
 
-def _outline(chunks: DataFrame) -> DataFrame:
-    """Per chunk: its file's ``header``, whether that is its own first record, and that record's row number."""
-    in_file = Window.partitionBy("load_date", "source_file").orderBy("chunk")
-    in_load = Window.partitionBy("load_date").orderBy("file_id", "source_file", "chunk")
+def _outline(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per chunk with a record: what numbers its records, and where its file's header puts the wanted columns."""
+    record_line = F.when(~_is_blank(), F.col("line"))
+    chunks = lines.groupBy("load_date", "file_id", *_CHUNK).agg(
+        F.min("line").alias("first_line"),
+        F.sort_array(F.collect_list(F.when(_is_blank(), F.col("line")))).alias("blanks"),
+        F.count(record_line).alias("count"),
+        F.min(record_line).alias("first_record_line"),
+        F.min_by("text", record_line).alias("first_record"),
+    )
+    in_file = Window.partitionBy("load_date", "source_file").orderBy("block", "stretch")
+    in_load = Window.partitionBy("load_date").orderBy("file_id", *_CHUNK)
     count, has_header = F.col("count"), F.col("has_header")
+    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
     return (
         chunks.where(count > 0)
         .withColumns({"has_header": F.row_number().over(in_file) == 1, "header": F.first("first_record").over(in_file)})
         .withColumn("first_row_num", F.sum(count - has_header.cast("int")).over(in_load) - count + 1)
-        .withColumn("header", split_fields(F.col("header")))
+        .withColumn("header", header_names(F.col("header")))
+        .select(
+            "load_date", "file_id", *_CHUNK, "first_line", "blanks", "first_row_num", "header",
+            F.when(has_header, F.col("first_record_line")).alias("header_line"),
+            F.size("header").alias("width"),
+            positions.alias("positions"),
+        )
     )
+
+
+def _with_fields(records: DataFrame, widest: int) -> DataFrame:
+    """Add the ``fields`` of each record. Without a quote, splitting at commas gives the same far more cheaply."""
+    text, names = _without_cr(F.col("text")), [f"field_{place}" for place in range(widest)]
+    # The parser is slow on records with fewer fields than it expects, so those of narrower files are padded.
+    padded = F.when(F.col("text").contains('"'), F.concat(text, F.repeat(F.lit(","), widest - F.col("width"))))
+    parsed = F.from_csv(padded, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    unpacked = F.array([F.col("parsed")[name] for name in names])
+    fields = F.when(F.col("parsed").isNull(), F.split(text, ",")).otherwise(unpacked)
+    return records.withColumn("parsed", parsed).withColumn("fields", fields)
+
+
+def _count_below(ascending: Column, value: Column, longest: int) -> Column:
+    """How many entries of a sorted array are below the value, by bisection."""
+    steps = F.lit([2**power for power in reversed(range(longest.bit_length()))])
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
+
+    return F.when(F.size(ascending) > 0, F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+
+
+def _is_blank() -> Column:
+    return F.col("text").isin("", "\r")
+
+
+def _without_cr(record: Column) -> Column:
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import gzip
+import itertools
 import random
+import re
 from datetime import date
 
 import pytest
 
 from lodgemart.ingest.staging import LISTINGS, REVIEWS, read_export, stage_listing_exports, stage_review_exports
-from lodgemart.sources.csv_exports import BYTE_ORDER_MARK, Chunking, MissingExportError, parse_export, read_lines
+from lodgemart.sources import scratch
+from lodgemart.sources.csv_exports import BYTE_ORDER_MARK, CHUNK_LINES, MissingExportError, parse_export, read_lines
 from tests import by_hand
 from tests.tables import write_tables
 
 DAY = date(2026, 3, 2)
 
 
-def parse(spark, path, columns, chunking=Chunking()):
-    records = parse_export(read_lines(spark, str(path), DAY), columns, chunking).records
+def parse(spark, path, columns, chunk_lines=CHUNK_LINES):
+    records = parse_export(read_lines(spark, str(path), DAY), columns, chunk_lines).records
     return sorted(tuple(row) for row in records.select("row_num", *columns).collect())
 
 
@@ -30,11 +33,9 @@ def random_csv(chance: random.Random, records: int) -> str:
     return chance.choice(["", BYTE_ORDER_MARK, ending * 9]) + text.removesuffix(chance.choice(["", ending]))
 
 
-@pytest.mark.parametrize(
-    ("block_bytes", "chunking"), [(2**27, Chunking()), (2**27, Chunking(0, 1)), (700, Chunking(100, 5))]
-)
-def test_any_split_of_the_files_reads_like_the_csv_module(spark, set_option, tmp_path, block_bytes, chunking):
-    chance = random.Random(block_bytes + chunking.lines)
+@pytest.mark.parametrize(("block_bytes", "chunk_lines"), [(2**27, CHUNK_LINES), (2**27, 1), (700, 5)])
+def test_any_split_of_the_files_reads_like_the_csv_module(spark, set_option, tmp_path, block_bytes, chunk_lines):
+    chance = random.Random(block_bytes + chunk_lines)
     contents = [random_csv(chance, records) for records in (400, 0, 3, 150)] + ["", "\n"]
     for index, content in enumerate(contents):
         (tmp_path / f"{index}.csv").write_bytes(content.encode())
@@ -42,7 +43,35 @@ def test_any_split_of_the_files_reads_like_the_csv_module(spark, set_option, tmp
 
     files = [{"file_id": index, "load_date": DAY, "content": content} for index, content in enumerate(contents)]
     expected = [(row["row_num"], *map(row.get, "abcd")) for row in by_hand.export_records(files, "abcd")]
-    assert parse(spark, tmp_path, list("abcd"), chunking) == expected
+    assert parse(spark, tmp_path, list("abcd"), chunk_lines) == expected
+
+
+def test_the_split_size_may_change_while_a_file_is_read(spark, set_option, monkeypatch, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n" + "".join(f'{key},"two\nlines {key}"\n' for key in range(300)))
+    sizes, materialize = itertools.cycle([2**27, 900]), scratch.materialize
+
+    def resize_and_materialize(frame, label):
+        written = materialize(frame, label)
+        set_option("spark.sql.files.maxPartitionBytes", next(sizes))
+        return written
+
+    set_option("spark.sql.files.maxPartitionBytes", 1300)
+    monkeypatch.setattr(scratch, "materialize", resize_and_materialize)
+    assert parse(spark, tmp_path, ["name"], 7) == [(key + 1, f"two\nlines {key}") for key in range(300)]
+
+
+def test_whole_lines_are_parsed_by_spark_where_they_lie(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text('id,name\n1,"a,b"\n2,"c\nd"\n3,e\n')
+    parse_export(read_lines(spark, str(tmp_path), DAY), ["id", "name"]).records.explain()
+    plan = capsys.readouterr().out
+    assert "from_csv" in plan and not re.search(r"\bExchange ", plan)
+
+
+@pytest.mark.parametrize(("encoding", "name"), [("cp1252", "5 €"), ("shift_jis", "表の宿"), ("utf-8-sig", "Łąka")])
+def test_other_encodings_are_read(spark, tmp_path, encoding, name):
+    (tmp_path / "listings.csv").write_bytes(f'name,id\n"{name}",1\n'.encode(encoding))
+    records = read_export(spark, LISTINGS, str(tmp_path), DAY, encoding).records
+    assert records.select("id", "name").collect() == [("1", name)]
 
 
 def test_header_names_match_exactly_and_markers_are_whole_fields(spark, tmp_path):

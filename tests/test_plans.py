@@ -12,7 +12,7 @@ import pytest
 from lodgemart.cli import main
 from lodgemart.config import Settings
 from lodgemart.ingest.staging import Delivery
-from lodgemart.plans.daily import daily_warehouse_run, run_daily
+from lodgemart.plans.daily import daily_run_ledger, daily_warehouse_run, run_daily
 from lodgemart.plans.layout import OutputLayout
 from lodgemart.schemas import LISTING_EXPORT, REVIEW_EXPORT, STAR_TABLES
 from lodgemart.sources.csv_exports import MissingExportError
@@ -20,6 +20,7 @@ from lodgemart.sources.store import TableStore
 from lodgemart.warehouse.storage import REVIEW_FACTS, SNAPSHOTS, Warehouse
 from tests import by_hand
 from tests.comparing import assert_same_rows
+from tests.tables import write_tables
 
 COUNTERS = ("minimum_nights", "number_of_reviews", "availability_365")
 LISTINGS_CSV = """id,host_id,neighbourhood,price,availability_365
@@ -61,6 +62,48 @@ def test_daily_runs_load_each_listings_last_record(spark, messy_dir, messy_table
         assert staged.select("load_date").distinct().collect() == [(date(2026, 3, 3),)]
 
 
+def test_the_ledger_accounts_for_every_record(spark, tmp_path, caplog):
+    first, second = date(2026, 3, 2), date(2026, 3, 3)
+    listings = {first: "id,host_id,name\n1,7,A\n1,7, A\n1,7,B\n,7,C\n2,x,D\n", second: "id,host_id\n2,7\n"}
+    reviews = {
+        first: "listing_id,date\n1,2026-03-01\n1,2026-03-01\n2,2026-03-01\n1,soon\n",
+        second: "listing_id,date\n1,2026-03-01\n2,3/2/2026\n,2026-03-01\n",
+        date(2026, 3, 4): "listing_id,date\n",
+    }
+    archives = {
+        table: [{"file_id": day.day, "load_date": day, "file_name": "a.csv", "content": files[day]} for day in files]
+        for table, files in [("listing_files", listings), ("review_files", reviews)]
+    }
+    caplog.set_level("INFO", "lodgemart")
+    ledger = sorted(daily_run_ledger(spark, write_tables(tmp_path / "in", **archives), output_dir=tmp_path).collect())
+    assert [row[:-1] for row in ledger] == [
+        (first, "listings", 5, 5, 2, 1, 2),
+        (first, "reviews", 4, 4, 2, 0, 2),
+        (second, "listings", 1, 1, 0, 0, 1),
+        (second, "reviews", 3, 3, 1, 0, 2),
+    ]
+    assert "rows_dropped=2" in caplog.text and ledger[0].report_path in caplog.text
+
+    report = json.loads(Path(ledger[0].report_path).read_text())
+    details = {check["name"]: check["details"] for check in report["checks"]}
+    assert details["listings_schema"]["required"] == ["id", "host_id", "neighbourhood", "room_type"]
+    assert details["listings_schema"]["missing"] == ["neighbourhood", "room_type"]
+    assert details["reviews_schema"]["missing"] == []
+    assert (details["listings_unique_id"]["total"], details["listings_unique_id"]["distinct"]) == (5, 2)
+
+
+def test_paths_and_encoding_come_from_the_settings_file(spark, tmp_path):
+    (tmp_path / "listings/load_date=2026-03-02").mkdir(parents=True)
+    (tmp_path / "listings/load_date=2026-03-02/a.csv").write_bytes("id,host_id,name\n1,7,Œuvre\n".encode("cp1252"))
+    (tmp_path / "reviews").write_text("listing_id,date\n")
+    paths = "".join(f"{name} = '{tmp_path / name}'\n" for name in ("listings", "reviews", "output"))
+    (tmp_path / "settings.toml").write_text(f"encoding = 'cp1252'\n[paths]\n{paths}")
+    assert main(["daily", "--settings", str(tmp_path / "settings.toml"), "--load-date", "2026-03-02"]) == 0
+    assert Warehouse(spark, tmp_path / "output/warehouse").table("dim_listing").first().name == "Œuvre"
+    with pytest.raises(SystemExit):
+        main(["daily"])
+
+
 def test_a_missing_export_fails_the_run_and_changes_nothing(spark, tmp_path):
     (tmp_path / "listings.csv").write_text(LISTINGS_CSV)
     layout = OutputLayout.under(str(tmp_path / "out"))
@@ -119,6 +162,8 @@ def test_a_staged_delivery_feeds_the_other_jobs_once(spark, tmp_path):
     exports = ["--listings", str(tmp_path / "listings.csv"), "--reviews", str(tmp_path / "reviews.csv")]
     for _ in range(2):
         assert main(["stage", *data, *exports, "--load-date", "2026-03-02"]) == 0
+    (tmp_path / "listings.csv").write_text(LISTINGS_CSV.replace("$80", "$85"))
+    assert main(["stage", *data, *exports, "--load-date", "2026-03-02"]) == 1
     assert main(["run", "stream_quality_monitor", *data, "--result", result]) == 0
     assert spark.read.parquet(result).collect() == [(date(2026, 3, 2), 3, 3, 0, 3, 0)]
 
@@ -132,7 +177,7 @@ def test_the_example_settings_are_the_defaults():
     assert Settings.from_toml((Path(__file__).parents[1] / "settings.example.toml").read_text()) == Settings()
 
 
-@pytest.mark.parametrize("text", ["band = 3", "[tiers]\nbudget = 300", "[quality]\nprice = [5, 1]"])
+@pytest.mark.parametrize("text", ["band = 3", 'encoding = "utf-16"', "[tiers]\nbudget = 300", "[quality]\nprice = [5, 1]"])
 def test_unknown_or_contradicting_settings_are_refused(text):
     with pytest.raises((TypeError, ValueError)):
         Settings.from_toml(text)
