@@ -80,7 +80,9 @@ def covering_codes(max_distance: int, parts: int) -> list[CoveringCode]:
     return [CoveringCode(range(*ends), (max_distance + 1 + part) // parts - 1) for part, ends in enumerate(stretches)]
 
 
-def link_fingerprints(fingerprints: DataFrame, max_distance: int, *, parts: int = 3, tile_rows: int = 4096) -> DataFrame:
+def link_fingerprints(
+    fingerprints: DataFrame, max_distance: int, *, parts: int = 3, tile_rows: int = 4096
+) -> DataFrame:
     """Edges ``a``, ``b`` that connect the distinct values of ``fingerprint`` as all close pairs would.
 
     At distance 4, three parts make 32 visits per fingerprint and compare one random pair in 5,000. Two parts make
@@ -137,7 +139,8 @@ def _split_crowded(visits: DataFrame, tile_rows: int) -> DataFrame:
     placed = visits.join(crowded, "anchor", "left").withColumn("is_resident", F.explode(roles))
 
     is_resident, spread = F.col("is_resident"), F.xxhash64("fingerprint")
-    copies = placed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.when(is_resident, columns).otherwise(rows) - 1)))
+    last_copy = F.when(is_resident, columns).otherwise(rows) - 1
+    copies = placed.withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy)))
     row = F.when(is_resident, F.pmod(spread, rows)).otherwise(F.col("copy"))
     column = F.when(is_resident, F.col("copy")).otherwise(F.pmod(spread, columns))
     return copies.select("anchor", (row * columns + column).alias("tile"), is_resident.cast("long"), "fingerprint")

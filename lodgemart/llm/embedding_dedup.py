@@ -122,7 +122,8 @@ def _dealt(rows: DataFrame, shard_rows: int) -> DataFrame:
     merged = rows.where(F.col("key").isNotNull()).groupBy("key", "block", "vector").agg(F.count("*").alias("copies"))
     distinct = materialize(merged.withColumn("node", F.monotonically_increasing_id()), "vectors")
     sizes = distinct.groupBy("block").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
-    return distinct.join(lookup_table(sizes, "blocks"), "block").withColumn("shard", F.pmod(F.xxhash64("key"), "shards"))
+    sized = distinct.join(lookup_table(sizes, "blocks"), "block")
+    return sized.withColumn("shard", F.pmod(F.xxhash64("key"), "shards"))
 
 
 def _index(vectors: DataFrame) -> DataFrame:

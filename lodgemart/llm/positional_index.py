@@ -105,7 +105,8 @@ class PositionalIndex:
         return _complete_chains(found)
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
-        terms = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
+        each_term = F.posexplode("terms").alias("offset", "term")
+        terms = phrases.select("phrase_id", F.size("terms").alias("length"), each_term)
         wanted = lookup_table(terms.select("term").distinct(), "terms")
         frequencies = self.postings.groupBy("term").count().join(wanted, "term")
         rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset"))

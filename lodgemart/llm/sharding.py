@@ -26,7 +26,9 @@ TABLE_SIZE = 65_537
 MAX_TABLE_SIZE = 1_000_003
 
 
-def document_shards(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, shards: int = 64) -> DataFrame:
+def document_shards(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, shards: int = 64
+) -> DataFrame:
     """Write the documents into shards by id, and give each one's shard, slot and bytes as read back from them."""
     docs = read_corpus_table(spark, data_dir, "documents")
     stored = write_shards(docs, output_folder(spark, output_dir, "shards"), numbered_shards(shards))
@@ -53,7 +55,12 @@ def assign_shards(
 
 
 def write_shards(
-    rows: DataFrame, path: str, shards: Sequence[str], *, keys: Sequence[str] = ("doc_id",), table_size: int = TABLE_SIZE
+    rows: DataFrame,
+    path: str,
+    shards: Sequence[str],
+    *,
+    keys: Sequence[str] = ("doc_id",),
+    table_size: int = TABLE_SIZE,
 ) -> DataFrame:
     """Write one Parquet folder per shard under a path that must be new, and return the rows as stored.
 

@@ -68,7 +68,8 @@ class SmallWorldGraph:
         peers = np.where(nodes == nodes[:, None], self.size, nodes)
         entries = self._entries(peers, batch @ batch.T)
         if linked:
-            entries = np.hstack([entries, self._search(batch, self._descend(batch, level, linked), level, beam, linked)])
+            found = self._search(batch, self._descend(batch, level, linked), level, beam, linked)
+            entries = np.hstack([entries, found])
         chosen = self._diverse(nodes, _nodes(np.sort(entries)[:, :beam]), degree)
         self.layers[level][nodes, : chosen.shape[1]] = chosen
         self._link_back(np.repeat(nodes, chosen.shape[1]), chosen.ravel(), self.layers[level])
@@ -122,9 +123,9 @@ class SmallWorldGraph:
             cells = active[:, None] * is_seen.shape[1] + neighbours
             neighbours[is_seen.take(cells)] = self.size
             is_seen.put(cells, True)
-            held = np.sort(np.hstack([held, self._entries(neighbours, self._similarities(queries[active], neighbours))]))
-            beams[active] = held[:, :beam]
-            active = active[~(held[:, :beam] & _EXPANDED).all(axis=1)]
+            met = self._entries(neighbours, self._similarities(queries[active], neighbours))
+            beams[active] = held = np.sort(np.hstack([held, met]))[:, :beam]
+            active = active[~(held & _EXPANDED).all(axis=1)]
         return beams
 
     def _flood(self, queries: np.ndarray, starts: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, ...]]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -83,8 +84,9 @@ class ToxicityModel:
         """
 
         def add_reading(evidence: Column, reading: Column) -> Column:
-            named = (F.when(F.array_contains(reading["pattern"], name), weight) for name, weight in self.weights.items())
-            return evidence + math.prod((weight.otherwise(1.0) for weight in named), start=reading["strength"])
+            is_named = partial(F.array_contains, reading["pattern"])
+            factors = (F.when(is_named(name), weight).otherwise(1.0) for name, weight in self.weights.items())
+            return evidence + math.prod(factors, start=reading["strength"])
 
         constant, by_evidence, by_length = self.coefficients
         evidence = F.aggregate("readings", F.lit(0.0), add_reading)

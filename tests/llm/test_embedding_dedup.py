@@ -46,7 +46,8 @@ def test_recall_against_brute_force_without_a_false_link(spark, shard_rows):
 def test_the_beam_widens_until_the_audit_passes():
     members = unit(np.random.default_rng(2).normal(size=(1500, 48)))
     good, poor = SmallWorldGraph.build(members), SmallWorldGraph.build(members, degree=2, beam=4)
-    (narrow, recall), (wide, poor_recall) = (audited_beam(graph, members, members, 0.98, 0.99) for graph in (good, poor))
+    narrow, recall = audited_beam(good, members, members, 0.98, 0.99)
+    wide, poor_recall = audited_beam(poor, members, members, 0.98, 0.99)
     assert narrow <= 64 < wide and min(recall, poor_recall) >= 0.99
     assert [len(layer) for layer in good.layers] == [1500, 93, 5]
 

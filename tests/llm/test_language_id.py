@@ -24,7 +24,8 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(prose(40, seed, parts), name) for name, parts in LANGUAGES.items() for seed in range(30)]
-    return LanguageModel.fit(labelled(spark, [*rows, (None, "l0"), ("12", "digits"), ("text", None)]), rows_per_language=25)
+    rows += [(None, "l0"), ("12", "digits"), ("text", None)]
+    return LanguageModel.fit(labelled(spark, rows), rows_per_language=25)
 
 
 @pytest.mark.parametrize(("languages", "least"), [(2, 1), (4, 4), (5, 8), (9, 12), (100, 18)])

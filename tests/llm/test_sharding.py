@@ -37,7 +37,8 @@ def test_impossible_tables_are_refused(shards, size):
 
 
 def test_odd_rows_are_written_to_the_owner_of_their_slot(spark, tmp_path):
-    rows, table = [*enumerate(ODD_TEXTS), (None, "x"), (None, "y"), (4, "a"), (99, prose(50_000, 1))], fill_table("abc", 11)
+    rows = [*enumerate(ODD_TEXTS), (None, "x"), (None, "y"), (4, "a"), (99, prose(50_000, 1))]
+    table = fill_table("abc", 11)
     stored = write_shards(documents(spark, rows, "Shard", "slot", "other"), str(tmp_path / "out"), "abc", table_size=11)
     expected = [(key, text, "theirs", slot_of(key, 11), table[slot_of(key, 11)]) for key, text in rows]
     assert_same_rows(stored.select("doc_id", "text", "other", "slot", "shard").collect(), expected)

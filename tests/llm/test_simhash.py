@@ -39,7 +39,8 @@ def test_a_long_text_is_fingerprinted_whole(length):
 def test_every_word_has_one_home_within_the_covering_radius():
     for code in covering_codes(4, 3):
         homes = {syndrome: flips for syndrome, flips, is_home in code.routes() if is_home}
-        assert sorted(homes) == list(range(16)) and max(distance(flips, 0) for flips in homes.values()) == COVERING_RADIUS
+        assert sorted(homes) == list(range(16))
+        assert max(distance(flips, 0) for flips in homes.values()) == COVERING_RADIUS
 
 
 @pytest.mark.parametrize(("max_distance", "parts", "tile_rows"), [(4, 3, 4096), (4, 2, 16), (7, 4, 9), (1, 1, 4096)])

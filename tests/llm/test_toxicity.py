@@ -57,7 +57,8 @@ def test_without_labels_the_clause_decides_and_not_the_word(spark):
 
 def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark):
     bystanders = [f"{letter}xq{letter}" for letter in "abcdefgh"]
-    toxic = [f"{prose(30, seed)} zorgul {prose(9, -seed)}" for seed in range(30)] + [f"zorgul {' '.join(bystanders)}"] * 60
+    toxic = [f"{prose(30, seed)} zorgul {prose(9, -seed)}" for seed in range(30)]
+    toxic += [f"zorgul {' '.join(bystanders)}"] * 60
     texts = [*toxic, *(prose(40, seed) for seed in range(100, 400)), None]
     marks = [(key, int(key < len(toxic))) for key in range(len(texts))]
     model = ToxicityModel.fit(documents(spark, [*enumerate(texts)] * 2, "toxic"), labels(spark, marks * 2))

@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lodgemart.llm.url_filter import ALLOW, BLOCK, DEFAULT_RULES, host_reputation, judge_pages, rules_table, url_verdicts
+from lodgemart.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    DEFAULT_RULES,
+    host_reputation,
+    judge_pages,
+    rules_table,
+    url_verdicts,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -55,7 +63,7 @@ def test_scores_solve_the_personalised_pagerank_equations(spark):
     is_linked[:, 0] = True
     edges = [(str(source), str(target)) for source, target in np.argwhere(is_linked)]
     links = spark.createDataFrame([*edges, *edges[:9], ("1", None)], "source string, target string")
-    seeds = spark.createDataFrame([("1", ALLOW), ("2", ALLOW), ("2", ALLOW), ("3", BLOCK)], "host string, verdict string")
+    seeds = spark.createDataFrame([("1", ALLOW), ("2", ALLOW), ("2", ALLOW), ("3", BLOCK)], ["host", "verdict"])
     found = {int(host): scores for host, *scores in host_reputation(links, seeds, damping=damping).collect()}
 
     np.fill_diagonal(is_linked, False)
