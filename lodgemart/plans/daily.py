@@ -109,7 +109,8 @@ def run_landed(spark: SparkSession, settings: Settings) -> dict[date, RunOutcome
     listings, reviews = landed_loads(spark, paths.listings), landed_loads(spark, paths.reviews)
     layout = OutputLayout.under(paths.output)
     for day in sorted((listings.keys() & reviews.keys()).difference(Warehouse(spark, layout.warehouse).finished_loads)):
-        outcomes[day] = run_daily(spark, Delivery(day, listings[day], reviews[day], settings.encoding), layout, settings)
+        delivery = Delivery(day, listings[day], reviews[day], settings.encoding)
+        outcomes[day] = run_daily(spark, delivery, layout, settings)
         if not outcomes[day].succeeded:
             raise RuntimeError(f"the load of {day} failed") from outcomes[day].error
     return outcomes
@@ -138,8 +139,8 @@ def daily_run_ledger(
     """
     if settings_file is None:
         paths, name = _land_archives(spark, data_dir, output_dir), f"settings_{filesystem.unique_name()}.toml"
-        entries = [f"{key} = {json.dumps(path, ensure_ascii=False)}" for key, path in asdict(paths).items()]
-        filesystem.publish_text(spark, paths.output, name, "\n".join([f'encoding = "{UTF_8}"', "[paths]", *entries, ""]))
+        entries = "".join(f"{key} = {json.dumps(path, ensure_ascii=False)}\n" for key, path in asdict(paths).items())
+        filesystem.publish_text(spark, paths.output, name, f'encoding = "{UTF_8}"\n[paths]\n{entries}')
         settings_file = f"{paths.output}/{name}"
     outcomes = run_landed(spark, Settings.from_toml(filesystem.read_text(spark, settings_file)))
     ledger = [

@@ -159,9 +159,10 @@ def _mended(lines: DataFrame, chunk_lines: int) -> DataFrame:
     def whole_or_blank(piece: Column, place: Column) -> Column:
         return piece.withField("text", F.when(place == 0, F.array_join("pieces.text", "\n")).otherwise(""))
 
-    gathered = marked.where(F.col("opening_line").isNotNull()).groupBy(*_FILE, "opening_line").agg(pieces.alias("pieces"))
+    is_whole = F.col("opening_line").isNull()
+    gathered = marked.where(~is_whole).groupBy(*_FILE, "opening_line").agg(pieces.alias("pieces"))
     joined = materialize(gathered.select(*_FILE, F.inline(F.transform("pieces", whole_or_blank))), "broken_records")
-    return marked.where(F.col("opening_line").isNull()).select(joined.columns).unionByName(joined)
+    return marked.where(is_whole).select(joined.columns).unionByName(joined)
 
 
 def _quote_flips(lines: DataFrame) -> DataFrame:

@@ -38,7 +38,9 @@ class BucketedTable:
         placed = rows.withColumn(self._partition_column, self._bucket()).hint("rebalance", self._partition_column)
         return store.replace_partitions(self.name, placed, self._partition_column, buckets)
 
-    def upsert(self, tables: store.TableStore, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> store.Change:
+    def upsert(
+        self, tables: store.TableStore, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
+    ) -> store.Change:
         """The change that merges ``rows`` into the table. Merging in stages must give the same as merging at once."""
         rows, buckets = materialize_measured(merge(rows), "upsert", self.touched_buckets())
         if self.name in tables:

@@ -133,7 +133,8 @@ def load_review_facts(spark: SparkSession, data_dir: str, *, output_dir: str | N
     trace, days = tables.rows_of(listings[loader.LISTING_TRACE]), tables.rows_of(calendar["dim_date"])
     rows = facts.review_rows(batch.reviews, trace, days)
     appended = tables.write(store.append(REVIEW_FACTS, rows, "load_date"))
-    warehouse.publish([calendar["dim_date"], listings["dim_listing"], appended], REVIEW_FACTS, fingerprints(batch.loads))
+    writes = [calendar["dim_date"], listings["dim_listing"], appended]
+    warehouse.publish(writes, REVIEW_FACTS, fingerprints(batch.loads))
 
     counts = tables.rows_of(appended).groupBy("load_date", "listing_sk", "date_sk").agg(F.count("*").alias("fact_rows"))
     return (

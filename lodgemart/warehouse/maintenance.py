@@ -89,7 +89,8 @@ def roll_back(warehouse: Warehouse, day: date) -> None:
     """
     tables, changes = warehouse.store, []
     for name in _VERSIONED:
-        changes.append(replace_versions(f"dim_{name}", _as_before(warehouse.table(f"dim_{name}"), day).drop("reopened")))
+        restored = _as_before(warehouse.table(f"dim_{name}"), day).drop("reopened")
+        changes.append(replace_versions(f"dim_{name}", restored))
     for name in filter(tables.is_linked, ("dim_date", "dim_room_type")):
         changes.append(store.replace(name, warehouse.table(name)))
     for name in (SNAPSHOTS, REVIEW_FACTS):

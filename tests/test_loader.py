@@ -131,7 +131,10 @@ def test_a_stopped_load_starts_over_if_more_of_its_rows_have_come(spark, data_di
 
 
 def test_a_row_corrected_after_a_stop_wins(spark, tmp_path):
-    rows = [staged_listing(1, FIRST, 10, name=name, price=price) for name, price in [("Wrong", "9999"), ("Fixed", "99")]]
+    rows = [
+        staged_listing(1, FIRST, 10, name="Wrong", price="$9999"),
+        staged_listing(1, FIRST, 10, name="Fixed", price="$99"),
+    ]
     wrong, fixed = (read_staged(spark, write_tables(tmp_path / row["name"], raw_listings=[row])) for row in rows)
     warehouse = Warehouse.create(spark)
     loader.write_dimensions(warehouse, Batch.of(*wrong))

@@ -65,8 +65,8 @@ def test_price_effects_equal_a_dense_least_squares_fit(request, spark, tables):
 def test_price_effects_take_any_number_of_room_types(spark, tmp_path):
     prices = np.random.default_rng(3).integers(20, 400, (2, 2001))
     snapshots = [
-        {"listing_id": key, "neighbourhood": f"Place {place}", "room_type": f"Room {room}", "price": prices[place, room]}
-        for key, (place, room) in enumerate(np.ndindex(prices.shape))
+        {"listing_id": key, "neighbourhood": f"Place {place}", "room_type": f"Room {room}", "price": price}
+        for key, ((place, room), price) in enumerate(np.ndenumerate(prices))
     ]
     found = location_and_room_price_effects(spark, write_tables(tmp_path, **star_tables(snapshots)))
     # With one listing in every segment, the fit is the row mean plus the column mean less the overall mean.

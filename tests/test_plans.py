@@ -177,7 +177,9 @@ def test_the_example_settings_are_the_defaults():
     assert Settings.from_toml((Path(__file__).parents[1] / "settings.example.toml").read_text()) == Settings()
 
 
-@pytest.mark.parametrize("text", ["band = 3", 'encoding = "utf-16"', "[tiers]\nbudget = 300", "[quality]\nprice = [5, 1]"])
+@pytest.mark.parametrize(
+    "text", ["band = 3", 'encoding = "utf-16"', "[tiers]\nbudget = 300", "[quality]\nprice = [5, 1]"]
+)
 def test_unknown_or_contradicting_settings_are_refused(text):
     with pytest.raises((TypeError, ValueError)):
         Settings.from_toml(text)

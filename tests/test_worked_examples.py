@@ -59,7 +59,10 @@ LOADS = {
             dim_host=[version("host", 5, 2, host_name=None)],
         ),
         "host_id version_no host_name effective_to is_current",
-        [(1, 1, "A", noon(JAN), False), (1, 2, "B", None, True), (2, 1, None, noon(FEB), False), (2, 2, "b", None, True)],
+        [
+            (1, 1, "A", noon(JAN), False), (1, 2, "B", None, True),
+            (2, 1, None, noon(FEB), False), (2, 2, "b", None, True),
+        ],
     ),
     "load_dim_listing": Example(
         staged(
@@ -149,7 +152,9 @@ QUALITY = {
         [(1, 2, 1, False, 1, 2), (2, 2, 2, True, 3, 7)],
     ),
     "duplicate_reviews": Example(
-        staged(reviews=[*[(JAN, None, None)] * 3, *[(JAN, 1, "1/2/2025"), (FEB, 1, "1/2/2025")] * 2, (JAN, 1, "01/2/2025")]),
+        staged(reviews=[
+            *[(JAN, None, None)] * 3, *[(JAN, 1, "1/2/2025"), (FEB, 1, "1/2/2025")] * 2, (JAN, 1, "01/2/2025"),
+        ]),
         "load_date listing_id date copies other_loads",
         [(JAN, None, None, 3, 0), (JAN, 1, "1/2/2025", 2, 1), (FEB, 1, "1/2/2025", 2, 1)],
     ),
@@ -173,12 +178,14 @@ QUALITY = {
     "rejected_reviews": Example(
         staged(
             (JAN, 1, {}), (JAN, 2, {"host_id": None}), (FEB, 2, {}),
-            reviews=[(JAN, None, None), *[(JAN, key, text) for key in (1, 2) for text in ("2025-01-01", "x")], (JAN, 1, None)],
+            reviews=[
+                (JAN, None, None), (JAN, 1, None), *[(JAN, key, text) for key in (1, 2) for text in ("1/1/2025", "x")],
+            ],
         ),
         "listing_id date reason retry_load_date",
         [
             (None, None, "missing_listing_id", None), (1, None, "missing_date", None), (1, "x", "bad_date", None),
-            (2, "2025-01-01", "unknown_listing", FEB), (2, "x", "unknown_listing", None),
+            (2, "1/1/2025", "unknown_listing", FEB), (2, "x", "unknown_listing", None),
         ],
     ),
     "orphan_reviews": Example(
@@ -223,7 +230,8 @@ HOSTS_AND_LISTINGS = {
     "shared_licenses": Example(
         star(
             "listing_id host_id license",
-            (1, 1, "STR-1"), (2, 2, "str 1"), (3, 1, "Exempt"), (4, 2, "Exempt"), (5, 1, "7"), (6, 1, "#7"), (7, 1, "8"),
+            (1, 1, "STR-1"), (2, 2, "str 1"), (3, 1, "Exempt"), (4, 2, "Exempt"),
+            (5, 1, "7"), (6, 1, "#7"), (7, 1, "8"),
         ),
         "license_key listings hosts first_listing_id across_hosts",
         [("STR1", 2, 2, 1, True), ("7", 2, 1, 5, False)],
@@ -231,7 +239,8 @@ HOSTS_AND_LISTINGS = {
     "operator_networks": Example(
         star(
             "listing_id host_id license load_date",
-            (1, 3, "a1", JAN), (1, 3, "a1", FEB), (2, 9, "A-1", FEB), (3, 9, "b2"), (4, 2, "B2"), (5, 2, "x"), (6, 1, "x"),
+            (1, 3, "a1", JAN), (1, 3, "a1", FEB), (2, 9, "A-1", FEB), (3, 9, "b2"), (4, 2, "B2"),
+            (5, 2, "x"), (6, 1, "x"),
         ),
         "host_id operator_id operator_hosts operator_listings",
         [(1, 1, 1, 1), (2, 2, 3, 5), (3, 2, 3, 5), (9, 2, 3, 5)],
@@ -278,7 +287,8 @@ MARKETS = {
     "market_stats": Example(
         star(
             "listing_id neighbourhood price",
-            *[(key, None, price) for key, price in enumerate([10, 10, 21, 59, 0, None])], (8, "Hill", 5), (9, "Hill", 5),
+            *[(key, None, price) for key, price in enumerate([10, 10, 21, 59, 0, None])],
+            (8, "Hill", 5), (9, "Hill", 5),
         ),
         "neighbourhood comparable_count market_avg_price median_price min_price max_price",
         [(None, 4, 25.0, 15.5, 10, 59)],
@@ -306,7 +316,8 @@ MARKETS = {
     "license_coverage": Example(
         star(
             "listing_id license minimum_nights availability_365 price",
-            (1, "R-1", 29, 73, 50), (2, "Exempt", None, 73, 100), (3, " ", 1, 365, 7), (4, None, 30, 9), (5, None, 1, 0),
+            (1, "R-1", 29, 73, 50), (2, "Exempt", None, 73, 100), (3, " ", 1, 365, 7),
+            (4, None, 30, 9), (5, None, 1, 0),
         ),
         "listings licensed self_declared undeclared unlicensed_revenue licensed_share",
         [(3, 1, 1, 1, 27.0, 1 / 3)],
