@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lodgemart.analytics.pricing import SEGMENT
 from lodgemart.config import QualityRules
-from lodgemart.functions.arithmetic import clamp
 from lodgemart.functions.geo import located, point
 from lodgemart.operators.joins import join_null_safe, join_skewed
 from lodgemart.operators.scoring import with_dense_rank
@@ -25,9 +24,9 @@ from lodgemart.warehouse.star import Star
 _REPORTED = ("listing_id", "host_id", *SEGMENT, "price")
 # A symptom is named as a reason from this many points on.
 _REASON_POINTS = 2.0
-# Symptoms are compared in grades of a tenth, up to 20, which bounds the table of their frequencies.
+# Symptoms are compared in grades of a tenth. From 20 on the grades widen, which bounds the table of their frequencies.
 _GRADES_PER_UNIT = 10
-_HIGHEST_GRADE = 200
+_EVEN_UP_TO = 20
 _AREA_SIZE_M = 50_000
 
 
@@ -49,10 +48,7 @@ def suspicious_listing_scores(spark: SparkSession, data_dir: str, *, rules: Qual
         lambda: materialize(_history(star), "listing_history"),
     )
     symptoms = _symptoms()
-    grades = [
-        F.coalesce(F.floor(clamp(value.cast("double") * _GRADES_PER_UNIT, 0, _HIGHEST_GRADE)), F.lit(0)).alias(name)
-        for name, value in symptoms.items()
-    ]
+    grades = [_grade(value.cast("double")).alias(name) for name, value in symptoms.items()]
     graded = materialize(_with_peers(listings).join(history, "listing_id").select(*_REPORTED, *grades), "symptoms")
     scored = materialize(_score(graded.unpivot(list(_REPORTED), list(symptoms), "symptom", "grade")), "suspicion")
     ranked = with_dense_rank(scored, "suspicion_score", "ranking")
@@ -78,6 +74,11 @@ def _symptoms() -> dict[str, Column]:
     }
 
 
+def _grade(value: Column) -> Column:
+    compressed = F.when(value > _EVEN_UP_TO, _EVEN_UP_TO * (1 + F.log(value / _EVEN_UP_TO))).otherwise(value)
+    return F.greatest(F.floor(compressed * _GRADES_PER_UNIT), F.lit(0))
+
+
 def _history(star: Star) -> DataFrame:
     """What each listing has been over all loads. It has one row per load here, which bounds its group."""
     snapshots = star.listing_snapshots("listing_id", "host_id", "price", "number_of_reviews")

@@ -10,7 +10,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from lodgemart import specs
-from lodgemart.schemas import TABLES
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -18,11 +17,9 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, as Spark would name their types, and the rows of a DuckDB query over the tables."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = database.execute(sql)
         kinds = [(name, str(kind).lower()) for name, kind, *_ in result.description]
         return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in kinds], result.fetchall()
