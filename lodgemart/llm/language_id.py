@@ -155,19 +155,20 @@ def _letters() -> np.ndarray:
 
 
 def _ngram_buckets(text: str) -> Iterator[np.ndarray]:
-    """The buckets of all n-grams of the text's words and the spaces between them, in arrays of bounded size."""
-    characters = _letters().take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"))
-    is_letter = characters != _SPACE
-    characters = characters[is_letter | np.append(True, is_letter[:-1])]
-    if len(characters) == 1:
-        return
-    for first in range(0, len(characters), _STRETCH_CHARACTERS):
-        hashes, buckets = np.zeros(_STRETCH_CHARACTERS, np.uint32), []
-        for shift in range(_LONGEST_NGRAM):
-            following = characters[first + shift : first + shift + _STRETCH_CHARACTERS]
-            hashes = (hashes[: len(following)] + following) * np.uint32(0x9E3779B1)
-            buckets.append(hashes >> (32 - _BUCKET_BITS))
-        yield np.concatenate(buckets, dtype=np.intp)
+    """The buckets of all n-grams of the text's words and the spaces between them, a stretch of it at a time."""
+    padded, before = f"{text} ", np.array([_SPACE], np.uint32)
+    for first in range(0, len(padded), _STRETCH_CHARACTERS):
+        stretch = np.frombuffer(padded[first : first + _STRETCH_CHARACTERS].encode("utf-32-le"), "<u4")
+        characters = np.concatenate([before, _letters().take(stretch)])
+        is_letter = characters != _SPACE
+        characters = characters[is_letter | np.append(True, is_letter[:-1])]
+        if added := len(characters) - len(before):
+            hashes, buckets = np.zeros_like(characters), []
+            for following in (characters[shift:] for shift in range(_LONGEST_NGRAM)):
+                hashes = (hashes[: len(following)] + following) * np.uint32(0x9E3779B1)
+                buckets.append(hashes[-added:] >> (32 - _BUCKET_BITS))
+            yield np.concatenate(buckets, dtype=np.intp)
+        before = characters[1 - _LONGEST_NGRAM :]
 
 
 def _margins(text: str, weights: np.ndarray) -> np.ndarray | None:

@@ -39,6 +39,12 @@ def test_unseen_texts_of_nine_related_languages(model):
     assert np.mean(hits) > 0.98
 
 
+def test_the_answer_does_not_depend_on_where_a_long_text_is_cut(model):
+    text = prose(12, 1, LANGUAGES["l4"])
+    for padding in range(32_755, 32_770):
+        assert model.predict("." * padding + text) == pytest.approx(model.predict(text))
+
+
 def test_wrong_bits_are_outvoted_and_unreliable_ones_ignored(model):
     margins = model.code[3] * np.where(np.arange(model.code.shape[1]) < 4, -1.0, 1.0)
     assert model.decode(margins)[0] == "l3"
