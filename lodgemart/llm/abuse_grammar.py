@@ -44,8 +44,10 @@ STEM_MARK = "*"
 
 # How many ordinary words may stand between a negation or an intent and the word that it bears on.
 _SCOPE_WORDS = 3
-_TOKEN = re.compile(r"""n['’]t\b|[^\W_]+|["“”„«»,:.!?;\n]""")
-_NEGATIVE_ENDING = re.compile(r"n['’]t\b")
+_WORD = re.compile(r"[^\W_]+")
+_TOKEN = re.compile(r"""n['’]t\b|(?:(?!n['’]t\b)[^\W_])++|["“”„«»,:.!?;\n]""", re.IGNORECASE)
+# Whole lines of a text, about 64,000 characters at a time. No clause or quotation runs past the end of a line.
+_STRETCH = re.compile(r".{1,65536}[^\n]*", re.DOTALL)
 
 State = Hashable
 
@@ -137,9 +139,10 @@ def clause_grammar() -> Transducer:
 
 
 class Reading(NamedTuple):
-    """A clause by its number in the text, the weights named by some of its paths, and their words' total strength."""
+    """A clause by its characters, the weights named by some of its paths, and their abusive words' total strength."""
 
-    clause: int
+    start: int
+    end: int
     pattern: tuple[str, ...]
     strength: float
 
@@ -156,17 +159,17 @@ class ClauseReader:
         self._stem_lengths = sorted(set(map(len, self._stems)), reverse=True)
 
     def read(self, text: str) -> tuple[int, list[Reading]]:
-        """The number of tokens in the text, and all readings of its clauses."""
-        tokens = _TOKEN.findall(_NEGATIVE_ENDING.sub(r" \g<0>", text.lower()))
-        strengths = self._abusive_words(set(tokens))
-        # Only clauses with an abusive word have an accepting path, and most texts have none.
-        clauses = enumerate(_clauses(tokens)) if strengths else ()
-        return len(tokens), [
-            Reading(number, pattern, strength)
-            for number, clause in clauses
-            if not strengths.keys().isdisjoint(clause)
-            for pattern, strength in _paths(clause, strengths).items()
-        ]
+        """The number of words in the text, and all readings of its clauses."""
+        word_count, readings = 0, []
+        for stretch in _STRETCH.finditer(text):
+            words = _WORD.findall(stretch[0].lower())
+            word_count += len(words)
+            # Only clauses with an abusive word have an accepting path, and most texts have none.
+            if strengths := self._abusive_words(set(words)):
+                for start, end, clause in _clauses(text, *stretch.span()):
+                    if not strengths.keys().isdisjoint(clause):
+                        readings += [Reading(start, end, *path) for path in _paths(clause, strengths).items()]
+        return word_count, readings
 
     def _abusive_words(self, words: set[str]) -> dict[str, float]:
         found = {word: self._strengths[word] for word in self._strengths.keys() & words}
@@ -177,18 +180,19 @@ class ClauseReader:
         return found
 
 
-def _clauses(tokens: list[str]) -> Iterator[list[str]]:
-    """The tokens up to each stop. A quotation that a clause leaves open goes on to the end of its line."""
+def _clauses(text: str, start: int, end: int) -> Iterator[tuple[int, int, list[str]]]:
+    """The span and tokens up to each stop. A quotation that a clause leaves open goes on to the end of its line."""
     clause, quoted = [], False
-    for token in (*tokens, "\n"):
-        clause.append(token)
-        symbol = SYMBOLS.get(token)
+    for token in _TOKEN.finditer(text, start, end):
+        clause.append(token[0].lower())
+        symbol = SYMBOLS.get(token[0])
         if symbol is Symbol.QUOTE:
             quoted = not quoted
         elif symbol is Symbol.STOP:
-            yield clause
-            quoted &= token != "\n"
-            clause = ['"'] if quoted else []
+            yield start, token.end(), clause
+            quoted &= token[0] != "\n"
+            start, clause = token.end(), ['"'] if quoted else []
+    yield start, end, [*clause, "\n"]
 
 
 def _paths(clause: list[str], strengths: dict[str, float]) -> dict[tuple[str, ...], float]:

@@ -25,12 +25,14 @@ from lodgemart.sources.scratch import materialize, materialize_measured
 THRESHOLD = 0.3
 
 _STEM_LENGTHS = range(3, 9)
-_TYPICAL_TOKENS = 100
+_TYPICAL_WORDS = 100
 # The spread, on the log scale, within which fitted weights and coefficients are expected around their priors.
 _PRIOR_SPREAD = 1.5
-_READINGS = "n_tokens long, readings array<struct<clause: int, pattern: array<string>, strength: double>>"
-_ARROW_READING = pa.struct({"clause": pa.int32(), "pattern": pa.list_(pa.string()), "strength": pa.float64()})
-_ARROW_READINGS = pa.struct({"n_tokens": pa.int64(), "readings": pa.list_(_ARROW_READING)})
+_READINGS = "n_words long, readings array<struct<start: int, end: int, pattern: array<string>, strength: double>>"
+_ARROW_READING = pa.struct(
+    {"start": pa.int32(), "end": pa.int32(), "pattern": pa.list_(pa.string()), "strength": pa.float64()}
+)
+_ARROW_READINGS = pa.struct({"n_words": pa.int64(), "readings": pa.list_(_ARROW_READING)})
 
 # Gives, for some parameters, each example's log odds and their derivatives by the parameters.
 Predictor = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -40,7 +42,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a grammar that has not seen the labels of the held-out quarter of them."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     scored = ToxicityModel.fit(docs, labels.where(~is_held_out())).score(docs)
-    clauses = F.size(F.array_distinct("readings.clause")).cast("long").alias("n_clauses")
+    clauses = F.size(F.array_distinct("readings.start")).cast("long").alias("n_clauses")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", clauses)
 
 
@@ -76,9 +78,9 @@ class ToxicityModel:
         return cls(insults=_learn_insults(examples))._with_fitted_weights(examples)
 
     def score(self, docs: DataFrame, *, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
-        """Add ``n_tokens``, ``readings``, ``score`` and ``predicted``, in place of any columns of those names.
+        """Add ``n_words``, ``readings``, ``score`` and ``predicted``, in place of any columns of those names.
 
-        ``readings`` explains the score by the matched clauses, and ``predicted`` is 1 from ``threshold`` on.
+        ``readings`` explains the score by the matched clauses' spans, and ``predicted`` is 1 from ``threshold`` on.
         A text without a match scores 0, as null and empty ones do. Texts of any length are read whole. Each row is
         answered from its text alone, without a shuffle, so repeated rows stay repeated and an empty table empty.
         """
@@ -90,7 +92,7 @@ class ToxicityModel:
 
         constant, by_evidence, by_length = self.coefficients
         evidence = F.aggregate("readings", F.lit(0.0), add_reading)
-        log_odds = constant + by_evidence * F.log(evidence) + by_length * F.log(F.col("n_tokens") / _TYPICAL_TOKENS)
+        log_odds = constant + by_evidence * F.log(evidence) + by_length * F.log(F.col("n_words") / _TYPICAL_WORDS)
         scored = self._read(docs, text).withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -109,14 +111,14 @@ class ToxicityModel:
 
     def _with_fitted_weights(self, examples: DataFrame) -> ToxicityModel:
         """The most probable parameters, by damped Gauss-Newton steps on one total per example and pattern."""
-        readings = self._read(examples, "text").select("doc_id", "toxic", "n_tokens", F.inline("readings"))
-        totals = sorted(readings.groupBy("doc_id", "pattern", "toxic", "n_tokens").sum("strength").collect())
+        readings = self._read(examples, "text").select("doc_id", "toxic", "n_words", F.inline("readings"))
+        totals = sorted(readings.groupBy("doc_id", "pattern", "toxic", "n_words").sum("strength").collect())
         if not totals:
             return self
-        ids, patterns, toxic, tokens, strengths = zip(*totals)
+        ids, patterns, toxic, words, strengths = zip(*totals)
         _, firsts = np.unique(ids, return_index=True)
         is_named = np.array([[name in pattern for name in self.weights] for pattern in patterns], float)
-        lengths = np.log(np.array(tokens)[firsts] / _TYPICAL_TOKENS)
+        lengths = np.log(np.array(words)[firsts] / _TYPICAL_WORDS)
 
         def log_odds_and_slopes(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             path_weights = strengths * np.exp(is_named @ parameters[3:])

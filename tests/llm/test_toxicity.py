@@ -41,7 +41,14 @@ def test_clauses_are_read_with_their_target_negation_and_speaker(text, patterns)
 
 def test_a_stem_stands_for_longer_words_only():
     _, readings = ClauseReader({"grok*": 0.5, "zub": 0.25}).read("grok. grokkers. zubs. zub")
-    assert [(reading.clause, reading.strength) for reading in readings] == [(1, 0.5), (3, 0.25)]
+    assert [(reading.start, reading.end, reading.strength) for reading in readings] == [(5, 15, 0.5), (21, 25, 0.25)]
+
+
+def test_clauses_are_found_in_every_stretch_of_a_long_text():
+    text = f"{prose(99, 1)}\nİ think you are scum.\n" * 300
+    words, readings = ClauseReader({}).read(text)
+    assert words == 104 * 300
+    assert [text[reading.start : reading.end] for reading in readings] == ["İ think you are scum."] * 300
 
 
 def test_without_labels_the_clause_decides_and_not_the_word(spark):
