@@ -77,7 +77,7 @@ def drop_near_duplicates(
 
     keyed = docs.withColumn(key, row_key(doc_id, text))
     once_each = keyed.join(affected.where("stays"), key, "semi").dropDuplicates([key])
-    return keyed.join(affected, key, "anti").unionByName(once_each).drop(key)
+    return keyed.join(affected, key, "anti").union(once_each).drop(key)
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
