@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 import re
 
-import duckdb
 import pytest
 
 from lodgemart.llm.corpus import BROADCAST_BYTES_OPTION
@@ -16,7 +15,7 @@ from lodgemart.llm.decontamination import (
     find_contamination,
 )
 from lodgemart.llm.positional_index import PositionalIndex
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 
@@ -91,9 +90,6 @@ def test_empty_tables_hold_no_contamination(spark, rows, items):
 
 
 def test_the_corpus_report_equals_its_sql(spark, sample_dir):
-    with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
-            database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
-        expected = database.execute(CONTAMINATION_SQL).fetchall()
+    _, expected = run_sql(sample_dir, CONTAMINATION_SQL)
     assert any(row[-1] for row in expected)
     assert_same_rows(benchmark_contamination(spark, sample_dir).collect(), expected)
