@@ -7,6 +7,8 @@ computed twice and a lost executor costs only its share of the stage at hand.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgemart.llm.bpe import bpe_encode
@@ -16,6 +18,7 @@ from lodgemart.llm.language_id import LanguageModel
 from lodgemart.llm.simhash import drop_near_duplicates
 from lodgemart.llm.toxicity import ToxicityModel
 from lodgemart.llm.vocabularies import WORD_BPE, tokenizer_path
+from lodgemart.session import build_session
 from lodgemart.sources.scratch import materialize
 
 
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under spark-submit."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and tokenise a corpus.")
+    parser.add_argument("corpus", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
