@@ -29,6 +29,7 @@ from lodgemart.llm.tasks import BATCH_BYTES, arrow_function
 from lodgemart.llm.vocabularies import (
     WORD_BPE,
     broadcast_tokenizer,
+    bytes_by_character,
     is_plain_token,
     load_tokenizer,
     safe_separators,
@@ -218,16 +219,8 @@ def _codec(definition: bytes) -> _Codec:
     return _Codec(definition)
 
 
-@lru_cache(maxsize=1)
-def _bytes_by_character() -> dict[str, int]:
-    """Byte-level vocabularies write visible Latin-1 bytes as themselves, and the rest in order from U+0100."""
-    visible = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
-    hidden = sorted(set(range(0x100)).difference(visible))
-    return {chr(byte): byte for byte in visible} | {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
-
-
 def _byte_level_spelling(token: str) -> bytes:
-    spelling = list(map(_bytes_by_character().get, token))
+    spelling = list(map(bytes_by_character().get, token))
     return token.encode() if None in spelling else bytes(spelling)
 
 

@@ -50,7 +50,9 @@ class PieceMemo:
 
     def __init__(self, compute: Callable[[list[str]], list], kind: pa.DataType, memo_bytes: int = _MEMO_BYTES):
         self._compute, self._memo_bytes = compute, memo_bytes
-        self._pieces, self._values = pa.array([], pa.string()), pa.array([], kind)
+        self._pieces, self._values = pa.array([""]), pa.array(compute([""]), kind)
+        # The pieces' hashes in ascending order, and the place of the piece that has each.
+        self._hashes, self._places = np.array([hash("")]), np.zeros(1, np.int32)
 
     def values_of(self, pieces: pa.StringArray, batch_bytes: int) -> pa.Array:
         """One value for each piece. The function gets only unseen pieces, and ``batch_bytes`` of them at most."""
@@ -58,21 +60,29 @@ class PieceMemo:
 
     def _look_up(self, pieces: pa.StringArray) -> pa.Array:
         if self._pieces.nbytes + self._values.nbytes > self._memo_bytes:
-            # Frequent pieces tend to be met first, so the older half is the one worth keeping.
-            half = len(self._pieces) // 2
-            self._pieces, self._values = self._pieces[:half], self._values[:half]
-
+            self._forget_newer_half()
         encoded = pc.dictionary_encode(pieces)
-        in_batch = pc.index_in(self._pieces, encoded.dictionary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(in_batch >= 0)
-        places = np.full(len(encoded.dictionary), -1, np.int32)
-        places[in_batch[known]] = known
-
-        unseen = encoded.dictionary.filter(places < 0)
-        values = pa.array(self._compute(unseen.to_pylist()), self._values.type)
-        places[places < 0] = len(self._pieces) + np.arange(len(unseen))
-        self._pieces, self._values = pa.concat_arrays([self._pieces, unseen]), pa.concat_arrays([self._values, values])
-        return self._values.take(places.take(encoded.indices.to_numpy()))
+        texts = encoded.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, texts), np.int64, len(texts))
+        by_hash, places = np.argsort(hashes), np.empty(len(texts), np.int32)
+        ranks = np.searchsorted(self._hashes, hashes[by_hash])
+        places[by_hash] = self._places.take(ranks, mode="clip")
+
+        is_unseen = pc.not_equal(self._pieces.take(places), encoded.dictionary).to_numpy(zero_copy_only=False)[by_hash]
+        unseen = by_hash[is_unseen]
+        values = pa.array(self._compute(texts[unseen].tolist()), self._values.type)
+        places[unseen] = len(self._pieces) + np.arange(len(unseen))
+        self._hashes = np.insert(self._hashes, ranks[is_unseen], hashes[unseen])
+        self._places = np.insert(self._places, ranks[is_unseen], places[unseen])
+        self._pieces = pa.concat_arrays([self._pieces, encoded.dictionary.take(unseen)])
+        self._values = pa.concat_arrays([self._values, values])
+        return self._values.take(places).take(encoded.indices)
+
+    def _forget_newer_half(self) -> None:
+        """Frequent pieces tend to be met first, so the older ones are worth more."""
+        half = (len(self._pieces) + 1) // 2
+        self._pieces, self._values = self._pieces[:half], self._values[:half]
+        self._hashes, self._places = self._hashes[self._places < half], self._places[self._places < half]
 
 
 class PiecewiseEncoder:

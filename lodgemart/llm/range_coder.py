@@ -20,8 +20,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 # With these bounds no model's total count exceeds the least share of the least range, 2 ** 24.
 MAX_BLOCK_IDS = 1 << 21
@@ -36,7 +34,8 @@ _LANE_IDS = 512
 _FULL_RANGE, _LEAST_RANGE, _WORD_BITS = (1 << 63) - 1, 1 << 31, 32
 _SHARE_BITS, _LEAST_SHARE = 12, 32
 _ORDERS, _STREAKS, _TRUST_LEVELS = 3, 4, 8
-_GUESS_BITS = 18
+_STEPS_PER_MIX = 4
+_GUESS_BITS = 17
 
 
 class CorruptBlockError(ValueError):
@@ -53,13 +52,17 @@ def encode_block(ids: np.ndarray) -> bytes:
 
     width, moves = np.full(lanes, _FULL_RANGE), []
     for steps in model.epochs():
-        for step, lower_entry in zip(steps, model.lower_order_entries(steps)):
+        pairs = _PairFinder(model.pairs)
+        for step in steps:
             guess, state = model.predict(step)
-            entry = np.where(guess == model.ids[step], model.guess_entry, lower_entry)
-            choice = state + (entry >= alphabet) + (entry == model.guess_entry)
-            start, count, total = model.intervals.take(entry, axis=0).T
+            is_known, pair = pairs.find(model.pair_keys(step))
+            is_guess = guess == model.ids[step]
+            # Higher orders have later entries.
+            entry = np.maximum(np.maximum(model.ids[step], is_known * (pair + alphabet)), is_guess * model.guess_entry)
+            choice = state + (is_known | is_guess) + is_guess
+            start, count, total, _ = model.entries.take(entry, axis=0).T
             width >>= _SHARE_BITS
-            unit = width * model.shares.take(choice) // total
+            unit = _units(width * model.shares.take(choice), total)
             advance = width * model.share_starts.take(choice) + unit * start
             width = unit * count
             narrow = np.flatnonzero(width < _LEAST_RANGE)
@@ -89,26 +92,25 @@ def decode_block(block: bytes) -> np.ndarray:
 
     model, width = _MixedModel(size, alphabet, lanes), np.full(lanes, _FULL_RANGE)
     for steps in model.epochs():
-        entry_at = np.repeat(np.arange(len(model.intervals), dtype=np.int32), model.intervals[:, 1])
+        entry_at = np.repeat(np.arange(len(model.entries), dtype=np.int32), model.entries[:, 1])
         for step in steps:
             guess, state = model.predict(step)
             width >>= _SHARE_BITS
-            above_0 = code >= width * model.share_starts.take(state + 1)
-            is_guess = code >= width * model.share_starts.take(state + 2)
+            above_0 = code >= width * model.share_starts[1:].take(state)
+            is_guess = code >= width * model.share_starts[2:].take(state)
             choice = state + above_0 + is_guess
             code -= width * model.share_starts.take(choice)
-            table = np.where(above_0 ^ is_guess, model.previous[step] + 1, is_guess * (alphabet + 1))
+            table = np.maximum(above_0 * (model.previous[step] + 1), is_guess * np.int32(alphabet + 1))
             first, total = model.tables.take(table, axis=0).T
-            unit = width * model.shares.take(choice) // total
-            entry = entry_at.take(first + code // unit).astype(np.intp)
-            start, count, _ = model.intervals.take(entry, axis=0).T
+            unit = _units(width * model.shares.take(choice), total)
+            start, count, _, listed = model.entries.take(entry_at.take(first + code // unit), axis=0).T
             code -= unit * start
             width = unit * count
             narrow = np.flatnonzero(width < _LEAST_RANGE)
             width[narrow] <<= _WORD_BITS
             code[narrow] = code[narrow] << _WORD_BITS | words[: len(narrow)]
             words = words[len(narrow) :]
-            model.ids[step] = np.where(is_guess, guess, model.entry_ids.take(entry))
+            model.ids[step] = listed + is_guess * guess
             model.learn(step, choice)
 
     ids = model.ids.T.ravel()[:size]
@@ -117,12 +119,39 @@ def decode_block(block: bytes) -> np.ndarray:
     return ids
 
 
+def _units(ranges: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The range that one count gets. Floats divide far faster than integers; the margin outweighs their rounding."""
+    return (ranges.astype(np.float64) / (totals + 2.0**-20)).astype(np.int64)
+
+
+def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys.astype(np.uint32) * np.uint32(0x9E3779B1) >> (32 - bits)).astype(np.intp)
+
+
+class _PairFinder:
+    """Finds keys in a sorted array: through a hash table, and by bisection only where several share a slot."""
+
+    def __init__(self, pairs: np.ndarray):
+        self._pairs, self._bits = np.append(pairs, ~pairs.dtype.type(0)), len(pairs).bit_length() + 3
+        slots, places = _slots(pairs, self._bits), np.arange(len(pairs))
+        self._places = np.zeros(1 << self._bits, np.int32)
+        self._places[slots] = places
+        self._places[slots[self._places[slots] != places]] = -1
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is there, and if so, where."""
+        places = self._places.take(_slots(keys, self._bits))
+        shared = np.flatnonzero(places < 0)
+        places[shared] = self._pairs.searchsorted(keys[shared])
+        return self._pairs.take(places) == keys, places
+
+
 class _MixedModel:
     """What the encoder and the decoder both know after each step.
 
     There is one count table for order 0, one per preceding id for order 1, and one with a single entry for
     the guess of order 2, in that order. ``tables`` holds where each table's counts begin and their total.
-    ``intervals`` holds each entry's start within its table, its count, and its table's total.
+    ``entries`` holds each entry's start within its table, its count, its table's total, and its id, if any.
     """
 
     def __init__(self, size: int, alphabet: int, lanes: int):
@@ -145,48 +174,45 @@ class _MixedModel:
 
     def predict(self, step: int) -> tuple[np.ndarray, np.ndarray]:
         """Each lane's order-2 guess, and the place of its mixer state's three weights in ``shares``."""
-        previous = self.previous[step].astype(np.int64)
-        mixed = (self._before_previous[step].astype(np.int64) * 0x9E3779B1 + previous) * 0x2545F4914F6CDD1D
-        self._slots = mixed >> (64 - _GUESS_BITS) & ((1 << _GUESS_BITS) - 1)
-        self._guessed = self._guesses.take(self._slots)
-        return self._guessed >> 2, self._trust_states.take(previous) + (self._guessed & 3) * _ORDERS
+        self._slots = _slots(self._before_previous[step] * 0x2545F491 + self.previous[step], _GUESS_BITS)
+        guessed = self._guesses.take(self._slots)
+        self._guess, self._streak = guessed >> 2, guessed & 3
+        return self._guess, (self._trust_states.take(self.previous[step]) + self._streak * _ORDERS).astype(np.intp)
 
     def learn(self, step: int, choices: np.ndarray) -> None:
         """Take in the ids of the step just predicted, and the order that coded each."""
-        ids, guessed = self.ids[step], self._guessed
-        self._guesses.put(self._slots, np.where(guessed >> 2 == ids, np.minimum(guessed + 1, guessed | 3), ids << 2))
+        streak = (self._guess == self.ids[step]) * (self._streak + (self._streak < _STREAKS - 1))
+        self._guesses[self._slots] = self.ids[step] << 2 | streak
         self._uses += np.bincount(choices, minlength=self._uses.size).reshape(self._uses.shape)
-        self._share_out()
-
-    def lower_order_entries(self, steps: range) -> np.ndarray:
-        """For the encoder: each id's entry in order 1, or in order 0 if it is new after its predecessor."""
-        span = slice(steps.start, steps.stop)
-        pair = pc.index_in(self._pair_keys(span).ravel(), pa.array(self._pairs)).fill_null(-1).to_numpy()
-        return np.where(pair >= 0, pair + self._alphabet, self.ids[span].ravel()).reshape(len(steps), -1)
+        if step % _STEPS_PER_MIX == 0:
+            self._share_out()
 
-    def _pair_keys(self, steps: slice) -> np.ndarray:
-        kind = np.min_scalar_type(self._alphabet**2)
-        return self.previous[steps].astype(kind) * kind.type(self._alphabet) + self.ids[steps].astype(kind)
+    def pair_keys(self, steps: int | slice) -> np.ndarray:
+        """One number for each id together with its predecessor."""
+        keys = self.previous[steps].astype(np.uint32 if self._alphabet < 1 << 16 else np.uint64)
+        keys *= self._alphabet
+        keys += self.ids[steps].view(np.uint32)
+        return keys
 
     def _recount(self, steps: int) -> None:
         alphabet = self._alphabet
-        self._pairs, pair_counts = np.unique(self._pair_keys(slice(steps)), return_counts=True)
-        contexts, successors = np.divmod(self._pairs.astype(np.int64), alphabet)
+        self.pairs, pair_counts = np.unique(self.pair_keys(slice(steps)), return_counts=True)
+        contexts, successors = np.divmod(self.pairs.astype(np.int64), alphabet)
         # Order 0 codes only ids that are new in their context, so it counts an id's contexts, not its uses.
         counts = np.concatenate([4 * np.bincount(successors, minlength=alphabet) + 1, pair_counts, [1]])
-        self.entry_ids = np.concatenate([np.arange(alphabet), successors, [0]]).astype(np.int32)
-        self.guess_entry = len(counts) - 1
+        listed = np.concatenate([np.arange(alphabet), successors, [0]])
+        self.guess_entry = np.int32(len(counts) - 1)
 
         entries = np.concatenate([[alphabet], np.bincount(contexts, minlength=alphabet), [1]])
         before = np.concatenate([[0], np.cumsum(counts)])
         bounds = before[np.concatenate([[0], np.cumsum(entries)])]
         firsts, totals = bounds[:-1], np.diff(bounds)
-        self.tables = np.stack([firsts, totals], axis=1)
+        self.tables = np.stack([firsts, totals], axis=1, dtype=np.int32)
         starts = before[:-1] - np.repeat(firsts, entries)
-        self.intervals = np.stack([starts, counts, np.repeat(totals, entries)], axis=1, dtype=np.int32)
+        self.entries = np.stack([starts, counts, np.repeat(totals, entries), listed], axis=1, dtype=np.int32)
 
         # A context is trusted by the number of binary digits in how often its average successor was seen.
-        digits = np.frexp(totals[1:-1] // np.maximum(entries[1:-1], 1))[1].astype(np.int64)
+        digits = np.frexp(totals[1:-1] / np.maximum(entries[1:-1], 1))[1]
         self._trust_states = np.minimum(digits, _TRUST_LEVELS - 1) * (_STREAKS * _ORDERS)
         self._uses = self._uses // 4 + 1
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import codecs
+import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import cache
 from typing import Any
 
 from pyspark import Broadcast
@@ -27,6 +31,8 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+# A piece that the byte-level splitter divides into just these parts: a line break, a Latin word and a stop.
+_SIMPLE_PIECE = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+|)([.,]?)")
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -58,6 +64,35 @@ def encodings(tokenizer: Tokenizer, texts: list[str]) -> Iterator[Encoding]:
         yield from tokenizer.encode_batch_fast(texts[first : first + _TEXTS_PER_CALL], add_special_tokens=False)
 
 
+def piece_encoder(content: bytes) -> Callable[[str], list[int]]:
+    """A function that gives the library's ids for a short text.
+
+    On a single word the library spends most of its time before it gets to the model. So where the words of a
+    piece are evident, as they mostly are under a plain byte-level tokenizer, they go straight to the model.
+    """
+    definition, tokenizer = json.loads(content), load_tokenizer(content)
+    is_plain_byte_level = (
+        safe_separators(definition)
+        and definition["normalizer"] is None
+        and definition["pre_tokenizer"]["type"] == "ByteLevel"
+        and not any(_SIMPLE_PIECE.fullmatch(token["content"]) for token in definition["added_tokens"])
+    )
+    spelling = "".join(sorted(bytes_by_character(), key=bytes_by_character().get))
+    tokenize = tokenizer.model.tokenize
+
+    def word_ids(word: str) -> list[int]:
+        return [token.id for token in tokenize(codecs.charmap_decode(word.encode(), "strict", spelling)[0])]
+
+    mark_ids = cache(word_ids)
+
+    def encode(piece: str) -> list[int]:
+        if is_plain_byte_level and (parts := _SIMPLE_PIECE.fullmatch(piece)):
+            return mark_ids(parts[1]) + word_ids(parts[2]) + mark_ids(parts[3])
+        return tokenizer.encode(piece, add_special_tokens=False).ids
+
+    return encode
+
+
 def safe_separators(definition: dict[str, Any]) -> bytes:
     """The characters before which a text may be cut after a word without changing its tokens.
 
@@ -81,6 +116,14 @@ def is_plain_token(added_token: dict[str, Any]) -> bool:
     return not has_options and added_token["content"].split() == [added_token["content"]]
 
 
+@cache
+def bytes_by_character() -> dict[str, int]:
+    """Byte-level vocabularies write visible Latin-1 bytes as themselves, and the rest in order from U+0100."""
+    visible = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
+    hidden = sorted(set(range(0x100)).difference(visible))
+    return {chr(byte): byte for byte in visible} | {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
+
+
 def _steps(component: dict[str, Any] | None, members: str) -> list[dict[str, Any]]:
     return component.get(members, [component]) if component else []
 
