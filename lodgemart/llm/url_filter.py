@@ -93,7 +93,8 @@ def host_reputation(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85
     ``links`` has ``source`` and ``target`` hosts; repeats, nulls and links within a host are ignored. ``seeds`` has
     ``host`` and ``verdict``. Each seed gets one unit, so scores do not shrink as the graph grows. A host keeps
     ``1 - damping`` of what reaches it and shares the rest out: trust to the hosts that it links to, and distrust
-    to those that link to it. That goes on until no host is passed more than ``tolerance``.
+    to those that link to it. That goes on until no host is passed more than ``tolerance``, or no more than that
+    is left of any seed's unit.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and tolerance positive")
@@ -102,7 +103,7 @@ def host_reputation(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85
     while True:
         wave, largest = materialize_measured(wave, "wave", F.max("mass"))
         waves.append(wave)
-        if (largest or 0) <= tolerance:
+        if min(largest or 0, damping ** len(waves)) <= tolerance:
             break
         passed = steps.join(wave, state).groupBy("verdict", F.col("next_host").alias("host"))
         wave = passed.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
