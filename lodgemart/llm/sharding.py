@@ -17,7 +17,7 @@ from itertools import count, cycle, islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.llm.corpus import read_corpus_table
+from lodgemart.llm.corpus import read_corpus_table, whole_text
 from lodgemart.sources.scratch import output_folder
 
 TABLE_SIZE = 65_537
@@ -32,7 +32,7 @@ def document_shards(
     """Write the documents into shards by id, and give each one's shard, slot and bytes as read back from them."""
     docs = read_corpus_table(spark, data_dir, "documents")
     stored = write_shards(docs, output_folder(spark, output_dir, "shards"), numbered_shards(shards))
-    return stored.select("doc_id", "shard", "slot", F.octet_length("text").cast("long").alias("n_bytes"))
+    return stored.select("doc_id", "shard", "slot", F.octet_length(whole_text("text")).cast("long").alias("n_bytes"))
 
 
 def numbered_shards(shards: int) -> list[str]:
