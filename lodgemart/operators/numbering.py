@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +13,22 @@ from lodgemart.sources.scratch import materialize
 _PLACE_BITS = 33
 
 
-def number_rows(frame: DataFrame, order: Sequence[str | Column], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    frame: DataFrame,
+    order: Sequence[str | Column],
+    name: str,
+    start: int = 1,
+    project: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Add column ``name``, counting from ``start`` in the given order.
 
     The rows are range-partitioned, numbered within each partition and written, which fixes the sampled
     range bounds for good. Only one count per partition is then fetched, to shift the local numbers. If
-    ``order`` has no ties the numbers do not depend on how the input is split.
+    ``order`` has no ties the numbers do not depend on how the input is split. Costly columns belong in
+    ``project``, which is applied after the sort, so that sampling the bounds does not compute them too.
     """
     in_order = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = materialize(in_order.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    written = materialize(project(in_order).withColumn(name, F.monotonically_increasing_id()), "numbered")
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(written.groupBy(partition).count().collect())
 

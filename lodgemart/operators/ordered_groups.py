@@ -28,13 +28,21 @@ _PLACE = "_place"
 _CARRIED = "_carried"
 
 
-def order_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-    """Group the rows by ``keys`` (null is a value) and order each group by ``order``, which has no ties."""
+def order_groups(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None
+) -> OrderedGroups:
+    """Group the rows by ``keys`` (null is a value) and order each group by ``order``, which has no ties.
+
+    A caller that knows the groups to have ``at_most`` some number of rows may spare the pass that measures them.
+    """
     spark = frame.sparkSession
-    largest, total = frame.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    partitions = shuffle_partitions(spark)
-    limit = spark.conf.get(HOT_GROUP_OPTION, None) or max(_SMALLEST_HOT_GROUP, (total or 0) // partitions)
-    if (largest or 0) < int(limit):
+    partitions, option = shuffle_partitions(spark), spark.conf.get(HOT_GROUP_OPTION, None)
+
+    def is_ordinary(largest: int | None, total: int | None = 0) -> bool:
+        return (largest or 0) < int(option or max(_SMALLEST_HOT_GROUP, (total or 0) // partitions))
+
+    sizes = frame.groupBy(*keys).count().agg(F.max("count"), F.sum("count"))
+    if (at_most is not None and is_ordinary(at_most)) or is_ordinary(*sizes.first()):
         return OrderedGroups(frame, tuple(keys), tuple(order))
     in_order = frame.repartitionByRange(partitions, *keys, *order).sortWithinPartitions(*keys, *order)
     sliced = in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})

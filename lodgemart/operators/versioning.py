@@ -68,11 +68,14 @@ def validity() -> dict[str, Column]:
     }
 
 
-def trace_versions(observations: DataFrame, tracking: Tracking, order: Sequence[str], save: Saver) -> DataFrame:
+def trace_versions(
+    observations: DataFrame, tracking: Tracking, order: Sequence[str], save: Saver, at_most: int | None = None
+) -> DataFrame:
     """Work out the version that each observation belongs to.
 
     The observations have the tracked columns, a ``load_date`` and the ``order`` columns, which have no
-    ties within a key. They come back as a table that ``save`` has written, with five more columns:
+    ties within a key. ``at_most`` bounds those of one key, if that is known. They come back as a table that
+    ``save`` has written, with five more columns:
 
     - ``opens``: whether the row starts a version, as a key's first row always does;
     - ``opened_by``: a struct of the ``order`` columns of the row that started its version;
@@ -87,7 +90,7 @@ def trace_versions(observations: DataFrame, tracking: Tracking, order: Sequence[
     row_before = F.col("_previous")
     beyond_doubt = row_before.isNull() | tracking.differs_from(row_before, 3 * tracking.tolerance)
     groups = (
-        order_groups(observations, tracking.keys, order)
+        order_groups(observations, tracking.keys, order, at_most)
         .with_windows(_previous=previous(F.struct(*tracking.attributes)))
         .with_column("opens", beyond_doubt)
     )

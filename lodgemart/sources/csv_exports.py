@@ -219,6 +219,7 @@ def _outline(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
     return (
         chunks.where(count > 0)
+        .repartition("load_date")
         .withColumns({"has_header": F.row_number().over(in_file) == 1, "header": F.first("first_record").over(in_file)})
         .withColumn("first_row_num", F.sum(count - has_header.cast("int")).over(in_load) - count + 1)
         .withColumn("header", header_names(F.col("header")))

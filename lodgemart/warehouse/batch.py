@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.config import PriceTiers
 from lodgemart.functions.parsing import date_value
-from lodgemart.ingest.cleaning import dated_reviews, loadable_listings
+from lodgemart.ingest.cleaning import dated_reviews, is_loadable, loadable_listings
 from lodgemart.operators.fingerprints import row_hash
 from lodgemart.operators.numbering import number_rows
 from lodgemart.schemas import FILE_ORDER, TABLES
@@ -67,14 +68,19 @@ class Batch:
     ) -> Batch:
         """Prepare rows shaped like ``raw_listings`` and ``raw_reviews``: those of the given loads, or else all."""
         loads = staged_loads(listings, reviews) if loads is None else loads
-        cleaned = loadable_listings(listings.where(in_loads(loads)), tiers)
-        numbered = number_rows(cleaned, FILE_ORDER, "arrival").drop("row_id")
+        kept, clean = listings.where(in_loads(loads) & is_loadable()), partial(loadable_listings, tiers=tiers)
+        numbered = number_rows(kept, FILE_ORDER, "arrival", project=clean).drop("row_id")
         return cls(loads, numbered, None if reviews is None else dated_reviews(reviews.where(in_loads(loads))))
 
     @property
     def load_dates(self) -> list[date]:
         return [load.day for load in self.loads]
 
+    @property
+    def staged_listings(self) -> int:
+        """How many listing rows were staged, loadable or not."""
+        return sum(load.fingerprint.listings for load in self.loads)
+
     @property
     def calendar_spans(self) -> list[tuple[date, date]]:
         """The days that each load needs in the calendar: those it mentions, or else its own."""

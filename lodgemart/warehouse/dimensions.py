@@ -1,7 +1,8 @@
 """Merging a batch into the five dimensions.
 
 Each function takes the stored dimension and its highest key. The lookups come back whole. The two
-versioned dimensions take two steps: a trace ties each row to its version, and is then applied.
+versioned dimensions take two steps: a trace ties each of the batch's at most ``rows`` rows to its version,
+and is then applied.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def add_neighbourhoods(stored: DataFrame, highest_key: int, listings: DataFrame)
     return stored.unionByName(added.select(*stored.columns))
 
 
-def trace_hosts(stored: DataFrame, highest_key: int, listings: DataFrame, save: Saver) -> DataFrame:
+def trace_hosts(stored: DataFrame, highest_key: int, listings: DataFrame, rows: int, save: Saver) -> DataFrame:
     """Trace the hosts' versions by name.
 
     A host is named again on each of its listings, so within a load every distinct name applies only once,
@@ -69,13 +70,13 @@ def trace_hosts(stored: DataFrame, highest_key: int, listings: DataFrame, save:
     """
     names = listings.groupBy("load_date", "host_id", "host_name").agg(F.min("arrival").alias("arrival"))
     current = current_versions(stored, "host_id", "host_sk").withColumn("host_name", trimmed(F.col("host_name")))
-    return _trace(current.withColumnRenamed("host_sk", "own_key"), highest_key, names, HOST_TRACKING, save)
+    return _trace(current.withColumnRenamed("host_sk", "own_key"), highest_key, names, rows, HOST_TRACKING, save)
 
 
-def trace_listings(stored: DataFrame, highest_key: int, listings: DataFrame, save: Saver) -> DataFrame:
+def trace_listings(stored: DataFrame, highest_key: int, listings: DataFrame, rows: int, save: Saver) -> DataFrame:
     """Trace the listings' versions by title, license and position. Every row applies: A, B, A makes three."""
-    current = current_versions(stored, "listing_id", "listing_sk")
-    return _trace(current.withColumnRenamed("listing_sk", "own_key"), highest_key, listings, LISTING_TRACKING, save)
+    current = current_versions(stored, "listing_id", "listing_sk").withColumnRenamed("listing_sk", "own_key")
+    return _trace(current, highest_key, listings, rows, LISTING_TRACKING, save)
 
 
 def version_key() -> Column:
@@ -101,8 +102,10 @@ def apply_trace(stored: DataFrame, trace: DataFrame, surrogate: str) -> DataFram
     return kept.select(stored.columns).unionByName(added.select(stored.columns))
 
 
-def _trace(current: DataFrame, highest_key: int, observations: DataFrame, tracking: Tracking, save: Saver) -> DataFrame:
+def _trace(
+    current: DataFrame, highest_key: int, observations: DataFrame, rows: int, tracking: Tracking, save: Saver
+) -> DataFrame:
     # Ordering by the key that a row has, or would get, puts the stored version ahead of the batch.
     stored = current.select(*tracking.keys, *tracking.attributes, "own_key")
     arriving = observations.withColumn("own_key", F.col("arrival") + highest_key).drop("arrival")
-    return trace_versions(arriving.unionByName(stored, allowMissingColumns=True), tracking, ["own_key"], save)
+    return trace_versions(arriving.unionByName(stored, allowMissingColumns=True), tracking, ["own_key"], save, rows + 1)

@@ -156,7 +156,7 @@ def write_dimension(warehouse: Warehouse, name: str, batch: Batch) -> dict[str,
         changed = dimensions.apply_trace(stored.where("is_current"), trace, surrogate)
         return store.replace_partitions(name, changed, "is_current", ["true"])
 
-    stored, highest_key = warehouse.table(name), warehouse.highest_key(name)
+    stored, highest_key, size = warehouse.table(name), warehouse.highest_key(name), batch.staged_listings
     match name:
         case "dim_date":
             change = store.replace(name, dimensions.extend_calendar(stored, highest_key, batch.calendar_spans))
@@ -165,14 +165,14 @@ def write_dimension(warehouse: Warehouse, name: str, batch: Batch) -> dict[str,
         case "dim_neighbourhood":
             change = store.replace(name, dimensions.add_neighbourhoods(stored, highest_key, batch.listings))
         case "dim_host":
-            trace = dimensions.trace_hosts(stored, highest_key, batch.listings, partial(save, HOST_TRACE))
+            trace = dimensions.trace_hosts(stored, highest_key, batch.listings, size, partial(save, HOST_TRACE))
             change = versioned(trace, "host_sk")
         case "dim_listing":
-            trace = dimensions.trace_listings(stored, highest_key, batch.listings, partial(save, LISTING_TRACE))
+            trace = dimensions.trace_listings(stored, highest_key, batch.listings, size, partial(save, LISTING_TRACE))
             change = versioned(trace, "listing_sk")
         case _:
             raise ValueError(f"{name} is not a dimension")
-    return {**writes, name: tables.write(change)}
+    return {**writes, name: warehouse.write_with_new_keys(change, highest_key)}
 
 
 def _undo_if_restated(warehouse: Warehouse, staged: Sequence[StagedLoad]) -> None:

@@ -46,9 +46,9 @@ def merge_new_reviews(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
     first_day, last_day = new.agg(F.min("review_date"), F.max("review_date")).first()
     spans = [(first_day, last_day)] if first_day else []
-    calendar = tables.write(
-        store.replace("dim_date", extend_calendar(star["dim_date"], warehouse.highest_key("dim_date"), spans))
-    )
+    highest_key = warehouse.highest_key("dim_date")
+    extended = store.replace("dim_date", extend_calendar(star["dim_date"], highest_key, spans))
+    calendar = warehouse.write_with_new_keys(extended, highest_key)
     rows = new.join(date_keys(tables.rows_of(calendar), "review_date", "date_sk"), "review_date")
     appended = tables.write(store.append(REVIEW_FACTS, rows.select(*STAR_TABLES[REVIEW_FACTS]), "load_date"))
     tables.publish(calendar, appended)

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.config import PriceTiers
@@ -52,6 +52,7 @@ class Warehouse:
         self.spark = spark
         self.tiers = tiers
         self.store = TableStore(spark, root)
+        self._highest_keys: dict[str, int] = dict(self.store.progress.get("highest_keys", {}))
 
     @classmethod
     def continuing(
@@ -96,13 +97,20 @@ class Warehouse:
 
     def highest_key(self, dimension: str) -> int:
         """The greatest surrogate key that the dimension has or that is reserved for it, 0 if there is none."""
-        if dimension not in self.store:
-            return 0
-        surrogate = next(iter(STAR_TABLES[dimension]))
-        stored = self.store.read(dimension).agg(F.max(surrogate)).first()[0]
+        stored = self._highest_keys.get(dimension)
+        if stored is None and dimension in self.store:
+            stored = self.store.read(dimension).agg(_greatest_key(dimension)).first()[0]
         reserved = [keys.get(dimension) for keys in self.store.progress.get("reserved_keys", {}).values()]
         return max((key for key in (stored, *reserved) if key is not None), default=0)
 
+    def write_with_new_keys(self, change: Change, highest_before: int) -> Written:
+        """Write a dimension that may have gained rows, and note its highest key, which spares later loads a scan."""
+        seen, highest = Observation(), F.greatest(_greatest_key(change.table), F.lit(highest_before))
+        observed = change.rows.observe(seen, highest.alias("key"))
+        written = self.store.write(Change(change.table, observed, change.partition_by, change.supersedes))
+        self._highest_keys[change.table] = seen.get["key"]
+        return written
+
     def reserve_keys_of(self, *facts: str) -> None:
         """Keep new dimension rows off every key that these facts name. Each fact is looked at only once.
 
@@ -151,7 +159,7 @@ class Warehouse:
 
     def save_pending(self, load: PendingLoad) -> None:
         """Record a half-written load, so that a later run can finish it."""
-        self.store.publish(pending_load={
+        self.store.publish(highest_keys=dict(self._highest_keys), pending_load={
             "version": self.store.version + 1,
             "loads": _to_json(load.loads),
             "replace_reviews": load.replace_reviews,
@@ -161,7 +169,7 @@ class Warehouse:
     def publish(self, writes: Collection[Written], target: str, loads: Applied) -> None:
         """Show written tables to readers, and in the same step record the loads as applied to the target."""
         applied = {**self.store.progress.get("applied", {}), target: _to_json({**self.applied(target), **loads})}
-        self.store.publish(*writes, pending_load=None, applied=applied)
+        self.store.publish(*writes, pending_load=None, applied=applied, highest_keys=dict(self._highest_keys))
 
     def publish_rollback(self, writes: Collection[Written], day: date) -> None:
         """Show restored tables to readers, and in the same step forget all loads from that day on."""
@@ -184,6 +192,10 @@ class Warehouse:
         return rows
 
 
+def _greatest_key(dimension: str) -> Column:
+    return F.max(next(iter(STAR_TABLES[dimension])))
+
+
 def _to_json(loads: Applied) -> dict[str, list]:
     return {str(day): list(fingerprint) for day, fingerprint in sorted(loads.items())}
 
