@@ -1,8 +1,2 @@
--- The loadable rows with their arrival: the loads' row id ranges laid end to end, from 1.
-WITH spans AS (
-    SELECT load_date, min(row_id) AS first_row, max(row_id) - min(row_id) + 1 AS width
-    FROM raw_listings GROUP BY load_date
-), shifts AS (
-    SELECT load_date, sum(width) OVER (ORDER BY load_date) - width - first_row + 1 AS shift FROM spans
-)
-SELECT r.*, (r.row_id + s.shift)::BIGINT AS arrival FROM loadable_rows r JOIN shifts s USING (load_date)
+-- The loadable rows with their arrival: their number from 1, by load and file order.
+SELECT *, row_number() OVER (ORDER BY load_date, row_id) AS arrival FROM loadable_rows
