@@ -108,7 +108,7 @@ class PositionalIndex:
         each_term = F.posexplode("terms").alias("offset", "term")
         terms = phrases.select("phrase_id", F.size("terms").alias("length"), each_term)
         wanted = lookup_table(terms.select("term").distinct(), "terms")
-        frequencies = self.postings.groupBy("term").count().join(wanted, "term")
+        frequencies = lookup_table(self.postings.groupBy("term").count().join(wanted, "term"), "frequencies")
         rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset"))
         return materialize(terms.join(frequencies, "term", "left").withColumn("rarity", rarity).drop("count"), "rarity")
 
