@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.llm.corpus import lookup_table
 from lodgemart.llm.forests import Forest
-from lodgemart.llm.tasks import ranges, ship_library, spans_by_size
+from lodgemart.llm.tasks import prepare_workers, ranges, spans_by_size
 
 COVERING_RADIUS = 1
 
@@ -89,7 +89,7 @@ def link_fingerprints(
     188 visits and compare one in 700,000, which pays from some billions of fingerprints on. An anchor with more
     than ``tile_rows`` visitors is split into tiles of about that many visitors and residents.
     """
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     cells = _split_crowded(_visits(fingerprints, covering_codes(max_distance, parts)), tile_rows)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

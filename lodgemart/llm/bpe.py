@@ -171,7 +171,9 @@ class _Codec:
     """Texts to ids and back, for one tokenizer file."""
 
     def __init__(self, content: bytes):
-        definition, tokenizer = json.loads(content), load_tokenizer(content)
+        definition = json.loads(content)
+        without_model = definition | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        tokenizer = load_tokenizer(json.dumps(without_model).encode())
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._merges = _Merges(definition["model"])
         self._special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lodgemart.llm.corpus import lookup_table, read_corpus_table
 from lodgemart.llm.forests import Forest
 from lodgemart.llm.small_world import SmallWorldGraph, pair_products
-from lodgemart.llm.tasks import ship_library
+from lodgemart.llm.tasks import prepare_workers
 from lodgemart.operators.components import connected_components, relabel
 from lodgemart.operators.joins import join_skewed
 from lodgemart.sources.scratch import materialize
@@ -57,7 +57,7 @@ def find_similar_embeddings(
     """
     if not -1 <= threshold <= 1 or not 0 <= min_recall <= 1 or shard_rows < 1:
         raise ValueError("threshold must be a cosine, min_recall a share, and shard_rows positive")
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = _keyed(embeddings, vec_id, vector, label)
     index = materialize(_index(_dealt(rows, shard_rows)), "graphs")
     links = materialize(_search(index, threshold, min_recall), "links")

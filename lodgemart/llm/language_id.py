@@ -14,7 +14,8 @@ import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import product
+from itertools import groupby, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.llm.corpus import is_held_out, lookup_table, read_corpus_table, whole_text, with_fields
-from lodgemart.llm.tasks import arrow_function, ship_library
+from lodgemart.llm.tasks import arrow_function, prepare_workers
 from lodgemart.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -192,20 +193,20 @@ def _sample(labelled: DataFrame, rows_per_language: int, doc_id: str, text: str,
 
 
 def _count_ngrams(sample: DataFrame) -> DataFrame:
-    """``lang``, ``bucket`` and ``count``, added up within each Arrow batch before the shuffle."""
+    """``lang``, ``bucket`` and ``count``, added up within each task before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for language in pc.unique(batch["lang"]):
-                counts = np.zeros(_BUCKETS, np.int64)
-                for text in batch["text"].filter(pc.equal(batch["lang"], language)):
-                    for buckets in _ngram_buckets(text.as_py()):
-                        np.add.at(counts, buckets, 1)
-                seen = np.flatnonzero(counts)
-                yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "count": counts[seen]})
-
-    ship_library(sample.sparkSession)
-    partial = sample.mapInArrow(count, "lang string, bucket long, count long")
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for language, in_language in groupby(rows, itemgetter("lang")):
+            counts = np.zeros(_BUCKETS, np.int64)
+            for row in in_language:
+                for buckets in _ngram_buckets(row["text"]):
+                    np.add.at(counts, buckets, 1)
+            seen = np.flatnonzero(counts)
+            yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "count": counts[seen]})
+
+    prepare_workers(sample.sparkSession)
+    partial = sample.sortWithinPartitions("lang").mapInArrow(count, "lang string, bucket long, count long")
     return partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
 
 

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from lodgemart.llm.tasks import batches_by_bytes
 
 _MEMO_BYTES = 48 << 20
+_PIECES_PER_CALL = 4096
 
 # The second-to-last UTF-8 bytes of all white space beyond ASCII, and of SentencePiece's space mark U+2581.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x96, 0x9A, 0xA0, 0xC2)
@@ -55,7 +56,7 @@ class PieceMemo:
         self._hashes, self._places = np.array([hash("")]), np.zeros(1, np.int32)
 
     def values_of(self, pieces: pa.StringArray, batch_bytes: int) -> pa.Array:
-        """One value for each piece. The function gets only unseen pieces, and ``batch_bytes`` of them at most."""
+        """One value for each piece. The function gets a batch's unseen pieces in sorted order, a run at a time."""
         return pa.concat_arrays([self._values[:0], *map(self._look_up, batches_by_bytes(pieces, batch_bytes))])
 
     def _look_up(self, pieces: pa.StringArray) -> pa.Array:
@@ -70,12 +71,14 @@ class PieceMemo:
 
         is_unseen = pc.not_equal(self._pieces.take(places), encoded.dictionary).to_numpy(zero_copy_only=False)[by_hash]
         unseen = by_hash[is_unseen]
-        values = pa.array(self._compute(texts[unseen].tolist()), self._values.type)
-        places[unseen] = len(self._pieces) + np.arange(len(unseen))
+        in_order = unseen[pc.sort_indices(encoded.dictionary.take(unseen))]
+        runs = np.split(texts[in_order], range(_PIECES_PER_CALL, len(in_order), _PIECES_PER_CALL))
+        values = [pa.array(self._compute(run.tolist()), self._values.type) for run in runs]
+        places[in_order] = len(self._pieces) + np.arange(len(in_order))
         self._hashes = np.insert(self._hashes, ranks[is_unseen], hashes[unseen])
         self._places = np.insert(self._places, ranks[is_unseen], places[unseen])
-        self._pieces = pa.concat_arrays([self._pieces, encoded.dictionary.take(unseen)])
-        self._values = pa.concat_arrays([self._values, values])
+        self._pieces = pa.concat_arrays([self._pieces, encoded.dictionary.take(in_order)])
+        self._values = pa.concat_arrays([self._values, *values])
         return self._values.take(places).take(encoded.indices)
 
     def _forget_newer_half(self) -> None:

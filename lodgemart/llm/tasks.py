@@ -20,10 +20,23 @@ from lodgemart.sources.scratch import shared_folder
 # The text that a task works on at a time. Its working memory is a small multiple of this.
 BATCH_BYTES = 4 << 20
 
+_TRANSFER_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make a session ready to run this package's Python code in its tasks.
+
+    By default Spark sends Python up to 64 MB at once, which both sides then hold several times, outside the heap.
+    Unless the user has chosen a size, the session is told to send a little less than one working batch.
+    """
+    if spark.conf.get(_TRANSFER_BYTES_OPTION, None) is None:
+        spark.conf.set(_TRANSFER_BYTES_OPTION, str(BATCH_BYTES * 15 // 16))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Put this package on the path of all Python workers, so that it need not be installed on the executors."""
     context, package = spark.sparkContext, Path(lodgemart.__file__).parent
     # A package that is no folder came as an archive through --py-files, so the workers have it already.
@@ -44,12 +57,12 @@ def arrow_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, batch_bytes: int = BATCH_BYTES
 ) -> Callable[[Column], Column]:
     """A column function that hands ``compute`` strings, binaries or lists of ids in batches of even size."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def over_batches(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
             yield from map(compute, batches_by_bytes(array, batch_bytes))
-        pa.default_memory_pool().release_unused()
+            pa.default_memory_pool().release_unused()
 
     # The results never vary. Saying that they may keeps Spark from computing them again for a later filter.
     return F.arrow_udf(over_batches, returns).asNondeterministic()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lodgemart.llm.corpus import read_corpus_table, whole_text
 from lodgemart.llm.pieces import PiecewiseEncoder, pack_ids
 from lodgemart.llm.range_coder import MAX_ALPHABET, MAX_BLOCK_IDS, decode_block, encode_block
-from lodgemart.llm.tasks import BATCH_BYTES, batches_by_bytes, ship_library
+from lodgemart.llm.tasks import BATCH_BYTES, batches_by_bytes, prepare_workers
 from lodgemart.llm.vocabularies import BYTE_BPE, broadcast_tokenizer, piece_encoder, safe_separators, tokenizer_path
 from lodgemart.sources.scratch import output_folder
 
@@ -69,7 +69,7 @@ def write_token_files(
     """
     if not 0 < block_ids <= MAX_BLOCK_IDS or not 0 <= end_id < MAX_ALPHABET:
         raise ValueError(f"block_ids must be 1 to {MAX_BLOCK_IDS}, and end_id 0 to {MAX_ALPHABET - 1}")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +100,7 @@ def read_token_files(spark: SparkSession, path: str, *, packed: bool = False) ->
     The ids include the end id. They are an array, or with ``packed`` a binary of little-endian 32-bit integers.
     A block that fails a checksum fails the read. One total per part is fetched to place the parts.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     segments = spark.read.schema(_SEGMENT).parquet(path)
     totals = dict(sorted(segments.groupBy("part").sum("n_ids").collect()))
     part_starts = dict(zip(totals, accumulate(totals.values(), initial=0)))

@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lodgemart.llm.pieces import PieceMemo, cut_into_pieces
-from lodgemart.llm.tasks import batches_by_bytes
+from lodgemart.llm.tasks import BATCH_BYTES, arrow_function, batches_by_bytes
 from lodgemart.llm.token_counts import count_tokens, token_counts
 from lodgemart.llm.vocabularies import BYTE_BPE, WORD_BPE, safe_separators, tokenizer_path
 from tests.comparing import assert_same_rows
@@ -67,6 +67,15 @@ def test_batches_are_balanced_by_bytes():
     assert [len(batch) for batch in batches] == [3, 1, 2, 1]
 
 
+def test_spark_sends_long_texts_in_batches_of_bounded_size(spark):
+    def batch_sizes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.get_total_buffer_size(), len(texts))
+
+    texts = spark.range(2000, numPartitions=1).selectExpr("repeat(string(id), 3000) AS text")
+    sizes = texts.select(arrow_function(spark, batch_sizes, "long")("text")).collect()
+    assert max(sizes)[0] <= BATCH_BYTES
+
+
 def test_a_memo_computes_a_piece_once_and_stays_right_when_full():
     asked = []
 
