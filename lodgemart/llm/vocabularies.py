@@ -7,7 +7,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 from typing import Any
 
 from pyspark import Broadcast
@@ -31,8 +31,9 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-# A piece that the byte-level splitter divides into just these parts: a line break, a Latin word and a stop.
-_SIMPLE_PIECE = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+|)([.,]?)")
+# A piece that the byte-level splitter divides into just these parts: a line break, a Latin word, and ASCII
+# punctuation without an apostrophe.
+_SIMPLE_PIECE = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+|)([!-&(-/:-@\[-`{-~]*)")
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -83,7 +84,7 @@ def piece_encoder(content: bytes) -> Callable[[str], list[int]]:
     def word_ids(word: str) -> list[int]:
         return [token.id for token in tokenize(codecs.charmap_decode(word.encode(), "strict", spelling)[0])]
 
-    mark_ids = cache(word_ids)
+    mark_ids = lru_cache(maxsize=1024)(word_ids)
 
     def encode(piece: str) -> list[int]:
         if is_plain_byte_level and (parts := _SIMPLE_PIECE.fullmatch(piece)):

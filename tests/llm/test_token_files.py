@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from lodgemart.llm.range_coder import MAX_ALPHABET, MAX_BLOCK_IDS, CorruptBlockError, decode_block, encode_block
 from lodgemart.llm.token_files import read_token_files, token_file_round_trip, write_token_files
-from lodgemart.llm.vocabularies import BYTE_BPE, tokenizer_path
+from lodgemart.llm.vocabularies import BYTE_BPE, piece_encoder, tokenizer_path
 from tests.comparing import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, random_texts
 
@@ -70,6 +71,13 @@ def test_ids_that_no_block_can_hold_are_refused(ids):
         encode_block(np.array(ids))
 
 
+def test_evident_words_get_the_ids_that_the_whole_library_gives():
+    path = tokenizer_path(BYTE_BPE)
+    encode, marks = piece_encoder(Path(path).read_bytes()), [*map(chr, range(256)), "", "!!?", ".'s", "<|endoftext|>"]
+    pieces = list(map("".join, product(["", "\n", " ", "\n "], ["", "word", "Éß"], marks, ["", "s", "*"])))
+    assert list(map(encode, pieces)) == [encoding.ids for encoding in Tokenizer.from_file(path).encode_batch(pieces)]
+
+
 def test_odd_documents_come_back_in_id_order_across_blocks_and_parts(spark, set_option, tmp_path):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
     texts = [*ODD_TEXTS, *random_texts(600), prose(3000, 1)]
