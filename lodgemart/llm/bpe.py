@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.llm.corpus import read_corpus_table, whole_text, with_fields
 from lodgemart.llm.pieces import PiecewiseEncoder, pack_ids, unpack_ids
-from lodgemart.llm.tasks import BATCH_BYTES, arrow_function
+from lodgemart.llm.tasks import arrow_function
 from lodgemart.llm.vocabularies import (
     WORD_BPE,
     broadcast_tokenizer,
@@ -40,6 +40,10 @@ from lodgemart.llm.vocabularies import (
 # the rank of the merge that absorbed it. The final one is never absorbed: it ends the prefix's encoding.
 _LastTokens = list[tuple[int, int, float]]
 
+# Ids and decoded text come to four times the input, which leaves less memory for batches and for known pieces.
+_BATCH_BYTES = 2 << 20
+_MEMO_BYTES = 24 << 20
+
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "fuse_unk", "byte_fallback", "ignore_merges")
 
 
@@ -58,7 +62,7 @@ def bpe_encode(
     packed: bool = False,
     decode: bool = False,
     text: str = "text",
-    batch_bytes: int = BATCH_BYTES,
+    batch_bytes: int = _BATCH_BYTES,
 ) -> DataFrame:
     """Add ``n_tokens`` and ``token_ids``, in place of any columns of those names. Nothing is shuffled.
 
@@ -179,7 +183,7 @@ class _Codec:
         self._special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self.encoder = PiecewiseEncoder(self._encode_pieces, safe_separators(definition))
+        self.encoder = PiecewiseEncoder(self._encode_pieces, safe_separators(definition), _MEMO_BYTES)
 
         self._is_byte_level = definition["decoder"] is not None
         spell = _byte_level_spelling if self._is_byte_level else str.encode

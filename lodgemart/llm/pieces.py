@@ -91,8 +91,10 @@ class PieceMemo:
 class PiecewiseEncoder:
     """Turns whole texts into token ids, given a function that encodes a list of pieces."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], separators: bytes):
-        self._memo, self._separators = PieceMemo(encode_pieces, pa.list_(pa.int32())), separators
+    def __init__(
+        self, encode_pieces: Callable[[list[str]], list[list[int]]], separators: bytes, memo_bytes: int = _MEMO_BYTES
+    ):
+        self._memo, self._separators = PieceMemo(encode_pieces, pa.list_(pa.int32()), memo_bytes), separators
 
     def encode(self, texts: pa.Array, batch_bytes: int) -> pa.ListArray:
         """The ids of each text."""
