@@ -8,7 +8,8 @@ them, since a host that links to bad ones is suspect. All other pages go by the
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.llm.corpus import ascii_lower, lookup_table, read_corpus_table
 from lodgemart.operators.joins import join_skewed
+from lodgemart.session import shuffle_partitions
 from lodgemart.sources.scratch import materialize, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
@@ -29,6 +31,8 @@ DEFAULT_RULES = (
     (BLOCK, "net", "/fr/"),
 )
 
+# Trust and distrust spread side by side, so the graph has each host once per verdict.
+_NODE = ["verdict", "host"]
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?(?<=\s)href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -87,43 +91,71 @@ def judge_pages(
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
 
 
-def host_reputation(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def host_reputation(
+    links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-4, slice_edges: int = 16_384
+) -> DataFrame:
     """``trust`` and ``distrust`` of every ``host`` that a seed reaches, by personalised PageRank.
 
     ``links`` has ``source`` and ``target`` hosts; repeats, nulls and links within a host are ignored. ``seeds`` has
     ``host`` and ``verdict``. Each seed gets one unit, so scores do not shrink as the graph grows. A host keeps
     ``1 - damping`` of what reaches it and shares the rest out: trust to the hosts that it links to, and distrust
-    to those that link to it. That goes on until no host is passed more than ``tolerance``, or no more than that
-    is left of any seed's unit.
+    to those that link to it.
+
+    Scores start as the seeds' units, and each step passes on only the last step's changes. Gains and losses cancel
+    as they mix, mostly long before the units are spent. The steps end when no score changes by more than the kept
+    share of ``tolerance``, or no more than ``tolerance`` is left of any seed's unit. The edges of a hub are dealt
+    over the tasks in slices of about ``slice_edges``.
+    """
+    if not 0 <= damping < 1 or tolerance <= 0 or slice_edges < 1:
+        raise ValueError("damping must be from 0 to below 1, and tolerance and slice_edges positive")
+    units = materialize(seeds.select(_NODE).dropna().distinct().withColumn("mass", F.lit(1.0)), "seeds")
+    changes = []
+    with _spreader(links, damping, slice_edges) as spread:
+        moved = spread(units).union(units.withColumn("mass", F.lit(-damping)))
+        while True:
+            net = moved.groupBy(_NODE).agg(F.sum("mass").alias("mass"))
+            change, largest = materialize_measured(net, "changes", F.max(F.abs("mass")))
+            changes.append(change)
+            if min((largest or 0) / (1 - damping), damping ** len(changes)) <= tolerance:
+                break
+            moved = spread(change)
+
+    def score(verdict: str) -> Column:
+        return F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0))
+
+    by_host = reduce(DataFrame.union, changes, units).groupBy("host")
+    return by_host.agg(score(ALLOW).alias("trust"), score(BLOCK).alias("distrust"))
+
+
+@contextmanager
+def _spreader(links: DataFrame, damping: float, slice_edges: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that shares each host's ``mass`` of trust, or distrust, out among its neighbours.
+
+    The edges are shuffled and sorted once, and cached that way, so a step moves only masses. What a lost executor
+    had cached is computed again from written tables.
     """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("damping must be from 0 to below 1, and tolerance positive")
-    steps, state = _steps(links, damping), ["verdict", "host"]
-    wave, waves = seeds.select(state).dropna().distinct().withColumn("mass", F.lit(1.0)), []
-    while True:
-        wave, largest = materialize_measured(wave, "wave", F.max("mass"))
-        waves.append(wave)
-        if min(largest or 0, damping ** len(waves)) <= tolerance:
-            break
-        passed = steps.join(wave, state).groupBy("verdict", F.col("next_host").alias("host"))
-        wave = passed.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
-
-    def kept(verdict: str) -> Column:
-        return (1 - damping) * F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0))
-
-    return reduce(DataFrame.union, waves).groupBy("host").agg(kept(ALLOW).alias("trust"), kept(BLOCK).alias("distrust"))
-
-
-def _steps(links: DataFrame, damping: float) -> DataFrame:
-    """The share of a host's trust, or distrust, that each of its neighbours gets."""
     edges = links.where(F.col("source") != F.col("target")).select("source", "target").distinct()
     ways = [
         F.struct(F.lit(verdict).alias("verdict"), F.col(host).alias("host"), F.col(next_host).alias("next_host"))
         for verdict, host, next_host in ((ALLOW, "source", "target"), (BLOCK, "target", "source"))
     ]
-    steps = materialize(edges.select(F.inline(F.array(*ways))), "host_edges")
-    shares = steps.groupBy("verdict", "host").agg((damping / F.count("*")).alias("share"))
-    return materialize(join_skewed(steps, shares, ["host", "verdict"]), "steps")
+    edges = materialize(edges.select(F.inline(F.array(*ways))), "host_edges")
+    degrees, slices = materialize(edges.groupBy(_NODE).count(), "degrees"), F.ceil(F.col("count") / slice_edges)
+    hubs, place = lookup_table(degrees.where(slices > 1), "hubs"), [*_NODE, "slice"]
+
+    sliced = edges.join(degrees, _NODE).withColumn("slice", F.pmod(F.xxhash64("next_host"), slices))
+    shares = sliced.select(*place, "next_host", (damping / F.col("count")).alias("share"))
+    shares = shares.repartition(shuffle_partitions(links.sparkSession), *place).sortWithinPartitions(place).cache()
+
+    def spread(masses: DataFrame) -> DataFrame:
+        each_slice = F.explode(F.sequence(F.lit(0), F.coalesce(slices, F.lit(1)) - 1))
+        passed = shares.join(masses.join(hubs, _NODE, "left").withColumn("slice", each_slice), place)
+        return passed.select("verdict", F.col("next_host").alias("host"), F.expr("mass * share").alias("mass"))
+
+    try:
+        yield spread
+    finally:
+        shares.unpersist()
 
 
 def _with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from itertools import permutations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -57,14 +60,16 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted(spark):
     assert {row.host for row in found.collect() if row.verdict == BLOCK} == {"feeder.test", "indirect.test"}
 
 
-def test_scores_solve_the_personalised_pagerank_equations(spark):
+@pytest.mark.parametrize("slice_edges", [1000, 4])
+def test_scores_solve_the_personalised_pagerank_equations(spark, slice_edges):
     size, damping = 30, 0.25
     is_linked = np.random.default_rng(3).random((size, size)) < 0.1
     is_linked[:, 0] = True
     edges = [(str(source), str(target)) for source, target in np.argwhere(is_linked)]
     links = spark.createDataFrame([*edges, *edges[:9], ("1", None)], "source string, target string")
     seeds = spark.createDataFrame([("1", ALLOW), ("2", ALLOW), ("2", ALLOW), ("3", BLOCK)], ["host", "verdict"])
-    found = {int(host): scores for host, *scores in host_reputation(links, seeds, damping=damping).collect()}
+    reputation = host_reputation(links, seeds, damping=damping, slice_edges=slice_edges)
+    found = {int(host): scores for host, *scores in reputation.collect()}
 
     np.fill_diagonal(is_linked, False)
     for column, (ways, sources) in enumerate([(is_linked, [1, 2]), (is_linked.T, [3])]):
@@ -73,6 +78,16 @@ def test_scores_solve_the_personalised_pagerank_equations(spark):
         assert [found.get(host, (0, 0))[column] for host in range(size)] == pytest.approx(exact, abs=1e-4)
 
 
+def test_a_well_linked_graph_settles_long_before_the_seeds_are_spent(spark):
+    size, damping = 20, 0.85
+    links = spark.createDataFrame(list(permutations(map(str, range(size)), 2)), ["source", "target"])
+    reputation = host_reputation(links, spark.createDataFrame([("0", ALLOW)], ["host", "verdict"]), damping=damping)
+    shares = (1 - np.eye(size)) / (size - 1)
+    exact = np.linalg.solve(np.eye(size) - damping * shares, (1 - damping) * np.eye(size)[0])
+    assert {int(row.host): row.trust for row in reputation.collect()} == pytest.approx(dict(enumerate(exact)), abs=1e-5)
+    assert len({os.path.dirname(path) for path in reputation.inputFiles()}) < 10
+
+
 def test_an_empty_table_stays_empty(spark):
     assert judge_pages(pages(spark, []), rules_table(spark, [])).collect() == []
 
