@@ -35,8 +35,11 @@ def ascii_lower(text: Column) -> Column:
 
 
 def row_key(doc_id: str, text: str) -> Column:
-    """A number by which a verdict finds its document again, even where ids are null or repeated."""
-    return F.xxhash64(doc_id, text)
+    """A string by which a verdict finds its document again, even where ids are null or repeated.
+
+    It holds the id itself. Among billions of rows some hashes coincide, and one row's verdict would remove another.
+    """
+    return F.concat_ws(":", F.hex(F.xxhash64(text)), F.col(doc_id).cast("string"))
 
 
 def unused_name(frame: DataFrame, name: str) -> str:
