@@ -107,5 +107,11 @@ def test_a_border_listing_between_two_hotspots_joins_the_lower_and_links_nothing
 
 def test_an_export_that_lost_its_prices_has_drifted(spark, tmp_path):
     rows = [staged_listing(key, LOADS[0], key) for key in range(4)] + [staged_listing(9, LOADS[1], 0, price=None)]
-    found = export_drift(spark, write_tables(tmp_path, raw_listings=rows)).where("drifted")
-    assert found.select("feature", "volume_change_pct").collect() == [("price_tier", -75.0)]
+    data_dir = write_tables(tmp_path, raw_listings=rows)
+
+    def alarms(**levels):
+        found = export_drift(spark, data_dir, **levels).where("drifted")
+        return sorted(found.select("feature", "volume_change_pct").collect())
+
+    assert alarms() == [("price_tier", -75.0), ("volume", -75.0)]
+    assert alarms(alarm_volume_pct=80) == [("price_tier", -75.0)]
