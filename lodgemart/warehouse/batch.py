@@ -81,6 +81,11 @@ class Batch:
         """How many listing rows were staged, loadable or not."""
         return sum(load.fingerprint.listings for load in self.loads)
 
+    @property
+    def staged_reviews(self) -> int:
+        """How many review rows were staged, loadable or not."""
+        return sum(load.fingerprint.reviews for load in self.loads)
+
     @property
     def calendar_spans(self) -> list[tuple[date, date]]:
         """The days that each load needs in the calendar: those it mentions, or else its own."""

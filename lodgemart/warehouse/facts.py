@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.parsing import FIRST_DAY, LAST_DAY
 from lodgemart.operators.joins import join_null_safe, join_skewed
+from lodgemart.operators.spreading import join_spread
 from lodgemart.schemas import STAR_TABLES
 from lodgemart.warehouse.dimensions import PLACE, is_stored_version, version_key
 
@@ -49,11 +50,15 @@ def surviving_snapshots(stored: DataFrame, listing_trace: DataFrame) -> DataFram
     return stored.join(_last_rows(listing_trace).select(grain), grain, "left_anti")
 
 
-def review_rows(reviews: DataFrame, listing_trace: DataFrame, calendar: DataFrame) -> DataFrame:
+def review_rows(
+    reviews: DataFrame, listing_trace: DataFrame, calendar: DataFrame, at_most: int | None = None
+) -> DataFrame:
     """One fact per review whose listing is known, naming the version current after its load's listings.
 
     Versions closed by the load that opened them are left out first, so each review meets at most one
-    version per load of the batch, however often its listing changed.
+    version per load of the batch, however often its listing changed. The facts come in partitions of
+    bounded size, which also bounds the sort that writing them by load date takes. ``at_most`` is the number of
+    staged reviews, if that is known.
     """
     known_from, closed_on, load_date = F.col("known_from"), F.col("closed_on"), F.col("load_date")
     versions = (
@@ -62,7 +67,7 @@ def review_rows(reviews: DataFrame, listing_trace: DataFrame, calendar: DataFram
         .where(F.coalesce(known_from < closed_on, F.lit(True)))
     )
     return (
-        reviews.join(versions, "listing_id")
+        join_spread(reviews, versions, "listing_id", at_most=at_most)
         .where(F.coalesce(known_from <= load_date, F.lit(True)) & F.coalesce(load_date < closed_on, F.lit(True)))
         .join(date_keys(calendar, "review_date", "date_sk"), "review_date")
         .select(*STAR_TABLES["fact_reviews"])

@@ -126,12 +126,14 @@ def write_facts(warehouse: Warehouse, reviews: DataFrame | None) -> LoadedRows:
         same_dates = warehouse.table(SNAPSHOTS, pending.loads)
         snapshots = snapshots.unionByName(facts.surviving_snapshots(same_dates, listing_trace))
     changes = [store.replace_partitions(SNAPSHOTS, snapshots, "load_date", pending.loads)]
-    if reviews is not None:
-        review_facts = facts.review_rows(reviews, listing_trace, calendar)
-        replaced = pending.loads if pending.replace_reviews else []
-        changes.append(store.replace_partitions(REVIEW_FACTS, review_facts, "load_date", replaced))
+    with scratch_scope(warehouse.spark):
+        if reviews is not None:
+            staged_reviews = sum(fingerprint.reviews for fingerprint in pending.loads.values())
+            review_facts = facts.review_rows(reviews, listing_trace, calendar, staged_reviews)
+            replaced = pending.loads if pending.replace_reviews else []
+            changes.append(store.replace_partitions(REVIEW_FACTS, review_facts, "load_date", replaced))
+        writes = [*[pending.writes[name] for name in DIMENSIONS], *warehouse.store.write_all(*changes)]
 
-    writes = [*[pending.writes[name] for name in DIMENSIONS], *warehouse.store.write_all(*changes)]
     warehouse.publish(writes, SNAPSHOTS if reviews is None else ALL_TABLES, pending.loads)
     log.info("facts written and load published for %s", _days(pending.loads))
     arrived = listing_trace.where(~dimensions.is_stored_version())

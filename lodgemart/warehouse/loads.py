@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from lodgemart.config import PriceTiers
 from lodgemart.functions.arithmetic import or_zero
+from lodgemart.operators.spreading import spread
 from lodgemart.operators.versioning import with_version_numbers
 from lodgemart.session import run_together
 from lodgemart.sources import store
+from lodgemart.sources.scratch import scratch_scope
 from lodgemart.sources.tables import read_staged, read_table
 from lodgemart.warehouse import facts, loader
 from lodgemart.warehouse.batch import Batch, fingerprints, staged_loads
@@ -131,14 +133,17 @@ def load_review_facts(spark: SparkSession, data_dir: str, *, output_dir: str | N
         spark, *[partial(loader.write_dimension, warehouse, name, batch) for name in ("dim_date", "dim_listing")]
     )
     trace, days = tables.rows_of(listings[loader.LISTING_TRACE]), tables.rows_of(calendar["dim_date"])
-    rows = facts.review_rows(batch.reviews, trace, days)
-    appended = tables.write(store.append(REVIEW_FACTS, rows, "load_date"))
+    with scratch_scope(spark):
+        rows = facts.review_rows(batch.reviews, trace, days, batch.staged_reviews)
+        appended = tables.write(store.append(REVIEW_FACTS, rows, "load_date"))
     writes = [calendar["dim_date"], listings["dim_listing"], appended]
     warehouse.publish(writes, REVIEW_FACTS, fingerprints(batch.loads))
 
-    counts = tables.rows_of(appended).groupBy("load_date", "listing_sk", "date_sk").agg(F.count("*").alias("fact_rows"))
+    grain, size = ["load_date", "listing_sk", "date_sk"], batch.staged_reviews
+    counts = spread(tables.rows_of(appended), grain, size).groupBy(*grain).agg(F.count("*").alias("fact_rows"))
     return (
-        counts.join(warehouse.table("dim_listing"), "listing_sk")
+        spread(counts, ["listing_sk"], size)
+        .join(warehouse.table("dim_listing"), "listing_sk")
         .join(warehouse.table("dim_date"), "date_sk")
         .withColumnsRenamed({"full_date": "review_date", "name": "listing_name"})
         .select("load_date", "listing_id", "review_date", "listing_name", "fact_rows")
