@@ -16,9 +16,9 @@ from lodgemart.operators.joins import computed_once
 from lodgemart.schemas import LISTING_EXPORT, REVIEW_EXPORT, TABLES, Columns
 from lodgemart.session import run_together
 from lodgemart.sources import filesystem, store
-from lodgemart.sources.csv_exports import Export, parse_export, read_lines, unpack_archive
+from lodgemart.sources.csv_exports import Export, parse_export, read_lines, unpack_archive, unpack_in_order
 from lodgemart.sources.encodings import UTF_8
-from lodgemart.sources.scratch import output_folder
+from lodgemart.sources.scratch import output_folder, scratch_path
 from lodgemart.sources.tables import read_table, table_path
 
 
@@ -108,7 +108,9 @@ def unpack_exports(spark: SparkSession, data_dir: str, kind: ExportKind, folder:
 
 
 def _stage_archive(spark: SparkSession, data_dir: str, kind: ExportKind, output_dir: str | None) -> DataFrame:
-    export = read_export(spark, kind, unpack_exports(spark, data_dir, kind))
+    landing = scratch_path(spark, kind.name)
+    unpack_in_order(read_table(spark, data_dir, kind.archive_table), landing)
+    export = read_export(spark, kind, landing)
     staging = store.TableStore(spark, output_folder(spark, output_dir, "staging"))
     staging.commit(restage(kind, export))
     return staging.read(kind.staging_table)

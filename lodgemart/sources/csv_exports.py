@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgemart.functions.text import null_if_missing
+from lodgemart.operators.joins import join_null_safe
 from lodgemart.session import listing_options, session_options, shuffle_partitions
 from lodgemart.sources import filesystem
 from lodgemart.sources.encodings import UTF_8, decoded
@@ -38,6 +39,14 @@ _FILE = ["load_date", "file_id", "source_file"]
 _CHUNK = ["source_file", "block", "stretch"]
 CHUNK_LINES = 2**13
 
+# By default Spark weighs a file as 4 MB more than it is. Tasks then get equal numbers of small files, the largest
+# all in one, and every later step on the lines waits for that task's share.
+_EVEN_TASKS = {"spark.sql.files.openCostInBytes": "4k"}
+# Spark counts a folder's files in three digits, so the names of this many sort in the order of writing.
+_FILES_PER_FOLDER = 64
+# On a mounted disk Hadoop would create a checksum file beside each export. Other storage ignores these options.
+_WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class MissingExportError(FileNotFoundError):
     """There is no export where one was expected."""
@@ -76,6 +85,28 @@ def unpack_archive(files: DataFrame, folder: str) -> None:
     contents.write.mode("append").partitionBy("load_date", "file_id").text(folder)
 
 
+def unpack_in_order(files: DataFrame, folder: str) -> None:
+    """Write archived exports to a new folder, one file each, for a reader that needs their order but not their ids.
+
+    Making a folder costs as much as writing a small export. So consecutive files of a load share one,
+    ``<folder>/load_date=<day>/file_id=<that of the first>``, in which their names sort as their ids do.
+    """
+    file, in_load = ["load_date", "own_id"], Window.partitionBy("load_date").orderBy("own_id")
+    files = files.select("load_date", F.col("file_id").alias("own_id"), "content")
+    folders = (
+        files.select(*file, F.ceil(F.rank().over(in_load) / _FILES_PER_FOLDER).alias("run"))
+        .select(*file, F.min("own_id").over(Window.partitionBy("load_date", "run")).alias("file_id"))
+        .distinct()
+    )
+    contents = (
+        join_null_safe(files, folders, file)
+        .repartition(shuffle_partitions(files.sparkSession), "load_date", "file_id")
+        .sortWithinPartitions("load_date", "file_id", "own_id")
+        .drop("own_id")
+    )
+    contents.write.options(maxRecordsPerFile=1, **_WITHOUT_SIDE_FILES).partitionBy("load_date", "file_id").text(folder)
+
+
 def landed_loads(spark: SparkSession, folder: str) -> dict[date, str]:
     """The ``load_date=<day>`` subfolders of a landing folder, by day."""
     names = [name for name in filesystem.list_names(spark, folder) if name.startswith("load_date=")]
@@ -121,7 +152,8 @@ def parse_export(lines: DataFrame, columns: Sequence[str], chunk_lines: int = CH
         "opens": F.when(text.contains('"'), text.rlike(_ENDS_INSIDE_QUOTES)),
     })
     # Writing the lines fixes their numbers, however the files would be split on another reading.
-    lines, has_broken_records = materialize_measured(numbered, "export_lines", F.bool_or("opens"))
+    with session_options(lines.sparkSession, _EVEN_TASKS):
+        lines, has_broken_records = materialize_measured(numbered, "export_lines", F.bool_or("opens"))
     if has_broken_records:
         lines = _mended(lines, chunk_lines)
 
@@ -133,11 +165,10 @@ def parse_export(lines: DataFrame, columns: Sequence[str], chunk_lines: int = CH
         .where(line != F.coalesce("header_line", F.lit(-1)))
         .transform(_with_fields, widest or 1)
     )
-    values = [F.get("fields", F.col("positions")[at]).alias(name) for at, name in enumerate(columns)]
-    picked = records.select(*_FILE, (F.col("first_row_num") + F.col("index")).alias("row_num"), *values)
+    values = [null_if_missing(F.get("fields", F.col("positions")[at])).alias(name) for at, name in enumerate(columns)]
     return Export(
         headers=outline.where(F.col("header_line").isNotNull()).select(*_FILE, "header"),
-        records=picked.withColumns({name: null_if_missing(F.col(name)) for name in columns}),
+        records=records.select(*_FILE, (F.col("first_row_num") + F.col("index")).alias("row_num"), *values),
     )
 
 
@@ -244,13 +275,17 @@ def _with_fields(records: DataFrame, widest: int) -> DataFrame:
 
 
 def _count_below(ascending: Column, value: Column, longest: int) -> Column:
-    """How many entries of a sorted array are below the value, by bisection."""
+    """How many entries of a sorted array are below the value, by bisection unless it has only a few."""
     steps = F.lit([2**power for power in reversed(range(longest.bit_length()))])
 
     def advance(count: Column, step: Column) -> Column:
         return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
 
-    return F.when(F.size(ascending) > 0, F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+    return (
+        F.when(F.size(ascending) > longest.bit_length(), F.aggregate(steps, F.lit(0), advance))
+        .when(F.size(ascending) > 0, F.size(F.filter(ascending, lambda entry: entry < value)))
+        .otherwise(0)
+    )
 
 
 def _is_blank() -> Column:

@@ -7,7 +7,9 @@ import itertools
 import random
 import re
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lodgemart.ingest.staging import LISTINGS, REVIEWS, read_export, stage_listing_exports, stage_review_exports
@@ -124,3 +126,17 @@ def test_staging_replaces_its_earlier_contents(spark, tmp_path):
         data_dir = write_tables(tmp_path / f"data{run}", review_files=files)
         staged = stage_review_exports(spark, data_dir, output_dir=str(tmp_path / "staging"))
     assert staged.collect() == [(DAY, 1, "20260302_000000", "3", None)]
+
+
+def test_many_small_files_share_folders_keep_their_order_and_fill_tasks_evenly(spark, set_option, tmp_path):
+    set_option("spark.sql.files.minPartitionNum", 8)
+    ids = {key**3: [f"{key}-{line}" for line in range(3000 if key < 16 else 2)] for key in range(200)}
+    files = [{"file_id": key, "load_date": DAY, "content": "\n".join(["id", *lines])} for key, lines in ids.items()]
+    data_dir = write_tables(tmp_path, listing_files=random.Random(1).sample(files, len(files)))
+    with scratch.scratch_scope(spark):
+        staged = stage_listing_exports(spark, data_dir, output_dir=str(tmp_path / "staging"))
+        (landing,) = Path(scratch.scratch_path(spark, "any")).parent.glob("listings_*")
+        assert len(list(landing.glob("*/*/*.txt"))) == 200 and len(list(landing.rglob("*"))) < 210
+    expected = list(enumerate(itertools.chain(*ids.values()), 1))
+    assert sorted(staged.select("row_num", "id").collect()) == expected
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("staging/**/*.parquet")) < len(expected) / 2
