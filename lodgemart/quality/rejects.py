@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.config import QualityRules
 from lodgemart.ingest.cleaning import clean_review_rows, is_loadable
-from lodgemart.operators.joins import join_skewed
+from lodgemart.operators.spreading import join_spread
 from lodgemart.quality.rules import with_reasons
 from lodgemart.sources import store
 from lodgemart.sources.scratch import output_folder
@@ -53,7 +53,7 @@ def rejected_reviews(spark: SparkSession, data_dir: str, *, output_dir: str | No
         .otherwise("bad_date")
     )
     rejected = (
-        join_skewed(clean_review_rows(reviews), known, ["listing_id"], "left")
+        join_spread(clean_review_rows(reviews), known, "listing_id", "left")
         .where(~(is_known & has_day))
         .select(
             "load_date", "listing_id", "date",

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lodgemart.operators.spreading import TASK_ROWS_OPTION, join_spread
+from lodgemart.quality.rejects import QUARANTINED_REVIEWS, rejected_reviews
 from lodgemart.warehouse import loads
 from tests.comparing import assert_matches_spec, assert_same_rows
 from tests.tables import write_tables
@@ -47,3 +48,9 @@ def test_review_facts_are_built_in_even_tasks(spark, crowded_dir, tmp_path):
     appended = loads.load_review_facts(spark, crowded_dir, output_dir=str(tmp_path))
     assert_written_evenly(tmp_path / "fact_reviews", 3000)
     assert_matches_spec(appended, crowded_dir, "load_review_facts")
+
+
+def test_reviews_without_a_listing_are_rejected_in_even_tasks(spark, crowded_dir, tmp_path):
+    rejected = rejected_reviews(spark, crowded_dir, output_dir=str(tmp_path))
+    assert_written_evenly(tmp_path / QUARANTINED_REVIEWS, 1500)
+    assert_matches_spec(rejected, crowded_dir, "rejected_reviews")
