@@ -20,25 +20,36 @@ _PIECES_PER_CALL = 4096
 # The second-to-last UTF-8 bytes of all white space beyond ASCII, and of SentencePiece's space mark U+2581.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x96, 0x9A, 0xA0, 0xC2)
 
+_PieceFunction = Callable[[list[str]], list | pa.Array]
 
-def cut_into_pieces(texts: pa.Array, separators: bytes) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut texts without nulls before each separator that follows something other than white space.
 
-    Returns the pieces, which share the texts' memory, and bounds: text ``i`` consists of the pieces from
-    ``bounds[i]`` up to ``bounds[i + 1]``. An empty text has none.
-    """
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, and the offsets of each text's start and of the last one's end."""
     texts = texts.cast(pa.string())
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int32, len(texts) + 1, 4 * texts.offset)
-    data = np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
+    return np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
 
+def cut_into_pieces(texts: pa.Array, separators: bytes, marks: bytes = b"") -> tuple[pa.StringArray, np.ndarray]:
+    """Cut texts without nulls before each separator that follows something other than white space.
+
+    ``marks`` are cut off an ASCII letter too, so that a word is the same piece with and without them.
+
+    Returns the pieces, which share the texts' memory, and bounds: text ``i`` consists of the pieces from
+    ``bounds[i]`` up to ``bounds[i + 1]``. An empty text has none.
+    """
+    data, offsets = text_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     for separator in separators:
         is_cut[:-1] |= data == separator
     is_cut[1:] &= data > 0x20
     for byte in _WIDE_SPACE_BYTES:
         is_cut[2:] &= data[:-1] != byte
+    if marks:
+        is_letter = (data[:-1] | 0x20) - ord("a") < 26
+        for mark in marks:
+            is_cut[1:-1] |= is_letter & (data[1:] == mark)
     is_cut[offsets] = True
 
     cuts = np.flatnonzero(is_cut).astype(np.int32)
@@ -49,7 +60,7 @@ def cut_into_pieces(texts: pa.Array, separators: bytes) -> tuple[pa.StringArray,
 class PieceMemo:
     """The values of a costly function of pieces, kept in Arrow arrays of bounded size."""
 
-    def __init__(self, compute: Callable[[list[str]], list], kind: pa.DataType, memo_bytes: int = _MEMO_BYTES):
+    def __init__(self, compute: _PieceFunction, kind: pa.DataType, memo_bytes: int = _MEMO_BYTES):
         self._compute, self._memo_bytes = compute, memo_bytes
         self._pieces, self._values = pa.array([""]), pa.array(compute([""]), kind)
         # The pieces' hashes in ascending order, and the place of the piece that has each.
@@ -92,13 +103,14 @@ class PiecewiseEncoder:
     """Turns whole texts into token ids, given a function that encodes a list of pieces."""
 
     def __init__(
-        self, encode_pieces: Callable[[list[str]], list[list[int]]], separators: bytes, memo_bytes: int = _MEMO_BYTES
+        self, encode_pieces: _PieceFunction, separators: bytes, memo_bytes: int = _MEMO_BYTES, marks: bytes = b""
     ):
-        self._memo, self._separators = PieceMemo(encode_pieces, pa.list_(pa.int32()), memo_bytes), separators
+        self._memo = PieceMemo(encode_pieces, pa.list_(pa.int32()), memo_bytes)
+        self._separators, self._marks = separators, marks
 
     def encode(self, texts: pa.Array, batch_bytes: int) -> pa.ListArray:
         """The ids of each text."""
-        pieces, bounds = cut_into_pieces(texts, self._separators)
+        pieces, bounds = cut_into_pieces(texts, self._separators, self._marks)
         ids = self._memo.values_of(pieces, batch_bytes)
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 

@@ -103,7 +103,7 @@ def decode_block(block: bytes) -> np.ndarray:
             table = np.maximum(above_0 * (model.previous[step] + 1), is_guess * np.int32(alphabet + 1))
             first, total = model.tables.take(table, axis=0).T
             unit = _units(width * model.shares.take(choice), total)
-            start, count, _, listed = model.entries.take(entry_at.take(first + code // unit), axis=0).T
+            start, count, _, listed = model.entries.take(entry_at.take(first + _quotients(code, unit)), axis=0).T
             code -= unit * start
             width = unit * count
             narrow = np.flatnonzero(width < _LEAST_RANGE)
@@ -124,8 +124,14 @@ def _units(ranges: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return (ranges.astype(np.float64) / (totals + 2.0**-20)).astype(np.int64)
 
 
+def _quotients(codes: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """Exactly ``codes // units``. With the margin, dividing floats gives that or one more, which is then taken back."""
+    estimates = (codes.astype(np.float64) / units.astype(np.float64) + 2.0**-20).astype(np.int64)
+    return estimates + ((codes - estimates * units) >> 63)
+
+
 def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
-    return (keys.astype(np.uint32) * np.uint32(0x9E3779B1) >> (32 - bits)).astype(np.intp)
+    return (keys.astype(np.uint32, copy=False) * np.uint32(0x9E3779B1) >> (32 - bits)).astype(np.intp)
 
 
 class _PairFinder:

@@ -23,7 +23,14 @@ from lodgemart.llm.corpus import read_corpus_table, whole_text
 from lodgemart.llm.pieces import PiecewiseEncoder, pack_ids
 from lodgemart.llm.range_coder import MAX_ALPHABET, MAX_BLOCK_IDS, decode_block, encode_block
 from lodgemart.llm.tasks import BATCH_BYTES, batches_by_bytes, prepare_workers
-from lodgemart.llm.vocabularies import BYTE_BPE, broadcast_tokenizer, piece_encoder, safe_separators, tokenizer_path
+from lodgemart.llm.vocabularies import (
+    BYTE_BPE,
+    broadcast_tokenizer,
+    bulk_piece_encoder,
+    safe_marks,
+    safe_separators,
+    tokenizer_path,
+)
 from lodgemart.sources.scratch import output_folder
 
 # ``offset`` counts the ids of the part's earlier segments.
@@ -144,5 +151,5 @@ def _segments(documents: Iterable[_Document], block_ids: int) -> Iterator[list[_
 @lru_cache(maxsize=1)
 def _encoder(definition: bytes) -> PiecewiseEncoder:
     """One encoder per Python worker, so that later tasks find the pieces of earlier ones encoded."""
-    encode = piece_encoder(definition)
-    return PiecewiseEncoder(lambda pieces: list(map(encode, pieces)), safe_separators(json.loads(definition)))
+    steps = json.loads(definition)
+    return PiecewiseEncoder(bulk_piece_encoder(definition), safe_separators(steps), marks=safe_marks(steps))

@@ -6,20 +6,28 @@ import codecs
 import json
 import os
 import re
+import string
 from collections.abc import Callable, Iterator
-from functools import cache, lru_cache
+from functools import cache
+from itertools import chain
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
+from lodgemart.llm.pieces import text_bytes
 from lodgemart.sources import filesystem
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 
 _TEXTS_PER_CALL = 512
+_WORDS_PER_TEXT = 64
 
 # Steps of a tokenizer definition under which nothing before a word's end affects anything after it.
 _CHARACTER_NORMALIZERS = ("NFC", "NFD", "Lowercase")
@@ -66,32 +74,59 @@ def encodings(tokenizer: Tokenizer, texts: list[str]) -> Iterator[Encoding]:
 
 
 def piece_encoder(content: bytes) -> Callable[[str], list[int]]:
-    """A function that gives the library's ids for a short text.
+    """A function that gives the library's ids for one short text."""
+    encode = bulk_piece_encoder(content)
+    return lambda piece: encode([piece])[0].as_py()
+
+
+def bulk_piece_encoder(content: bytes) -> Callable[[list[str]], pa.ListArray]:
+    """A function that gives the library's ids for each of many short texts.
 
     On a single word the library spends most of its time before it gets to the model. So where the words of a
-    piece are evident, as they mostly are under a plain byte-level tokenizer, they go straight to the model.
+    piece are evident, as they mostly are under a plain byte-level tokenizer, they go straight to the model, those
+    of many pieces in one call. Its tokens spell out every byte, so their lengths tell where each piece ends.
     """
-    definition, tokenizer = json.loads(content), load_tokenizer(content)
-    is_plain_byte_level = (
-        safe_separators(definition)
-        and definition["normalizer"] is None
-        and definition["pre_tokenizer"]["type"] == "ByteLevel"
-        and not any(_SIMPLE_PIECE.fullmatch(token["content"]) for token in definition["added_tokens"])
-    )
-    spelling = "".join(sorted(bytes_by_character(), key=bytes_by_character().get))
-    tokenize = tokenizer.model.tokenize
+    tokenizer = load_tokenizer(content)
+
+    def one_by_one(pieces: list[str]) -> pa.ListArray:
+        return pa.array([encoding.ids for encoding in encodings(tokenizer, pieces)], pa.list_(pa.int32()))
+
+    if not _is_plain_byte_level(json.loads(content)):
+        return one_by_one
+    # No simple piece holds the bytes 0 and 1, so they stand between the words and between the texts that they form.
+    spelling = " \n" + "".join(sorted(bytes_by_character(), key=bytes_by_character().get))[2:]
+    is_punctuation = np.isin(np.arange(256), list(string.punctuation.encode()))
+    model = Tokenizer(tokenizer.model)
+    model.pre_tokenizer = CharDelimiterSplit(" ")
+    vocabulary = model.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def together(pieces: pa.StringArray) -> pa.ListArray:
+        data, bounds = text_bytes(pieces)
+        marks = is_punctuation[data]
+        is_start = np.concatenate([[False], (data[:-1] == ord("\n")) | (marks[1:] > marks[:-1]), [False]])
+        is_start[bounds] = True
+        starts = np.flatnonzero(is_start)
+        words = np.insert(data, starts, np.arange(len(starts)) % _WORDS_PER_TEXT == 0)
+        texts = codecs.charmap_decode(words.tobytes(), "strict", spelling)[0].split("\n")
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings(model, texts)), np.int32)
+        return pa.ListArray.from_arrays(token_bytes[ids].cumsum().searchsorted(bounds, "right").astype(np.int32), ids)
+
+    def encode(texts: list[str]) -> pa.ListArray:
+        pieces = pa.array(texts, pa.string())
+        is_simple = pc.match_substring_regex(pieces, f"^{_SIMPLE_PIECE.pattern}$").to_numpy(zero_copy_only=False)
+        simple, others = np.flatnonzero(is_simple), np.flatnonzero(~is_simple)
+        ids = pa.concat_arrays([together(pieces.take(simple)), one_by_one([texts[at] for at in others])])
+        return ids.take(np.argsort(np.concatenate([simple, others]), stable=True))
 
-    def word_ids(word: str) -> list[int]:
-        return [token.id for token in tokenize(codecs.charmap_decode(word.encode(), "strict", spelling)[0])]
+    return encode
 
-    mark_ids = lru_cache(maxsize=1024)(word_ids)
 
-    def encode(piece: str) -> list[int]:
-        if is_plain_byte_level and (parts := _SIMPLE_PIECE.fullmatch(piece)):
-            return mark_ids(parts[1]) + word_ids(parts[2]) + mark_ids(parts[3])
-        return tokenizer.encode(piece, add_special_tokens=False).ids
-
-    return encode
+def safe_marks(definition: dict[str, Any]) -> bytes:
+    """The punctuation before which a text may be cut after an ASCII letter without changing its tokens."""
+    added = "".join(token["content"] for token in definition["added_tokens"]).encode()
+    return bytes(mark for mark in b",." if mark not in added) if _is_plain_byte_level(definition) else b""
 
 
 def safe_separators(definition: dict[str, Any]) -> bytes:
@@ -125,6 +160,19 @@ def bytes_by_character() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
 
 
+def _is_plain_byte_level(definition: dict[str, Any]) -> bool:
+    model = definition["model"]
+    return (
+        bool(safe_separators(definition))
+        and definition["normalizer"] is None
+        and definition["pre_tokenizer"]["type"] == "ByteLevel"
+        and not any(_SIMPLE_PIECE.fullmatch(token["content"]) for token in definition["added_tokens"])
+        and "merges" in model
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and bytes_by_character().keys() <= model["vocab"].keys()
+    )
+
+
 def _steps(component: dict[str, Any] | None, members: str) -> list[dict[str, Any]]:
     return component.get(members, [component]) if component else []
 

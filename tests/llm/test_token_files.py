@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 from itertools import accumulate, product
 from pathlib import Path
@@ -12,9 +13,10 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from lodgemart.llm.pieces import PiecewiseEncoder
 from lodgemart.llm.range_coder import MAX_ALPHABET, MAX_BLOCK_IDS, CorruptBlockError, decode_block, encode_block
 from lodgemart.llm.token_files import read_token_files, token_file_round_trip, write_token_files
-from lodgemart.llm.vocabularies import BYTE_BPE, piece_encoder, tokenizer_path
+from lodgemart.llm.vocabularies import BYTE_BPE, bulk_piece_encoder, piece_encoder, safe_marks, tokenizer_path
 from tests.comparing import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, random_texts
 
@@ -78,6 +80,30 @@ def test_evident_words_get_the_ids_that_the_whole_library_gives():
     assert list(map(encode, pieces)) == [encoding.ids for encoding in Tokenizer.from_file(path).encode_batch(pieces)]
 
 
+@pytest.mark.parametrize("added", [[], ["word."], ["<a.b>"]])
+def test_pieces_encoded_together_get_the_ids_that_each_gets_alone(added):
+    tokenizer = Tokenizer.from_file(tokenizer_path(BYTE_BPE))
+    tokenizer.add_special_tokens(added)
+    marks = [*map(chr, range(256)), "", "...", ".'s", "<a.b>"]
+    pieces = list(map("".join, product(["", "\n", " "], ["", "word", "Éß", "it's"], marks, ["", "s", ","])))
+    expected = [encoding.ids for encoding in tokenizer.encode_batch(pieces)]
+    encode = bulk_piece_encoder(tokenizer.to_str().encode())
+    assert encode(pieces).to_pylist() == expected and encode([]).to_pylist() == []
+    encoder = PiecewiseEncoder(encode, b" \n", marks=safe_marks(json.loads(tokenizer.to_str())))
+    assert encoder.encode(pa.array(pieces), 4096).to_pylist() == expected
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows_it():
+    seen, definition = [], json.loads(Path(tokenizer_path(BYTE_BPE)).read_bytes())
+
+    def encode(pieces):
+        seen.extend(filter(None, pieces))
+        return [[0] for _ in pieces]
+
+    PiecewiseEncoder(encode, b" ", marks=safe_marks(definition)).encode(pa.array([" inn inn, inn."]), 4096)
+    assert seen == [" inn", ",", "."]
+
+
 def test_odd_documents_come_back_in_id_order_across_blocks_and_parts(spark, set_option, tmp_path):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
     texts = [*ODD_TEXTS, *random_texts(600), prose(3000, 1)]
