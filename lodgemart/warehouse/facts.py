@@ -31,11 +31,18 @@ def snapshot_rows(
     neighbourhoods: DataFrame,
     room_types: DataFrame,
     calendar: DataFrame,
+    at_most: int | None = None,
 ) -> DataFrame:
-    """One snapshot per listing version and load of the batch, from its last row, with all keys resolved."""
-    host = ["load_date", "host_id", "host_name"]
-    host_keys = host_trace.where(~is_stored_version()).select(*host, version_key().alias("host_sk"))
-    rows = join_null_safe(_last_rows(listing_trace), host_keys, host)
+    """One snapshot per listing version and load of the batch, from its last row, with all keys resolved.
+
+    ``at_most`` is the number of staged listing rows, if that is known.
+    """
+    # Within a struct, a missing name equals a missing name.
+    host = F.struct("load_date", "host_id", "host_name").alias("host")
+    host_keys = host_trace.where(~is_stored_version()).select(host, version_key().alias("host_sk"))
+    rows = _last_rows(listing_trace)
+    needed = [name for name in rows.columns if name in (*SNAPSHOT_COLUMNS, *PLACE, "room_type", "last_review")]
+    rows = join_spread(rows.select(host, *needed), host_keys, "host", at_most=at_most)
     rows = join_null_safe(rows, _keys_by(neighbourhoods.where("is_current"), PLACE, "neighbourhood_sk"), PLACE)
     return (
         join_skewed(rows, _keys_by(room_types, ["room_type"], "room_type_sk"), ["room_type"])
@@ -47,7 +54,8 @@ def snapshot_rows(
 def surviving_snapshots(stored: DataFrame, listing_trace: DataFrame) -> DataFrame:
     """The stored snapshots that the batch does not replace by one of the same listing version and load date."""
     grain = ["listing_sk", "load_date"]
-    return stored.join(_last_rows(listing_trace).select(grain), grain, "left_anti")
+    # Spark takes two columns of the wide trace for far smaller than they are, and would broadcast millions of keys.
+    return stored.join(_last_rows(listing_trace).select(grain).hint("merge"), grain, "left_anti")
 
 
 def review_rows(

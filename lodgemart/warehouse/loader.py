@@ -121,12 +121,13 @@ def write_facts(warehouse: Warehouse, reviews: DataFrame | None) -> LoadedRows:
         warehouse.store.rows_of(pending.writes[name])
         for name in (HOST_TRACE, LISTING_TRACE, "dim_neighbourhood", "dim_room_type", "dim_date")
     )
-    snapshots = facts.snapshot_rows(listing_trace, host_trace, neighbourhoods, room_types, calendar)
-    if SNAPSHOTS in warehouse.store:
-        same_dates = warehouse.table(SNAPSHOTS, pending.loads)
-        snapshots = snapshots.unionByName(facts.surviving_snapshots(same_dates, listing_trace))
-    changes = [store.replace_partitions(SNAPSHOTS, snapshots, "load_date", pending.loads)]
     with scratch_scope(warehouse.spark):
+        size = sum(fingerprint.listings for fingerprint in pending.loads.values())
+        snapshots = facts.snapshot_rows(listing_trace, host_trace, neighbourhoods, room_types, calendar, size)
+        if SNAPSHOTS in warehouse.store:
+            same_dates = warehouse.table(SNAPSHOTS, pending.loads)
+            snapshots = snapshots.unionByName(facts.surviving_snapshots(same_dates, listing_trace))
+        changes = [store.replace_partitions(SNAPSHOTS, snapshots, "load_date", pending.loads)]
         if reviews is not None:
             staged_reviews = sum(fingerprint.reviews for fingerprint in pending.loads.values())
             review_facts = facts.review_rows(reviews, listing_trace, calendar, staged_reviews)

@@ -54,3 +54,10 @@ def test_reviews_without_a_listing_are_rejected_in_even_tasks(spark, crowded_dir
     rejected = rejected_reviews(spark, crowded_dir, output_dir=str(tmp_path))
     assert_written_evenly(tmp_path / QUARANTINED_REVIEWS, 1500)
     assert_matches_spec(rejected, crowded_dir, "rejected_reviews")
+
+
+def test_a_whole_load_builds_both_facts_in_even_tasks(spark, crowded_dir, tmp_path):
+    states = loads.warehouse_load(spark, crowded_dir, output_dir=str(tmp_path))
+    assert_written_evenly(tmp_path / "fact_reviews", 3000)
+    assert_written_evenly(tmp_path / "fact_listing_snapshots", 3000)
+    assert_matches_spec(states, crowded_dir, "warehouse_load")
