@@ -1,8 +1,9 @@
 """The data quality report: eight checks and four totals for each staged load.
 
 Both exports are read once. Their rows are tallied per load and listing id, which brings a listing and its
-reviews together without a join, and those tallies are summed per load. Every step combines rows before it
-shuffles them, so a listing with a third of all reviews costs no more than any other.
+reviews together without a join, and those tallies are summed per load. Repeated reviews are found in tasks of
+bounded size, by listing and date, and every other step combines rows before it shuffles them. So a listing with
+a third of all reviews costs no more than any other.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.config import QualityRules
 from lodgemart.functions.dates import load_id
+from lodgemart.operators.spreading import spread
 from lodgemart.quality.rules import any_of, missing_values, range_violations
 from lodgemart.sources import filesystem
 from lodgemart.sources.scratch import output_folder
@@ -106,7 +108,8 @@ def build_reports(
             rule="every reviewed listing is in the load", finding="reviewed listings are not in the load",
         ),
     )
-    counted_reviews = reviews.groupBy("load_date", "listing_id", "date").agg(F.count("*").alias("copies"))
+    review = ["load_date", "listing_id", "date"]
+    counted_reviews = spread(reviews, review, reviews.count()).groupBy(*review).agg(F.count("*").alias("copies"))
     counts = _tally(listings, counted_reviews, rules)
     if expected_load:
         counts = counts.join(days_table(counts.sparkSession, [expected_load]), "load_date", "full").fillna(0)

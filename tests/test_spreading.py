@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -10,6 +11,8 @@ import pytest
 
 from lodgemart.operators.spreading import TASK_ROWS_OPTION, join_spread
 from lodgemart.quality.rejects import QUARANTINED_REVIEWS, rejected_reviews
+from lodgemart.quality.report import build_reports
+from lodgemart.sources.tables import read_staged
 from lodgemart.warehouse import loads
 from tests.comparing import assert_matches_spec, assert_same_rows
 from tests.tables import write_tables
@@ -61,3 +64,12 @@ def test_a_whole_load_builds_both_facts_in_even_tasks(spark, crowded_dir, tmp_pa
     assert_written_evenly(tmp_path / "fact_reviews", 3000)
     assert_written_evenly(tmp_path / "fact_listing_snapshots", 3000)
     assert_matches_spec(states, crowded_dir, "warehouse_load")
+
+
+def test_repeated_reviews_are_counted_in_as_many_tasks_as_their_number_needs(spark, crowded_dir, capsys):
+    reports = build_reports(*read_staged(spark, crowded_dir))
+    reports.explain()
+    tasks = max(12, spark.sparkContext.defaultParallelism)
+    assert re.search(rf"listing_id#\d+L, date#\d+, {tasks}\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    failures = {check.name: check.failures for check in reports.first().checks}
+    assert failures["reviews_unique_listing_date"] == 2999 and failures["reviews_completeness"] == 1500
